@@ -1,11 +1,14 @@
 """Arithmetic that is defined for missing, non-finite and zero operands.
 
-The functions that take a column name are applied to hundreds of columns at a time, so each builds
-its expression in a single call to Spark.
+The functions that take a schema field are applied to hundreds of columns at a time. Each therefore
+builds its expression in a single call to Spark, and leaves out checks that the type makes needless.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType, StructField
 
 
 def quoted(name: str) -> str:
@@ -13,31 +16,36 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _finite_or(name: str, fallback: str) -> Column:
-    value = f"double({quoted(name)})"
-    return F.expr(f"if(abs({value}) < double('inf'), {value}, {fallback})")
+def _finite(field: StructField) -> str:
+    value = f"double({quoted(field.name)})"
+    if isinstance(field.dataType, FloatType | DoubleType):
+        return f"if(abs({value}) < double('inf'), {value}, null)"
+    return value
 
 
-def finite(name: str) -> Column:
+def finite(field: StructField) -> Column:
     """A column as a double, with NaN and the infinities turned into null."""
-    return _finite_or(name, "null")
+    return F.expr(_finite(field))
 
 
-def zero_filled(name: str) -> Column:
+def zero_filled(field: StructField) -> Column:
     """A column as a double, with null, NaN and the infinities turned into 0."""
-    return _finite_or(name, "0d")
+    return F.expr(f"coalesce({_finite(field)}, 0d)")
 
 
-def rescaled(name: str, low: float | None, high: float | None) -> Column:
+def rescaled(field: StructField, low: float | None, high: float | None) -> Column:
     """A column mapped linearly so that ``low`` is 0 and ``high`` is 1, without clipping.
 
     A missing or non-finite value gives 0, and so does an unknown or empty range.
     """
     if low is None or low == high:
         return F.lit(0.0)
-    value = f"double({quoted(name)})"
-    position = f"({value} - double('{low!r}')) / double('{high - low!r}')"
-    return F.expr(f"if(abs({value}) < double('inf'), {position}, 0d)")
+    return F.expr(f"coalesce(({_finite(field)} - double('{low!r}')) / double('{high - low!r}'), 0d)")
+
+
+def as_array(names: Sequence[str]) -> Column:
+    """Numeric columns as one array of doubles."""
+    return F.expr("array(" + ", ".join(f"double({quoted(name)})" for name in names) + ")")
 
 
 def rate(count: Column | str, total: Column | str) -> Column:

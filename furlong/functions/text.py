@@ -43,6 +43,11 @@ def to_integer(text: Column) -> Column:
     return F.when(matches_fully(text, INTEGER), text.try_cast("int"))
 
 
+def all_integers(texts: Column) -> Column:
+    """Whether an array holds only tokens that ``to_integer`` accepts."""
+    return matches_fully(F.concat_ws(" ", texts), f"{INTEGER}(?: {INTEGER})*")
+
+
 def to_decimal(text: Column, data_type: str = "double") -> Column:
     """An unsigned number with an optional fraction."""
     return F.when(matches_fully(text, DECIMAL), text.try_cast(data_type))

@@ -11,7 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furlong.functions.numeric import zero_filled
+from furlong.functions.numeric import as_array
 from furlong.modelling.parameters import Parameters
 from furlong.modelling.trees import ROOT, Model, Node
 from furlong.operators.groups import has_large_group
@@ -32,7 +32,7 @@ CHECKPOINT_INTERVAL = 25
 class Trainer:
     """Fits any number of models to the same rows, which it keeps cached inside a ``with`` block.
 
-    ``rows`` has an ``id``, a ``race_date``, a 0/1 ``target`` and the features.
+    ``rows`` has an ``id``, a ``race_date``, a 0/1 ``target`` and the features, all finite.
     """
 
     def __init__(self, rows: DataFrame, features: Sequence[str]) -> None:
@@ -66,7 +66,7 @@ class Trainer:
         total = self.rows_before(date.max)
         wanted = max(self.spark.sparkContext.defaultParallelism, math.ceil(total / MOST_TASK_ROWS))
         tasks = max(1, min(wanted, total // FEWEST_TASK_ROWS))
-        values = F.array(*map(zero_filled, self.features))
+        values = as_array(self.features)
         examples = self.rows.select("id", "race_date", "target", values.alias("values"))
         content = [F.col("id"), F.xxhash64("values")]
         keys = [] if has_large_group(self.rows, ["id"]) else content

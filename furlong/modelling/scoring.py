@@ -120,7 +120,7 @@ def with_raw_scores(rows: DataFrame, models: Mapping[str, Model]) -> DataFrame:
         return pa.StructArray.from_arrays(list(scores.values()), list(scores))
 
     missing = missing_features(rows, list(models.values()))
-    inputs = [F.lit(0.0) if name in missing else zero_filled(name) for name in bins]
+    inputs = [F.lit(0.0) if name in missing else zero_filled(rows.schema[name]) for name in bins]
     scored = rows.withColumn("_scores", raw_scores(F.lit(0.0), *inputs))
     return scored.select("*", "_scores.*").drop("_scores")
 

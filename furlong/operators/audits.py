@@ -10,9 +10,8 @@ from furlong.functions import dates
 from furlong.operators.extract import Snapshots, as_results, is_valid_snapshot
 from furlong.operators.groups import stack_labelled
 from furlong.operators.history import ENTITY, appearances
+from furlong.operators.joins import Lookup, join_all
 from furlong.operators.scaling import per_feature
-from furlong.schemas import KINDS
-from furlong.session import checkpoint
 
 ENTITY_WEEK = (*ENTITY, "round")
 
@@ -59,19 +58,12 @@ def extract_funnel(starts: DataFrame, snapshots: Snapshots) -> DataFrame:
 
     Snapshots are counted per key before the join, so repeated ones multiply numbers, not rows.
     """
-    validity = {
-        kind: rows.select("name", "round", is_valid_snapshot(kind).alias("valid"))
-        for kind, rows in snapshots.items()
-    }
-    # Adaptive execution cannot split a busy name's partition if the join follows the aggregation
-    # in the same stage; the checkpoint separates the two.
-    counts = checkpoint(
-        stack_labelled(validity, "kind").groupBy(*ENTITY_WEEK).agg(F.count_if("valid").alias("n"))
-    )
-    matched = as_results(starts)
-    for kind in KINDS:
-        valid = counts.where(F.col("kind") == kind).drop("kind").toDF(kind, "round", f"{kind}s")
-        matched = matched.join(valid, [kind, "round"], "left")
+    lookups = []
+    for kind, rows in snapshots.items():
+        valid = F.count_if(is_valid_snapshot(kind)).alias(f"{kind}s")
+        counts = rows.groupBy(F.col("name").alias(kind), "round").agg(valid)
+        lookups.append(Lookup(counts, [kind, "round"]))
+    matched = join_all(as_results(starts), lookups)
 
     horses, jockeys, trainers = F.col("horses"), F.col("jockeys"), F.col("trainers")
     losses = {

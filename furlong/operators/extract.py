@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from furlong.functions import racing
 from furlong.operators.groups import latest_per_key, stack
+from furlong.operators.joins import Lookup, join_all
 from furlong.schemas import BIGINT, COUNTERS, DATE, DOUBLE, INT, KINDS, NAME_COLUMNS, STRING, schema
 
 Snapshots = Mapping[str, DataFrame]
@@ -88,38 +89,31 @@ def _attributes(kind: str) -> dict[str, Column]:
     return attributes | {f"{kind}_age": F.col("age"), f"{kind}_career": F.col("carrer_day")}
 
 
-def snapshot_join(results: DataFrame, kind: str, snapshots: DataFrame, how: str) -> DataFrame:
-    """Attach the valid snapshots with the start's week and name. Repeated ones multiply rows.
+def snapshot_join(results: DataFrame, snapshots: Snapshots) -> DataFrame:
+    """Attach the valid snapshots with each start's week and names. Repeated ones multiply rows.
 
-    Both sides reach the join straight from a shuffle, which is the shape in which adaptive
-    execution splits the partition of a very busy name.
+    A start without a valid horse or jockey snapshot is dropped; the trainer's may be missing.
     """
-    attributes = snapshots.where(is_valid_snapshot(kind)).select(
-        F.col("name").alias(kind),
-        "round",
-        *[value.alias(name) for name, value in _attributes(kind).items()],
-    )
-    return results.join(attributes, [kind, "round"], how)
+    lookups = []
+    for kind in KINDS:
+        attributes = [value.alias(name) for name, value in _attributes(kind).items()]
+        valid = snapshots[kind].where(is_valid_snapshot(kind))
+        table = valid.select(F.col("name").alias(kind), "round", *attributes)
+        how = "left" if kind == "trainer" else "inner"
+        lookups.append(Lookup(table, [kind, "round"], how, row_id=f"{kind}_snapshot_id"))
+    return join_all(results, lookups)
 
 
 def training_extract(starts: DataFrame, snapshots: Snapshots) -> DataFrame:
-    """One row per start and combination of snapshots. Only the trainer's may be missing."""
+    """One row per valid start and combination of its snapshots, in the ``EXTRACT`` schema."""
     condition = racing.course_condition(F.col("humidity"))
-    return (
-        as_results(starts)
-        .transform(snapshot_join, "horse", snapshots["horse"], "inner")
-        .transform(snapshot_join, "jockey", snapshots["jockey"], "inner")
-        .transform(snapshot_join, "trainer", snapshots["trainer"], "left")
-        .withColumns(
-            {
-                **racing.category_flags(condition, racing.CONDITION_FLAGS),
-                "rating": F.col("horse_rating"),
-                "win": racing.target(F.col("position_at_finish")),
-                "total_seconds": racing.record_seconds(F.col("record")),
-            }
-        )
-        .select(*EXTRACT.names)
-    )
+    derived = {
+        **racing.category_flags(condition, racing.CONDITION_FLAGS),
+        "rating": F.col("horse_rating"),
+        "win": racing.target(F.col("position_at_finish")),
+        "total_seconds": racing.record_seconds(F.col("record")),
+    }
+    return snapshot_join(as_results(starts), snapshots).withColumns(derived).select(*EXTRACT.names)
 
 
 def _latest_known(weeks: DataFrame, kind: str, snapshots: DataFrame) -> DataFrame:
@@ -154,8 +148,9 @@ def _latest_known(weeks: DataFrame, kind: str, snapshots: DataFrame) -> DataFram
 def snapshot_fallback_join(starts: DataFrame, snapshots: Snapshots) -> DataFrame:
     """Exactly one row per start, with the latest snapshots known in its week, however old."""
     results = as_results(starts).select("id", "round", *KINDS)
-    joined = results
+    lookups = []
     for kind in KINDS:
         weeks = results.select(F.col(kind).alias("name"), "round")
-        joined = joined.join(_latest_known(weeks, kind, snapshots[kind]), [kind, "round"], "left")
+        lookups.append(Lookup(_latest_known(weeks, kind, snapshots[kind]), [kind, "round"]))
+    joined = join_all(results, lookups)
     return joined.select("id", "round", *joined.drop(*results.columns).columns)

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FractionalType, IntegralType
 
 from furlong.functions.dates import calendar_parts
 from furlong.functions.numeric import quoted, zero_filled
@@ -90,11 +91,11 @@ MODEL_FEATURES = BASE_FEATURES + tuple(
 def non_finite_fill(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Turn null, NaN and the infinities into 0 in all numeric columns but ``keep``."""
     filled = {}
-    for name, data_type in rows.drop(*keep).dtypes:
-        if data_type in ("float", "double"):
-            filled[name] = zero_filled(name)
-        elif data_type in ("int", "bigint"):
-            filled[name] = F.expr(f"coalesce({quoted(name)}, 0)")
+    for field in rows.drop(*keep).schema:
+        if isinstance(field.dataType, IntegralType):
+            filled[field.name] = F.expr(f"coalesce({quoted(field.name)}, 0)")
+        elif isinstance(field.dataType, FractionalType):
+            filled[field.name] = zero_filled(field)
     return rows.withColumns(filled)
 
 
@@ -110,25 +111,30 @@ def entity_history(results: DataFrame, min_starts: int = history.MIN_STARTS) ->
     )
 
 
-def start_features(extract: DataFrame, min_starts: int = history.MIN_STARTS) -> DataFrame:
+def start_features(
+    extract: DataFrame, only: Sequence[str] | None = None, min_starts: int = history.MIN_STARTS
+) -> DataFrame:
     """The extract with labels, calendar parts and the history of all three participants.
 
-    History is computed for the three kinds together from six narrow columns, and the rows are
-    widened only at the end. Missing numbers become 0, except for the finishing position.
+    Missing numbers become 0, except for the finishing position. If ``only`` names some features,
+    the result is their ``feature_projection`` and no other column is carried through the joins.
     """
     columns = {kind: history_names(kind) for kind in KINDS}
     for kind in ("jockey", "trainer"):
         columns[kind]["pre_race_date"] = f"pre_{kind}_race_date"
     derived = {**outcome_labels(F.col("position_at_finish")), **calendar_parts(F.col("race_date"))}
-    labelled = extract.withColumns(derived)
-    attached = [name for names in columns.values() for name in names.values()]
-    return (
-        history.history_join_back(
-            labelled, checkpoint(entity_history(extract, min_starts)), columns
-        )
-        .selectExpr(*labelled.columns, *attached)
-        .transform(non_finite_fill, keep=["position_at_finish"])
-    )
+    starts = non_finite_fill(extract, keep=["position_at_finish"]).withColumns(derived)
+    if only is not None:
+        needed = {*ROW_COLUMNS, *KINDS, "position_at_finish", *only}
+        starts = starts.drop(*set(starts.columns) - needed)
+        for kind, names in columns.items():
+            columns[kind] = {column: name for column, name in names.items() if name in needed}
+
+    starts = checkpoint(starts)
+    measures = dict.fromkeys(column for names in columns.values() for column in names)
+    past = checkpoint(entity_history(starts, min_starts).selectExpr(*history.ENTITY_DAY, *measures))
+    table = history.history_join_back(starts, past, columns)
+    return table if only is None else feature_projection(table, only)
 
 
 def feature_projection(table: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:

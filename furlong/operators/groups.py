@@ -3,14 +3,14 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furlong.functions.numeric import flag
 from furlong.session import checkpoint
 
-# The most rows of one key that an operator leaves to a single task.
-GROUP_LIMIT = 20_000
+GROUP_LIMIT_SETTING = "spark.furlong.groupLimit"
+DEFAULT_GROUP_LIMIT = 20_000
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
@@ -64,6 +64,12 @@ def greatest_values(rows: DataFrame, *columns: str) -> tuple[int, ...]:
     return tuple(value or 0 for value in rows.agg(*map(F.max, columns)).first())
 
 
-def has_large_group(rows: DataFrame, keys: Sequence[str], limit: int = GROUP_LIMIT) -> bool:
-    """Whether more than ``limit`` rows share a key. Only the key columns are computed."""
-    return not rows.groupBy(*keys).count().where(F.col("count") > limit).isEmpty()
+def group_limit(spark: SparkSession) -> int:
+    """The number of rows beyond which a key is spread over several tasks."""
+    return int(spark.conf.get(GROUP_LIMIT_SETTING, None) or DEFAULT_GROUP_LIMIT)
+
+
+def has_large_group(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether any key exceeds the ``group_limit``. Only the key columns are computed."""
+    sizes = rows.groupBy(*keys).count()
+    return not sizes.where(F.col("count") > group_limit(rows.sparkSession)).isEmpty()

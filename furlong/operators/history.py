@@ -10,9 +10,11 @@ panel of every entity on every day would.
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from furlong.functions.numeric import rate
 from furlong.functions.racing import is_place, is_win
+from furlong.operators.joins import Lookup, join_all
 from furlong.operators.numbering import numbered
 from furlong.schemas import KINDS
 
@@ -116,10 +118,14 @@ def is_established(min_starts: int = MIN_STARTS) -> Column:
     return F.sum("run").over(entity_window()) >= min_starts
 
 
-def trailing_sum(count: str, lag: int = 0) -> Column:
-    """The sum of a count over the race days before day ``t - lag``; null if there are too few."""
+def _sum_before_day(count: str, lag: int) -> Column:
     days = entity_window().orderBy("t").rangeBetween(-FORM_DAYS - lag, -1 - lag)
-    return F.when(F.col("t") >= FORM_DAYS + lag, F.coalesce(F.sum(count).over(days), F.lit(0)))
+    return F.sum(count).over(days)
+
+
+def trailing_sum(count: str) -> Column:
+    """The sum of a count over the ``FORM_DAYS`` race days before; null if there are too few."""
+    return F.when(F.col("t") >= FORM_DAYS, F.coalesce(_sum_before_day(count, 0), F.lit(0)))
 
 
 def with_form(daily: DataFrame, min_starts: int = MIN_STARTS, prefix: str = "") -> DataFrame:
@@ -129,7 +135,7 @@ def with_form(daily: DataFrame, min_starts: int = MIN_STARTS, prefix: str = "")
     at the end, so a difference with one undefined side is 0 and not the other side.
     """
     sums = {
-        f"_{name}{lag}": trailing_sum(count, lag)
+        f"_{name}{lag}": _sum_before_day(count, lag)
         for lag in (0, *MOMENTUM_LAGS)
         for name, count in FORM_SUMS.items()
     }
@@ -137,20 +143,22 @@ def with_form(daily: DataFrame, min_starts: int = MIN_STARTS, prefix: str = "")
     def rate_at(name: str, lag: int) -> str:
         return f"try_divide(_{name}_sum{lag}, _run_sum{lag})"
 
-    measures = {"run": "run", "win": "win_cnt", "place": "place_cnt"}
-    measures |= {name: f"_{name}0" for name in FORM_SUMS}
+    # Each measure with the number of earlier race days that it needs.
+    measures = {"run": ("run", 0), "win": ("win_cnt", 0), "place": ("place_cnt", 0)}
+    measures |= {name: (f"_{name}0", FORM_DAYS) for name in FORM_SUMS}
     for name in ("plc", "win"):
-        measures[f"{name}_rate"] = rate_at(name, 0)
+        measures[f"{name}_rate"] = (rate_at(name, 0), FORM_DAYS)
         for lag in MOMENTUM_LAGS:
-            measures[f"{name}_rate_diff{lag}"] = f"{rate_at(name, 0)} - {rate_at(name, lag)}"
+            difference = f"{rate_at(name, 0)} - {rate_at(name, lag)}"
+            measures[f"{name}_rate_diff{lag}"] = (difference, FORM_DAYS + lag)
     filled = {
-        prefix + name: F.expr(f"if(_established, coalesce({value}, 0), 0)")
-        for name, value in measures.items()
+        prefix + name: F.expr(f"if(_usable_days >= {days}, coalesce({value}, 0), 0)")
+        for name, (value, days) in measures.items()
     }
     return (
-        daily.withColumns({**sums, "_established": is_established(min_starts)})
+        daily.withColumns({**sums, "_usable_days": F.when(is_established(min_starts), F.col("t"))})
         .withColumns(filled)
-        .drop(*sums, "_established")
+        .drop(*sums, "_usable_days")
     )
 
 
@@ -206,11 +214,19 @@ def history_join_back(
     """Attach to each start what ``history`` holds for its participants; no row is lost or added.
 
     ``history`` has one row per entity, or per entity and day. ``columns`` gives, for each kind,
-    the new name of every column to attach. A start without a name gets nulls. Adaptive execution
-    splits the partition of a very busy name.
+    the new name of every column to attach. For a start without a name, numbers are 0.
+
+    Columns cross the joins packed in structs, which Spark copies whole instead of value by value.
     """
     day = ["race_date"] if "race_date" in history.columns else []
+    packed = results.select("id", *columns, *day, F.struct("*").alias("_start"))
+    lookups, unpacked = [], ["_start.*"]
     for kind, names in columns.items():
-        own = history.where(F.col("kind") == kind).select("name", *day, *names)
-        results = results.join(own.toDF(kind, *day, *names.values()), [kind, *day], "left")
-    return results
+        own = history.where(F.col("kind") == kind).selectExpr(
+            f"name AS {kind}", *day, f"struct({', '.join(names)}) AS _{kind}"
+        )
+        lookups.append(Lookup(own, [kind, *day]))
+        for column, name in names.items():
+            nothing = 0 if isinstance(history.schema[column].dataType, NumericType) else "null"
+            unpacked.append(f"coalesce(_{kind}.{column}, {nothing}) AS {name}")
+    return join_all(packed, lookups).selectExpr(*unpacked)

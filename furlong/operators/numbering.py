@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from furlong.operators.groups import GROUP_LIMIT, has_large_group
+from furlong.operators.groups import has_large_group
 from furlong.session import checkpoint
 
 SLICE = "_slice"
@@ -66,19 +66,13 @@ def numbered(
     return counted.withColumn(name, F.col("_before") + 1).drop("_before")
 
 
-def ranked(
-    rows: DataFrame,
-    order_by: SortKeys,
-    name: str,
-    within: Sequence[str],
-    group_limit: int = GROUP_LIMIT,
-) -> DataFrame:
+def ranked(rows: DataFrame, order_by: SortKeys, name: str, within: Sequence[str]) -> DataFrame:
     """As ``numbered``, for groups that are normally small, such as races.
 
     One window is enough for those. The group sizes are checked first, reading the keys alone, and
-    the rows are numbered in slices if any group exceeds ``group_limit``.
+    the rows are numbered in slices if any group is large.
     """
-    if has_large_group(rows, within, group_limit):
+    if has_large_group(rows, within):
         return numbered(rows, order_by, name, within)
     group = Window.partitionBy(*within).orderBy(*order_by)
     return rows.withColumn(name, F.row_number().over(group).cast("bigint"))

@@ -161,8 +161,10 @@ def section_lines(blocks: DataFrame) -> DataFrame:
         parsed.append(F.when(section == name, F.struct("line_number", *values)).alias(name))
         well_formed = " AND ".join(f"{name}.{field} IS NOT NULL" for field in fields)
         start_numbers.append(F.when(F.expr(well_formed), F.col(f"{name}.start_number")))
+    # A generator keeps the partitioning of its input, which ``unpivot`` would forget.
+    segments = F.inline(F.array(*[F.struct(F.lit(name), F.col(name).alias("text")) for name in SECTIONS]))
     return (
-        blocks.unpivot(carried, list(SECTIONS), "section", "segment")
+        blocks.select(*carried, segments.alias("section", "segment"))
         .select(*carried, "section", F.posexplode(F.split("segment", "\n")).alias("pos", "line"))
         .withColumn("line_number", F.col("pos") + 1)
         .withColumn("tokens", text.evaluated_once(line_tokens))
@@ -215,7 +217,7 @@ def runner_sections(downloads: DataFrame) -> DataFrame:
 
 
 def judge_lines(downloads: DataFrame) -> DataFrame:
-    """Parse downloads once, for ``loaded_starts``, ``numbered_starts`` and ``rejected_lines``.
+    """Parse downloads once, for ``loaded_starts``, ``rejected_lines`` and ``file_sizes``.
 
     The result holds the entry line of each start (``loaded``), each rejected line of a regular
     race (with a ``reason``), and the first line of every block, since a block takes up a race
@@ -265,24 +267,32 @@ def loaded_starts(judged: DataFrame) -> DataFrame:
     )
 
 
-def _file_offsets(rows: DataFrame, **sizes: Column) -> DataFrame:
-    """For each file and each of the aggregates ``sizes``, the total of all files before it."""
-    files = rows.groupBy(*RACE_FILE).agg(*[size.alias(name) for name, size in sizes.items()])
-    return with_offsets(files, RACE_FILE, {f"{name}_before": F.col(name) for name in sizes})
+def file_sizes(judged: DataFrame) -> DataFrame:
+    """The number of ``blocks`` and of loaded ``starts`` in each download."""
+    return judged.groupBy("report_id", *RACE_FILE).agg(
+        F.max("block").alias("blocks"), F.count_if("loaded").alias("starts")
+    )
 
 
-def numbered_starts(judged: DataFrame) -> DataFrame:
-    """The table of starts, with races and starts numbered by date, racecourse and position.
+def race_sequence(rows: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Add ``round_detail``, which counts all blocks by date, racecourse and position.
 
-    ``judged`` is read twice, so it should be checkpointed.
+    Only ``sizes``, with one row per file, is put in order. Each of its measures is also attached
+    as ``<measure>_before``, the total over all earlier files.
     """
-    offsets = _file_offsets(judged, blocks=F.max("block"), starts=F.count_if("loaded"))
+    measures = sizes.drop("report_id", *RACE_FILE).columns
+    totals = {f"{name}_before": F.col(name) for name in measures}
+    offsets = with_offsets(sizes, RACE_FILE, totals).select(*RACE_FILE, *totals)
+    number = F.col("blocks_before") + F.col("block")
+    return rows.join(offsets, list(RACE_FILE)).withColumn("round_detail", number)
+
+
+def numbered_starts(loaded: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The table of starts: ``loaded_starts`` with serial numbers, given their ``file_sizes``."""
     in_file = Window.partitionBy(*RACE_FILE).orderBy("block", "line_number")
     return (
-        loaded_starts(judged)
-        .join(offsets, list(RACE_FILE))
+        race_sequence(loaded, sizes)
         .withColumn("id", F.col("starts_before") + F.row_number().over(in_file))
-        .withColumn("round_detail", F.col("blocks_before") + F.col("block"))
         .select(*RACE_STARTS.names)
     )
 
@@ -290,8 +300,9 @@ def numbered_starts(judged: DataFrame) -> DataFrame:
 def race_headers(downloads: DataFrame) -> DataFrame:
     """All reported races, regular or not, with their serial numbers and conditions."""
     races = checkpoint(race_header_fields(report_blocks(downloads)).drop(*SECTIONS))
-    return races.join(_file_offsets(races, blocks=F.max("block")), list(RACE_FILE)).select(
-        (F.col("blocks_before") + F.col("block")).alias("round_detail"),
+    sizes = races.groupBy(*RACE_FILE).agg(F.max("block").alias("blocks"))
+    return race_sequence(races, sizes).select(
+        "round_detail",
         "meet",
         "report_date",
         "block",

@@ -1,8 +1,6 @@
 """From weekly rosters to snapshots of horses, jockeys and trainers, all kinds in one pass."""
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import or_
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,23 +11,24 @@ from furlong.operators.downloads import ROSTER_FILE
 from furlong.operators.numbering import with_offsets
 from furlong.schemas import COUNTERS, KINDS, SNAPSHOTS
 
-# What the tokens of a line mean, from the left; None is a token that is not read. A horse line
-# has this layout once ``_aligned_horse_tokens`` has removed its middle, whose length varies.
-LAYOUTS = {
-    "horse": ("name", "birth_place", "gender", "birth_date", None, "grade", *COUNTERS, "rating"),
-    "jockey": ("name", None, "birth_date", "age", "debut_date", "weight_1", "weight_2", *COUNTERS),
-    "trainer": ("name", None, "birth_date", "age", "debut_date", *COUNTERS),
+# Where a line prints its texts and dates, as positions of tokens.
+TEXT_TOKENS = {"name": 0, "birth_place": 1, "gender": 2, "grade": 5}
+BIRTH_TOKENS = {"horse": 3, "jockey": 2, "trainer": 2}
+DEBUT_TOKENS = {"jockey": 4, "trainer": 4}
+
+# The numbers of a line, in the order in which it prints them.
+NUMBERS = {
+    "horse": (*COUNTERS, "rating"),
+    "jockey": ("age", "weight_1", "weight_2", *COUNTERS),
+    "trainer": ("age", *COUNTERS),
 }
+
 FEWEST_TOKENS = {"horse": 10, "jockey": 15, "trainer": 13}
 UNRATED_HORSE_TOKENS = 21
 
 # The words that mark a line of column titles: "jockey name" and "trainer name".
 TITLE_WORDS = {"jockey": "기수명", "trainer": "조교사명"}
 
-TEXT_FIELDS = ("name", "birth_place", "gender", "grade")
-DATE_FIELDS = ("birth_date", "debut_date")
-INTEGER_FIELDS = (*COUNTERS, "rating", "age", "weight_1", "weight_2")
-
 LINE = ("report_id", "kind", "meet", "report_date", "line_number")
 
 
@@ -37,44 +36,40 @@ def _by_kind(values: Mapping[str, object]) -> Column:
     return F.coalesce(*[F.when(F.col("kind") == kind, value) for kind, value in values.items()])
 
 
-def _aligned_horse_tokens(tokens: Column) -> Column:
-    """The first six tokens, the counters and the rating, which is 0 for an unrated horse.
+def _horse_numbers(tokens: Column) -> Column:
+    """The counters and the rating, found from the end because a line's middle varies in length.
 
-    A rating takes a place near the end of the line and moves the counters one token forward.
+    A rating moves the counters one token forward. An unrated horse gets the rating 0.
     """
     rated = (F.size(tokens) != UNRATED_HORSE_TOKENS) & text.matches_fully(
         text.token(tokens, -11), text.INTEGER
     )
     with_rating = F.array_append(F.slice(tokens, -11, len(COUNTERS)), text.token(tokens, -2))
     without_rating = F.array_append(F.slice(tokens, -10, len(COUNTERS)), "0")
-    return F.concat(F.slice(tokens, 1, 6), F.when(rated, with_rating).otherwise(without_rating))
-
+    return F.when(rated, with_rating).otherwise(without_rating)
 
-def _printed(field: str) -> Column:
-    """The token that holds ``field``; null for the kinds that do not have the field."""
-    positions = {kind: layout.index(field) for kind, layout in LAYOUTS.items() if field in layout}
-    return F.get("aligned", _by_kind(positions))
 
-
-def _any_unreadable(fields: Sequence[str]) -> Column:
-    return _by_kind(
-        {
-            kind: reduce(or_, [F.isnull(field) for field in fields if field in layout])
-            for kind, layout in LAYOUTS.items()
-        }
-    )
+def _person_numbers(tokens: Column) -> Column:
+    """The age, which stands between the two dates, and the numbers that follow the debut."""
+    after_debut = _by_kind({kind: len(NUMBERS[kind]) - 1 for kind in DEBUT_TOKENS})
+    return F.concat(F.array(text.token(tokens, 3)), F.slice(tokens, 6, after_debut))
 
 
 def judge_lines(downloads: DataFrame) -> DataFrame:
-    """Every roster line but blanks and titles, with its fields and the ``reason`` if it fails."""
-    line, tokens, day = F.col("line"), F.col("tokens"), F.col("report_date")
+    """Every roster line but blanks and titles, with its values and the ``reason`` if it fails."""
+    line, tokens, is_horse = F.col("line"), F.col("tokens"), F.col("kind") == "horse"
     lines = F.split(text.report_text(F.col("body")), "\n")
     is_title = F.coalesce(line.contains(_by_kind(TITLE_WORDS)), F.lit(False))
-    aligned = F.when(F.col("kind") == "horse", _aligned_horse_tokens(tokens)).otherwise(tokens)
+    values = F.struct(
+        F.slice(tokens, 1, max(TEXT_TOKENS.values()) + 1).alias("texts"),
+        text.to_date(F.get(tokens, _by_kind(BIRTH_TOKENS))).alias("birth_date"),
+        text.to_date(F.get(tokens, _by_kind(DEBUT_TOKENS))).alias("debut_date"),
+        F.when(is_horse, _horse_numbers(tokens)).otherwise(_person_numbers(tokens)).alias("numbers"),
+    )
     reason = (
         F.when(F.size(tokens) < _by_kind(FEWEST_TOKENS), "short")
-        .when(_any_unreadable(DATE_FIELDS), "bad_date")
-        .when(_any_unreadable(INTEGER_FIELDS), "bad_number")
+        .when(F.isnull("values.birth_date") | (~is_horse & F.isnull("values.debut_date")), "bad_date")
+        .when(~text.all_integers(F.col("values.numbers")), "bad_number")
     )
     return (
         downloads.where(F.col("kind").isin(*KINDS))
@@ -82,25 +77,8 @@ def judge_lines(downloads: DataFrame) -> DataFrame:
         .where(~text.is_blank(line) & ~is_title)
         .withColumn("line_number", F.col("pos") + 1)
         .withColumn("tokens", text.evaluated_once(text.tokens(line)))
-        .withColumn("aligned", text.evaluated_once(aligned))
-        .select(
-            *LINE,
-            "line",
-            "tokens",
-            *[_printed(field).alias(field) for field in TEXT_FIELDS],
-            *[text.to_date(_printed(field)).alias(field) for field in DATE_FIELDS],
-            *[text.to_integer(_printed(field)).alias(field) for field in INTEGER_FIELDS],
-        )
-        .withColumns(
-            {
-                "round": week_round(day),
-                "current_day": day,
-                "age_day": age_days(day, F.col("birth_date")),
-                "carrer_day": career_days(day, F.col("debut_date")),
-                "reason": reason,
-            }
-        )
-        .drop("tokens")
+        .withColumn("values", text.evaluated_once(values))
+        .select(*LINE, "line", "values.*", reason.alias("reason"))
     )
 
 
@@ -111,24 +89,30 @@ def rejected_lines(judged: DataFrame) -> DataFrame:
 
 def loaded_snapshots(judged: DataFrame, kind: str) -> DataFrame:
     """The typed values of one kind's snapshots, with the download and line that each came from."""
-    values = [name for name in SNAPSHOTS[kind].names if name != "id"]
-    return judged.where(F.isnull("reason") & (F.col("kind") == kind)).select(*LINE, *values)
-
+    day = F.col("report_date")
+    fields = {
+        **{name: F.get("texts", at) for name, at in TEXT_TOKENS.items()},
+        **{name: F.get("numbers", at).try_cast("int") for at, name in enumerate(NUMBERS[kind])},
+        "round": week_round(day),
+        "current_day": day,
+        "age_day": age_days(day, F.col("birth_date")),
+        "carrer_day": career_days(day, F.col("debut_date")),
+    }
+    return (
+        judged.where(F.isnull("reason") & (F.col("kind") == kind))
+        .withColumns(fields)
+        .select(*LINE, *[name for name in SNAPSHOTS[kind].names if name != "id"])
+    )
 
-def numbered_snapshots(judged: DataFrame, kinds: Sequence[str] = KINDS) -> dict[str, DataFrame]:
-    """The snapshot table of each kind, numbered by date, racecourse and line.
 
-    ``judged`` is read several times, so it should be checkpointed.
-    """
-    files = judged.where(F.isnull("reason")).groupBy(*ROSTER_FILE).count()
-    offsets = with_offsets(
-        files, ["report_date", "meet"], {"rows_before": F.col("count")}, within=["kind"]
-    )
-    in_file = Window.partitionBy(*ROSTER_FILE).orderBy("line_number")
-    return {
-        kind: loaded_snapshots(judged, kind)
-        .join(offsets, list(ROSTER_FILE))
+def numbered_snapshots(loaded: DataFrame, kind: str) -> DataFrame:
+    """The snapshot table: ``loaded_snapshots`` numbered by date, racecourse and line."""
+    file = ["report_date", "meet"]
+    files = loaded.groupBy(*file).count()
+    offsets = with_offsets(files, file, {"rows_before": F.col("count")})
+    in_file = Window.partitionBy(*file).orderBy("line_number")
+    return (
+        loaded.join(offsets, file)
         .withColumn("id", F.col("rows_before") + F.row_number().over(in_file))
         .select(*SNAPSHOTS[kind].names)
-        for kind in kinds
-    }
+    )

@@ -13,11 +13,14 @@ from furlong.session import small_table
 def per_feature(rows: DataFrame, features: Sequence[str], **statistics: Column) -> DataFrame:
     """One row per ``feature`` with aggregates of ``value``, which is null unless it is finite.
 
-    All features share one pass and one small aggregation, however many there are.
+    The values are packed into an array and aggregated by position. That is one short loop in
+    generated code, and several times faster than an aggregate per column.
     """
     names = small_table(rows.sparkSession, enumerate(features), schema(pos=INT, feature=STRING))
+    values = F.array(*[finite(rows.schema[name]) for name in features])
     found = (
-        rows.select(F.posexplode(F.array(*map(finite, features))).alias("pos", "value"))
+        rows.select(values.alias("values"))
+        .select(F.posexplode_outer("values").alias("pos", "value"))
         .groupBy("pos")
         .agg(*[statistic.alias(name) for name, statistic in statistics.items()])
     )
@@ -32,4 +35,5 @@ def fit_bounds(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 def min_max_scale(rows: DataFrame, bounds: DataFrame) -> DataFrame:
     """Scale the features that ``bounds`` lists. Missing values and constant features become 0."""
     limits = bounds.select("feature", "min_value", "max_value").collect()
-    return rows.withColumns({name: rescaled(name, low, high) for name, low, high in limits})
+    scaled = {name: rescaled(rows.schema[name], low, high) for name, low, high in limits}
+    return rows.withColumns(scaled)

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from furlong.functions import racing
 from furlong.functions.numeric import flag
-from furlong.functions.racing import target
 from furlong.modelling.parameters import QUICK, Settings
 from furlong.operators import audits, extract, features, scaling, splits
 from furlong.operators.features import MODEL_FEATURES, START_COLUMNS
@@ -17,12 +17,15 @@ from furlong.sources.store import Store
 
 
 def _extract(source: Store) -> DataFrame:
+    """The extract of the stored tables or, in a folder without them, an exported one."""
+    if not source.has("race_starts"):
+        return source.read("training_extract", extract.EXTRACT)
     return extract.training_extract(source.read("race_starts"), source.snapshots())
 
 
 def feature_table(source: Store, wanted: Sequence[str] = MODEL_FEATURES) -> DataFrame:
     """The labelled rows of the extract with the ``wanted`` features, unscaled and checkpointed."""
-    return checkpoint(features.feature_projection(features.start_features(_extract(source)), wanted))
+    return checkpoint(features.start_features(_extract(source), only=wanted))
 
 
 def train_and_test(
@@ -56,6 +59,33 @@ def start_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.start_features(_extract(Store(spark, data_dir)))
 
 
+def extract_to_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Read the training extract from CSV and export its feature table as CSV.
+
+    The extract is the one in ``data_dir`` if there is one; otherwise it is exported first.
+    """
+    source, output = Store(spark, data_dir), Store(spark, output_dir)
+    if not source.has("training_extract"):
+        export_extract(source, output)
+        source = output
+    table = checkpoint(features.start_features(source.read("training_extract", extract.EXTRACT)))
+    output.write("feature_table", table, "csv")
+    return table
+
+
+def category_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-hot encode the distance, course condition, origin and sex that each start states."""
+    flags = {
+        **racing.category_flags(F.col("distance"), racing.DISTANCE_FLAGS),
+        **racing.category_flags(racing.course_condition(F.col("humidity")), racing.CONDITION_FLAGS),
+        **racing.category_flags(F.col("horse_birth"), racing.ORIGIN_FLAGS),
+        **racing.category_flags(F.col("horse_sex"), racing.SEX_FLAGS),
+    }
+    return Store(spark, data_dir).read("race_starts").withColumns(flags).select("id", *flags)
+
+
 def model_matrix(spark: SparkSession, data_dir: str, settings: Settings = QUICK) -> DataFrame:
     """Build the train and test rows, with the 141 model features scaled to [0, 1]."""
     table = feature_table(Store(spark, data_dir))
@@ -78,7 +108,7 @@ def train_bounds_scaling(
 def expanding_folds(spark: SparkSession, data_dir: str, period: Period = TRAINING) -> DataFrame:
     """Assign the starts of a period to three time-ordered folds with growing training sets."""
     results = extract.as_results(Store(spark, data_dir).read("race_starts"))
-    label = target(F.col("position_at_finish")).alias("target")
+    label = racing.target(F.col("position_at_finish")).alias("target")
     return splits.expanding_folds(results, period).select(
         "fold", "id", "race_date", "cut_date", "role", label
     )

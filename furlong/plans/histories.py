@@ -20,13 +20,18 @@ def _entity_days(results: DataFrame) -> DataFrame:
     return history.on_calendar(daily, history.race_day_calendar(results))
 
 
+def race_day_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the days on which races were run, numbered along the axis that form is measured on."""
+    return history.race_day_calendar(_results(spark, data_dir))
+
+
 def first_seen_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every start the numbers of its participants by first appearance; 0 for no name."""
     results = _results(spark, data_dir)
     ids = checkpoint(history.first_seen_ids(history.appearances(results, "id")))
     columns = {kind: {"entity_id": f"{kind}_id"} for kind in KINDS}
     attached = history.history_join_back(results.select("id", *KINDS), ids, columns)
-    return attached.drop(*KINDS).fillna(0)
+    return attached.drop(*KINDS)
 
 
 def entity_daily_record(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +49,7 @@ def prior_record_features(spark: SparkSession, data_dir: str) -> DataFrame:
         for kind in KINDS
     }
     attached = history.history_join_back(results.select("id", "race_date", *KINDS), prior, columns)
-    return attached.drop("race_date", *KINDS).fillna(0)
+    return attached.drop("race_date", *KINDS)
 
 
 def trailing_form(

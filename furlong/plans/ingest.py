@@ -26,8 +26,9 @@ def _current_rosters(source: Store, kinds: Sequence[str] = KINDS) -> DataFrame:
 def parse_races(source: Store) -> dict[str, DataFrame]:
     """The tables ``race_starts`` and ``race_line_rejects``, from one pass over the reports."""
     judged = checkpoint(race_reports.judge_lines(_current_races(source)))
+    starts, sizes = race_reports.loaded_starts(judged), race_reports.file_sizes(judged)
     return {
-        "race_starts": race_reports.numbered_starts(judged),
+        "race_starts": race_reports.numbered_starts(starts, sizes),
         "race_line_rejects": race_reports.rejected_lines(judged),
     }
 
@@ -36,8 +37,9 @@ def parse_rosters(source: Store, kinds: Sequence[str] = KINDS) -> dict[str, Data
     """The snapshot table and the quarantine of each kind, from one pass over the rosters."""
     judged = checkpoint(rosters.judge_lines(_current_rosters(source, kinds)))
     tables = {}
-    for kind, snapshots in rosters.numbered_snapshots(judged, kinds).items():
-        tables[f"{kind}_snapshots"] = snapshots
+    for kind in kinds:
+        loaded = rosters.loaded_snapshots(judged, kind)
+        tables[f"{kind}_snapshots"] = rosters.numbered_snapshots(loaded, kind)
         tables[f"{kind}_line_rejects"] = rosters.rejected_lines(judged).where(F.col("kind") == kind)
     return tables
 

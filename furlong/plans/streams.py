@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from furlong.operators.groups import stack
 from furlong.operators.race_reports import START_VALUES
+from furlong.plans.ingest import archive_reports
 from furlong.schemas import COUNTERS, KINDS
 from furlong.session import concurrently
 from furlong.sources.model_store import ModelStore
+from furlong.sources.report_files import stream_report_files
 from furlong.sources.store import Store
 from furlong.streaming.job import REPLAY_BATCHES, StreamingJob, replay
-from furlong.streaming.loads import RaceLoad, RosterLoad
+from furlong.streaming.loads import RaceLoad, ReportLoad, RosterLoad
 from furlong.streaming.matching import SnapshotMatcher, arrivals
 from furlong.streaming.picks import WinnerPicks
 from furlong.streaming.records import EntityRecords, RecentForm
@@ -44,7 +46,7 @@ ROSTER_COLUMNS = (
 
 
 def _feed(job: StreamingJob, source: Store, table: str, batches: int) -> None:
-    job.start(replay(source, table, job.store, batches)).awaitTermination()
+    job.catch_up(replay(source, table, job.store, batches))
 
 
 def stream_race_load(
@@ -65,6 +67,25 @@ def stream_roster_load(
     return stack(job.read(f"live_{kind}_snapshots") for kind in KINDS).select(*ROSTER_COLUMNS)
 
 
+def incremental_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load the report files that are new since the last run, and publish the four tables.
+
+    The downloads are saved to a folder, which the two streaming loads follow. Returns the starts.
+    """
+    output = Store(spark, output_dir)
+    folder = archive_reports(Store(spark, data_dir), output)
+
+    def load(job: ReportLoad, source: str) -> None:
+        job.catch_up(stream_report_files(spark, f"{folder}/{source}"))
+        output.write_all(job.numbered())
+
+    jobs = {"race_reports": RaceLoad(output), "roster_reports": RosterLoad(output)}
+    concurrently(spark, [partial(load, job, source) for source, job in jobs.items()])
+    return output.read("race_starts")
+
+
 def stream_snapshot_join(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
@@ -72,7 +93,7 @@ def stream_snapshot_join(
     source, job = Store(spark, data_dir), SnapshotMatcher(Store(spark, output_dir))
     tables = ("race_starts", "horse_snapshots", "jockey_snapshots")
     streams = concurrently(spark, [partial(replay, source, name, job.store, batches) for name in tables])
-    job.start(arrivals(*streams)).awaitTermination()
+    job.catch_up(arrivals(*streams))
     return job.read()
 
 

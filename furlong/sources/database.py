@@ -1,7 +1,7 @@
 """The stored tables in a relational database, through JDBC."""
 
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager, suppress
 from datetime import date
 
@@ -42,30 +42,26 @@ class Database:
         neither a rerun nor a retried task adds duplicates.
         """
         staging = f"{table}_{uuid.uuid4().hex[:8]}"
-        day, columns = self._quote("current_day"), ", ".join(map(self._quote, rows.columns))
-        column_types = self._text_types(rows)
-        with closing(self._connect()) as connection:
-            self._create(connection, table, rows, column_types)
-            self._create(connection, staging, rows, column_types)
-            connection.setAutoCommit(False)
-            try:
-                self._append(staging, rows)
-                swap = [
-                    connection.prepareStatement(f"DELETE FROM {table} WHERE {day} = ?"),
-                    connection.prepareStatement(
-                        f"INSERT INTO {table} ({columns}) "
-                        f"SELECT DISTINCT {columns} FROM {staging} WHERE {day} = ?"
-                    ),
-                ]
-                for current_day in sorted(days):
-                    for statement in swap:
-                        statement.setDate(1, current_day)
-                        statement.executeUpdate()
-                    connection.commit()
-            finally:
-                connection.rollback()
-                connection.createStatement().executeUpdate(f"DROP TABLE {staging}")
-                connection.commit()
+        texts = [name for name, data_type in rows.dtypes if data_type == "string"]
+        layout = {"createTableColumnTypes": self._text_types(rows, texts)}
+        # Spark sends a null text as a large object, which not every database takes for a VARCHAR.
+        # Nulls therefore travel as the staging table's unique name.
+        values = {name: self._quote(name) for name in rows.columns}
+        values |= {name: f"NULLIF({values[name]}, '{staging}')" for name in texts}
+        on_day = f"WHERE {self._quote('current_day')} = ?"
+        swap = [
+            f"DELETE FROM {table} {on_day}",
+            f"INSERT INTO {table} ({', '.join(map(self._quote, values))}) "
+            f"SELECT DISTINCT {', '.join(values.values())} FROM {staging} {on_day}",
+        ]
+        if not self._exists(table):
+            self._create(table, rows.limit(0), layout)
+        try:
+            self._create(staging, rows.fillna(staging, texts), layout)
+            self._commit_per_day(swap, days)
+        finally:
+            if self._exists(staging):
+                self._execute(f"DROP TABLE {staging}")
 
     def read(self, table: str) -> DataFrame:
         """One of the stored tables with its declared schema, read in parallel by ranges of id."""
@@ -90,26 +86,41 @@ class Database:
             properties.setProperty(key, value)
         return java.sql.DriverManager.getConnection(self.url, properties)
 
-    def _text_types(self, rows: DataFrame) -> str:
+    def _execute(self, statement: str) -> None:
+        with closing(self._connect()) as connection:
+            connection.createStatement().execute(statement)
+
+    def _exists(self, table: str) -> bool:
+        try:
+            self._execute(self._dialect().getTableExistsQuery(table))
+        except Py4JJavaError:
+            return False
+        return True
+
+    def _text_types(self, rows: DataFrame, texts: Sequence[str]) -> str:
         """Text columns as VARCHAR, wide enough for ``rows``; large objects cannot be compared."""
-        texts = [name for name, data_type in rows.dtypes if data_type == "string"]
         lengths = rows.select(*[F.octet_length(name).alias(name) for name in texts])
         widths = zip(texts, greatest_values(lengths, *texts), strict=True)
         return ", ".join(f"{name} VARCHAR({max(width, MIN_TEXT_WIDTH)})" for name, width in widths)
 
-    def _create(self, connection, table: str, like: DataFrame, column_types: str) -> None:
-        """Create a table, indexed by day, unless it exists."""
-        with closing(connection.createStatement()) as statement:
-            try:
-                statement.executeQuery(self._dialect().getTableExistsQuery(table))
-            except Py4JJavaError:
-                self._append(table, like.limit(0), createTableColumnTypes=column_types)
-                day = self._quote("current_day")
-                statement.executeUpdate(f"CREATE INDEX {table}_day ON {table} ({day})")
-
-    def _append(self, table: str, rows: DataFrame, **options: str) -> None:
+    def _create(self, table: str, rows: DataFrame, options: Mapping[str, str]) -> None:
+        """Create a table from ``rows`` and index it by day."""
         writer = rows.write.options(numPartitions=self.connections, **options)
-        writer.jdbc(self.url, table, "append", self.properties)
+        writer.jdbc(self.url, table, "errorifexists", self.properties)
+        self._execute(f"CREATE INDEX {table}_day ON {table} ({self._quote('current_day')})")
+
+    def _commit_per_day(self, statements: Sequence[str], days: Iterable[date]) -> None:
+        with closing(self._connect()) as connection:
+            connection.setAutoCommit(False)
+            try:
+                prepared = [connection.prepareStatement(statement) for statement in statements]
+                for day in sorted(days):
+                    for statement in prepared:
+                        statement.setDate(1, day)
+                        statement.executeUpdate()
+                    connection.commit()
+            finally:
+                connection.rollback()
 
 
 @contextmanager

@@ -27,7 +27,7 @@ _READ_OPTIONS = {
 }
 _WRITE_OPTIONS = {"csv": _CSV, "json": {"ignoreNullFields": False}, "parquet": {}}
 
-FORMATS = tuple(_WRITE_OPTIONS)
+FORMATS = ("parquet", "csv", "json")
 
 
 def read_files(

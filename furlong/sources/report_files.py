@@ -21,6 +21,8 @@ from furlong.sources.filesystem import absolute_uri, create_folder
 PATH_FIELDS = ("source", "report_date", "meet", "report_id", "fetched_at", "kind")
 PATH_PATTERN = r"/([^/]+)/[^/]+/([^/_]+)_(-?\d+)_(-?\d+)_(-?\d+)_([^/]*)\.txt\z"
 
+BATCH_BYTES = 64 * 2**30
+
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _SCAN_OPTIONS = {"recursiveFileLookup": True, "pathGlobFilter": "*.txt"}
 
@@ -85,9 +87,10 @@ def read_report_files(spark: SparkSession, folder: str) -> DataFrame:
     return _as_downloads(spark.read.load(folder, "binaryFile", _FILE_SCHEMA, **_SCAN_OPTIONS))
 
 
-def stream_report_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+def stream_report_files(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The downloads in a folder as a stream, which picks up files as they appear."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    create_folder(spark, folder)
+    reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes)
     return _as_downloads(reader.load(folder, "binaryFile", _FILE_SCHEMA, **_SCAN_OPTIONS))
 
 

@@ -11,6 +11,7 @@ import re
 import uuid
 from collections.abc import Iterator, Mapping
 from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from pyspark.sql.types import StructType
 from furlong.schemas import KINDS, TABLES
 from furlong.session import concurrently, fresh_folder
 from furlong.sources import filesystem
-from furlong.sources.formats import read_files, write_files
+from furlong.sources.formats import FORMATS, read_files, write_files
 
 _VERSION_NAME = re.compile(r"(?P<number>\d{8,})-[0-9a-f]{12}\.(?P<file_format>\w+)")
 
@@ -53,10 +54,10 @@ class Store:
                 yield attempt
 
     def latest(self, name: str) -> Version | None:
-        """The version that readers see: the newest write, or else a plain ``<name>.parquet``."""
-        plain = Version(-1, f"{self.path}/{name}.parquet", "parquet")
-        written = next(self.versions(name), None)
-        return written or (plain if filesystem.exists(self.spark, plain.path) else None)
+        """The version that readers see: the newest write, or else a plain ``<name>.<format>``."""
+        plain = (Version(-1, f"{self.path}/{name}.{suffix}", suffix) for suffix in FORMATS)
+        given = (version for version in plain if filesystem.exists(self.spark, version.path))
+        return next(chain(self.versions(name), given), None)
 
     def has(self, name: str) -> bool:
         """Whether the table can be read."""

@@ -15,28 +15,23 @@ COMPACT_EVERY = 16
 class ChangeLog:
     """A table stored as each batch's rows, marked with their ``batch``, and read through ``fold``.
 
-    ``fold`` drops the rows that later ones have replaced. Every ``compact_every`` batches its
+    ``fold`` drops the rows that later ones have replaced. Every ``COMPACT_EVERY`` batches its
     result is stored, so a reader never opens more than that many batches. A batch that is
     delivered again after a stop is written again, and readers take one of the attempts.
     """
 
     def __init__(
-        self,
-        store: Store,
-        name: str,
-        fold: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-        compact_every: int = COMPACT_EVERY,
+        self, store: Store, name: str, fold: Callable[[DataFrame], DataFrame] = lambda rows: rows
     ) -> None:
         self._store = store
         self._changes = f"{name}/changes"
         self._compacted = f"{name}/compacted"
         self._fold = fold
-        self._compact_every = compact_every
         self._schema = None
 
     def commit(self, changes: DataFrame, batch_id: int) -> DataFrame:
         """Write the rows of one batch, whole or not at all, and return them as read back."""
-        if batch_id and batch_id % self._compact_every == 0:
+        if batch_id and batch_id % COMPACT_EVERY == 0:
             self._store.write(self._compacted, self.read(before=batch_id), number=batch_id - 1)
         marked = changes.withColumn("batch", F.lit(batch_id).cast("bigint"))
         self._schema = marked.schema

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from furlong.schemas import TABLES
+from furlong.session import small_table
+from furlong.sources import filesystem
 from furlong.sources.store import Store
 
 REPLAY_BATCHES = 3
@@ -20,6 +22,7 @@ class StreamingJob(ABC):
 
     def __init__(self, store: Store) -> None:
         self.store = store
+        self._progress = f"{store.path}/{self.name}_progress"
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The part of the job that runs as a streaming plan."""
@@ -35,12 +38,19 @@ class StreamingJob(ABC):
         return (
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.store.path}/{self.name}_progress")
+            .option("checkpointLocation", self._progress)
             .trigger(**trigger)
             .foreachBatch(self.apply_batch)
             .start()
         )
 
+    def catch_up(self, stream: DataFrame) -> None:
+        """Process what has arrived. The tables exist afterwards, even if nothing ever has."""
+        spark = self.store.spark
+        self.start(stream).awaitTermination()
+        if not filesystem.children(spark, f"{self._progress}/commits"):
+            self.apply_batch(self.transform(small_table(spark, [], stream.schema)), 0)
+
 
 def replay(source: Store, table: str, scratch: Store, batches: int = REPLAY_BATCHES) -> DataFrame:
     """A stored table as a stream of about ``batches`` batches.

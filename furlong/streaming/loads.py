@@ -37,6 +37,13 @@ class ReportLoad(StreamingJob):
     def parse(self, downloads: DataFrame) -> dict[str, DataFrame]:
         """The rows for each of ``tables``, with the ``report_id`` that they came from."""
 
+    @abstractmethod
+    def numbered(self) -> dict[str, DataFrame]:
+        """The tables that a batch load of everything received so far would give.
+
+        Serial numbers are not kept up to date, because a late report shifts all that follow it.
+        """
+
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         parsed = self.parse(current_downloads(batch, self.file))
         commits = [partial(self._logs[name].commit, parsed[name], batch_id) for name in self.tables]
@@ -56,15 +63,20 @@ class RaceLoad(ReportLoad):
 
     name = "race_load"
     file = RACE_FILE
-    tables = ("live_race_starts", "live_race_line_rejects")
+    tables = ("live_race_starts", "live_race_line_rejects", "live_race_files")
 
     def parse(self, downloads: DataFrame) -> dict[str, DataFrame]:
         judged = checkpoint(race_reports.judge_lines(downloads))
         return {
             "live_race_starts": race_reports.loaded_starts(judged),
             "live_race_line_rejects": race_reports.rejected_lines(judged),
+            "live_race_files": race_reports.file_sizes(judged),
         }
 
+    def numbered(self) -> dict[str, DataFrame]:
+        starts, sizes = self.read("live_race_starts"), self.read("live_race_files")
+        return {"race_starts": race_reports.numbered_starts(starts, sizes)}
+
 
 class RosterLoad(ReportLoad):
     """One stream of rosters into the three snapshot tables and their quarantine."""
@@ -79,3 +91,7 @@ class RosterLoad(ReportLoad):
             **{f"live_{kind}_snapshots": rosters.loaded_snapshots(judged, kind) for kind in KINDS},
             "live_roster_line_rejects": rosters.rejected_lines(judged),
         }
+
+    def numbered(self) -> dict[str, DataFrame]:
+        live = {kind: self.read(f"live_{kind}_snapshots") for kind in KINDS}
+        return {f"{kind}_snapshots": rosters.numbered_snapshots(live[kind], kind) for kind in KINDS}

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from furlong.functions.racing import grade_digit
 from furlong.operators.extract import as_results, is_valid_snapshot
 from furlong.operators.groups import stack_labelled
+from furlong.operators.joins import Lookup, join_all
 from furlong.sources.store import Store
 from furlong.streaming.changelog import ChangeLog
 from furlong.streaming.job import StreamingJob
@@ -50,7 +51,7 @@ class SnapshotMatcher(StreamingJob):
 
     No row may ever be forgotten, since its partner can be arbitrarily late. The rows seen so far
     therefore live in a table instead of the state store. A batch reads back only the weeks that it
-    touches, and its joins are ordinary ones, in which a very busy name can be split.
+    touches, and unlike a stream-stream join it can salt a very busy name.
     """
 
     name = "snapshot_matcher"
@@ -64,17 +65,18 @@ class SnapshotMatcher(StreamingJob):
         arrived = self._seen.commit(batch.sortWithinPartitions("round"), batch_id)
         weeks = arrived.agg(F.collect_set("round")).first()[0]
         seen = self._seen.read().where(F.col("round").isin(weeks))
-        start, horse, jockey = (
-            seen.where(F.col("side") == side).select(
+        sides = {
+            side: seen.where(F.col("side") == side).select(
                 "round", *columns, F.col("batch").alias(f"{side}_batch")
             )
             for side, columns in SIDES.items()
-        )
-        completed = (
-            start.join(horse, ["horse", "round"])
-            .join(jockey, ["jockey", "round"])
-            .where(F.greatest(*[f"{side}_batch" for side in SIDES]) == batch_id)
-        )
+        }
+        lookups = [
+            Lookup(sides[kind], [kind, "round"], "inner", row_id=f"{kind}_snapshot_id")
+            for kind in ("horse", "jockey")
+        ]
+        last_arrival = F.greatest(*[f"{side}_batch" for side in SIDES])
+        completed = join_all(sides["start"], lookups).where(last_arrival == batch_id)
         self._matches.commit(completed.select(*MATCH_COLUMNS), batch_id)
 
     def read(self) -> DataFrame:

@@ -1,10 +1,16 @@
-"""Comparing two tables regardless of the order of their rows and columns."""
+"""Expected results, and comparing tables regardless of the order of rows and columns."""
 
 import math
+from collections.abc import Sequence
 
+import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from furlong.plans import sql
+from furlong.schemas import TABLES
+
 Table = DataFrame | pa.Table
 
 
@@ -34,9 +40,9 @@ def differences(actual: Table, expected: Table) -> str | None:
         return f"{actual.num_rows} rows instead of {expected.num_rows}"
     for found, wanted in zip(_sorted_rows(actual), _sorted_rows(expected), strict=True):
         if found != wanted:
-            wrong = {name: value for name, value in found.items() if not _same(value, wanted[name])}
-            if wrong:
-                return f"found {wrong} in place of {wanted}"
+            for name, value in found.items():
+                if not _same(value, wanted[name]):
+                    return f"{name} is {value!r} instead of {wanted[name]!r} in {found}"
     return None
 
 
@@ -44,3 +50,24 @@ def assert_same(actual: Table, expected: Table) -> None:
     """Fail unless both tables have the same columns, types and rows."""
     difference = differences(actual, expected)
     assert difference is None, difference
+
+
+def stated_result(name: str, data_dir: str) -> pa.Table:
+    """The result of one of the library's SQL statements over the tables of a folder."""
+    with duckdb.connect() as connection:
+        for table in TABLES:
+            connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+        return connection.sql(sql.statement(name)).to_arrow_table()
+
+
+def values(rows: DataFrame, *columns: str) -> list:
+    """The sorted values of one column, or the sorted tuples of several."""
+    found = rows.select(*columns).orderBy(*columns).collect()
+    return [row[0] if len(columns) == 1 else tuple(row) for row in found]
+
+
+def pairwise_auc(targets: Sequence[int], scores: Sequence[float]) -> float | None:
+    """The AUC by its definition: the share of all winner-loser pairs that are in order."""
+    targets, scores = np.asarray(targets), np.asarray(scores)
+    gaps = np.subtract.outer(scores[targets == 1], scores[targets == 0])
+    return float(np.mean((np.sign(gaps) + 1) / 2)) if gaps.size else None
