@@ -24,7 +24,8 @@ def jobs() -> dict[str, Job]:
     """Every public function of ``furlong.plans`` that takes a session and an input folder."""
     found = {}
     for info in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        for name, member in inspect.getmembers(importlib.import_module(info.name), inspect.isfunction):
+        module = importlib.import_module(info.name)
+        for name, member in inspect.getmembers(module, inspect.isfunction):
             leading = list(inspect.signature(member).parameters)[:2]
             if leading == ["spark", "data_dir"] and not name.startswith("_"):
                 found[name] = member
@@ -81,7 +82,8 @@ def job_arguments(job: Job, given: dict[str, object]) -> dict[str, object]:
     arguments = {name: value for name, value in given.items() if name in defaults}
     if "settings" in defaults:
         changes = {each.name: given[each.name] for each in fields(Settings) if each.name in given}
-        arguments["settings"] = replace(FULL if "full" in given else defaults["settings"], **changes)
+        preset = FULL if "full" in given else defaults["settings"]
+        arguments["settings"] = replace(preset, **changes)
     return arguments
 
 

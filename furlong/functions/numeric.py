@@ -40,7 +40,8 @@ def rescaled(field: StructField, low: float | None, high: float | None) -> Colum
     """
     if low is None or low == high:
         return F.lit(0.0)
-    return F.expr(f"coalesce(({_finite(field)} - double('{low!r}')) / double('{high - low!r}'), 0d)")
+    position = f"({_finite(field)} - double('{low!r}')) / double('{high - low!r}')"
+    return F.expr(f"coalesce({position}, 0d)")
 
 
 def as_array(names: Sequence[str]) -> Column:

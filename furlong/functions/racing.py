@@ -61,7 +61,7 @@ def course_condition(humidity: Column, edges: tuple[int, ...] = HUMIDITY_EDGES)
 
 def record_seconds(record: Column) -> Column:
     """A finishing time ``m:s.t`` in seconds, where ``t`` counts tenths however long it is."""
-    parts = F.split(record, "[:.]")
+    parts = F.split(F.replace(record, F.lit("."), F.lit(":")), ":")
     minutes, seconds, tenths = (F.get(parts, index).try_cast("double") for index in range(3))
     well_formed = matches_fully(record, r"[0-9]+:[0-9]+\.[0-9]+")
     return F.when(well_formed, minutes * 60 + seconds + tenths / 10)

@@ -125,7 +125,8 @@ class Trainer:
                 numbers[row.treeID, row.leftChild] = 2 * number
                 numbers[row.treeID, row.rightChild] = 2 * number + 1
                 feature = self.features[row.split.featureIndex]
-                nodes.append(Node(row.treeID, number, feature, row.split.leftCategoriesOrThreshold[0]))
+                (threshold,) = row.split.leftCategoriesOrThreshold
+                nodes.append(Node(row.treeID, number, feature, threshold))
         return sorted(nodes)
 
 

@@ -33,7 +33,8 @@ class Parameters:
     def to_json(self) -> str:
         """The parameters that differ from their defaults, as a JSON object."""
         defaults = {field.name: field.default for field in fields(self)}
-        return json.dumps({key: value for key, value in asdict(self).items() if value != defaults[key]})
+        chosen = {name: value for name, value in asdict(self).items() if value != defaults[name]}
+        return json.dumps(chosen)
 
 
 PARAMETER_TYPES = {field.name: INT if field.type is int else DOUBLE for field in fields(Parameters)}

@@ -20,9 +20,9 @@ def weekday_calendar(
     spark: SparkSession, first_day: date = dates.FIRST_DAY, last_day: date = dates.LAST_DAY
 ) -> DataFrame:
     """Every ``kind`` and ``day`` on which a report is due between two days, both included."""
-    first_week, last_week = ((day - dates.FIRST_THURSDAY).days // 7 for day in (first_day, last_day))
+    first, last = ((day - dates.FIRST_THURSDAY).days // 7 for day in (first_day, last_day))
     return (
-        spark.range(first_week, last_week + 1, numPartitions=1)
+        spark.range(first, last + 1, numPartitions=1)
         .select(F.inline(dates.reports_due(F.col("id").cast("int"))).alias("kind", "day"))
         .where(F.col("day").between(first_day, last_day))
     )
@@ -125,7 +125,7 @@ def snapshot_key_conflicts(starts: DataFrame, snapshots: Snapshots) -> DataFrame
 
 
 def reconcile_counters(starts: DataFrame, snapshots: Snapshots) -> DataFrame:
-    """The entity-weeks in which the roster's counters grew by other amounts than the stored starts."""
+    """The entity-weeks in which the growth of the counters disagrees with the stored starts."""
     counters = {"roster_starts": "total_appearances", "roster_wins": "total_first_place"}
     printed = {
         kind: rows.select("name", "round", "id", *counters.values())

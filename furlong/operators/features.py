@@ -11,7 +11,7 @@ from furlong.functions.numeric import quoted, zero_filled
 from furlong.functions.racing import CONDITION_FLAGS, SEX_FLAGS, outcome_labels
 from furlong.operators import history
 from furlong.operators.extract import counter_names
-from furlong.operators.scaling import fit_bounds, min_max_scale
+from furlong.operators.scaling import min_max_scale
 from furlong.operators.splits import date_range_split
 from furlong.periods import HELD_OUT, TRAINING, Period
 from furlong.schemas import KINDS
@@ -143,14 +143,7 @@ def feature_projection(table: DataFrame, features: Sequence[str] = MODEL_FEATURE
 
 
 def model_matrix(
-    table: DataFrame,
-    features: Sequence[str] = MODEL_FEATURES,
-    training: Period = TRAINING,
-    held_out: Period = HELD_OUT,
+    table: DataFrame, bounds: DataFrame, training: Period = TRAINING, held_out: Period = HELD_OUT
 ) -> DataFrame:
-    """The train and test rows of a feature table, scaled to [0, 1] by the whole table's bounds.
-
-    ``table`` is read twice, so it should be checkpointed or stored.
-    """
-    rows = date_range_split(feature_projection(table, features), training, held_out)
-    return min_max_scale(rows, fit_bounds(table, features))
+    """The train and test rows of a ``feature_projection``, with their features scaled."""
+    return min_max_scale(date_range_split(table, training, held_out), bounds)

@@ -64,6 +64,11 @@ def greatest_values(rows: DataFrame, *columns: str) -> tuple[int, ...]:
     return tuple(value or 0 for value in rows.agg(*map(F.max, columns)).first())
 
 
+def calendar_values(rows: DataFrame, column: str) -> list:
+    """The days or weeks that occur in a column, in order. The calendar bounds their number."""
+    return sorted(rows.agg(F.collect_set(column)).first()[0])
+
+
 def group_limit(spark: SparkSession) -> int:
     """The number of rows beyond which a key is spread over several tasks."""
     return int(spark.conf.get(GROUP_LIMIT_SETTING, None) or DEFAULT_GROUP_LIMIT)

@@ -28,7 +28,6 @@ MOMENTUM_LAGS = range(2, 11)
 
 COUNTS = ("run", "cnt", "win_cnt", "place_cnt")
 RECORD = ("cnt", "win_cnt", "place_cnt", "cnt_cumsum", "win_rate", "place_rate")
-PRIOR_RECORD = tuple(f"pre_{name}" for name in RECORD)
 FORM_SUMS = {"run_sum": "run", "win_sum": "win_cnt", "plc_sum": "place_cnt"}
 FORM = ("run", "win", "place", *FORM_SUMS, "win_rate", "plc_rate")
 MOMENTUM = tuple(f"{name}_rate_diff{lag}" for name in ("plc", "win") for lag in MOMENTUM_LAGS)

@@ -5,7 +5,7 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from furlong.operators.groups import group_limit, stack
@@ -13,6 +13,7 @@ from furlong.operators.groups import group_limit, stack
 # Only the heaviest keys are salted. The others are joined as usual, and adaptive execution can
 # still split their partitions.
 MAX_SALTED_KEYS = 100
+BUCKETS = 4096
 
 # For the hash of each salted key, the number of parts that its rows are dealt into.
 Parts = Mapping[int, int]
@@ -33,9 +34,9 @@ class Lookup(NamedTuple):
 def join_all(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
     """Join each lookup in turn to rows that have an ``id``.
 
-    One pass over the key columns finds the keys that exceed the group limit on either side. Their
-    rows are dealt into parts, and their partners are repeated for each part. Without such keys
-    these are plain joins.
+    The key columns are read first, to find the keys that exceed the group limit on either side.
+    Their rows are dealt into parts, and their partners are repeated for each part. Without such
+    keys these are plain joins.
     """
     parts = _heavy_keys(rows, lookups)
     for index, lookup in enumerate(lookups):
@@ -53,27 +54,38 @@ def _key_hash(lookup: Lookup) -> Column:
     return F.xxhash64(*[F.col(key).try_cast(columns[key].dataType) for key in lookup.keys])
 
 
+def _heaviest(keys: DataFrame, group: Column) -> list[Row]:
+    return (
+        keys.groupBy("lookup", "side", group.alias("group"))
+        .count()
+        .where(F.col("count") > group_limit(keys.sparkSession))
+        .orderBy(F.desc("count"), "group")
+        .take(MAX_SALTED_KEYS)
+    )
+
+
 def _heavy_keys(rows: DataFrame, lookups: Sequence[Lookup]) -> dict[tuple[int, str], Parts]:
+    """The keys to salt, by position of the lookup and side of the join.
+
+    Rows are first counted per bucket of keys, which shuffles next to nothing. Single keys are then
+    counted only in the heaviest buckets, if any is heavy.
+    """
     hashes = [_key_hash(lookup) for lookup in lookups]
     sides = [rows.select(F.lit("left"), F.posexplode(F.array(*hashes)))]
     for index, lookup in enumerate(lookups):
         if lookup.row_id:
             matchable = lookup.table.dropna(subset=list(lookup.keys))
             sides.append(matchable.select(F.lit("right"), F.lit(index), hashes[index]))
-    limit = group_limit(rows.sparkSession)
-    heaviest = (
-        stack(side.toDF("side", "lookup", "key") for side in sides)
-        .groupBy("lookup", "side", "key")
-        .count()
-        .where(F.col("count") > limit)
-        .orderBy(F.desc("count"), "key")
-        .take(MAX_SALTED_KEYS)
-    )
-    # A few parts per partition even out the chance of two parts landing in the same one.
-    most_parts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    parts = defaultdict(dict)
-    for index, side, key, count in heaviest:
-        parts[index, side][key] = min(math.ceil(count / limit), most_parts)
+    keys = stack(side.toDF("side", "lookup", "key") for side in sides)
+
+    spark, parts = rows.sparkSession, defaultdict(dict)
+    bucket = F.pmod("key", F.lit(BUCKETS))
+    if heavy_buckets := [row.group for row in _heaviest(keys, bucket)]:
+        # A few parts per partition even out the chance of two parts landing in the same one.
+        most_parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+        suspects = keys.where(bucket.isin(heavy_buckets))
+        for index, side, key, count in _heaviest(suspects, F.col("key")):
+            parts[index, side][key] = min(math.ceil(count / group_limit(spark)), most_parts)
     return parts
 
 

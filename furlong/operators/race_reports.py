@@ -162,9 +162,9 @@ def section_lines(blocks: DataFrame) -> DataFrame:
         well_formed = " AND ".join(f"{name}.{field} IS NOT NULL" for field in fields)
         start_numbers.append(F.when(F.expr(well_formed), F.col(f"{name}.start_number")))
     # A generator keeps the partitioning of its input, which ``unpivot`` would forget.
-    segments = F.inline(F.array(*[F.struct(F.lit(name), F.col(name).alias("text")) for name in SECTIONS]))
+    named = [F.struct(F.lit(name), F.col(name).alias("text")) for name in SECTIONS]
     return (
-        blocks.select(*carried, segments.alias("section", "segment"))
+        blocks.select(*carried, F.inline(F.array(*named)).alias("section", "segment"))
         .select(*carried, "section", F.posexplode(F.split("segment", "\n")).alias("pos", "line"))
         .withColumn("line_number", F.col("pos") + 1)
         .withColumn("tokens", text.evaluated_once(line_tokens))
@@ -177,10 +177,7 @@ def section_join(lines: DataFrame) -> DataFrame:
     """Give every line its runner's last well-formed line of each section, null if there is none."""
     runner = Window.partitionBy(*BLOCK, "start_number")
     return lines.withColumns(
-        {
-            name: F.when(F.isnotnull("start_number"), F.max(name).over(runner))
-            for name in SECTIONS
-        }
+        {name: F.when(F.isnotnull("start_number"), F.max(name).over(runner)) for name in SECTIONS}
     )
 
 
@@ -293,7 +290,7 @@ def numbered_starts(loaded: DataFrame, sizes: DataFrame) -> DataFrame:
     return (
         race_sequence(loaded, sizes)
         .withColumn("id", F.col("starts_before") + F.row_number().over(in_file))
-        .select(*RACE_STARTS.names)
+        .to(RACE_STARTS)
     )
 
 

@@ -12,7 +12,7 @@ from furlong.operators.history import (
     cumulative_rates,
     entity_daily_counts,
 )
-from furlong.session import checkpoint
+from furlong.session import checkpoint, sized
 
 # ``run`` is stored so that a refresh can tell when a day has lost its last start.
 HISTORY_COLUMNS = (*ENTITY_DAY, "run", *RECORD)
@@ -31,7 +31,7 @@ def history_changes(history: DataFrame, withdrawn: DataFrame, added: DataFrame)
     """
     signed = stack_labelled({-1: withdrawn, 1: added}, "sign")
     corrections = checkpoint(entity_daily_counts(signed, F.col("sign")))
-    affected = history.join(corrections.select(*ENTITY).distinct(), list(ENTITY), "semi")
+    affected = history.join(sized(corrections.select(*ENTITY).distinct()), list(ENTITY), "semi")
     corrected = (
         stack([affected.withColumn("before", F.struct(*RECORD)), corrections])
         .groupBy(*ENTITY_DAY)

@@ -60,15 +60,17 @@ def judge_lines(downloads: DataFrame) -> DataFrame:
     line, tokens, is_horse = F.col("line"), F.col("tokens"), F.col("kind") == "horse"
     lines = F.split(text.report_text(F.col("body")), "\n")
     is_title = F.coalesce(line.contains(_by_kind(TITLE_WORDS)), F.lit(False))
+    numbers = F.when(is_horse, _horse_numbers(tokens)).otherwise(_person_numbers(tokens))
     values = F.struct(
         F.slice(tokens, 1, max(TEXT_TOKENS.values()) + 1).alias("texts"),
         text.to_date(F.get(tokens, _by_kind(BIRTH_TOKENS))).alias("birth_date"),
         text.to_date(F.get(tokens, _by_kind(DEBUT_TOKENS))).alias("debut_date"),
-        F.when(is_horse, _horse_numbers(tokens)).otherwise(_person_numbers(tokens)).alias("numbers"),
+        numbers.alias("numbers"),
     )
+    undated = F.isnull("values.birth_date") | (~is_horse & F.isnull("values.debut_date"))
     reason = (
         F.when(F.size(tokens) < _by_kind(FEWEST_TOKENS), "short")
-        .when(F.isnull("values.birth_date") | (~is_horse & F.isnull("values.debut_date")), "bad_date")
+        .when(undated, "bad_date")
         .when(~text.all_integers(F.col("values.numbers")), "bad_number")
     )
     return (
@@ -114,5 +116,5 @@ def numbered_snapshots(loaded: DataFrame, kind: str) -> DataFrame:
     return (
         loaded.join(offsets, file)
         .withColumn("id", F.col("rows_before") + F.row_number().over(in_file))
-        .select(*SNAPSHOTS[kind].names)
+        .to(SNAPSHOTS[kind])
     )

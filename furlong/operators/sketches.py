@@ -33,11 +33,13 @@ def stable_sizes(results: DataFrame) -> DataFrame:
 
     The all-years figures come from merging the yearly sketches, not from a second pass.
     """
-    sketched = {"horses": "horse", "jockeys": "jockey"}
     # Names are hashed first because a sketch would ignore an empty string.
+    sketched = {
+        f"{kind}s": F.when(F.isnotnull(kind), F.xxhash64(kind)) for kind in ("horse", "jockey")
+    }
     yearly_sketches = [
-        F.hll_sketch_agg(F.when(F.isnotnull(kind), F.xxhash64(kind)), DISTINCT_PRECISION).alias(name)
-        for name, kind in sketched.items()
+        F.hll_sketch_agg(hashed, DISTINCT_PRECISION).alias(name)
+        for name, hashed in sketched.items()
     ]
     return (
         results.where(F.isnotnull("trainer"))

@@ -17,7 +17,7 @@ def date_range_split(
 
 
 def expanding_folds(rows: DataFrame, period: Period = TRAINING, folds: int = FOLDS) -> DataFrame:
-    """Each row of the period once per ``fold``: ``train`` before its cut, ``validate`` from it on."""
+    """The period's rows once per ``fold``: ``train`` before its cut, ``validate`` from it on."""
     cuts = [
         F.struct(F.lit(fold).alias("fold"), F.lit(cut).alias("cut_date"))
         for fold, cut in enumerate(period.cuts(folds), start=1)

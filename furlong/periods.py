@@ -26,7 +26,7 @@ class Period:
         return (day >= F.lit(self.start)) & (day < F.lit(self.end))
 
     def cuts(self, folds: int = FOLDS) -> list[date]:
-        """The days that divide the period into ``folds + 1`` parts; the last takes the remainder."""
+        """The days that divide the period into ``folds + 1`` parts of whole days."""
         part = (self.end - self.start).days // (folds + 1)
         return [self.start + timedelta(days=part * fold) for fold in range(1, folds + 1)]
 

@@ -58,14 +58,6 @@ def export_picks(predictions: DataFrame, output: Store) -> DataFrame:
     return output.read("predictions", PREDICTIONS)
 
 
-def report(output: Store, name: str, figures: DataFrame) -> DataFrame:
-    """Write a few rows of figures as JSON and log them."""
-    written = output.write(name, figures, "json")
-    for row in written.collect():
-        log.info("%s: %s", name, row.asDict())
-    return written
-
-
 def winner_backtest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, period: Period = HELD_OUT
 ) -> DataFrame:
@@ -75,7 +67,7 @@ def winner_backtest(
     predictions = export_picks(_predict(starts, models).where(period.contains()), output)
     lacking = F.lit(scoring.missing_features(starts, models)).cast("array<string>")
     hits = backtest.hit_rate(predictions.where(F.col(PICK) == 1))
-    report(output, "hit_report", hits.withColumn("missing_features", lacking))
+    output.report("hit_report", hits.withColumn("missing_features", lacking))
     return predictions
 
 

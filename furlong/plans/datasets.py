@@ -1,6 +1,7 @@
 """Jobs that prepare what the models learn from: the extract, the features, scaling and folds."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from furlong.functions import racing
 from furlong.functions.numeric import flag
 from furlong.modelling.parameters import QUICK, Settings
 from furlong.operators import audits, extract, features, scaling, splits
-from furlong.operators.features import MODEL_FEATURES, START_COLUMNS
+from furlong.operators.features import MODEL_FEATURES, ROW_COLUMNS, START_COLUMNS
 from furlong.periods import HELD_OUT, TRAINING, Period
 from furlong.plans.ingest import export_extract
 from furlong.session import checkpoint
@@ -29,14 +30,22 @@ def feature_table(source: Store, wanted: Sequence[str] = MODEL_FEATURES) -> Data
 
 
 def train_and_test(
-    table: DataFrame, settings: Settings = QUICK, wanted: Sequence[str] = MODEL_FEATURES
+    table: DataFrame, output: Store | None = None, settings: Settings = QUICK
 ) -> tuple[DataFrame, DataFrame]:
-    """The scaled train rows and test rows of a checkpointed or stored feature table."""
-    matrix = features.model_matrix(table, wanted, settings.training, settings.held_out)
+    """The train rows and the test rows of a ``feature_table``, scaled by the whole table's bounds.
+
+    The bounds are kept in ``output``, since models fitted to these rows need them for new starts.
+    """
+    bounds = scaling.fit_bounds(table, table.drop(*ROW_COLUMNS).columns)
+    if output is not None:
+        bounds = output.write("scaling_bounds", bounds.coalesce(1))
+    matrix = features.model_matrix(table, bounds, settings.training, settings.held_out)
     return matrix.where(settings.training.contains()), matrix.where(settings.held_out.contains())
 
 
-def training_extract(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def training_extract(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Join every valid start to its week's snapshots and export the result as CSV."""
     return export_extract(Store(spark, data_dir), Store(spark, output_dir))
 
@@ -86,21 +95,28 @@ def category_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return Store(spark, data_dir).read("race_starts").withColumns(flags).select("id", *flags)
 
 
-def model_matrix(spark: SparkSession, data_dir: str, settings: Settings = QUICK) -> DataFrame:
+def model_matrix(
+    spark: SparkSession, data_dir: str, training: Period = TRAINING, held_out: Period = HELD_OUT
+) -> DataFrame:
     """Build the train and test rows, with the 141 model features scaled to [0, 1]."""
     table = feature_table(Store(spark, data_dir))
-    return features.model_matrix(table, MODEL_FEATURES, settings.training, settings.held_out)
+    bounds = scaling.fit_bounds(table, MODEL_FEATURES)
+    return features.model_matrix(table, bounds, training, held_out)
 
 
 def train_bounds_scaling(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    training: Period = TRAINING,
+    since: date = HELD_OUT.start,
 ) -> DataFrame:
     """Scale later starts by stored bounds of the training period, counting values outside them."""
     output = Store(spark, output_dir)
     starts = Store(spark, data_dir).read("race_starts")
-    fitted = scaling.fit_bounds(starts.where(TRAINING.contains("current_day")), START_COLUMNS)
-    later = starts.where(F.col("current_day") >= F.lit(HELD_OUT.start)).select("id", *START_COLUMNS)
-    scaled = scaling.min_max_scale(later, output.write("scaling_bounds", fitted))
+    fitted = scaling.fit_bounds(starts.where(training.contains("current_day")), START_COLUMNS)
+    later = starts.where(F.col("current_day") >= F.lit(since)).select("id", *START_COLUMNS)
+    scaled = scaling.min_max_scale(later, output.write("training_bounds", fitted.coalesce(1)))
     outside = sum(flag(~F.col(name).between(0, 1)) for name in START_COLUMNS)
     return output.write("scaled_starts", scaled.withColumn("n_outside", outside))
 

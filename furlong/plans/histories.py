@@ -1,4 +1,4 @@
-"""Jobs that describe the past of each horse, jockey and trainer, straight from the stored starts."""
+"""Jobs that describe the past of each horse, jockey and trainer from the stored starts."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,18 +84,18 @@ def activity_pivot(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, top: int = 10
 ) -> DataFrame:
     """Lay out the runs, wins and places of the busiest jockeys by race day, beside their names."""
-    target = Store(spark, output_dir)
+    output = Store(spark, output_dir)
     results = _results(spark, data_dir)
     jockeys = checkpoint(history.entity_daily_counts(results).where(F.col("kind") == "jockey"))
-    ranks = target.write("activity_pivot_ranks", panels.busiest(jockeys, top))
+    ranks = output.write("activity_pivot_ranks", panels.busiest(jockeys, top))
     matrix = panels.activity_pivot(jockeys, history.race_day_calendar(results), ranks, top)
-    return target.write("activity_pivot", matrix)
+    return output.write("activity_pivot", matrix)
 
 
 def next_day_form(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the history that each entity carries into the next race day.
 
-    The files are sorted by kind and name, so a lookup skips all but a few of their pages.
+    The table is sorted by kind and name, so a lookup skips all files but one.
     """
     form = history.next_day_form(_entity_days(_results(spark, data_dir)))
-    return Store(spark, output_dir).write("next_day_form", form.sortWithinPartitions(*ENTITY))
+    return Store(spark, output_dir).write("next_day_form", form.orderBy(*ENTITY))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furlong.operators import downloads, extract, race_reports, revisions, rosters
+from furlong.operators.groups import calendar_values
 from furlong.schemas import KINDS
 from furlong.session import checkpoint, concurrently
 from furlong.sources import report_files
@@ -51,15 +52,17 @@ def parse_reports(source: Store) -> dict[str, DataFrame]:
     return races | snapshots
 
 
-def export_extract(source: Store, target: Store) -> DataFrame:
+def export_extract(source: Store, output: Store) -> DataFrame:
     """Join the four tables of ``source`` and write the result as CSV, ordered by id."""
     # The sort samples its input first; the checkpoint keeps it from joining twice.
     rows = checkpoint(extract.training_extract(source.read("race_starts"), source.snapshots()))
-    target.write("training_extract", rows.orderBy("id"), "csv")
+    output.write("training_extract", rows.orderBy("id"), "csv")
     return rows
 
 
-def race_report_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def race_report_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load the current race reports into the table of starts, and quarantine their bad lines.
 
     Starts are numbered through all reports, so all report dates are committed together. A rerun
@@ -68,8 +71,8 @@ def race_report_load(spark: SparkSession, data_dir: str, output_dir: str | None
     return Store(spark, output_dir).write_all(parse_races(Store(spark, data_dir)))["race_starts"]
 
 
-def _roster_load(kind: str, source: Store, target: Store) -> DataFrame:
-    return target.write_all(parse_rosters(source, [kind]))[f"{kind}_snapshots"]
+def _roster_load(kind: str, source: Store, output: Store) -> DataFrame:
+    return output.write_all(parse_rosters(source, [kind]))[f"{kind}_snapshots"]
 
 
 def horse_roster_load(
@@ -97,9 +100,9 @@ def reports_to_extract(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load all four tables from the reports alone and export their training extract."""
-    target = Store(spark, output_dir)
-    target.write_all(parse_reports(Store(spark, data_dir)))
-    return export_extract(target, target)
+    output = Store(spark, output_dir)
+    output.write_all(parse_reports(Store(spark, data_dir)))
+    return export_extract(output, output)
 
 
 def database_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,27 +118,29 @@ def database_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     with configured_database(spark) as database:
 
         def load(table: str) -> DataFrame:
-            days = current[table].agg(F.collect_set("report_date")).first()[0]
+            days = calendar_values(current[table], "report_date")
             database.load(table, checkpoint(parsed[table]), days)
             return database.read(table)
 
-        starts, *snapshots = map(load, current)
-        return checkpoint(extract.training_extract(starts, dict(zip(KINDS, snapshots, strict=True))))
+        snapshots = {kind: load(f"{kind}_snapshots") for kind in KINDS}
+        return checkpoint(extract.training_extract(load("race_starts"), snapshots))
 
 
-def archive_reports(source: Store, target: Store) -> str:
+def archive_reports(source: Store, output: Store) -> str:
     """Save the downloads of both report tables as files, and return their folder."""
-    folder = f"{target.path}/report_files"
+    folder = f"{output.path}/report_files"
     fetched = downloads.all_downloads(source.read("race_reports"), source.read("roster_reports"))
     report_files.save_report_files(fetched, folder)
     return folder
 
 
-def report_file_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def report_file_scan(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Save each download as a file, then read the folder into a table of dated texts."""
-    target = Store(spark, output_dir)
-    files = report_files.read_report_files(spark, archive_reports(Store(spark, data_dir), target))
-    return target.write("report_texts", report_files.report_texts(files))
+    output = Store(spark, output_dir)
+    files = report_files.read_report_files(spark, archive_reports(Store(spark, data_dir), output))
+    return output.write("report_texts", report_files.report_texts(files))
 
 
 def missing_reports(spark: SparkSession, data_dir: str) -> DataFrame:

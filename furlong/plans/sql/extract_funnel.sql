@@ -1,7 +1,8 @@
 WITH matches AS (
     SELECT
         round,
-        (SELECT count(*) FROM horse_snapshots WHERE name = horse_name AND round = s.round) AS horses,
+        (SELECT count(*) FROM horse_snapshots WHERE name = horse_name AND round = s.round)
+            AS horses,
         (
             SELECT count(*) FROM horse_snapshots
             WHERE name = horse_name AND round = s.round AND regexp_full_match(grade, '(?s).\d+')
@@ -16,7 +17,9 @@ WITH matches AS (
             AS trainers
     FROM race_starts AS s
 ),
-classified AS (SELECT *, list_position([horses, graded, jockeys, weighed, 0], 0) AS step FROM matches)
+classified AS (
+    SELECT *, list_position([horses, graded, jockeys, weighed, 0], 0) AS step FROM matches
+)
 SELECT
     round,
     count(*) AS n_starts,

@@ -1,7 +1,10 @@
 -- Every non-blank line of a section. Only a well-formed one has a start number.
 -- uses: race_blocks
 WITH segments AS (
-    SELECT report_id, block, unnest(['entry', 'weight', 'odds']) AS section, unnest(sections) AS text
+    SELECT
+        report_id, block,
+        unnest(['entry', 'weight', 'odds']) AS section,
+        unnest(sections) AS text
     FROM race_blocks
 ),
 lines AS (

@@ -3,7 +3,9 @@
 WITH counted AS (
     SELECT * FROM race_lines
     WHERE start_number IS NOT NULL
-    QUALIFY line_number = max(line_number) OVER (PARTITION BY report_id, block, section, start_number)
+    QUALIFY line_number = max(line_number) OVER (
+        PARTITION BY report_id, block, section, start_number
+    )
 )
 SELECT
     race_blocks.* EXCLUDE (header, sections),

@@ -9,7 +9,8 @@ numbers AS (
     FROM race_starts
 ),
 finite AS (
-    FROM numbers UNPIVOT (value FOR feature IN (COLUMNS(* EXCLUDE (start_id)))) WHERE isfinite(value)
+    FROM numbers UNPIVOT (value FOR feature IN (COLUMNS(* EXCLUDE (start_id))))
+    WHERE isfinite(value)
 ),
 walk AS (
     SELECT id, nodes.* EXCLUDE (stage)

@@ -61,7 +61,7 @@ def stream_race_load(
 def stream_roster_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
-    """Route rosters into the three snapshot tables as they arrive, and return the tables stacked."""
+    """Route rosters into the three snapshot tables as they arrive, and return them stacked."""
     job = RosterLoad(Store(spark, output_dir))
     _feed(job, Store(spark, data_dir), "roster_reports", batches)
     return stack(job.read(f"live_{kind}_snapshots") for kind in KINDS).select(*ROSTER_COLUMNS)
@@ -92,8 +92,8 @@ def stream_snapshot_join(
     """Release each start once valid horse and jockey snapshots of its week have arrived."""
     source, job = Store(spark, data_dir), SnapshotMatcher(Store(spark, output_dir))
     tables = ("race_starts", "horse_snapshots", "jockey_snapshots")
-    streams = concurrently(spark, [partial(replay, source, name, job.store, batches) for name in tables])
-    job.catch_up(arrivals(*streams))
+    replays = [partial(replay, source, table, job.store, batches) for table in tables]
+    job.catch_up(arrivals(*concurrently(spark, replays)))
     return job.read()
 
 

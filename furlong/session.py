@@ -20,6 +20,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # The JVM does not compile longer methods, and the feature jobs generate many classes.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column makes wide projections slow to build.
@@ -65,6 +68,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def sized(rows: DataFrame) -> DataFrame:
+    """As ``checkpoint``, but as a Parquet table, whose size Spark knows when it plans a join.
+
+    Spark broadcasts it if it is below the session's threshold, which spares the other side its
+    shuffle, and joins it as usual if not.
+    """
+    folder = fresh_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A table of a few rows, such as parameters or metrics, that needs no job to be read."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

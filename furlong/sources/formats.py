@@ -29,6 +29,9 @@ _WRITE_OPTIONS = {"csv": _CSV, "json": {"ignoreNullFields": False}, "parquet": {
 
 FORMATS = ("parquet", "csv", "json")
 
+# By default a file stream skips files that are a week older than the newest it has seen.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 def read_files(
     spark: SparkSession, paths: str | list[str], file_format: str, schema: StructType | None = None
@@ -40,11 +43,11 @@ def read_files(
     return reader.load(paths, schema=schema)
 
 
-def write_files(rows: DataFrame, path: str, file_format: str) -> None:
+def write_files(rows: DataFrame, path: str, file_format: str, **options: object) -> None:
     """Write to a folder that does not exist yet, and mark it ``_SUCCESS`` once it is whole."""
     (
         rows.write.format(file_format)
-        .options(**_WRITE_OPTIONS[file_format])
+        .options(**_WRITE_OPTIONS[file_format], **options)
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         .save(path, mode="errorifexists")
     )

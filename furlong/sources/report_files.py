@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from furlong.functions.dates import week_round
 from furlong.functions.text import preformatted_text
 from furlong.sources.filesystem import absolute_uri, create_folder
+from furlong.sources.formats import ANY_FILE_AGE
 
 PATH_FIELDS = ("source", "report_date", "meet", "report_id", "fetched_at", "kind")
 PATH_PATTERN = r"/([^/]+)/[^/]+/([^/_]+)_(-?\d+)_(-?\d+)_(-?\d+)_([^/]*)\.txt\z"
@@ -87,10 +88,12 @@ def read_report_files(spark: SparkSession, folder: str) -> DataFrame:
     return _as_downloads(spark.read.load(folder, "binaryFile", _FILE_SCHEMA, **_SCAN_OPTIONS))
 
 
-def stream_report_files(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+def stream_report_files(
+    spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """The downloads in a folder as a stream, which picks up files as they appear."""
     create_folder(spark, folder)
-    reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+    reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, **ANY_FILE_AGE)
     return _as_downloads(reader.load(folder, "binaryFile", _FILE_SCHEMA, **_SCAN_OPTIONS))
 
 

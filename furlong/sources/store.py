@@ -7,6 +7,7 @@ Nothing is renamed or deleted, so this holds on object stores too. Removing old
 the owner of the folder.
 """
 
+import logging
 import re
 import uuid
 from collections.abc import Iterator, Mapping
@@ -22,6 +23,8 @@ from furlong.session import concurrently, fresh_folder
 from furlong.sources import filesystem
 from furlong.sources.formats import FORMATS, read_files, write_files
 
+log = logging.getLogger(__name__)
+
 _VERSION_NAME = re.compile(r"(?P<number>\d{8,})-[0-9a-f]{12}\.(?P<file_format>\w+)")
 
 
@@ -75,17 +78,29 @@ class Store:
         return {kind: self.read(f"{kind}_snapshots") for kind in KINDS}
 
     def write(
-        self, name: str, rows: DataFrame, file_format: str = "parquet", number: int | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        file_format: str = "parquet",
+        number: int | None = None,
+        **options: object,
     ) -> DataFrame:
         """Write the next version of a table, or version ``number``, and return it as read back."""
         if number is None:
             latest = self.latest(name)
             number = latest.number + 1 if latest else 0
         path = f"{self.path}/{name}/{number:08d}-{uuid.uuid4().hex[:12]}.{file_format}"
-        write_files(rows, path, file_format)
+        write_files(rows, path, file_format, **options)
         return read_files(self.spark, path, file_format, rows.schema)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Write independent tables side by side."""
         writes = [partial(self.write, name, rows) for name, rows in tables.items()]
         return dict(zip(tables, concurrently(self.spark, writes), strict=True))
+
+    def report(self, name: str, figures: DataFrame) -> DataFrame:
+        """Write a few rows of figures as JSON, log them and return them as read back."""
+        written = self.write(name, figures, "json")
+        for row in written.collect():
+            log.info("%s: %s", name, row.asDict())
+        return written

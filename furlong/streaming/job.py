@@ -6,12 +6,13 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from furlong.schemas import TABLES
 from furlong.session import small_table
 from furlong.sources import filesystem
+from furlong.sources.formats import ANY_FILE_AGE
 from furlong.sources.store import Store
 
 REPLAY_BATCHES = 3
+INBOX_FILE_ROWS = 50_000
 
 
 class StreamingJob(ABC):
@@ -56,13 +57,13 @@ def replay(source: Store, table: str, scratch: Store, batches: int = REPLAY_BATC
     """A stored table as a stream of about ``batches`` batches.
 
     A table with enough files is streamed where it lies. Otherwise it is first copied, once, into
-    more files in ``scratch``, in no particular order.
+    more files in ``scratch``.
     """
-    spark, columns, inbox = source.spark, TABLES[table], f"{table}_inbox"
-    if len(source.read(table).inputFiles()) < batches and not scratch.has(inbox):
-        files = batches * spark.sparkContext.defaultParallelism
-        scratch.write(inbox, source.read(table).repartition(files))
+    rows, inbox = source.read(table), f"{table}_inbox"
+    if len(rows.inputFiles()) < batches and not scratch.has(inbox):
+        file_rows = min(math.ceil(rows.count() / batches), INBOX_FILE_ROWS)
+        scratch.write(inbox, rows, maxRecordsPerFile=file_rows)
     store, name = (scratch, inbox) if scratch.has(inbox) else (source, table)
-    files_per_batch = math.ceil(len(store.read(name, columns).inputFiles()) / batches)
-    reader = spark.readStream.schema(columns).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(store.latest(name).path)
+    files_per_batch = math.ceil(len(store.read(name, rows.schema).inputFiles()) / batches)
+    reader = source.spark.readStream.options(maxFilesPerTrigger=files_per_batch, **ANY_FILE_AGE)
+    return reader.schema(rows.schema).parquet(store.latest(name).path)

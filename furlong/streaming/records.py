@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from furlong.functions.numeric import rate
 from furlong.operators.extract import as_results
-from furlong.operators.groups import latest_per_key, stack
+from furlong.operators.groups import calendar_values, latest_per_key, stack
 from furlong.operators.history import (
     COUNTS,
     ENTITY,
@@ -19,7 +19,7 @@ from furlong.operators.history import (
 )
 from furlong.operators.merge import START_KEY, with_start_key
 from furlong.schemas import DATE, NAME_COLUMNS, schema
-from furlong.session import checkpoint, small_table
+from furlong.session import checkpoint, sized, small_table
 from furlong.sources.formats import read_files
 from furlong.sources.store import Store
 from furlong.streaming.changelog import ChangeLog
@@ -64,7 +64,7 @@ class EntityRecords(StreamingJob):
         """The versions that a batch makes count and those that it displaces."""
         candidates = [batch.withColumn("arrived", F.lit(True))]
         if batch_id > 0:
-            days = batch.agg(F.collect_set("current_day")).first()[0]
+            days = calendar_values(batch, "current_day")
             known = self._journal.read(before=batch_id)
             candidates.append(known.where(F.col("current_day").isin(days)))
         version = F.struct("id", "goal_number", *NAME_COLUMNS.values())
@@ -93,7 +93,7 @@ class EntityRecords(StreamingJob):
         added_up = stack([stored.select(*corrections.columns), corrections])
         # An entity that loses a start may lose its last day too, which no sum can undo. That takes
         # a corrected name, and only such entities are counted afresh from the journal.
-        shrunk = corrections.where(F.col("run") < 0).select(*ENTITY)
+        shrunk = sized(corrections.where(F.col("run") < 0).select(*ENTITY))
         if shrunk.isEmpty():
             return added_up
         recounted = _net_counts(self._journal.read()).join(shrunk, list(ENTITY), "semi")
@@ -121,7 +121,7 @@ class RecentForm(StreamingJob):
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         results, state = as_results(batch), self._state_before(batch_id)
         seen = stack(rows.select("race_date") for rows in [results, *state])
-        window = sorted(seen.agg(F.collect_set("race_date")).first()[0])[-self.days :]
+        window = calendar_values(seen, "race_date")[-self.days :]
         inside = F.col("race_date").isin(window)
         # A row without an entity keeps each day in the window even if no start of it has a name.
         days = small_table(self.store.spark, zip(window), schema(race_date=DATE))

@@ -18,6 +18,10 @@ def _arrow(table: Table) -> pa.Table:
     return table.toArrow() if isinstance(table, DataFrame) else table
 
 
+def _columns(table: pa.Table) -> set[tuple[str, str]]:
+    return {(field.name, str(field.type)) for field in table.schema}
+
+
 def _sorted_rows(table: pa.Table) -> list[dict]:
     exact_first = sorted(table.schema, key=lambda field: (field.type == pa.float64(), field.name))
     return table.sort_by([(field.name, "ascending") for field in exact_first]).to_pylist()
@@ -33,9 +37,9 @@ def _same(left: object, right: object) -> bool:
 def differences(actual: Table, expected: Table) -> str | None:
     """What first tells the tables apart, or None. Doubles may differ by rounding."""
     actual, expected = _arrow(actual), _arrow(expected)
-    columns = [{(field.name, str(field.type)) for field in side.schema} for side in (actual, expected)]
-    if columns[0] != columns[1]:
-        return f"unexpected columns {columns[0] - columns[1]}, missing {columns[1] - columns[0]}"
+    has, needs = _columns(actual), _columns(expected)
+    if has != needs:
+        return f"unexpected columns {has - needs}, missing {needs - has}"
     if actual.num_rows != expected.num_rows:
         return f"{actual.num_rows} rows instead of {expected.num_rows}"
     for found, wanted in zip(_sorted_rows(actual), _sorted_rows(expected), strict=True):

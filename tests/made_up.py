@@ -51,8 +51,7 @@ def start(row_id: int, day: date = SATURDAY, race: int = 1, **values: object) ->
 
 
 def snapshot(row_id: int, name: str | None, day: date = THURSDAY, **values: object) -> dict:
-    usable = {"grade": "국5", "weight_1": 52}
-    return {"id": row_id, "round": week_of(day), "name": name, "current_day": day, **usable, **values}
+    return {"id": row_id, "round": week_of(day), "name": name, "current_day": day, **values}
 
 
 def download(report_id: int, body: str | None, day: date = SATURDAY, **values: object) -> dict:

@@ -30,14 +30,16 @@ def arguments_for(command: str) -> dict:
 
 
 def test_options_become_settings():
-    found = arguments_for("train_to_picks in out --full --max-trees 50 --held-out 2023-01-01 2024-01-01")
+    options = "--full --max-trees 50 --held-out 2023-01-01 2024-01-01"
+    found = arguments_for(f"train_to_picks in out {options}")
     held_out = Period(date(2023, 1, 1), date(2024, 1, 1))
     settings = Settings(held_out=held_out, random_trials=50, guided_trials=50, max_trees=50)
     assert found == {"data_dir": "in", "output_dir": "out", "settings": settings}
 
 
 def test_a_job_gets_only_what_it_takes():
-    assert arguments_for("trailing_form in out --min-starts 0") == {"data_dir": "in", "min_starts": 0}
+    found = arguments_for("trailing_form in out --min-starts 0")
+    assert found == {"data_dir": "in", "min_starts": 0}
 
 
 def test_a_result_is_stored_under_the_name_of_its_job(tiny_dir, store):

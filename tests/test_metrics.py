@@ -26,7 +26,8 @@ def scores():
     chance = np.random.default_rng(11)
     won = (chance.random(800) < 0.2).astype(int)
     skilled = (chance.random(800) + 0.4 * won) / 1.4
-    groups = {"spread": skilled, "tied": skilled.round(1), "crowded": 0.5 + skilled / 1e6, "flat": 0.5}
+    crowded = 0.5 + skilled / 1e6
+    groups = {"spread": skilled, "tied": skilled.round(1), "crowded": crowded, "flat": 0.5}
     frames = [pd.DataFrame({"group": name, "target": won, "p": p}) for name, p in groups.items()]
     return pd.concat([*frames, pd.DataFrame({"group": "losers", "target": 0, "p": skilled})])
 
@@ -77,7 +78,8 @@ def test_bin_edges(spark, data_dir):
 def test_stable_sizes(spark, data_dir):
     starts = pd.read_parquet(f"{data_dir}/race_starts.parquet")
     yearly = starts.assign(year=starts["current_day"].map(lambda day: day.year))
-    stables = dict(list(pd.concat([yearly, starts.assign(year=0)]).groupby(["teacher_name", "year"])))
+    with_overall = pd.concat([yearly, starts.assign(year=0)])
+    stables = dict(list(with_overall.groupby(["teacher_name", "year"])))
     found = summaries.approx_stable_sizes(spark, data_dir).collect()
     assert len(found) == len(stables)
     for trainer, year, n_starts, horses, jockeys in found:

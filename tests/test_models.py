@@ -106,7 +106,8 @@ def test_a_fit_sees_nothing_from_its_cut_on_and_finds_the_signal(planted):
         model = trainer.fit(sampled, cut)
         assert other.fit(sampled, cut) == model
         assert trainer.fit(sampled, date(2020, 1, 1)) == []
-    later = scoring.with_probabilities(planted.where(f"race_date >= '{cut}'"), {"p": model}).toPandas()
+    unseen = planted.where(f"race_date >= '{cut}'")
+    later = scoring.with_probabilities(unseen, {"p": model}).toPandas()
     assert pairwise_auc(later["target"], later["p"]) > 0.75
 
 

@@ -54,7 +54,9 @@ def with_heavy_row(rows: DataFrame, row_id: int) -> DataFrame:
 JOINS = {
     "extract": extract.training_extract,
     "fallback": extract.snapshot_fallback_join,
-    "history": lambda starts, _: features.start_features(extract.as_results(starts), ["trainer_id"]),
+    "history": lambda starts, _: features.start_features(
+        extract.as_results(starts), only=["trainer_id"]
+    ),
     "upsert": lambda starts, _: merge.upsert_starts(starts, starts.dropna(subset="horse_name")),
 }
 

@@ -3,14 +3,14 @@
 from datetime import date, datetime
 
 from furlong.plans import ingest
-from furlong.sources.store import Store
 from tests.compare import assert_same, values
 from tests.made_up import THURSDAY, block, download, runner, write_tables
 
 
 def test_a_start_gathers_its_header_and_three_lines(spark, tmp_path):
     body = block(runner(1, 4, "말하나"), header="1400M 국5등급 경주명 : 일반 주로:불량 (23%)")
-    starts = ingest.race_report_load(spark, write_tables(tmp_path, race_reports=[download(1, body)]))
+    data_dir = write_tables(tmp_path, race_reports=[download(1, body)])
+    starts = ingest.race_report_load(spark, data_dir)
     assert [row.asDict() for row in starts.collect()] == [
         {
             "id": 1,
@@ -93,7 +93,8 @@ def test_horse_lines_are_read_from_their_end(spark, tmp_path, store):
         "말여섯 한 수",
     ]
     roster = download(1, "\n".join(lines), THURSDAY, kind="horse")
-    horses = ingest.horse_roster_load(spark, write_tables(tmp_path, roster_reports=[roster]), store.path)
+    data_dir = write_tables(tmp_path, roster_reports=[roster])
+    horses = ingest.horse_roster_load(spark, data_dir, store.path)
     found = values(horses, "id", "total_appearances", "yearly_appearances", "rating", "age_day")
     assert found == [(1, 9, 5, 0, 1461), (2, 9, 5, 41, 1095), (3, 9, 5, 0, 0)]
     rejects = values(store.read("horse_line_rejects"), "line_number", "reason")

@@ -13,7 +13,8 @@ def simulated(search_number: int, settings: Settings) -> list[Trial]:
     trials = []
     for number in range(1, settings.random_trials + settings.guided_trials + 1):
         drawn = search.next_parameters(search_number, trials, settings)
-        auc = 0.7 - abs(drawn.learning_rate - 0.03) - abs(drawn.row_share - 0.5) / 5 - drawn.l1 / 200
+        flaws = abs(drawn.learning_rate - 0.03) + abs(drawn.row_share - 0.5) / 5 + drawn.l1 / 200
+        auc = 0.7 - flaws
         trials.append(Trial(search_number, number, drawn, (auc, None, auc)))
     return trials
 

@@ -19,7 +19,7 @@ from tests.made_up import SATURDAY, start
 
 @pytest.mark.parametrize("file_format", ["csv", "json", "parquet"])
 def test_awkward_values_come_back_unchanged(spark, store, file_format):
-    names = [None, "", " ", " 가람 ", "a,b", '"', '""', 'a\\"', "two\nlines", "\r\n", "\r", "#1", "null"]
+    names = [None, "", " ", " 가람 ", "a,b", '"', '""', 'a\\"', "a\nb", "\r\n", "\r", "#1", "null"]
     numbers = [None, 0.1 + 0.2, 1e-300, math.nan, math.inf, -math.inf]
     rows = spark.createDataFrame(
         [(name, row, numbers[row % 6], SATURDAY, name) for row, name in enumerate(names)],

@@ -30,7 +30,7 @@ LAST_WRITES = {
 
 
 @pytest.mark.parametrize("name", LAST_WRITES)
-def test_stops_and_compaction_neither_lose_nor_double_rows(spark, odd_dir, store, monkeypatch, name):
+def test_stops_and_compaction_change_no_row(spark, odd_dir, store, monkeypatch, name):
     """Batch 1 is stopped just before its last write, and batch 2 just after it."""
     stops, write = {(1, "before"), (2, "after")}, Store.write
 
@@ -39,10 +39,10 @@ def test_stops_and_compaction_neither_lose_nor_double_rows(spark, odd_dir, store
             stops.remove(moment)
             raise RuntimeError("stopped by the test")
 
-    def unreliable(self, table, rows, *rest, number=None):
-        batch = number if table == LAST_WRITES[name] else None
+    def unreliable(self, table, rows, *rest, **options):
+        batch = options["number"] if table == LAST_WRITES[name] else None
         stop_once((batch, "before"))
-        written = write(self, table, rows, *rest, number=number)
+        written = write(self, table, rows, *rest, **options)
         stop_once((batch, "after"))
         return written
 

@@ -177,18 +177,21 @@ def test_train_to_picks_continues_after_a_stop(spark, sample_dir, store, fits, t
     assert 0.55 < auc(rows, "mean_pred") < 0.9
     assert_best_is_picked(rows, "mean_pred", "mean_pred_high_target")
     picks = rows.query("mean_pred_high_target == 1")
-    assert values(store.read("hit_report"), "races", "hits") == [(len(picks), picks["target"].sum())]
+    reported = values(store.read("hit_report"), "races", "hits")
+    assert reported == [(len(picks), picks["target"].sum())]
 
 
 def test_reports_to_picks_continues_after_a_stop(spark, sample_dir, store):
-    run_until_writing("test_rows", end_to_end.reports_to_picks, spark, sample_dir, store.path)
-    ledger = end_to_end.reports_to_picks(spark, sample_dir, store.path).toPandas().set_index("stage")
+    arguments = (spark, sample_dir, store.path)
+    run_until_writing("test_rows", end_to_end.reports_to_picks, *arguments)
+    ledger = end_to_end.reports_to_picks(*arguments).toPandas().set_index("stage")
     assert all(store.latest(table).number == 0 for table in end_to_end.STAGE_TABLES.values())
 
     n_rows = ledger["n_rows"]
     assert n_rows["starts"] == stated_result("race_starts_upsert", sample_dir).num_rows
     assert n_rows["horses"] == stated_result("horse_snapshots_upsert", sample_dir).num_rows
     assert n_rows["extract"] == n_rows["features"] > n_rows["train"] + n_rows["test"]
-    assert n_rows["picks"] == store.read("test_rows").select("round_detail", "race_date").distinct().count()
+    races = store.read("test_rows").select("round_detail", "race_date").distinct()
+    assert n_rows["picks"] == races.count()
     assert ledger["hits"].dropna().index.tolist() == ["picks"]
     assert ledger["hits"]["picks"] > 0.13 * n_rows["picks"]
