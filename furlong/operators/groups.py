@@ -69,6 +69,13 @@ def calendar_values(rows: DataFrame, column: str) -> list:
     return sorted(rows.agg(F.collect_set(column)).first()[0])
 
 
+def occurs_in(rows: DataFrame, column: str) -> Column:
+    """A filter for the days or weeks that ``rows`` has in ``column``, which a scan can apply."""
+    data_type = rows.schema[column].dataType.simpleString()
+    listed = ", ".join(f"{data_type}('{value}')" for value in calendar_values(rows, column))
+    return F.expr(f"{column} IN ({listed})") if listed else F.lit(False)
+
+
 def group_limit(spark: SparkSession) -> int:
     """The number of rows beyond which a key is spread over several tasks."""
     return int(spark.conf.get(GROUP_LIMIT_SETTING, None) or DEFAULT_GROUP_LIMIT)

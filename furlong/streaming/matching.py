@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from furlong.functions.racing import grade_digit
 from furlong.operators.extract import as_results, is_valid_snapshot
-from furlong.operators.groups import calendar_values, stack_labelled
+from furlong.operators.groups import occurs_in, stack_labelled
 from furlong.operators.joins import Lookup, join_all
 from furlong.sources.store import Store
 from furlong.streaming.changelog import ChangeLog
@@ -63,7 +63,7 @@ class SnapshotMatcher(StreamingJob):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self._seen.commit(batch.sortWithinPartitions("round", "side"), batch_id)
-        seen = self._seen.read().where(F.col("round").isin(calendar_values(arrived, "round")))
+        seen = self._seen.read().where(occurs_in(arrived, "round"))
         sides = {
             side: seen.where(F.col("side") == side).select(
                 "round", *columns, F.col("batch").alias(f"{side}_batch")

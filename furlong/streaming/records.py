@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from furlong.functions.numeric import rate
 from furlong.operators.extract import as_results
-from furlong.operators.groups import calendar_values, latest_per_key, stack
+from furlong.operators.groups import calendar_values, latest_per_key, occurs_in, stack
 from furlong.operators.history import (
     COUNTS,
     ENTITY,
@@ -64,9 +64,8 @@ class EntityRecords(StreamingJob):
         """The versions that a batch makes count and those that it displaces."""
         candidates = [batch.withColumn("arrived", F.lit(True))]
         if batch_id > 0:
-            days = calendar_values(batch, "current_day")
             known = self._journal.read(before=batch_id)
-            candidates.append(known.where(F.col("current_day").isin(days)))
+            candidates.append(known.where(occurs_in(batch, "current_day")))
         version = F.struct("id", "goal_number", *NAME_COLUMNS.values())
         return (
             with_start_key(stack(candidates))
