@@ -17,18 +17,21 @@ from furlong.modelling.trees import ROOT, Model, Node
 from furlong.operators.groups import has_large_group
 from furlong.session import concurrently, fresh_folder
 
-# MLlib runs a job per tree level, so tasks should be large enough to be worth scheduling, and
-# small enough for their rows to stay cached.
-FEWEST_TASK_ROWS = 25_000
+FEWEST_TASK_ROWS = 6_000
 MOST_TASK_ROWS = 250_000
 
-# Those jobs are short; running several fits side by side keeps the executors busy between them.
+# MLlib runs a short job per tree level; several fits side by side keep the executors busy.
 CONCURRENT_FITS = 9
 
 # Boosting cuts the lineage of its running predictions after this many trees.
 CHECKPOINT_INTERVAL = 25
 
 
+def _task_count(n_rows: int) -> int:
+    """Tasks grow in number and in size together, until their rows barely stay cached."""
+    return max(1, math.isqrt(n_rows // FEWEST_TASK_ROWS), math.ceil(n_rows / MOST_TASK_ROWS))
+
+
 class Trainer:
     """Fits any number of models to the same rows, which it keeps cached inside a ``with`` block.
 
@@ -40,6 +43,7 @@ class Trainer:
         self.features = list(features)
         self.spark = rows.sparkSession
         self._rows_per_day = dict(rows.groupBy("race_date").count().collect())
+        self._scratch = fresh_folder(self.spark)
         self._cached = None
         self._caching = Lock()
 
@@ -60,18 +64,15 @@ class Trainer:
     def _assemble(self) -> DataFrame:
         """Feature vectors in an order that depends on their content alone.
 
-        MLlib samples rows by position, so this makes fits repeatable, also after an executor is
-        lost. Only if one start has very many copies are the rows dealt out in turn instead.
+        MLlib samples rows by position, so this makes fits repeatable on any cluster and after
+        the loss of an executor. Only if a start has very many copies are rows dealt out in turn.
         """
-        total = self.rows_before(date.max)
-        wanted = max(self.spark.sparkContext.defaultParallelism, math.ceil(total / MOST_TASK_ROWS))
-        tasks = max(1, min(wanted, total // FEWEST_TASK_ROWS))
         values = as_array(self.features)
         examples = self.rows.select("id", "race_date", "target", values.alias("values"))
         content = [F.col("id"), F.xxhash64("values")]
         keys = [] if has_large_group(self.rows, ["id"]) else content
         return (
-            examples.repartition(tasks, *keys)
+            examples.repartition(_task_count(self.rows_before(date.max)), *keys)
             .sortWithinPartitions(*content)
             .select("race_date", "target", array_to_vector(F.col("values")).alias("features"))
         )
@@ -109,7 +110,7 @@ class Trainer:
 
     def _as_nodes(self, fitted: GBTClassificationModel, parameters: Parameters) -> Model:
         """Convert a fitted model. Python can see its nodes only in the files that MLlib saves."""
-        folder = fresh_folder(self.spark)
+        folder = f"{self._scratch}/{fitted.uid}"
         fitted.save(folder)
         saved = self.spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*").collect()
         tree_weights = fitted.treeWeights

@@ -130,10 +130,11 @@ def start_features(
         for kind, names in columns.items():
             columns[kind] = {column: name for column, name in names.items() if name in needed}
 
-    starts = checkpoint(starts)
+    # Ids repeat in the extract, so salting needs a row number of its own.
+    starts = checkpoint(starts.withColumn("_row", F.monotonically_increasing_id()))
     measures = dict.fromkeys(column for names in columns.values() for column in names)
     past = checkpoint(entity_history(starts, min_starts).selectExpr(*history.ENTITY_DAY, *measures))
-    table = history.history_join_back(starts, past, columns)
+    table = history.history_join_back(starts, past, columns, row_id="_row").drop("_row")
     return table if only is None else feature_projection(table, only)
 
 

@@ -208,7 +208,7 @@ def next_day_form(daily: DataFrame, min_starts: int = MIN_STARTS) -> DataFrame:
 
 
 def history_join_back(
-    results: DataFrame, history: DataFrame, columns: dict[str, dict[str, str]]
+    results: DataFrame, history: DataFrame, columns: dict[str, dict[str, str]], row_id: str = "id"
 ) -> DataFrame:
     """Attach to each start what ``history`` holds for its participants; no row is lost or added.
 
@@ -218,7 +218,7 @@ def history_join_back(
     Columns cross the joins packed in structs, which Spark copies whole instead of value by value.
     """
     day = ["race_date"] if "race_date" in history.columns else []
-    packed = results.select("id", *columns, *day, F.struct("*").alias("_start"))
+    packed = results.select(row_id, *columns, *day, F.struct("*").alias("_start"))
     lookups, unpacked = [], ["_start.*"]
     for kind, names in columns.items():
         own = history.where(F.col("kind") == kind).selectExpr(
@@ -228,4 +228,4 @@ def history_join_back(
         for column, name in names.items():
             nothing = 0 if isinstance(history.schema[column].dataType, NumericType) else "null"
             unpacked.append(f"coalesce(_{kind}.{column}, {nothing}) AS {name}")
-    return join_all(packed, lookups).selectExpr(*unpacked)
+    return join_all(packed, lookups, row_id).selectExpr(*unpacked)

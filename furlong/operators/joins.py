@@ -31,8 +31,8 @@ class Lookup(NamedTuple):
     row_id: str | None = None
 
 
-def join_all(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
-    """Join each lookup in turn to rows that have an ``id``.
+def join_all(rows: DataFrame, lookups: Sequence[Lookup], row_id: str = "id") -> DataFrame:
+    """Join each lookup in turn to ``rows``, which the column ``row_id`` tells apart.
 
     The key columns are read first, to find the keys that exceed the group limit on either side.
     Their rows are dealt into parts, and their partners are repeated for each part. Without such
@@ -42,7 +42,7 @@ def join_all(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
     for index, lookup in enumerate(lookups):
         left, right = parts[index, "left"], parts[index, "right"]
         if left or right:
-            rows = _salted_join(rows, lookup, left, right)
+            rows = _salted_join(rows, row_id, lookup, left, right)
         else:
             rows = rows.join(lookup.table, list(lookup.keys), lookup.how)
     return rows
@@ -80,7 +80,10 @@ def _heavy_keys(rows: DataFrame, lookups: Sequence[Lookup]) -> dict[tuple[int, s
 
     spark, parts = rows.sparkSession, defaultdict(dict)
     bucket = F.pmod("key", F.lit(BUCKETS))
-    if heavy_buckets := [row.group for row in _heaviest(keys, bucket)]:
+    fullest = _heaviest(keys, bucket)
+    # In a large table every bucket exceeds the limit, and only those that stand out matter.
+    ordinary = fullest[-1]["count"] if len(fullest) == MAX_SALTED_KEYS else 0
+    if heavy_buckets := [row["group"] for row in fullest if row["count"] > 2 * ordinary]:
         # A few parts per partition even out the chance of two parts landing in the same one.
         most_parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
         suspects = keys.where(bucket.isin(heavy_buckets))
@@ -89,21 +92,23 @@ def _heavy_keys(rows: DataFrame, lookups: Sequence[Lookup]) -> dict[tuple[int, s
     return parts
 
 
-def _salted_join(rows: DataFrame, lookup: Lookup, left: Parts, right: Parts) -> DataFrame:
+def _salted_join(
+    rows: DataFrame, row_id: str, lookup: Lookup, left: Parts, right: Parts
+) -> DataFrame:
     def n_parts(parts: Parts) -> Column:
         pairs = ", ".join(f"{key}L, {count}" for key, count in parts.items())
         counts = F.expr(f"cast(map({pairs}) AS map<bigint, int>)")
         return F.coalesce(F.try_element_at(counts, _key_hash(lookup)), F.lit(1))
 
-    def dealt(row_id: str, parts: Parts) -> Column:
-        return F.pmod(F.hash(row_id), n_parts(parts))
+    def dealt(by: str, parts: Parts) -> Column:
+        return F.pmod(F.hash(by), n_parts(parts))
 
     def repeated(parts: Parts) -> Column:
         return F.explode(F.sequence(F.lit(0), n_parts(parts) - 1))
 
     table, salts = lookup.table, []
     if left:
-        rows = rows.withColumn("_left_part", dealt("id", left))
+        rows = rows.withColumn("_left_part", dealt(row_id, left))
         table = table.withColumn("_left_part", repeated(left))
         salts.append("_left_part")
     if right:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from furlong.operators.groups import stack
 from furlong.operators.numbering import SLICE, in_slices, numbered, sum_before
-from furlong.session import checkpoint
+from furlong.session import checkpoint, sized
 
 
 def _class_counts() -> list[Column]:
@@ -41,15 +41,22 @@ def _as_auc(totals: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def _ties(rows: DataFrame, score: str, by: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*by, score).agg(*_class_counts())
+
+
+def _exact_auc(ties: DataFrame, score: str, by: Sequence[str]) -> DataFrame:
+    sliced = in_slices(ties, [*by, score]).withColumn("pairs", _all_pairs() / 2)
+    return _as_auc(_combine(_combine(sliced, [*by, SLICE], score), by, SLICE), by)
+
+
 def roc_auc(rows: DataFrame, score: str, by: Sequence[str]) -> DataFrame:
     """The exact AUC of each group, ties counting half; null for a group of one class.
 
     The distinct scores are cut into ranges that are counted in parallel, so a group of any size
     ends up as one row per partition before it is brought together.
     """
-    ties = rows.groupBy(*by, score).agg(*_class_counts())
-    sliced = in_slices(ties, [*by, score]).withColumn("pairs", _all_pairs() / 2)
-    return _as_auc(_combine(_combine(sliced, [*by, SLICE], score), by, SLICE), by)
+    return _exact_auc(_ties(rows, score, by), score, by)
 
 
 def auc_of_columns(rows: DataFrame, scores: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -78,7 +85,8 @@ def approx_auc(
     estimated, crowded = _as_auc(totals.where(close_enough), by), totals.where(~close_enough)
     if crowded.isEmpty():
         return estimated
-    return stack([estimated, roc_auc(rows.join(crowded, list(by), "semi"), probability, by)])
+    ties = _ties(rows, probability, by).join(sized(crowded), list(by), "semi")
+    return stack([estimated, _exact_auc(ties, probability, by)])
 
 
 def calibration(predictions: DataFrame, score: str = "mean_pred") -> DataFrame:

@@ -71,10 +71,10 @@ def busiest(daily: DataFrame, top: int) -> DataFrame:
 
 
 def activity_pivot(daily: DataFrame, calendar: DataFrame, ranks: DataFrame, top: int) -> DataFrame:
-    """One row per race day and, for each rank up to ``top``, a column per measure."""
+    """One row per race day, with a column per measure for each of the ``top`` ranked entities."""
     all_ranks = list(range(1, top + 1))
     cells = (
-        daily.join(ranks, list(ENTITY))
+        daily.join(F.broadcast(ranks), list(ENTITY))
         .groupBy("race_date")
         .pivot("rank", all_ranks)
         .agg(*[F.sum(count).alias(name) for name, count in MEASURES.items()])

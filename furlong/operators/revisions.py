@@ -34,7 +34,7 @@ def report_revisions(race_reports: DataFrame) -> DataFrame:
     member = F.explode(F.array("report_id", "previous_report_id")).alias("report_id")
     comparisons = checkpoint(successive_downloads(downloads).select(pair, member))
 
-    compared = downloads.join(comparisons, "report_id", "semi").dropDuplicates(["report_id"])
+    compared = downloads.dropDuplicates(["report_id"]).join(comparisons, "report_id", "semi")
     values = F.struct(*START_VALUES)
     is_new = F.col("report_id") == F.col("pair.report_id")
     change = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("amended")

@@ -90,8 +90,10 @@ def saved_model_scores(
     starts, models = _starts_and_models(spark, data_dir)
     by_name = dict(zip(scoring.prediction_columns(models), models, strict=True))
     race = ["round_detail", "current_day"]
-    scores = scoring.with_raw_scores(starts, by_name).select(
-        "id", *race, F.posexplode(F.array(*by_name)).alias("model", "raw_score")
+    scores = (
+        scoring.with_raw_scores(starts, by_name)
+        .withColumn("model", F.explode(F.lit(list(range(len(models))))))
+        .select("id", *race, "model", F.get(F.array(*by_name), "model").alias("raw_score"))
     )
     table = ranked(scores, [F.desc("raw_score"), "id"], "race_rank", [*race, "model"]).select(
         "id",

@@ -56,7 +56,8 @@ def export_extract(source: Store, output: Store) -> DataFrame:
     """Join the four tables of ``source`` and write the result as CSV, ordered by id."""
     # The sort samples its input first; the checkpoint keeps it from joining twice.
     rows = checkpoint(extract.training_extract(source.read("race_starts"), source.snapshots()))
-    output.write("training_extract", rows.orderBy("id"), "csv")
+    # The second key lets the sort divide the rows of a start that very many snapshots multiply.
+    output.write("training_extract", rows.orderBy("id", F.monotonically_increasing_id()), "csv")
     return rows
 
 

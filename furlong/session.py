@@ -23,6 +23,8 @@ RECOMMENDED_SETTINGS = {
     # The JVM does not compile longer methods, and the feature jobs generate many classes.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A batch of report files would otherwise be listed with one task per file.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "256",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column makes wide projections slow to build.

@@ -8,6 +8,7 @@ from datetime import date
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from furlong.operators.groups import greatest_values
 from furlong.schemas import TABLES
@@ -63,15 +64,15 @@ class Database:
             if self._exists(staging):
                 self._execute(f"DROP TABLE {staging}")
 
-    def read(self, table: str) -> DataFrame:
-        """One of the stored tables with its declared schema, read in parallel by ranges of id."""
+    def read(self, table: str, schema: StructType | None = None) -> DataFrame:
+        """A table with ``schema`` or its declared one, read in parallel by ranges of id."""
         key = self._quote("id")
         limits = f"(SELECT MIN({key}) AS low, MAX({key}) AS high FROM {table}) id_range"
         low, high = self.spark.read.jdbc(self.url, limits, properties=self.properties).first()
         rows = self.spark.read.jdbc(
             self.url, table, "id", low or 0, high or 0, self.connections, properties=self.properties
         )
-        return rows.to(TABLES[table])
+        return rows.to(schema or TABLES[table])
 
     def _dialect(self):
         return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)

@@ -36,7 +36,10 @@ ANY_FILE_AGE = {"maxFileAge": "36500d"}
 def read_files(
     spark: SparkSession, paths: str | list[str], file_format: str, schema: StructType | None = None
 ) -> DataFrame:
-    """Read Parquet, JSON lines, or CSV with a header. Without a schema, types are inferred."""
+    """Read Parquet, JSON lines, or CSV with a header. Without a schema, types are inferred.
+
+    A CSV value may hold line breaks, so each CSV file is read by one task.
+    """
     reader = spark.read.format(file_format).options(**_READ_OPTIONS[file_format])
     if schema is None:
         return reader.load(paths, inferSchema=True)

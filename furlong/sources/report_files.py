@@ -39,9 +39,9 @@ def _relative_path() -> Column:
 def save_report_files(downloads: DataFrame, folder: str) -> int:
     """Save every distinct download that has content as a UTF-8 file, and return their number.
 
-    The tasks write the files themselves, because Spark's text sink can neither name a file nor
-    leave out its final line break. A file appears whole or not at all, and a retried task writes
-    the same bytes again.
+    The tasks write the files through PyArrow, which must know the folder's file system, because
+    Spark's text sink can neither name a file nor leave out its final line break. A file appears
+    whole or not at all, so a retried task or a later run can skip those that exist.
     """
     create_folder(downloads.sparkSession, folder)
     uri = absolute_uri(downloads.sparkSession, folder)
@@ -51,6 +51,8 @@ def save_report_files(downloads: DataFrame, folder: str) -> int:
         for batch in batches:
             for download in batch.to_pylist():
                 path = f"{root}/{download['path']}"
+                if filesystem.get_file_info(path).is_file:
+                    continue
                 hidden = f"{dirname(path)}/.{uuid4().hex}"
                 filesystem.create_dir(dirname(path))
                 with filesystem.open_output_stream(hidden) as file:

@@ -11,6 +11,7 @@ import logging
 import re
 import uuid
 from collections.abc import Iterator, Mapping
+from datetime import UTC, datetime
 from functools import partial
 from itertools import chain
 from typing import NamedTuple
@@ -25,7 +26,7 @@ from furlong.sources.formats import FORMATS, read_files, write_files
 
 log = logging.getLogger(__name__)
 
-_VERSION_NAME = re.compile(r"(?P<number>\d{8,})-[0-9a-f]{12}\.(?P<file_format>\w+)")
+_VERSION_NAME = re.compile(r"(?P<number>\d{8,})-\w+\.(?P<file_format>\w+)")
 
 
 class Version(NamedTuple):
@@ -89,7 +90,9 @@ class Store:
         if number is None:
             latest = self.latest(name)
             number = latest.number + 1 if latest else 0
-        path = f"{self.path}/{name}/{number:08d}-{uuid.uuid4().hex[:12]}.{file_format}"
+        # Attempts sort by time, so the later of two with one number is the one that counts.
+        attempt = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}_{uuid.uuid4().hex[:8]}"
+        path = f"{self.path}/{name}/{number:08d}-{attempt}.{file_format}"
         write_files(rows, path, file_format, **options)
         return read_files(self.spark, path, file_format, rows.schema)
 

@@ -1,7 +1,7 @@
 """Tables that a stream keeps current by writing only what each batch changed."""
 
+import math
 from collections.abc import Callable
-from itertools import takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ class ChangeLog:
 
     ``fold`` drops the rows that later ones have replaced. Every ``COMPACT_EVERY`` batches its
     result is stored, so a reader never opens more than that many batches. A batch that is
-    delivered again after a stop is written again, and readers take one of the attempts.
+    delivered again after a stop is written again, and readers take the last attempt.
     """
 
     def __init__(
@@ -37,15 +37,20 @@ class ChangeLog:
         self._schema = marked.schema
         return self._store.write(self._changes, marked, number=batch_id)
 
-    def read(self, before: float = float("inf")) -> DataFrame:
+    def read(self, before: float = math.inf) -> DataFrame:
         """The table as it stands, or as it stood before a batch."""
+        return self._fold(self.unfolded(before))
+
+    def unfolded(self, before: float = math.inf) -> DataFrame:
+        """The last compaction and all rows written since, including those that were replaced."""
         bases = (each for each in self._store.versions(self._compacted) if each.number < before)
         base = next(bases, None)
-        newer = takewhile(
-            lambda each: base is None or each.number > base.number,
-            self._store.versions(self._changes),
-        )
-        parts = {each.number: each.path for each in [base, *newer] if each and each.number < before}
-        if not parts:
+        paths = {base.number: base.path} if base else {}
+        for version in self._store.versions(self._changes):
+            if base and version.number <= base.number:
+                break
+            if version.number < before:
+                paths.setdefault(version.number, version.path)
+        if not paths:
             raise FileNotFoundError(f"no batch has reached {self._store.path}/{self._changes}")
-        return self._fold(read_files(self._store.spark, [*parts.values()], "parquet", self._schema))
+        return read_files(self._store.spark, list(paths.values()), "parquet", self._schema)

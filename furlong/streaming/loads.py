@@ -15,6 +15,10 @@ from furlong.streaming.changelog import ChangeLog
 from furlong.streaming.job import StreamingJob
 
 
+def _only_current(rows: DataFrame, ledger: DataFrame) -> DataFrame:
+    return rows.join(ledger, ["report_id", "batch"], "semi")
+
+
 class ReportLoad(StreamingJob):
     """Keeps tables that hold the rows of each file's current download and of no other.
 
@@ -31,7 +35,10 @@ class ReportLoad(StreamingJob):
         super().__init__(store)
         current = partial(latest_per_key, keys=self.file, order_by=[*RECENCY, "batch"])
         self._ledger = ChangeLog(store, f"{self.name}_ledger", current)
-        self._logs = {name: ChangeLog(store, name, self._only_current) for name in self.tables}
+        self._logs = {
+            table: ChangeLog(store, table, lambda rows: _only_current(rows, self._ledger.read()))
+            for table in self.tables
+        }
 
     @abstractmethod
     def parse(self, downloads: DataFrame) -> dict[str, DataFrame]:
@@ -52,10 +59,9 @@ class ReportLoad(StreamingJob):
 
     def read(self, table: str) -> DataFrame:
         """One of ``tables`` as it stands."""
-        return self._logs[table].read().drop("batch")
-
-    def _only_current(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self._ledger.read(), ["report_id", "batch"], "semi")
+        # The ledger is opened first, so a running batch cannot get ahead of the rows.
+        ledger = self._ledger.read()
+        return _only_current(self._logs[table].unfolded(), ledger).drop("batch")
 
 
 class RaceLoad(ReportLoad):

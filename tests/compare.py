@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from threading import Lock
 
 import duckdb
 import numpy as np
@@ -13,6 +14,9 @@ from furlong.schemas import TABLES
 
 Table = DataFrame | pa.Table
 
+# Walking every tree in SQL takes gigabytes, so statements do not run side by side.
+_ONE_STATEMENT = Lock()
+
 
 def _arrow(table: Table) -> pa.Table:
     return table.toArrow() if isinstance(table, DataFrame) else table
@@ -58,7 +62,7 @@ def assert_same(actual: Table, expected: Table) -> None:
 
 def stated_result(name: str, data_dir: str) -> pa.Table:
     """The result of one of the library's SQL statements over the tables of a folder."""
-    with duckdb.connect() as connection:
+    with _ONE_STATEMENT, duckdb.connect() as connection:
         for table in TABLES:
             connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
         return connection.sql(sql.statement(name)).to_arrow_table()

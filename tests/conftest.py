@@ -1,7 +1,8 @@
 """The session and the input folders that the tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -17,6 +18,8 @@ def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # The tests run thousands of tiny plans, on which the optimising compiler never pays off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
     }
     session = get_session("local[*]", settings)
@@ -45,6 +48,30 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return made_up.write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def run_ahead(request: pytest.FixtureRequest, _started: dict, name: str) -> Callable:
+    """Return ``work(name)`` for a test that is parametrised by ``name``.
+
+    The first case starts the work of all selected cases, a few at a time. On small tables a job
+    mostly waits for planning, so this is several times faster than one job after another.
+    """
+
+    def result(work: Callable[[str], object]) -> object:
+        if request.function not in _started:
+            cases = [item for item in request.session.items if item.function is request.function]
+            names = [case.callspec.params["name"] for case in cases]
+            with ThreadPoolExecutor(4) as pool:
+                _started[request.function] = {each: pool.submit(work, each) for each in names}
+        return _started[request.function][name].result()
+
+    return result
+
+
+@pytest.fixture(scope="session")
+def _started() -> dict:
+    return {}
+
+
 @pytest.fixture
 def store(spark: SparkSession, tmp_path: Path) -> Store:
     return Store(spark, str(tmp_path / "output"))

@@ -48,5 +48,6 @@ def test_a_result_is_stored_under_the_name_of_its_job(tiny_dir, store):
 
 
 @pytest.mark.parametrize("name", cli.jobs())
-def test_every_job_copes_with_empty_tables(spark, empty_dir, name):
-    assert len(cli.jobs()[name](spark, empty_dir).collect()) == ROWS_WITHOUT_DATA.get(name, 0)
+def test_every_job_copes_with_empty_tables(spark, empty_dir, run_ahead, name):
+    rows = run_ahead(lambda job: cli.jobs()[job](spark, empty_dir).collect())
+    assert len(rows) == ROWS_WITHOUT_DATA.get(name, 0)

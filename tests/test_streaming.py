@@ -80,6 +80,15 @@ def test_only_a_newer_download_replaces_its_file(store, deliver):
     assert horses_after(download(4, "<html>503</html>")) == []
 
 
+def test_an_empty_inbox_gives_empty_tables_and_hides_nothing_later(spark, store, tmp_path, deliver):
+    (tmp_path / "race_starts").mkdir()
+    nothing = spark.readStream.schema(TABLES["race_starts"]).parquet(str(tmp_path / "race_starts"))
+    job = EntityRecords(store)
+    job.catch_up(nothing)
+    assert job.read().isEmpty()
+    assert values(deliver(job, "race_starts", start(1, horse_name="가")).read(), "name") == ["가"]
+
+
 def test_a_corrected_name_takes_back_a_last_day(store, deliver):
     def records_after(*starts):
         job = deliver(EntityRecords(store), "race_starts", *starts)
