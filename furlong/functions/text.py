@@ -72,6 +72,6 @@ def evaluated_once(value: Column) -> Column:
     """``value`` as a column that later filters read instead of computing it again.
 
     Catalyst copies a projected expression into every predicate that it pushes down, which would
-    tokenise a line once per field. It does not push predicates through a generator.
+    parse a line once per field. It does not push predicates through a generator.
     """
     return F.explode(F.array(value))

@@ -122,19 +122,24 @@ def start_features(
     columns = {kind: history_names(kind) for kind in KINDS}
     for kind in ("jockey", "trainer"):
         columns[kind]["pre_race_date"] = f"pre_{kind}_race_date"
-    derived = {**outcome_labels(F.col("position_at_finish")), **calendar_parts(F.col("race_date"))}
-    starts = non_finite_fill(extract, keep=["position_at_finish"]).withColumns(derived)
     if only is not None:
         needed = {*ROW_COLUMNS, *KINDS, "position_at_finish", *only}
-        starts = starts.drop(*set(starts.columns) - needed)
+        extract = extract.drop(*set(extract.columns) - needed)
         for kind, names in columns.items():
             columns[kind] = {column: name for column, name in names.items() if name in needed}
+    measures = dict.fromkeys(column for names in columns.values() for column in names)
+    attached = [name for names in columns.values() for name in names.values()]
 
     # Ids repeat in the extract, so salting needs a row number of its own.
-    starts = checkpoint(starts.withColumn("_row", F.monotonically_increasing_id()))
-    measures = dict.fromkeys(column for names in columns.values() for column in names)
+    starts = checkpoint(extract.withColumn("_row", F.monotonically_increasing_id()))
     past = checkpoint(entity_history(starts, min_starts).selectExpr(*history.ENTITY_DAY, *measures))
-    table = history.history_join_back(starts, past, columns, row_id="_row").drop("_row")
+    derived = {**outcome_labels(F.col("position_at_finish")), **calendar_parts(F.col("race_date"))}
+    table = (
+        history.history_join_back(starts, past, columns, row_id="_row")
+        .drop("_row")
+        .transform(non_finite_fill, keep=["position_at_finish", *attached])
+        .withColumns(derived)
+    )
     return table if only is None else feature_projection(table, only)
 
 

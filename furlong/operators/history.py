@@ -117,7 +117,7 @@ def is_established(min_starts: int = MIN_STARTS) -> Column:
     return F.sum("run").over(entity_window()) >= min_starts
 
 
-def _sum_before_day(count: str, lag: int) -> Column:
+def _sum_before_day(count: Column | str, lag: int) -> Column:
     days = entity_window().orderBy("t").rangeBetween(-FORM_DAYS - lag, -1 - lag)
     return F.sum(count).over(days)
 
@@ -133,10 +133,11 @@ def with_form(daily: DataFrame, min_starts: int = MIN_STARTS, prefix: str = "")
     Momentum is a rate minus the same rate some race days earlier. Undefined values become 0 only
     at the end, so a difference with one undefined side is 0 and not the other side.
     """
+    counts = {name: F.col(count).cast("double") for name, count in FORM_SUMS.items()}
     sums = {
         f"_{name}{lag}": _sum_before_day(count, lag)
         for lag in (0, *MOMENTUM_LAGS)
-        for name, count in FORM_SUMS.items()
+        for name, count in counts.items()
     }
 
     def rate_at(name: str, lag: int) -> str:
@@ -144,7 +145,7 @@ def with_form(daily: DataFrame, min_starts: int = MIN_STARTS, prefix: str = "")
 
     # Each measure with the number of earlier race days that it needs.
     measures = {"run": ("run", 0), "win": ("win_cnt", 0), "place": ("place_cnt", 0)}
-    measures |= {name: (f"_{name}0", FORM_DAYS) for name in FORM_SUMS}
+    measures |= {name: (f"bigint(_{name}0)", FORM_DAYS) for name in FORM_SUMS}
     for name in ("plc", "win"):
         measures[f"{name}_rate"] = (rate_at(name, 0), FORM_DAYS)
         for lag in MOMENTUM_LAGS:
@@ -154,8 +155,9 @@ def with_form(daily: DataFrame, min_starts: int = MIN_STARTS, prefix: str = "")
         prefix + name: F.expr(f"if(_usable_days >= {days}, coalesce({value}, 0), 0)")
         for name, (value, days) in measures.items()
     }
+    usable_days = F.when(is_established(min_starts), F.col("t")).otherwise(-1)
     return (
-        daily.withColumns({**sums, "_usable_days": F.when(is_established(min_starts), F.col("t"))})
+        daily.withColumns({**sums, "_usable_days": usable_days})
         .withColumns(filled)
         .drop(*sums, "_usable_days")
     )

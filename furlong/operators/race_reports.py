@@ -169,7 +169,7 @@ def section_lines(blocks: DataFrame) -> DataFrame:
         .withColumn("line_number", F.col("pos") + 1)
         .withColumn("tokens", text.evaluated_once(line_tokens))
         .select(*carried, "section", "line_number", "line", *parsed)
-        .withColumn("start_number", F.coalesce(*start_numbers))
+        .withColumn("start_number", text.evaluated_once(F.coalesce(*start_numbers)))
     )
 
 
