@@ -10,7 +10,7 @@ from furlong.operators import downloads, extract, race_reports, revisions, roste
 from furlong.operators.groups import calendar_values
 from furlong.schemas import KINDS
 from furlong.session import checkpoint, concurrently
-from furlong.sources import report_files
+from furlong.sources import filesystem, report_files
 from furlong.sources.database import configured_database
 from furlong.sources.store import Store
 
@@ -127,9 +127,11 @@ def database_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
         return checkpoint(extract.training_extract(load("race_starts"), snapshots))
 
 
-def archive_reports(source: Store, output: Store) -> str:
-    """Save the downloads of both report tables as files, and return their folder."""
-    folder = f"{output.path}/report_files"
+def report_folder(source: Store, output: Store) -> str:
+    """The input's ``report_files`` folder, or else one that its report tables are saved to."""
+    if filesystem.exists(source.spark, f"{source.path}/report_files"):
+        return f"{source.path}/report_files"
+    folder = f"{output.path}/saved_report_files"
     fetched = downloads.all_downloads(source.read("race_reports"), source.read("roster_reports"))
     report_files.save_report_files(fetched, folder)
     return folder
@@ -138,9 +140,12 @@ def archive_reports(source: Store, output: Store) -> str:
 def report_file_scan(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Save each download as a file, then read the folder into a table of dated texts."""
+    """Read a folder of report files, plain or wrapped in HTML, into a table of dated texts.
+
+    If the input holds the downloads as tables, each is first saved as a file.
+    """
     output = Store(spark, output_dir)
-    files = report_files.read_report_files(spark, archive_reports(Store(spark, data_dir), output))
+    files = report_files.read_report_files(spark, report_folder(Store(spark, data_dir), output))
     return output.write("report_texts", report_files.report_texts(files))
 
 

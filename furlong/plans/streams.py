@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from furlong.operators.groups import stack
 from furlong.operators.race_reports import START_VALUES
-from furlong.plans.ingest import archive_reports
+from furlong.plans.ingest import report_folder
 from furlong.schemas import COUNTERS, KINDS
 from furlong.session import concurrently
 from furlong.sources.model_store import ModelStore
@@ -72,10 +72,10 @@ def incremental_ingest(
 ) -> DataFrame:
     """Load the report files that are new since the last run, and publish the four tables.
 
-    The downloads are saved to a folder, which the two streaming loads follow. Returns the starts.
+    If the input holds the downloads as tables, each is first saved as a file. Returns the starts.
     """
     output = Store(spark, output_dir)
-    folder = archive_reports(Store(spark, data_dir), output)
+    folder = report_folder(Store(spark, data_dir), output)
 
     def load(job: ReportLoad, source: str) -> None:
         job.catch_up(stream_report_files(spark, f"{folder}/{source}"))

@@ -19,6 +19,7 @@ from furlong.functions.text import preformatted_text
 from furlong.sources.filesystem import absolute_uri, create_folder
 from furlong.sources.formats import ANY_FILE_AGE
 
+SOURCES = ("race_reports", "roster_reports")
 PATH_FIELDS = ("source", "report_date", "meet", "report_id", "fetched_at", "kind")
 PATH_PATTERN = r"/([^/]+)/[^/]+/([^/_]+)_(-?\d+)_(-?\d+)_(-?\d+)_([^/]*)\.txt\z"
 
@@ -43,7 +44,8 @@ def save_report_files(downloads: DataFrame, folder: str) -> int:
     Spark's text sink can neither name a file nor leave out its final line break. A file appears
     whole or not at all, so a retried task or a later run can skip those that exist.
     """
-    create_folder(downloads.sparkSession, folder)
+    for source in SOURCES:
+        create_folder(downloads.sparkSession, f"{folder}/{source}")
     uri = absolute_uri(downloads.sparkSession, folder)
 
     def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,7 +96,6 @@ def stream_report_files(
     spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """The downloads in a folder as a stream, which picks up files as they appear."""
-    create_folder(spark, folder)
     reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, **ANY_FILE_AGE)
     return _as_downloads(reader.load(folder, "binaryFile", _FILE_SCHEMA, **_SCAN_OPTIONS))
 

@@ -7,8 +7,10 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from furlong.plans import streams
+from furlong.operators.downloads import all_downloads
+from furlong.plans import ingest, streams
 from furlong.schemas import TABLES
+from furlong.sources.report_files import save_report_files
 from furlong.sources.store import Store
 from furlong.streaming import changelog
 from furlong.streaming.changelog import ChangeLog
@@ -16,7 +18,7 @@ from furlong.streaming.loads import RaceLoad
 from furlong.streaming.records import EntityRecords, RecentForm
 from tests import made_up
 from tests.compare import assert_same, stated_result, values
-from tests.made_up import SATURDAY, block, download, runner, start
+from tests.made_up import SATURDAY, THURSDAY, block, download, runner, start
 
 # For each job, the last table that a batch writes.
 LAST_WRITES = {
@@ -80,6 +82,22 @@ def test_only_a_newer_download_replaces_its_file(store, deliver):
     assert horses_after(download(4, "<html>503</html>")) == []
 
 
+def test_two_increments_of_files_equal_one_batch_load(spark, tmp_path, store):
+    # The second delivery amends a day and brings an earlier one, which shifts all numbers.
+    deliveries = [
+        [download(1, block(runner(1, 1, "초안"))), download(2, block(runner(1, 1, "끝")), meet=2)],
+        [download(3, block(runner(1, 2, "확정"))), download(4, block(runner(1, 1, "앞")), THURSDAY)],
+    ]
+    for delivery in deliveries:
+        races = made_up.table(spark, "race_reports", delivery)
+        fetched = all_downloads(races, made_up.table(spark, "roster_reports", []))
+        save_report_files(fetched, str(tmp_path / "input" / "report_files"))
+        starts = streams.incremental_ingest(spark, str(tmp_path / "input"), store.path)
+    at_once = made_up.write_tables(tmp_path / "all", race_reports=sum(deliveries, []))
+    assert_same(starts, ingest.race_report_load(spark, at_once))
+    assert values(store.read("live_race_starts/changes"), "report_id") == [3, 4]
+
+
 def test_an_empty_inbox_gives_empty_tables_and_hides_nothing_later(spark, store, tmp_path, deliver):
     (tmp_path / "race_starts").mkdir()
     nothing = spark.readStream.schema(TABLES["race_starts"]).parquet(str(tmp_path / "race_starts"))
