@@ -84,15 +84,17 @@ class EntityRecords(StreamingJob):
         """Dated counts that add up to the new records of the entities in ``corrections``."""
         if batch_id == 0:
             return corrections
-        stored = (
+        stored = checkpoint(
             self._records.read(before=batch_id)
             .join(corrections.select(*ENTITY).distinct(), list(ENTITY), "semi")
             .withColumnsRenamed({"runs": "run", "last_day": "race_date"})
+            .select(*corrections.columns)
         )
-        added_up = stack([stored.select(*corrections.columns), corrections])
-        # An entity that loses a start may lose its last day too, which no sum can undo. That takes
-        # a corrected name, and only such entities are counted afresh from the journal.
-        shrunk = sized(corrections.where(F.col("run") < 0).select(*ENTITY))
+        added_up = stack([stored, corrections])
+        # An entity that loses a start of its last day may lose that day, which no sum can undo.
+        # That takes a corrected name, and only such entities are counted afresh from the journal.
+        losses = corrections.where(F.col("run") < 0)
+        shrunk = sized(stored.join(losses, list(ENTITY_DAY), "semi").select(*ENTITY))
         if shrunk.isEmpty():
             return added_up
         recounted = _net_counts(self._journal.read()).join(shrunk, list(ENTITY), "semi")
