@@ -1,10 +1,13 @@
 """The Spark session, its shared scratch folder, and concurrent submission of jobs."""
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from contextlib import contextmanager
+from typing import Self, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -12,9 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from furlong.sources.filesystem import OwnFolder
+
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -32,6 +38,11 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# Threads share a session's settings, so the last of its concurrent writes restores the old value.
+_releasing: Counter[SparkSession] = Counter()
+_cleanup_before: dict[SparkSession, str] = {}
+_releasing_lock = threading.Lock()
+
 
 def get_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings, overridden by ``settings``."""
@@ -70,15 +81,59 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def sized(rows: DataFrame) -> DataFrame:
-    """As ``checkpoint``, but as a Parquet table, whose size Spark knows when it plans a join.
+@contextmanager
+def _shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark delete the shuffle files of an action when it ends, not at some later time."""
+    with _releasing_lock:
+        if not _releasing[spark]:
+            _cleanup_before[spark] = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, True)
+        _releasing[spark] += 1
+    try:
+        yield
+    finally:
+        with _releasing_lock:
+            _releasing[spark] -= 1
+            if not _releasing[spark]:
+                del _releasing[spark]
+                spark.conf.set(SHUFFLE_CLEANUP_SETTING, _cleanup_before.pop(spark))
+
+
+class Scratch:
+    """Intermediate Parquet tables in the shared folder, which outlive the loss of any executor.
+
+    They are removed at the end of a ``with`` block, or else when the application ends.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.spark = spark
+        self._folder = OwnFolder(spark, shared_folder(spark))
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._folder.remove()
+
+    def new_path(self) -> str:
+        """An unused path among the intermediate tables."""
+        return f"{self._folder.path}/{uuid.uuid4().hex}"
+
+    def table(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Compute ``rows`` once and return them as read back."""
+        path = self.new_path()
+        with _shuffles_released(self.spark):
+            rows.write.parquet(path, partitionBy=list(partition_by), compression="zstd")
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+
+def sized(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """As ``checkpoint``, but as a Parquet table, which lasts until the application ends.
 
-    Spark broadcasts it if it is below the session's threshold, which spares the other side its
-    shuffle, and joins it as usual if not.
+    Readers skip the columns and partitions that they do not need. Spark knows the table's size
+    when it plans a join, and broadcasts it if that is below the session's threshold.
     """
-    folder = fresh_folder(rows.sparkSession)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return Scratch(rows.sparkSession).table(rows, partition_by)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:

@@ -1,5 +1,7 @@
 """Paths on any file system that the session can read."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -38,3 +40,18 @@ def touch(spark: SparkSession, path: str) -> None:
     """Make sure that a file exists; a new one is empty."""
     filesystem, location = _locate(spark, path)
     filesystem.createNewFile(location)
+
+
+class OwnFolder:
+    """A new folder inside ``parent``. It is removed on request, or when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = f"{parent}/furlong-{uuid.uuid4().hex}"
+        self._filesystem, self._location = _locate(spark, self.path)
+        self._filesystem.mkdirs(self._location)
+        self._filesystem.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder with all that was written to it."""
+        self._filesystem.delete(self._location, True)
+        self._filesystem.cancelDeleteOnExit(self._location)
