@@ -6,12 +6,25 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furlong.llm import bpe, exact_dedup, jaccard_join, language, mixing
+from furlong.llm import (
+    bpe,
+    embedding_dedup,
+    exact_dedup,
+    jaccard_join,
+    language,
+    mixing,
+    paragraph_dedup,
+    pii,
+    pii_patterns,
+    quality,
+    suffix_dedup,
+)
 from furlong.sources.store import Store
 
 SOURCE_WEIGHTS = (5, 2, 1)
 VOCABULARY_FILE = "word_bpe_49k.json"
 FOLDS = 5
+BEST_GRADE = 3
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,6 +32,10 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return Store(spark, data_dir).read("documents")
 
 
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return documents(spark, data_dir).select("doc_id", "text")
+
+
 def held_out() -> Column:
     """Whether a document is among the fifth that no model learns from."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0, F.lit(False))
@@ -51,11 +68,43 @@ def token_digests(spark: SparkSession, data_dir: str, vocabulary: str | None = N
     )
 
 
+def paragraph_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove paragraphs that nearly repeat earlier ones, and report what each document loses."""
+    return paragraph_dedup.remove_repeated_paragraphs(_texts(spark, data_dir)).select(
+        "doc_id",
+        "n_removed",
+        F.size("removed").cast("long").alias("n_spans"),
+        "removed",
+        F.sha2("kept_text", 256).alias("kept_sha256"),
+    )
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that differ only in white space, and choose the one to keep."""
     return exact_dedup.exact_duplicates(documents(spark, data_dir))
 
 
+def string_repeats(
+    spark: SparkSession, data_dir: str, min_bytes: int = suffix_dedup.MIN_BYTES
+) -> DataFrame:
+    """Remove the strings that an earlier document has too, and report what each document loses."""
+    return suffix_dedup.remove_repeated_strings(_texts(spark, data_dir), min_bytes).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def near_vectors(
+    spark: SparkSession, data_dir: str, threshold: float = embedding_dedup.THRESHOLD
+) -> DataFrame:
+    """Group the embeddings that point in nearly the same direction."""
+    embeddings = Store(spark, data_dir).read("embeddings")
+    return embedding_dedup.near_duplicate_vectors(embeddings, threshold)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the languages from documents that are not held out, and predict them for all."""
     docs = documents(spark, data_dir).withColumn("held_out", held_out())
@@ -65,6 +114,46 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn grades from the labels of documents that are not held out, and select the best.
+
+    From 0 to 3 the grades are: toxic junk, other junk, toxic prose, and clean prose.
+    """
+    docs = _texts(spark, data_dir).withColumn("held_out", held_out())
+    labels = Store(spark, data_dir).read("labels").where(~held_out())
+    ratings = labels.withColumn("grade", 2 * F.col("quality") + 1 - F.col("toxic"))
+    model = quality.fit_quality_model(docs, ratings)
+    return quality.grade_documents(docs, model, BEST_GRADE).drop("text")
+
+
+def personal_data_report(docs: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Fit a tagger to ``labelled`` texts, and list the personal data of each document.
+
+    The counts and the digest are those of the patterns' matches. ``spans`` has the tagger's too.
+    """
+
+    def listed(spans: Column) -> Column:
+        items = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(items, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span.kind == kind)).cast("long")
+
+    certain = F.filter("spans", lambda span: span.certain)
+    return pii.find_personal_data(docs, pii.fit_tagger(labelled)).select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in pii_patterns.KINDS],
+        F.sha2(listed(certain), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the personal data of each document, having learnt from the table ``pii_examples``."""
+    labelled = Store(spark, data_dir).read("pii_examples")
+    return personal_data_report(documents(spark, data_dir), labelled)
+
+
 def near_copies(
     spark: SparkSession, data_dir: str, width: int = 4, threshold: float = 0.85
 ) -> DataFrame:
