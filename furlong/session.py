@@ -4,7 +4,7 @@ import tempfile
 import threading
 import uuid
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Self, TypeVar
@@ -20,7 +20,9 @@ from furlong.sources.filesystem import OwnFolder
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# Spark then deletes the shuffle files of an action when it ends, not at some later time.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -38,10 +40,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
-# Threads share a session's settings, so the last of its concurrent writes restores the old value.
-_releasing: Counter[SparkSession] = Counter()
-_cleanup_before: dict[SparkSession, str] = {}
-_releasing_lock = threading.Lock()
+_holders: Counter[tuple[SparkSession, str]] = Counter()
+_configuring = threading.Lock()
 
 
 def get_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -52,6 +52,11 @@ def get_session(master: str | None = None, settings: dict[str, str] | None = Non
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def int_setting(spark: SparkSession, key: str, default: int) -> int:
+    """A whole number from the session's settings."""
+    return int(spark.conf.get(key, None) or default)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs in one JVM."""
     return spark.sparkContext.master.split("[")[0] == "local"
@@ -82,21 +87,25 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _shuffles_released(spark: SparkSession) -> Iterator[None]:
-    """Have Spark delete the shuffle files of an action when it ends, not at some later time."""
-    with _releasing_lock:
-        if not _releasing[spark]:
-            _cleanup_before[spark] = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-            spark.conf.set(SHUFFLE_CLEANUP_SETTING, True)
-        _releasing[spark] += 1
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings that the user has not chosen otherwise, for the length of a ``with`` block.
+
+    Threads share a session's settings, so the last block to end is the one that resets them.
+    """
+    with _configuring:
+        own = [key for key in settings if _holders[spark, key] or not spark.conf.get(key, None)]
+        for key in own:
+            spark.conf.set(key, settings[key])
+            _holders[spark, key] += 1
     try:
         yield
     finally:
-        with _releasing_lock:
-            _releasing[spark] -= 1
-            if not _releasing[spark]:
-                del _releasing[spark]
-                spark.conf.set(SHUFFLE_CLEANUP_SETTING, _cleanup_before.pop(spark))
+        with _configuring:
+            for key in own:
+                _holders[spark, key] -= 1
+                if not _holders[spark, key]:
+                    del _holders[spark, key]
+                    spark.conf.unset(key)
 
 
 class Scratch:
@@ -115,14 +124,10 @@ class Scratch:
     def __exit__(self, *_: object) -> None:
         self._folder.remove()
 
-    def new_path(self) -> str:
-        """An unused path among the intermediate tables."""
-        return f"{self._folder.path}/{uuid.uuid4().hex}"
-
     def table(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Compute ``rows`` once and return them as read back."""
-        path = self.new_path()
-        with _shuffles_released(self.spark):
+        path = f"{self._folder.path}/{uuid.uuid4().hex}"
+        with configured(self.spark, _RELEASE_SHUFFLES):
             rows.write.parquet(path, partitionBy=list(partition_by), compression="zstd")
         return self.spark.read.schema(rows.schema).parquet(path)
 

@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -16,6 +16,22 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path``, which must exist, is a file and not a folder."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.getFileStatus(location).isFile()
+
+
+def listing(spark: SparkSession, path: str) -> DataFrame:
+    """The ``path``, ``length`` and ``modificationTime`` of the data files at ``path``."""
+    return spark.read.load(path, "binaryFile").select("path", "length", "modificationTime")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of one small UTF-8 file."""
+    return "".join(row.value for row in spark.read.text(path, wholetext=True).take(1))
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder; none if it does not exist."""
     filesystem, location = _locate(spark, folder)

@@ -1,8 +1,12 @@
 """Reading and writing files so that values come back exactly as they were."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from furlong.sources import filesystem
+
 _CSV = {
     "header": True,
     "encoding": "UTF-8",
@@ -46,11 +50,28 @@ def read_files(
     return reader.load(paths, schema=schema)
 
 
-def write_files(rows: DataFrame, path: str, file_format: str, **options: object) -> None:
+def stream_files(
+    spark: SparkSession, path: str, file_format: str, schema: StructType, batch_bytes: int
+) -> DataFrame:
+    """A file, or the files that appear in a folder, as a stream with batches of bounded size."""
+    if filesystem.is_file(spark, path):
+        # A stream takes a folder or a pattern, so this is a pattern that only the file matches.
+        path = f"{path[:-1]}[{path[-1]}]"
+    options = {**_READ_OPTIONS[file_format], **ANY_FILE_AGE, "maxBytesPerTrigger": batch_bytes}
+    return spark.readStream.load(path, file_format, schema, **options)
+
+
+def write_files(
+    rows: DataFrame,
+    path: str,
+    file_format: str,
+    partition_by: Sequence[str] | None = None,
+    **options: object,
+) -> None:
     """Write to a folder that does not exist yet, and mark it ``_SUCCESS`` once it is whole."""
     (
         rows.write.format(file_format)
         .options(**_WRITE_OPTIONS[file_format], **options)
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        .save(path, mode="errorifexists")
+        .save(path, mode="errorifexists", partitionBy=partition_by)
     )

@@ -5,7 +5,9 @@ A path says all that is known about its download::
     <source>/<yyyy-mm>/<report_date>_<meet>_<report_id>_<fetched_at in microseconds>_<kind>.txt
 """
 
-from collections.abc import Iterator
+import codecs
+from collections.abc import Iterator, Sequence
+from contextlib import suppress
 from posixpath import dirname
 from uuid import uuid4
 
@@ -25,6 +27,11 @@ PATH_PATTERN = r"/([^/]+)/[^/]+/([^/_]+)_(-?\d+)_(-?\d+)_(-?\d+)_([^/]*)\.txt\z"
 
 BATCH_BYTES = 64 * 2**30
 
+# CP949 extends EUC-KR, in which older reports were served.
+CHARSETS = ("UTF-8", "CP949")
+
+_PYARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _SCAN_OPTIONS = {"recursiveFileLookup": True, "pathGlobFilter": "*.txt"}
 
@@ -37,74 +44,119 @@ def _relative_path() -> Column:
     return F.concat_ws("/", "source", F.date_format("report_date", "yyyy-MM"), name)
 
 
-def save_report_files(downloads: DataFrame, folder: str) -> int:
-    """Save every distinct download that has content as a UTF-8 file, and return their number.
+def pyarrow_uri(uri: str) -> str:
+    """A Hadoop URI under the scheme by which PyArrow knows the same storage."""
+    scheme, rest = uri.split(":", 1)
+    return f"{_PYARROW_SCHEMES.get(scheme, scheme)}:{rest}"
+
+
+def save_report_files(downloads: DataFrame, folder: str, content: Column | None = None) -> int:
+    """Save every distinct download that has a body as a file, and return their number.
 
-    The tasks write the files through PyArrow, which must know the folder's file system, because
-    Spark's text sink can neither name a file nor leave out its final line break. A file appears
-    whole or not at all, so a retried task or a later run can skip those that exist.
+    A file holds ``content``, by default the body in UTF-8. The tasks write through PyArrow, which
+    must know the folder's file system, because Spark's text sink can neither name a file nor leave
+    out its final line break. A file appears whole or not at all, so a retried task or a later run
+    can skip those that exist.
     """
     for source in SOURCES:
         create_folder(downloads.sparkSession, f"{folder}/{source}")
-    uri = absolute_uri(downloads.sparkSession, folder)
+    uri = pyarrow_uri(absolute_uri(downloads.sparkSession, folder))
 
     def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, root = FileSystem.from_uri(uri)
+        (filesystem, root), created = FileSystem.from_uri(uri), set()
         for batch in batches:
-            for download in batch.to_pylist():
-                path = f"{root}/{download['path']}"
-                if filesystem.get_file_info(path).is_file:
+            paths = [f"{root}/{path}" for path in batch["path"].to_pylist()]
+            for file, data in zip(filesystem.get_file_info(paths), batch["content"], strict=True):
+                if file.is_file:
                     continue
-                hidden = f"{dirname(path)}/.{uuid4().hex}"
-                filesystem.create_dir(dirname(path))
-                with filesystem.open_output_stream(hidden) as file:
-                    file.write(download["content"])
-                filesystem.move(hidden, path)
+                if (parent := dirname(file.path)) not in created:
+                    filesystem.create_dir(parent)
+                    created.add(parent)
+                hidden = f"{parent}/.{uuid4().hex}"
+                with filesystem.open_output_stream(hidden) as stream:
+                    stream.write(data.as_py())
+                filesystem.move(hidden, file.path)
             yield pa.record_batch({"files": [batch.num_rows]})
 
+    content = F.col("body").cast("binary") if content is None else content
     saved = (
         downloads.where(F.col("body") != "")
         .dropDuplicates(["source", "report_id"])
-        .select(_relative_path().alias("path"), F.col("body").cast("binary").alias("content"))
+        .select(_relative_path().alias("path"), content.alias("content"))
         .mapInArrow(save, "files bigint")
     )
     return saved.agg(F.sum("files")).first()[0] or 0
 
 
-def _as_downloads(files: DataFrame) -> DataFrame:
+def decoded(content: Column, charsets: Sequence[str]) -> Column:
+    """The first ``charset`` in which all the bytes are valid, and the ``body`` that it gives.
+
+    Both are null if there is none. Python decodes, because Spark knows no Korean charset.
+    """
+    for charset in charsets:
+        codecs.lookup(charset)
+
+    def decode(data: bytes) -> tuple[str | None, str | None]:
+        for charset in charsets:
+            with suppress(UnicodeDecodeError):
+                return charset, data.decode(charset)
+        return None, None
+
+    @F.arrow_udf("charset string, body string")
+    def decode_all(files: pa.Array) -> pa.Array:
+        fields = pa.struct([("charset", pa.string()), ("body", pa.string())])
+        return pa.array([decode(data) for data in files.to_pylist()], fields)
+
+    # Spark would otherwise decode again for every filter on the body.
+    return decode_all.asNondeterministic()(content)
+
+
+def _as_downloads(files: DataFrame, charsets: Sequence[str]) -> DataFrame:
     named = {
         name: F.regexp_extract("path", PATH_PATTERN, group)
         for group, name in enumerate(PATH_FIELDS, start=1)
     }
-    return files.select(
+    return files.withColumn("decoded", decoded(F.col("content"), charsets)).select(
         named["source"].alias("source"),
         named["report_id"].cast("bigint").alias("report_id"),
         F.url_decode(F.translate(named["kind"], "~", "%")).alias("kind"),
         named["meet"].cast("bigint").alias("meet"),
         named["report_date"].cast("date").alias("report_date"),
         F.timestamp_micros(named["fetched_at"].cast("bigint")).alias("fetched_at"),
-        F.col("content").cast("string").alias("body"),
+        "decoded.*",
     )
 
 
-def read_report_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The downloads in a folder, each file read whole."""
-    return _as_downloads(spark.read.load(folder, "binaryFile", _FILE_SCHEMA, **_SCAN_OPTIONS))
+def read_report_files(
+    spark: SparkSession, folder: str, charsets: Sequence[str] = CHARSETS
+) -> DataFrame:
+    """The downloads in a folder, each file read whole and ``decoded``."""
+    files = spark.read.load(folder, "binaryFile", _FILE_SCHEMA, **_SCAN_OPTIONS)
+    return _as_downloads(files, charsets)
 
 
 def stream_report_files(
-    spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES
+    spark: SparkSession,
+    folder: str,
+    charsets: Sequence[str] = CHARSETS,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """The downloads in a folder as a stream, which picks up files as they appear."""
     reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, **ANY_FILE_AGE)
-    return _as_downloads(reader.load(folder, "binaryFile", _FILE_SCHEMA, **_SCAN_OPTIONS))
+    return _as_downloads(reader.load(folder, "binaryFile", _FILE_SCHEMA, **_SCAN_OPTIONS), charsets)
+
+
+def undecodable_files(downloads: DataFrame) -> DataFrame:
+    """The quarantine of files that are valid in none of the charsets."""
+    unknown = downloads.where(F.isnull("charset")).drop("charset", "body")
+    return unknown.withColumn("reason", F.lit("undecodable"))
 
 
 def report_texts(downloads: DataFrame) -> DataFrame:
     """The dated text of each download, and whether it was ``wrapped`` in a web page."""
     inner = preformatted_text(F.col("body"))
     return downloads.select(
-        *downloads.drop("fetched_at", "body").columns,
+        *downloads.drop("fetched_at", "charset", "body").columns,
         week_round(F.col("report_date")).alias("round"),
         inner.isNotNull().alias("wrapped"),
         F.coalesce(inner, "body").alias("text"),

@@ -12,11 +12,12 @@ import re
 import uuid
 from collections.abc import Iterator, Mapping
 from datetime import UTC, datetime
-from functools import partial
+from functools import partial, reduce
 from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from furlong.schemas import KINDS, TABLES
@@ -74,6 +75,17 @@ class Store:
             raise FileNotFoundError(f"there is no table {name} in {self.path}")
         return read_files(self.spark, version.path, version.file_format, schema or TABLES.get(name))
 
+    def files(self, name: str) -> DataFrame:
+        """The ``path``, ``length`` and ``modificationTime`` of the files that make up a table."""
+        return filesystem.listing(self.spark, self.latest(name).path)
+
+    def fingerprint(self, *names: str) -> int | None:
+        """A number that changes whenever a file of these tables is added, removed or rewritten."""
+        listings = [self.files(name) for name in names if self.has(name)]
+        if not listings:
+            return None
+        return reduce(DataFrame.union, listings).agg(F.bit_xor(F.xxhash64("*"))).first()[0]
+
     def snapshots(self) -> dict[str, DataFrame]:
         """The three snapshot tables by kind."""
         return {kind: self.read(f"{kind}_snapshots") for kind in KINDS}

@@ -1,56 +1,90 @@
 """Tables that a stream keeps current by writing only what each batch changed."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Collection, Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from furlong.schemas import BIGINT
+from furlong.session import small_table
+from furlong.sources import filesystem
 from furlong.sources.formats import read_files
 from furlong.sources.store import Store
 
-COMPACT_EVERY = 16
+# Logs that are partitioned by time have a part for so many weeks.
+WEEKS_PER_PART = 4
 
 
 class ChangeLog:
-    """A table stored as each batch's rows, marked with their ``batch``, and read through ``fold``.
+    """A table stored as each batch's rows, marked with their ``batch``. None is ever rewritten.
 
-    ``fold`` drops the rows that later ones have replaced. Every ``COMPACT_EVERY`` batches its
-    result is stored, so a reader never opens more than that many batches. A batch that is
-    delivered again after a stop is written again, and readers take the last attempt.
+    A batch that is delivered again after a stop is written again, and readers take the last attempt.
     """
 
-    def __init__(
-        self, store: Store, name: str, fold: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> None:
+    def __init__(self, store: Store, name: str) -> None:
         self._store = store
         self._changes = f"{name}/changes"
-        self._compacted = f"{name}/compacted"
-        self._fold = fold
         self._schema = None
 
-    def commit(self, changes: DataFrame, batch_id: int) -> DataFrame:
+    def commit(self, changes: DataFrame, batch_id: int, **options: object) -> DataFrame:
         """Write the rows of one batch, whole or not at all, and return them as read back."""
-        if batch_id and batch_id % COMPACT_EVERY == 0:
-            self._store.write(self._compacted, self.read(before=batch_id), number=batch_id - 1)
         marked = changes.withColumn("batch", F.lit(batch_id).cast("bigint"))
-        self._schema = marked.schema
-        return self._store.write(self._changes, marked, number=batch_id)
-
-    def read(self, before: float = math.inf) -> DataFrame:
-        """The table as it stands, or as it stood before a batch."""
-        return self._fold(self.unfolded(before))
-
-    def unfolded(self, before: float = math.inf) -> DataFrame:
-        """The last compaction and all rows written since, including those that were replaced."""
-        bases = (each for each in self._store.versions(self._compacted) if each.number < before)
-        base = next(bases, None)
-        paths = {base.number: base.path} if base else {}
+        self._schema = self._schema or marked.schema
+        return self._store.write(self._changes, marked, number=batch_id, **options)
+
+    def _batches(self, before: float = math.inf) -> list[str]:
+        """The folder of each finished batch, newest first."""
+        paths = {}
         for version in self._store.versions(self._changes):
-            if base and version.number <= base.number:
-                break
             if version.number < before:
                 paths.setdefault(version.number, version.path)
-        if not paths:
+        return list(paths.values())
+
+    def read(self) -> DataFrame:
+        """The rows of all batches."""
+        if not (paths := self._batches()):
             raise FileNotFoundError(f"no batch has reached {self._store.path}/{self._changes}")
-        return read_files(self._store.spark, list(paths.values()), "parquet", self._schema)
+        return read_files(self._store.spark, paths, "parquet", self._schema)
+
+
+class PartitionedLog(ChangeLog):
+    """A log of rows with ``schema``, in a folder per value of the integer ``part``.
+
+    A batch that needs earlier rows opens only the parts that it touches.
+    """
+
+    def __init__(self, store: Store, name: str, schema: StructType, part: Column) -> None:
+        super().__init__(store, name)
+        self._schema = StructType(list(schema)).add("batch", BIGINT)
+        self._part = part.cast("int").alias("part")
+
+    def commit(self, changes: DataFrame, batch_id: int) -> DataFrame:
+        placed = changes.select("*", self._part).hint("rebalance", "part")
+        return super().commit(placed, batch_id, partition_by=["part"]).drop("part")
+
+    def parts_of(self, rows: DataFrame) -> list[int]:
+        """The parts that rows fall into. These are weeks or buckets, so there are few."""
+        return [part for (part,) in rows.select(self._part).distinct().collect()]
+
+    def _folders(self, before: float = math.inf) -> Iterator[tuple[int, str]]:
+        for batch in self._batches(before):
+            for name in filesystem.children(self._store.spark, batch):
+                if name.startswith("part="):
+                    yield int(name.removeprefix("part=")), f"{batch}/{name}"
+
+    def parts(self) -> list[int]:
+        """All parts that have rows, in ascending order."""
+        return sorted({part for part, _ in self._folders()})
+
+    def read_parts(
+        self, parts: Collection[int], before: float = math.inf, newest_only: bool = False
+    ) -> DataFrame:
+        """Some parts as they stood before a batch; if batches replace parts, ``newest_only``."""
+        folders = [(part, path) for part, path in self._folders(before) if part in parts]
+        if newest_only:
+            folders = dict(reversed(folders)).items()
+        if not folders:
+            return small_table(self._store.spark, [], self._schema)
+        return read_files(self._store.spark, [path for _, path in folders], "parquet", self._schema)

@@ -2,17 +2,20 @@
 
 import math
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from furlong.session import small_table
+from furlong.session import configured, small_table
 from furlong.sources import filesystem
-from furlong.sources.formats import ANY_FILE_AGE
+from furlong.sources.formats import stream_files
 from furlong.sources.store import Store
 
 REPLAY_BATCHES = 3
-INBOX_FILE_ROWS = 50_000
+BATCH_BYTES = 16 * 2**30
+INBOX_FILE_ROWS = 1_000_000
 
 
 class StreamingJob(ABC):
@@ -20,6 +23,7 @@ class StreamingJob(ABC):
 
     name: str
     output_mode = "append"
+    settings: Mapping[str, str] = {}
 
     def __init__(self, store: Store) -> None:
         self.store = store
@@ -36,14 +40,15 @@ class StreamingJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop, or go on at an interval such as ``"10 minutes"``."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            self.transform(stream)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", self._progress)
-            .trigger(**trigger)
-            .foreachBatch(self.apply_batch)
-            .start()
-        )
+        with configured(self.store.spark, self.settings):
+            return (
+                self.transform(stream)
+                .writeStream.outputMode(self.output_mode)
+                .option("checkpointLocation", self._progress)
+                .trigger(**trigger)
+                .foreachBatch(self.apply_batch)
+                .start()
+            )
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process what has arrived. The tables exist afterwards, even if nothing ever has."""
@@ -53,17 +58,41 @@ class StreamingJob(ABC):
             self.apply_batch(self.transform(small_table(spark, [], stream.schema)), 0)
 
 
-def replay(source: Store, table: str, scratch: Store, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stored table as a stream of about ``batches`` batches.
+def _record_files(source: Store, table: str, scratch: Store) -> None:
+    """Note which files a table has, having made sure that it has only grown since the last time."""
+    name, present = f"{table}_inbox/sources", source.files(table)
+    if scratch.has(name) and (lost := scratch.read(name).subtract(present).first()):
+        raise ValueError(
+            f"{table} was replaced: {lost.path} is gone or changed. Its rows are already part of"
+            f" the state in {scratch.path}, so stream the new table into a new output folder."
+        )
+    scratch.write(name, present)
+
+
+def replay(
+    source: Store,
+    table: str,
+    scratch: Store,
+    batches: int = REPLAY_BATCHES,
+    batch_bytes: int = BATCH_BYTES,
+) -> DataFrame:
+    """A stored table as a stream of about ``batches`` batches, or more to stay in ``batch_bytes``.
 
-    A table with enough files is streamed where it lies. Otherwise it is first copied, once, into
-    more files in ``scratch``.
+    Each call takes the table's unseen files, exactly once, into an inbox in ``scratch``, where they
+    are cut to size. The stream always reads from there. Files may be added to the table between
+    calls; a table that has lost or changed one is refused.
     """
-    rows, inbox = source.read(table), f"{table}_inbox"
-    if len(rows.inputFiles()) < batches and not scratch.has(inbox):
-        file_rows = min(math.ceil(rows.count() / batches), INBOX_FILE_ROWS)
-        scratch.write(inbox, rows, maxRecordsPerFile=file_rows)
-    store, name = (scratch, inbox) if scratch.has(inbox) else (source, table)
-    files_per_batch = math.ceil(len(store.read(name, rows.schema).inputFiles()) / batches)
-    reader = source.spark.readStream.options(maxFilesPerTrigger=files_per_batch, **ANY_FILE_AGE)
-    return reader.schema(rows.schema).parquet(store.latest(name).path)
+    spark, rows, inbox = source.spark, source.read(table), f"{scratch.path}/{table}_inbox"
+    _record_files(source, table, scratch)
+    _, path, file_format = source.latest(table)
+    file_rows = min(math.ceil(rows.count() / batches), INBOX_FILE_ROWS)
+    (
+        stream_files(spark, path, file_format, rows.schema, batch_bytes)
+        .writeStream.options(checkpointLocation=f"{inbox}/progress", maxRecordsPerFile=file_rows)
+        .trigger(availableNow=True)
+        .start(f"{inbox}/rows", "parquet")
+        .awaitTermination()
+    )
+    n_bytes = filesystem.listing(spark, f"{inbox}/rows").agg(F.sum("length")).first()[0] or 1
+    limit = min(math.ceil(n_bytes / batches), batch_bytes)
+    return stream_files(spark, f"{inbox}/rows", "parquet", rows.schema, limit)

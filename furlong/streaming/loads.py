@@ -10,15 +10,12 @@ from furlong.operators.downloads import RACE_FILE, RECENCY, ROSTER_FILE, current
 from furlong.operators.groups import latest_per_key
 from furlong.schemas import KINDS
 from furlong.session import checkpoint, concurrently
+from furlong.sources.report_files import undecodable_files
 from furlong.sources.store import Store
 from furlong.streaming.changelog import ChangeLog
 from furlong.streaming.job import StreamingJob
 
 
-def _only_current(rows: DataFrame, ledger: DataFrame) -> DataFrame:
-    return rows.join(ledger, ["report_id", "batch"], "semi")
-
-
 class ReportLoad(StreamingJob):
     """Keeps tables that hold the rows of each file's current download and of no other.
 
@@ -33,12 +30,9 @@ class ReportLoad(StreamingJob):
 
     def __init__(self, store: Store) -> None:
         super().__init__(store)
-        current = partial(latest_per_key, keys=self.file, order_by=[*RECENCY, "batch"])
-        self._ledger = ChangeLog(store, f"{self.name}_ledger", current)
-        self._logs = {
-            table: ChangeLog(store, table, lambda rows: _only_current(rows, self._ledger.read()))
-            for table in self.tables
-        }
+        self._ledger = ChangeLog(store, f"{self.name}_ledger")
+        self.file_rejects = f"{self.name}_file_rejects"
+        self._logs = {table: ChangeLog(store, table) for table in (*self.tables, self.file_rejects)}
 
     @abstractmethod
     def parse(self, downloads: DataFrame) -> dict[str, DataFrame]:
@@ -53,15 +47,17 @@ class ReportLoad(StreamingJob):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         parsed = self.parse(current_downloads(batch, self.file))
-        commits = [partial(self._logs[name].commit, parsed[name], batch_id) for name in self.tables]
+        if "charset" in batch.columns:
+            parsed[self.file_rejects] = undecodable_files(batch)
+        commits = [partial(self._logs[name].commit, parsed[name], batch_id) for name in parsed]
         concurrently(self.store.spark, commits)
         self._ledger.commit(batch.where("body IS NOT NULL").select(*self.file, *RECENCY), batch_id)
 
     def read(self, table: str) -> DataFrame:
         """One of ``tables`` as it stands."""
         # The ledger is opened first, so a running batch cannot get ahead of the rows.
-        ledger = self._ledger.read()
-        return _only_current(self._logs[table].unfolded(), ledger).drop("batch")
+        current = latest_per_key(self._ledger.read(), self.file, [*RECENCY, "batch"])
+        return self._logs[table].read().join(current, ["report_id", "batch"], "semi").drop("batch")
 
 
 class RaceLoad(ReportLoad):

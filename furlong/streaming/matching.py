@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from furlong.functions.racing import grade_digit
 from furlong.operators.extract import as_results, is_valid_snapshot
-from furlong.operators.groups import occurs_in, stack_labelled
+from furlong.operators.groups import stack_labelled
 from furlong.operators.joins import Lookup, join_all
 from furlong.sources.store import Store
-from furlong.streaming.changelog import ChangeLog
+from furlong.streaming.changelog import WEEKS_PER_PART, ChangeLog, PartitionedLog
 from furlong.streaming.job import StreamingJob
 
 # What each of the three streams contributes to a match, besides its week.
@@ -58,12 +58,13 @@ class SnapshotMatcher(StreamingJob):
 
     def __init__(self, store: Store) -> None:
         super().__init__(store)
-        self._seen = ChangeLog(store, "match_candidates")
         self._matches = ChangeLog(store, "snapshot_matches")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self._seen.commit(batch.sortWithinPartitions("round", "side"), batch_id)
-        seen = self._seen.read().where(occurs_in(arrived, "round"))
+        period = F.floor(F.col("round") / WEEKS_PER_PART)
+        candidates = PartitionedLog(self.store, "match_candidates", batch.schema, period)
+        arrived = candidates.commit(batch, batch_id)
+        seen = candidates.read_parts(candidates.parts_of(arrived))
         sides = {
             side: seen.where(F.col("side") == side).select(
                 "round", *columns, F.col("batch").alias(f"{side}_batch")

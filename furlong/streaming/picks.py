@@ -1,7 +1,6 @@
 """One current pick per race, as its runners arrive."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,17 +19,22 @@ class WinnerPicks(StreamingJob):
     """Scores each start once and lets a better runner replace its race's pick, however late.
 
     The state store holds one small row per race, and a batch writes only the races that it
-    touched. There is no watermark, so the RocksDB state store is advisable for many races.
+    touched. There is no watermark, so that state is kept in RocksDB and not on the heap.
     """
 
     name = "winner_picks"
     output_mode = "update"
+    settings = {
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
 
     def __init__(self, store: Store, models: Sequence[Model]) -> None:
         super().__init__(store)
         self._models = models
-        newest = partial(latest_per_key, keys=RACE, order_by=["batch"])
-        self._picks = ChangeLog(store, self.name, newest)
+        self._picks = ChangeLog(store, self.name)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         scored = with_ensemble(stream, self._models).withColumns(
@@ -43,4 +47,4 @@ class WinnerPicks(StreamingJob):
 
     def read(self) -> DataFrame:
         """The current pick of every race."""
-        return self._picks.read().drop("batch")
+        return latest_per_key(self._picks.read(), RACE, ["batch"]).drop("batch")

@@ -1,13 +1,14 @@
 """Lifetime records and recent form, kept current as starts arrive in any order."""
 
-from functools import partial
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from furlong.functions.dates import week_round
 from furlong.functions.numeric import rate
 from furlong.operators.extract import as_results
-from furlong.operators.groups import calendar_values, latest_per_key, occurs_in, stack
+from furlong.operators.groups import calendar_values, stack
 from furlong.operators.history import (
     COUNTS,
     ENTITY,
@@ -18,91 +19,100 @@ from furlong.operators.history import (
     form_rates,
 )
 from furlong.operators.merge import START_KEY, with_start_key
-from furlong.schemas import DATE, NAME_COLUMNS, schema
-from furlong.session import checkpoint, sized, small_table
+from furlong.schemas import BIGINT, DATE, NAME_COLUMNS, STRING, schema
+from furlong.session import checkpoint, small_table
 from furlong.sources.formats import read_files
 from furlong.sources.store import Store
-from furlong.streaming.changelog import ChangeLog
+from furlong.streaming.changelog import WEEKS_PER_PART, PartitionedLog
 from furlong.streaming.job import StreamingJob
 
+# Records are stored in so many parts by name. Those of a running job cannot be changed.
+RECORD_BUCKETS = 32
+RECORDS = schema(kind=STRING, name=STRING, **dict.fromkeys(COUNTS, BIGINT), race_date=DATE)
+
 
 def _net_counts(entries: DataFrame) -> DataFrame:
     return entity_daily_counts(as_results(entries), F.col("sign")).drop("id")
 
 
+def _entries(batch: DataFrame, *known: DataFrame) -> DataFrame:
+    """The versions of starts that a batch makes count, and the ``known`` ones that it displaces."""
+    version = F.struct("id", "goal_number", *NAME_COLUMNS.values())
+    return (
+        with_start_key(stack([batch.withColumn("arrived", F.lit(True)), *known]))
+        .groupBy(*START_KEY)
+        .agg(
+            F.max(F.when(F.isnull("arrived"), version)).alias("old"),
+            F.max(version).alias("new"),
+        )
+        .where(~F.col("new.id").eqNullSafe(F.col("old.id")))
+        .selectExpr(*START_KEY, "stack(2, 1, new, -1, old) AS (sign, version)")
+        .where(F.isnotnull("version"))
+        .select(*START_KEY, "version.*", "sign")
+    )
+
+
+def _with_last_days(records: DataFrame, journal: PartitionedLog) -> Iterator[DataFrame]:
+    """The records with their last days looked up, going back in the journal only as far as needed."""
+    parts, step = journal.parts(), 1
+    while parts and not records.isEmpty():
+        days = _net_counts(journal.read_parts(parts[-step:])).where(F.col("run") > 0)
+        last_days = days.groupBy(*ENTITY).agg(F.max("race_date").alias("race_date"))
+        records = checkpoint(records.drop("race_date").join(last_days, list(ENTITY), "left"))
+        yield records.where(F.isnotnull("race_date"))
+        records, parts, step = records.where(F.isnull("race_date")), parts[:-step], 8 * step
+
+
 class EntityRecords(StreamingJob):
     """Every entity's lifetime record, in which a reloaded start counts once.
 
     A journal lists each version of a start when it comes to count (``sign`` 1) and again when a
-    later one replaces it (``sign`` -1). A batch adds its journal entries to the records of the
-    entities that they name, and writes only those records.
+    later one replaces it (``sign`` -1). A batch opens the journal's weeks that it has starts of,
+    and rewrites only the buckets of records in which it names an entity.
     """
 
     name = "entity_records"
 
     def __init__(self, store: Store) -> None:
         super().__init__(store)
-        self._journal = ChangeLog(store, "start_journal")
-        newest = partial(latest_per_key, keys=ENTITY, order_by=["batch"])
-        self._records = ChangeLog(store, self.name, newest)
+        bucket = F.pmod(F.xxhash64(*ENTITY), F.lit(RECORD_BUCKETS))
+        self._records = PartitionedLog(store, self.name, RECORDS, bucket)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        entries = self._journal.commit(self._journal_entries(batch, batch_id), batch_id)
-        records = (
-            self._contributions(checkpoint(_net_counts(entries)), batch_id)
+        period = F.floor(week_round(F.col("current_day")) / WEEKS_PER_PART)
+        journal = PartitionedLog(self.store, "start_journal", _entries(batch).schema, period)
+        known = journal.read_parts(journal.parts_of(batch), before=batch_id)
+        corrections = checkpoint(_net_counts(journal.commit(_entries(batch, known), batch_id)))
+        buckets = self._records.parts_of(corrections)
+        stored = self._records.read_parts(buckets, before=batch_id, newest_only=True)
+        day = F.col("race_date")
+        records = checkpoint(
+            stack([stored, corrections])
             .groupBy(*ENTITY)
             .agg(
                 *[F.sum(name).alias(name) for name in COUNTS],
-                rate(F.sum("win_cnt"), F.sum("cnt")).alias("win_rate"),
-                rate(F.sum("place_cnt"), F.sum("cnt")).alias("place_rate"),
-                F.max(F.when(F.col("run") > 0, F.col("race_date"))).alias("last_day"),
+                F.max(F.when(F.col("run") > 0, day)).alias("race_date"),
+                F.max(F.when(F.col("run") < 0, day)).alias("last_loss"),
             )
         )
-        self._records.commit(records.withColumnRenamed("run", "runs"), batch_id)
-
-    def _journal_entries(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The versions that a batch makes count and those that it displaces."""
-        candidates = [batch.withColumn("arrived", F.lit(True))]
-        if batch_id > 0:
-            known = self._journal.read(before=batch_id)
-            candidates.append(known.where(occurs_in(batch, "current_day")))
-        version = F.struct("id", "goal_number", *NAME_COLUMNS.values())
-        return (
-            with_start_key(stack(candidates))
-            .groupBy(*START_KEY)
-            .agg(
-                F.max(F.when(F.isnull("arrived"), version)).alias("old"),
-                F.max(version).alias("new"),
-            )
-            .where(~F.col("new.id").eqNullSafe(F.col("old.id")))
-            .selectExpr(*START_KEY, "stack(2, 1, new, -1, old) AS (sign, version)")
-            .where(F.isnotnull("version"))
-            .select(*START_KEY, "version.*", "sign")
-        )
-
-    def _contributions(self, corrections: DataFrame, batch_id: int) -> DataFrame:
-        """Dated counts that add up to the new records of the entities in ``corrections``."""
-        if batch_id == 0:
-            return corrections
-        stored = checkpoint(
-            self._records.read(before=batch_id)
-            .join(corrections.select(*ENTITY).distinct(), list(ENTITY), "semi")
-            .withColumnsRenamed({"runs": "run", "last_day": "race_date"})
-            .select(*corrections.columns)
-        )
-        added_up = stack([stored, corrections])
-        # An entity that loses a start of its last day may lose that day, which no sum can undo.
-        # That takes a corrected name, and only such entities are counted afresh from the journal.
-        losses = corrections.where(F.col("run") < 0)
-        shrunk = sized(stored.join(losses, list(ENTITY_DAY), "semi").select(*ENTITY))
-        if shrunk.isEmpty():
-            return added_up
-        recounted = _net_counts(self._journal.read()).join(shrunk, list(ENTITY), "semi")
-        return stack([added_up.join(shrunk, list(ENTITY), "anti"), recounted])
+        # A corrected name can take away all starts of an entity's last day, which no sum can tell.
+        in_doubt = (F.col("run") > 0) & day.eqNullSafe(F.col("last_loss"))
+        settled = [records.where(~in_doubt), *_with_last_days(records.where(in_doubt), journal)]
+        self._records.commit(stack(settled).select(*RECORDS.names), batch_id)
 
     def read(self) -> DataFrame:
         """The record of every entity with a counted start."""
-        return self._records.read().where(F.col("runs") > 0).drop("batch")
+        records = self._records.read_parts(range(RECORD_BUCKETS), newest_only=True)
+        return records.where(F.col("run") > 0).select(
+            *ENTITY,
+            F.col("run").alias("runs"),
+            "cnt",
+            "win_cnt",
+            "place_cnt",
+            rate("win_cnt", "cnt").alias("win_rate"),
+            rate("place_cnt", "cnt").alias("place_rate"),
+            F.col("race_date").alias("last_day"),
+        )
 
 
 class RecentForm(StreamingJob):

@@ -4,7 +4,8 @@ from unittest.mock import Mock
 
 import pytest
 
-from furlong.session import CHECKPOINT_SETTING, concurrently, fresh_folder
+from furlong.session import CHECKPOINT_SETTING, Scratch, concurrently, configured, fresh_folder
+from furlong.sources import filesystem
 from furlong.sources.database import configured_database
 
 
@@ -37,3 +38,20 @@ def test_concurrent_actions_keep_their_order_and_their_job_group(spark):
         assert concurrently(spark, actions) == [3, "nightly"]
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_scratch_tables_go_with_their_block(spark):
+    with Scratch(spark) as scratch:
+        (file,) = scratch.table(spark.range(3).coalesce(1)).inputFiles()
+        assert filesystem.exists(spark, file)
+    assert not filesystem.exists(spark, file)
+
+
+def test_temporary_settings_nest_and_yield_to_the_users(spark, configure):
+    own, chosen = "spark.sql.files.maxRecordsPerFile", "spark.sql.maxMetadataStringLength"
+    configure({chosen: "77"})
+    with configured(spark, {own: "5", chosen: "99"}):
+        with configured(spark, {own: "5"}):
+            pass
+        assert (spark.conf.get(own), spark.conf.get(chosen)) == ("5", "77")
+    assert (spark.conf.get(own), spark.conf.get(chosen)) == ("0", "77")

@@ -4,6 +4,7 @@ import random
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -13,7 +14,7 @@ from furlong.schemas import TABLES
 from furlong.sources.report_files import save_report_files
 from furlong.sources.store import Store
 from furlong.streaming import changelog
-from furlong.streaming.changelog import ChangeLog
+from furlong.streaming.job import replay
 from furlong.streaming.loads import RaceLoad
 from furlong.streaming.records import EntityRecords, RecentForm
 from tests import made_up
@@ -32,7 +33,7 @@ LAST_WRITES = {
 
 
 @pytest.mark.parametrize("name", LAST_WRITES)
-def test_stops_and_compaction_change_no_row(spark, odd_dir, store, monkeypatch, name):
+def test_stops_change_no_row(spark, odd_dir, store, monkeypatch, name):
     """Batch 1 is stopped just before its last write, and batch 2 just after it."""
     stops, write = {(1, "before"), (2, "after")}, Store.write
 
@@ -49,7 +50,6 @@ def test_stops_and_compaction_change_no_row(spark, odd_dir, store, monkeypatch,
         return written
 
     monkeypatch.setattr(Store, "write", unreliable)
-    monkeypatch.setattr(changelog, "COMPACT_EVERY", 2)
     job = getattr(streams, name)
     for _ in range(2):
         with pytest.raises(StreamingQueryException, match="stopped by the test"):
@@ -57,6 +57,44 @@ def test_stops_and_compaction_change_no_row(spark, odd_dir, store, monkeypatch,
     assert_same(job(spark, odd_dir, store.path, batches=4), stated_result(name, odd_dir))
 
 
+@pytest.mark.parametrize("name", LAST_WRITES)
+def test_a_file_added_to_a_one_file_table_is_taken_in(spark, odd_dir, tmp_path, run_ahead, name):
+    def in_two_runs(job: str):
+        folder = tmp_path / job
+        for half in range(2):
+            for table in TABLES:
+                rows = pq.read_table(f"{odd_dir}/{table}.parquet")
+                cut = len(rows) if table == "tree_nodes" else len(rows) // 2
+                (folder / f"{table}.parquet").mkdir(parents=True, exist_ok=True)
+                part = rows[cut:] if half else rows[:cut]
+                pq.write_table(part, folder / f"{table}.parquet" / f"{half}.parquet")
+            result = getattr(streams, job)(spark, str(folder), str(folder / "output"), batches=1)
+        return result
+
+    assert_same(run_ahead(in_two_runs), stated_result(name, odd_dir))
+
+
+def test_a_new_version_of_a_table_is_refused_and_doubles_nothing(spark, tmp_path, store):
+    source = Store(spark, str(tmp_path / "input"))
+    starts = made_up.table(spark, "race_starts", [start(1, horse_name="가")])
+    source.write("race_starts", starts)
+    streams.stream_recent_form(spark, source.path, store.path)
+    source.write("race_starts", starts)
+    with pytest.raises(ValueError, match="race_starts was replaced"):
+        streams.stream_recent_form(spark, source.path, store.path)
+    assert values(RecentForm(store).read(), "name", "run_sum") == [("가", 1)]
+
+
+def test_batches_are_bounded_by_bytes(spark, tmp_path, store):
+    source, sizes = Store(spark, str(tmp_path / "input")), []
+    source.write("numbers", spark.range(40, numPartitions=4), "json")
+    stream = replay(source, "numbers", store, batches=1, batch_bytes=1)
+    writer = stream.writeStream.option("checkpointLocation", f"{store.path}/progress")
+    counting = writer.foreachBatch(lambda batch, _: sizes.append(batch.count()))
+    counting.trigger(availableNow=True).start().awaitTermination()
+    assert sizes == [10] * 4
+
+
 @pytest.fixture
 def deliver(spark, tmp_path):
     """Put rows into a table's inbox and let a job catch up."""
@@ -136,11 +174,21 @@ def test_days_without_names_still_push_old_days_out(store, deliver):
     assert store.read("recent_form_state").select("race_date").distinct().count() == 2
 
 
-def test_a_reader_opens_only_the_batches_since_the_last_compaction(spark, store, monkeypatch):
-    monkeypatch.setattr(changelog, "COMPACT_EVERY", 3)
-    log = ChangeLog(store, "numbers")
-    for batch_id in range(5):
-        log.commit(spark.range(batch_id, batch_id + 1), batch_id)
-    assert values(log.read(), "id") == [0, 1, 2, 3, 4]
-    assert values(log.read(before=2), "id") == [0, 1]
-    assert len({Path(file).parent for file in log.read().inputFiles()}) == 3
+def test_a_late_batch_neither_reads_nor_rewrites_untouched_parts(store, deliver, monkeypatch):
+    def ride(number: int, row_id: int, **values) -> dict:
+        day = SATURDAY + timedelta(weeks=changelog.WEEKS_PER_PART * number)
+        return start(row_id, day, start_number=1, jockey_name=f"기수{number}", **values)
+
+    deliver(EntityRecords(store), "race_starts", *[ride(number, number) for number in range(20)])
+    before, opened, read_files = set(Path(store.path).rglob("part=*")), [], changelog.read_files
+
+    def recording(spark, paths, *rest):
+        opened.extend(paths)
+        return read_files(spark, paths, *rest)
+
+    monkeypatch.setattr(changelog, "read_files", recording)
+    job = deliver(EntityRecords(store), "race_starts", ride(3, 99, goal_number=1))
+    written = set(Path(store.path).rglob("part=*")) - before
+    assert len(before) > 30 and len(opened) == len(written) == 2
+    assert values(job.read().where("win_cnt = 1"), "name", "runs") == [("기수3", 1)]
+    assert job.read().count() == 20
