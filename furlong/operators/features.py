@@ -15,7 +15,7 @@ from furlong.operators.scaling import min_max_scale
 from furlong.operators.splits import date_range_split
 from furlong.periods import HELD_OUT, TRAINING, Period
 from furlong.schemas import KINDS
-from furlong.session import checkpoint
+from furlong.session import checkpoint, sized
 
 # What identifies and labels a row of the model matrix.
 ROW_COLUMNS = ("id", "round_detail", "race_date", "target")
@@ -131,8 +131,8 @@ def start_features(
     attached = [name for names in columns.values() for name in names.values()]
 
     # Ids repeat in the extract, so salting needs a row number of its own.
-    starts = checkpoint(extract.withColumn("_row", F.monotonically_increasing_id()))
-    past = checkpoint(entity_history(starts, min_starts).selectExpr(*history.ENTITY_DAY, *measures))
+    starts = sized(extract.withColumn("_row", F.monotonically_increasing_id()))
+    past = entity_history(starts, min_starts).selectExpr(*history.ENTITY_DAY, *measures)
     derived = {**outcome_labels(F.col("position_at_finish")), **calendar_parts(F.col("race_date"))}
     table = (
         history.history_join_back(starts, past, columns, row_id="_row")

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furlong.functions.numeric import flag
-from furlong.session import checkpoint
+from furlong.session import checkpoint, int_setting
 
 GROUP_LIMIT_SETTING = "spark.furlong.groupLimit"
 DEFAULT_GROUP_LIMIT = 20_000
@@ -78,7 +78,7 @@ def occurs_in(rows: DataFrame, column: str) -> Column:
 
 def group_limit(spark: SparkSession) -> int:
     """The number of rows beyond which a key is spread over several tasks."""
-    return int(spark.conf.get(GROUP_LIMIT_SETTING, None) or DEFAULT_GROUP_LIMIT)
+    return int_setting(spark, GROUP_LIMIT_SETTING, DEFAULT_GROUP_LIMIT)
 
 
 def has_large_group(rows: DataFrame, keys: Sequence[str]) -> bool:

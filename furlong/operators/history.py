@@ -217,17 +217,25 @@ def history_join_back(
     ``history`` has one row per entity, or per entity and day. ``columns`` gives, for each kind,
     the new name of every column to attach. For a start without a name, numbers are 0.
 
-    Columns cross the joins packed in structs, which Spark copies whole instead of value by value.
+    The history is joined once, to the starts' keys alone. What it gives is gathered by ``row_id``,
+    so the starts themselves are shuffled once. Columns travel in structs, which Spark copies whole.
     """
     day = ["race_date"] if "race_date" in history.columns else []
-    packed = results.select(row_id, *columns, *day, F.struct("*").alias("_start"))
-    lookups, unpacked = [], ["_start.*"]
+    measures = dict.fromkeys(column for names in columns.values() for column in names)
+    packed = history.selectExpr(*ENTITY, *day, f"struct({', '.join(measures) or 0}) AS _past")
+    lookup = Lookup(packed, [*ENTITY, *day], "inner")
+    by_kind = [F.any_value(F.when(F.col("kind") == kind, F.col("_past")), True) for kind in columns]
+    found = (
+        join_all(appearances(results, row_id, *day), [lookup], row_id)
+        .repartition(row_id)
+        .groupBy(row_id)
+        .agg(*by_kind)
+        .toDF(row_id, *[f"_{kind}" for kind in columns])
+    )
+    unpacked = ["_start.*"]
     for kind, names in columns.items():
-        own = history.where(F.col("kind") == kind).selectExpr(
-            f"name AS {kind}", *day, f"struct({', '.join(names)}) AS _{kind}"
-        )
-        lookups.append(Lookup(own, [kind, *day]))
         for column, name in names.items():
             nothing = 0 if isinstance(history.schema[column].dataType, NumericType) else "null"
             unpacked.append(f"coalesce(_{kind}.{column}, {nothing}) AS {name}")
-    return join_all(packed, lookups, row_id).selectExpr(*unpacked)
+    starts = results.select(row_id, F.struct("*").alias("_start"))
+    return starts.join(found, row_id, "left").selectExpr(*unpacked)

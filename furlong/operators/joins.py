@@ -5,15 +5,15 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from furlong.operators.groups import group_limit, stack
+from furlong.schemas import BIGINT, DOUBLE, INT, STRING, schema
+from furlong.session import small_table
 
-# Only the heaviest keys are salted. The others are joined as usual, and adaptive execution can
-# still split their partitions.
-MAX_SALTED_KEYS = 100
-BUCKETS = 4096
+# Keys are first counted in buckets: at least so many, and eight per shuffle partition.
+FEWEST_BUCKETS = 4096
 
 # For the hash of each salted key, the number of parts that its rows are dealt into.
 Parts = Mapping[int, int]
@@ -34,17 +34,12 @@ class Lookup(NamedTuple):
 def join_all(rows: DataFrame, lookups: Sequence[Lookup], row_id: str = "id") -> DataFrame:
     """Join each lookup in turn to ``rows``, which the column ``row_id`` tells apart.
 
-    The key columns are read first, to find the keys that exceed the group limit on either side.
-    Their rows are dealt into parts, and their partners are repeated for each part. Without such
-    keys these are plain joins.
+    The key columns are read first, to find the heavy keys on either side. Their rows are dealt into
+    parts, and their partners are repeated for each part. Without such keys these are plain joins.
     """
     parts = _heavy_keys(rows, lookups)
     for index, lookup in enumerate(lookups):
-        left, right = parts[index, "left"], parts[index, "right"]
-        if left or right:
-            rows = _salted_join(rows, row_id, lookup, left, right)
-        else:
-            rows = rows.join(lookup.table, list(lookup.keys), lookup.how)
+        rows = _join(rows, row_id, lookup, parts[index, "left"], parts[index, "right"])
     return rows
 
 
@@ -54,21 +49,13 @@ def _key_hash(lookup: Lookup) -> Column:
     return F.xxhash64(*[F.col(key).try_cast(columns[key].dataType) for key in lookup.keys])
 
 
-def _heaviest(keys: DataFrame, group: Column) -> list[Row]:
-    return (
-        keys.groupBy("lookup", "side", group.alias("group"))
-        .count()
-        .where(F.col("count") > group_limit(keys.sparkSession))
-        .orderBy(F.desc("count"), "group")
-        .take(MAX_SALTED_KEYS)
-    )
-
-
 def _heavy_keys(rows: DataFrame, lookups: Sequence[Lookup]) -> dict[tuple[int, str], Parts]:
     """The keys to salt, by position of the lookup and side of the join.
 
-    Rows are first counted per bucket of keys, which shuffles next to nothing. Single keys are then
-    counted only in the heaviest buckets, if any is heavy.
+    A key is heavy if it has more rows than the group limit and than a shuffle partition has on
+    average. A side therefore has fewer heavy keys than there are partitions, and all are salted.
+    Rows are first counted per bucket of keys, which shuffles next to nothing, and single keys only
+    in the heavy buckets.
     """
     hashes = [_key_hash(lookup) for lookup in lookups]
     sides = [rows.select(F.lit("left"), F.posexplode(F.array(*hashes)))]
@@ -79,44 +66,41 @@ def _heavy_keys(rows: DataFrame, lookups: Sequence[Lookup]) -> dict[tuple[int, s
     keys = stack(side.toDF("side", "lookup", "key") for side in sides)
 
     spark, parts = rows.sparkSession, defaultdict(dict)
-    bucket = F.pmod("key", F.lit(BUCKETS))
-    fullest = _heaviest(keys, bucket)
-    # In a large table every bucket exceeds the limit, and only those that stand out matter.
-    ordinary = fullest[-1]["count"] if len(fullest) == MAX_SALTED_KEYS else 0
-    if heavy_buckets := [row["group"] for row in fullest if row["count"] > 2 * ordinary]:
-        # A few parts per partition even out the chance of two parts landing in the same one.
-        most_parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-        suspects = keys.where(bucket.isin(heavy_buckets))
-        for index, side, key, count in _heaviest(suspects, F.col("key")):
-            parts[index, side][key] = min(math.ceil(count / group_limit(spark)), most_parts)
+    partitions, limit = int(spark.conf.get("spark.sql.shuffle.partitions")), group_limit(spark)
+    keys = keys.withColumn("bucket", F.pmod("key", F.lit(max(FEWEST_BUCKETS, 8 * partitions))))
+    bucket, heavy = ["lookup", "side", "bucket"], F.col("count") > F.col("most")
+    average = F.sum("count").over(Window.partitionBy("lookup", "side")) / partitions
+    counted = keys.groupBy(*bucket).count().withColumn("most", F.greatest(average, F.lit(limit)))
+    if found := counted.where(heavy).drop("count").collect():
+        suspects = small_table(spark, found, schema(lookup=INT, side=STRING, bucket=BIGINT, most=DOUBLE))
+        counted = keys.join(F.broadcast(suspects), bucket).groupBy(*bucket, "most", "key").count()
+        for row in counted.where(heavy).collect():
+            # A few parts per partition even out the chance of two parts landing in the same one.
+            size = max(limit, row.most / 4)
+            parts[row.lookup, row.side][row.key] = math.ceil(row["count"] / size)
     return parts
 
 
-def _salted_join(
-    rows: DataFrame, row_id: str, lookup: Lookup, left: Parts, right: Parts
-) -> DataFrame:
-    def n_parts(parts: Parts) -> Column:
-        pairs = ", ".join(f"{key}L, {count}" for key, count in parts.items())
-        counts = F.expr(f"cast(map({pairs}) AS map<bigint, int>)")
-        return F.coalesce(F.try_element_at(counts, _key_hash(lookup)), F.lit(1))
-
-    def dealt(by: str, parts: Parts) -> Column:
-        return F.pmod(F.hash(by), n_parts(parts))
-
-    def repeated(parts: Parts) -> Column:
-        return F.explode(F.sequence(F.lit(0), n_parts(parts) - 1))
-
-    table, salts = lookup.table, []
-    if left:
-        rows = rows.withColumn("_left_part", dealt(row_id, left))
-        table = table.withColumn("_left_part", repeated(left))
-        salts.append("_left_part")
-    if right:
-        rows = rows.withColumn("_right_part", repeated(right))
-        table = table.withColumn("_right_part", dealt(lookup.row_id, right))
-        salts.append("_right_part")
-    joined = rows.join(table, [*lookup.keys, *salts], lookup.how).drop(*salts)
+def _join(rows: DataFrame, row_id: str, lookup: Lookup, left: Parts, right: Parts) -> DataFrame:
+    if not left and not right:
+        return rows.join(lookup.table, list(lookup.keys), lookup.how)
+    listed = [(key, left.get(key, 1), right.get(key, 1)) for key in {*left, *right}]
+    heavy = small_table(rows.sparkSession, listed, schema(_key=BIGINT, _left=INT, _right=INT))
+
+    def salted(side: DataFrame, by: str | None, own: str, other: str) -> DataFrame:
+        counts = {name: F.coalesce(name, F.lit(1)) for name in (own, other)}
+        return (
+            side.join(F.broadcast(heavy), _key_hash(lookup) == F.col("_key"), "left")
+            .withColumn(f"{own}_part", F.pmod(F.hash(by or F.lit(0)), counts[own]))
+            .withColumn(f"{other}_part", F.explode(F.sequence(F.lit(0), counts[other] - 1)))
+            .drop("_key", "_left")
+        )
+
+    rows = salted(rows, row_id, "_left", "_right")
+    table = salted(lookup.table, lookup.row_id, "_right", "_left").drop("_right")
+    salts = ["_left_part", "_right_part"]
+    joined = rows.join(table, [*lookup.keys, *salts], lookup.how)
     if right:
         # A repeated row has partners, so meeting an empty part must not make it look unmatched.
-        return joined.where(F.isnotnull(lookup.row_id) | (n_parts(right) == 1))
-    return joined
+        joined = joined.where(F.isnotnull(lookup.row_id) | (F.coalesce("_right", F.lit(1)) == 1))
+    return joined.drop(*salts, "_right")

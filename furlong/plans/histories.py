@@ -28,7 +28,7 @@ def race_day_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_seen_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every start the numbers of its participants by first appearance; 0 for no name."""
     results = _results(spark, data_dir)
-    ids = checkpoint(history.first_seen_ids(history.appearances(results, "id")))
+    ids = history.first_seen_ids(history.appearances(results, "id"))
     columns = {kind: {"entity_id": f"{kind}_id"} for kind in KINDS}
     attached = history.history_join_back(results.select("id", *KINDS), ids, columns)
     return attached.drop(*KINDS)

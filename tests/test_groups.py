@@ -66,6 +66,23 @@ def test_salting_changes_no_joined_row(spark, configure, how):
     assert_same(salted, rows.join(table, "team", how))
 
 
+def test_every_one_of_many_equally_heavy_keys_is_spread(spark, configure):
+    configure(
+        {
+            GROUP_LIMIT_SETTING: 2,
+            "spark.sql.shuffle.partitions": 600,
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+        }
+    )
+    rows = spark.range(10_000, numPartitions=1).withColumn("team", F.col("id") % 500)
+    teams = spark.range(500, numPartitions=1).selectExpr("id AS team", "-id AS label")
+    joined = join_all(rows, [Lookup(teams, ["team"])]).withColumn("task", F.spark_partition_id())
+    found = joined.toPandas()
+    assert sorted(found["id"]) == list(range(10_000))
+    assert (found["label"] == -(found["id"] % 500)).all()
+    assert found.groupby("team")["task"].nunique().min() > 1
+
+
 def test_one_of_several_identical_rows_is_flagged(spark):
     table = spark.createDataFrame([(1, 5)] * 20 + [(1, 6), (None, 7)], "team int, cost int")
     flagged = flag_first(table.repartition(4), ["team"], F.col("cost"), "first")

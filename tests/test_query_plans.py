@@ -119,3 +119,19 @@ def test_the_top_three_are_chosen_before_the_shuffle_and_scored_once(spark, tiny
     plan = final_plan(backtests.bet_type_hits(spark, tiny_dir))
     assert re.search(r"WindowGroupLimit.*Partial", plan)
     assert plan.count("ArrowEvalPython") == 1
+
+
+def test_the_history_is_computed_once_and_the_starts_meet_it_in_one_join(
+    spark, tiny_dir, configure, final_plan
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    plan = final_plan(histories.prior_record_features(spark, tiny_dir))
+    assert plan.count("Exchange hashpartitioning") == 6
+    assert plan.count("SortMergeJoin") == 2
+
+
+def test_a_fit_reads_only_its_days_and_features(spark, tiny_dir, configure, final_plan):
+    configure({"spark.sql.maxMetadataStringLength": 1_000})
+    train, _ = datasets.train_and_test(datasets.feature_table(Store(spark, tiny_dir), ["month", "horse_id"]))
+    (scan,) = re.findall(r"FileScan.*", final_plan(train.select("month")))
+    assert "LessThan(race_date" in scan and "horse_id" not in scan
