@@ -6,27 +6,33 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from furlong.functions.text import report_text
 from furlong.operators import downloads, extract, race_reports, revisions, rosters
-from furlong.operators.groups import calendar_values
+from furlong.operators.groups import stack
 from furlong.schemas import KINDS
-from furlong.session import checkpoint, concurrently
+from furlong.session import checkpoint, concurrently, sized
 from furlong.sources import filesystem, report_files
-from furlong.sources.database import configured_database
 from furlong.sources.store import Store
 
 
-def _current_races(source: Store) -> DataFrame:
+def current_races(source: Store) -> DataFrame:
+    """The current download of every race report."""
     return downloads.current_downloads(source.read("race_reports"), downloads.RACE_FILE)
 
 
-def _current_rosters(source: Store, kinds: Sequence[str] = KINDS) -> DataFrame:
+def current_rosters(source: Store, kinds: Sequence[str] = KINDS) -> DataFrame:
+    """The current download of every roster of some kinds."""
     wanted = source.read("roster_reports").where(F.col("kind").isin(*kinds))
     return downloads.current_downloads(wanted, downloads.ROSTER_FILE)
 
 
 def parse_races(source: Store) -> dict[str, DataFrame]:
-    """The tables ``race_starts`` and ``race_line_rejects``, from one pass over the reports."""
-    judged = checkpoint(race_reports.judge_lines(_current_races(source)))
+    """The ``race_tables``, from one pass over the reports."""
+    return race_tables(checkpoint(race_reports.judge_lines(current_races(source))))
+
+
+def race_tables(judged: DataFrame) -> dict[str, DataFrame]:
+    """The tables ``race_starts`` and ``race_line_rejects`` of judged report lines."""
     starts, sizes = race_reports.loaded_starts(judged), race_reports.file_sizes(judged)
     return {
         "race_starts": race_reports.numbered_starts(starts, sizes),
@@ -35,8 +41,12 @@ def parse_races(source: Store) -> dict[str, DataFrame]:
 
 
 def parse_rosters(source: Store, kinds: Sequence[str] = KINDS) -> dict[str, DataFrame]:
-    """The snapshot table and the quarantine of each kind, from one pass over the rosters."""
-    judged = checkpoint(rosters.judge_lines(_current_rosters(source, kinds)))
+    """The ``roster_tables``, from one pass over the rosters."""
+    return roster_tables(checkpoint(rosters.judge_lines(current_rosters(source, kinds))), kinds)
+
+
+def roster_tables(judged: DataFrame, kinds: Sequence[str] = KINDS) -> dict[str, DataFrame]:
+    """The snapshot table and the quarantine of each kind, from judged roster lines."""
     tables = {}
     for kind in kinds:
         loaded = rosters.loaded_snapshots(judged, kind)
@@ -106,27 +116,6 @@ def reports_to_extract(
     return export_extract(output, output)
 
 
-def database_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the reports into a database, one commit per date, and build the extract from there.
-
-    The session settings ``spark.furlong.jdbc.url``, ``.user`` and ``.password`` name the database.
-    A local session without them uses a throwaway one in its own memory.
-    """
-    source = Store(spark, data_dir)
-    parsed = parse_reports(source)
-    current = {"race_starts": _current_races(source)}
-    current |= {f"{kind}_snapshots": _current_rosters(source, [kind]) for kind in KINDS}
-    with configured_database(spark) as database:
-
-        def load(table: str) -> DataFrame:
-            days = calendar_values(current[table], "report_date")
-            database.load(table, checkpoint(parsed[table]), days)
-            return database.read(table)
-
-        snapshots = {kind: load(f"{kind}_snapshots") for kind in KINDS}
-        return checkpoint(extract.training_extract(load("race_starts"), snapshots))
-
-
 def report_folder(source: Store, output: Store) -> str:
     """The input's ``report_files`` folder, or else one that its report tables are saved to."""
     if filesystem.exists(source.spark, f"{source.path}/report_files"):
@@ -138,17 +127,51 @@ def report_folder(source: Store, output: Store) -> str:
 
 
 def report_file_scan(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    charsets: tuple[str, ...] = report_files.CHARSETS,
 ) -> DataFrame:
     """Read a folder of report files, plain or wrapped in HTML, into a table of dated texts.
 
-    If the input holds the downloads as tables, each is first saved as a file.
+    If the input holds the downloads as tables, each is first saved as a file. A file that is valid
+    in none of the ``charsets`` has a null text.
     """
     output = Store(spark, output_dir)
-    files = report_files.read_report_files(spark, report_folder(Store(spark, data_dir), output))
+    folder = report_folder(Store(spark, data_dir), output)
+    files = report_files.read_report_files(spark, folder, charsets)
     return output.write("report_texts", report_files.report_texts(files))
 
 
+def archive_load(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    charsets: tuple[str, ...] = report_files.CHARSETS,
+) -> DataFrame:
+    """Load the four tables from report files in mixed charsets, and quarantine undecodable ones.
+
+    Returns every file with the first of ``charsets`` that fits, its text and the rows it gave.
+    """
+    output = Store(spark, output_dir)
+    folder = report_folder(Store(spark, data_dir), output)
+    files = sized(report_files.read_report_files(spark, folder, charsets))
+    current = downloads.current_downloads(files, ["source", *downloads.ROSTER_FILE])
+    is_race = F.col("source") == "race_reports"
+    races = checkpoint(race_reports.judge_lines(current.where(is_race).drop("kind")))
+    people = checkpoint(rosters.judge_lines(current.where(~is_race)))
+    rejects = {"file_rejects": report_files.undecodable_files(files)}
+    output.write_all(race_tables(races) | roster_tables(people) | rejects)
+
+    loaded = [races.where("loaded"), people.where(F.isnull("reason"))]
+    counts = stack(
+        rows.groupBy("report_id").agg(F.lit(source).alias("source"), F.count("*").alias("n_rows"))
+        for source, rows in zip(report_files.SOURCES, loaded, strict=True)
+    )
+    described = files.withColumn("text", report_text(F.col("body"))).drop("fetched_at", "body")
+    return described.join(counts, ["source", "report_id"], "left").fillna({"n_rows": 0})
+
+
 def missing_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the report files that are due but absent, failed or empty."""
     source = Store(spark, data_dir)
@@ -157,19 +180,19 @@ def missing_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def race_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List all reported races, regular or not, with their serial numbers and conditions."""
-    return race_reports.race_headers(_current_races(Store(spark, data_dir)))
+    return race_reports.race_headers(current_races(Store(spark, data_dir)))
 
 
 def runner_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line up the entry, weight and odds lines of every runner, including incomplete ones."""
-    return race_reports.runner_sections(_current_races(Store(spark, data_dir)))
+    return race_reports.runner_sections(current_races(Store(spark, data_dir)))
 
 
 def race_line_rejects(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Quarantine the lines of regular races that reach no start, with their place and reason."""
-    judged = race_reports.judge_lines(_current_races(Store(spark, data_dir)))
+    judged = race_reports.judge_lines(current_races(Store(spark, data_dir)))
     rejected = race_reports.rejected_lines(judged)
     return Store(spark, output_dir).write("race_line_rejects", rejected).drop("report_id")
 
@@ -178,7 +201,7 @@ def roster_line_rejects(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Quarantine the roster lines that cannot be loaded, with their place and reason."""
-    rejected = rosters.rejected_lines(rosters.judge_lines(_current_rosters(Store(spark, data_dir))))
+    rejected = rosters.rejected_lines(rosters.judge_lines(current_rosters(Store(spark, data_dir))))
     return Store(spark, output_dir).write("roster_line_rejects", rejected).drop("report_id")
 
 

@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import closing, contextmanager, suppress
+from contextlib import ExitStack, closing, contextmanager, suppress
 from datetime import date
 
 from py4j.protocol import Py4JJavaError
@@ -14,10 +14,11 @@ from furlong.operators.groups import greatest_values
 from furlong.schemas import TABLES
 from furlong.session import is_local
 
-# Session settings that name the database: this prefix followed by url, user and password.
+# The database is named by session settings: this prefix and url, user, password and driver.
 SETTING_PREFIX = "spark.furlong.jdbc."
 
-MIN_TEXT_WIDTH = 255
+# Later loads must fit the columns that the first one made.
+MIN_TEXT_WIDTH = 2000
 
 
 class Database:
@@ -35,34 +36,53 @@ class Database:
         self.properties = dict(properties or {})
         self.connections = connections
 
-    def load(self, table: str, rows: DataFrame, days: Iterable[date]) -> None:
-        """Make ``table`` hold exactly ``rows`` on ``days``, with one transaction per day.
+    def load(self, tables: Mapping[str, DataFrame], days: Iterable[date], replace: bool) -> None:
+        """Add the rows of ``days`` to some tables, with one transaction per day for all of them.
 
-        The tasks copy their rows to a staging table in parallel, however the days are sized. The
-        database then swaps each day in from there, so readers see a day whole or not at all, and
-        neither a rerun nor a retried task adds duplicates.
+        With ``replace``, the rows that a day had go. A table is created if need be, with ``id`` as
+        its primary key. The tasks copy their rows to staging tables in parallel, however the days
+        are sized. The database then takes each day from there, so readers see it whole or not at
+        all, and a retried task adds no duplicates.
         """
-        staging = f"{table}_{uuid.uuid4().hex[:8]}"
-        texts = [name for name, data_type in rows.dtypes if data_type == "string"]
-        layout = {"createTableColumnTypes": self._text_types(rows, texts)}
-        # Spark sends a null text as a large object, which not every database takes for a VARCHAR.
-        # Nulls therefore travel as the staging table's unique name.
-        values = {name: self._quote(name) for name in rows.columns}
-        values |= {name: f"NULLIF({values[name]}, '{staging}')" for name in texts}
-        on_day = f"WHERE {self._quote('current_day')} = ?"
-        swap = [
-            f"DELETE FROM {table} {on_day}",
-            f"INSERT INTO {table} ({', '.join(map(self._quote, values))}) "
-            f"SELECT DISTINCT {', '.join(values.values())} FROM {staging} {on_day}",
-        ]
-        if not self._exists(table):
-            self._create(table, rows.limit(0), layout)
-        try:
-            self._create(staging, rows.fillna(staging, texts), layout)
-            self._commit_per_day(swap, days)
-        finally:
-            if self._exists(staging):
-                self._execute(f"DROP TABLE {staging}")
+        on_day, statements = f"WHERE {self._quote('current_day')} = ?", []
+        with ExitStack() as cleanup:
+            for table, rows in tables.items():
+                staging = f"{table}_{uuid.uuid4().hex[:8]}"
+                texts = [name for name, data_type in rows.dtypes if data_type == "string"]
+                layout = {"createTableColumnTypes": self._text_types(rows, texts)} if texts else {}
+                # Spark sends a null text as a large object, which not every database takes for a
+                # VARCHAR. Nulls therefore travel as the staging table's unique name.
+                values = {name: self._quote(name) for name in rows.columns}
+                values |= {name: f"NULLIF({values[name]}, '{staging}')" for name in texts}
+                if not self.has(table):
+                    self._create(table, rows.fillna({"id": 0}).limit(0), layout)
+                    self._execute(f"ALTER TABLE {table} ADD PRIMARY KEY ({self._quote('id')})")
+                cleanup.callback(self._drop, staging)
+                self._create(staging, rows.fillna(staging), layout)
+                statements += [f"DELETE FROM {table} {on_day}"] if replace else []
+                statements.append(
+                    f"INSERT INTO {table} ({', '.join(map(self._quote, values))}) "
+                    f"SELECT DISTINCT {', '.join(values.values())} FROM {staging} {on_day}"
+                )
+            self._commit_per_day(statements, days)
+
+    def has(self, table: str) -> bool:
+        """Whether the catalogue lists a table. A failure to ask is raised, not taken for a no."""
+        with closing(self._connect()) as connection:
+            about = connection.getMetaData()
+            name = table.upper() if about.storesUpperCaseIdentifiers() else table
+            listed = about.getTables(connection.getCatalog(), connection.getSchema(), name, None)
+            return any(listed.getString("TABLE_NAME") == name for _ in iter(listed.next, False))
+
+    def greatest(self, table: str, column: str) -> int:
+        """The greatest value of a column; 0 if the table is empty or absent."""
+        if not self.has(table):
+            return 0
+        with closing(self._connect()) as connection:
+            query = f"SELECT MAX({self._quote(column)}) FROM {table}"
+            result = connection.createStatement().executeQuery(query)
+            result.next()
+            return result.getLong(1)
 
     def read(self, table: str, schema: StructType | None = None) -> DataFrame:
         """A table with ``schema`` or its declared one, read in parallel by ranges of id."""
@@ -82,6 +102,9 @@ class Database:
 
     def _connect(self):
         java = self.spark._jvm.java
+        if driver := self.properties.get("driver"):
+            sources = self.spark._jvm.org.apache.spark.sql.execution.datasources
+            sources.jdbc.DriverRegistry.register(driver)
         properties = java.util.Properties()
         for key, value in self.properties.items():
             properties.setProperty(key, value)
@@ -91,12 +114,9 @@ class Database:
         with closing(self._connect()) as connection:
             connection.createStatement().execute(statement)
 
-    def _exists(self, table: str) -> bool:
-        try:
-            self._execute(self._dialect().getTableExistsQuery(table))
-        except Py4JJavaError:
-            return False
-        return True
+    def _drop(self, staging: str) -> None:
+        if self.has(staging):
+            self._execute(f"DROP TABLE {staging}")
 
     def _text_types(self, rows: DataFrame, texts: Sequence[str]) -> str:
         """Text columns as VARCHAR, wide enough for ``rows``; large objects cannot be compared."""
@@ -148,7 +168,8 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
 @contextmanager
 def configured_database(spark: SparkSession) -> Iterator[Database]:
     """The database that the session's settings name, or else an embedded one."""
-    given = {key: spark.conf.get(SETTING_PREFIX + key, None) for key in ("url", "user", "password")}
+    keys = ("url", "user", "password", "driver")
+    given = {key: spark.conf.get(SETTING_PREFIX + key, None) for key in keys}
     if url := given.pop("url"):
         yield Database(spark, url, {key: value for key, value in given.items() if value})
     else:

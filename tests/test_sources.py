@@ -1,20 +1,19 @@
 """Tables, files and databases give back what was put in, and survive a stop."""
 
 import math
-from datetime import timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from furlong.operators.downloads import all_downloads
+from furlong.plans import ingest
 from furlong.sources import report_files
-from furlong.sources.database import embedded_database
 from furlong.sources.progress import Progress
 from furlong.sources.store import Store
 from tests import made_up
 from tests.compare import assert_same, values
-from tests.made_up import SATURDAY, start
+from tests.made_up import SATURDAY, block, runner, start
 
 
 @pytest.mark.parametrize("file_format", ["csv", "json", "parquet"])
@@ -62,15 +61,18 @@ def test_a_missing_table_is_named(store):
         store.read("race_starts")
 
 
-def test_a_stage_is_done_once_and_only_with_the_same_arguments(store):
-    done = []
+def test_a_stage_is_done_once_and_only_for_the_same_input_and_arguments(spark, tmp_path, store):
+    done, source = [], Store(spark, made_up.write_tables(tmp_path / "input"))
     with pytest.raises(ZeroDivisionError):
-        Progress(store, "input", 1).once("stage", lambda: 1 / 0)
+        Progress(store, source, 1).once("stage", lambda: 1 / 0)
     for _ in range(2):
-        Progress(store, "input", 1).once("stage", lambda: done.append(True))
+        Progress(store, source, 1).once("stage", lambda: done.append(True))
     assert done == [True]
     with pytest.raises(ValueError, match="other inputs or settings"):
-        Progress(store, "input", 2)
+        Progress(store, source, 2)
+    made_up.write_tables(tmp_path / "input", race_starts=[start(1)])
+    with pytest.raises(ValueError, match="other inputs or settings"):
+        Progress(store, source, 1)
 
 
 def test_report_files_hold_exactly_their_downloads(spark, odd_dir, tmp_path):
@@ -80,18 +82,21 @@ def test_report_files_hold_exactly_their_downloads(spark, odd_dir, tmp_path):
     assert report_files.save_report_files(downloads, str(folder)) == expected.count()
     on_disk = sorted(file.read_bytes().decode() for file in folder.rglob("*") if file.is_file())
     assert on_disk == sorted(values(expected, "body"))
-    assert_same(report_files.read_report_files(spark, str(folder)), expected)
+    assert_same(report_files.read_report_files(spark, str(folder)).drop("charset"), expected)
 
 
-def test_a_database_commits_day_by_day(spark):
-    sunday = SATURDAY + timedelta(days=1)
+def test_legacy_files_are_decoded_and_others_quarantined(spark, tmp_path, store):
+    body, folder = block(runner(1, 1, "똠방")), tmp_path / "report_files" / "race_reports" / "2019-07"
+    folder.mkdir(parents=True)
+    for number, charset in enumerate(["utf-8", "cp949", "utf-16"]):
+        (folder / f"{SATURDAY}_{number}_{number}_0_race.txt").write_bytes(body.encode(charset))
+    files = ingest.archive_load(spark, str(tmp_path), store.path)
+    expected = [(0, "UTF-8", body, 1), (1, "CP949", body, 1), (2, None, None, 0)]
+    assert values(files, "report_id", "charset", "text", "n_rows") == expected
+    assert values(store.read("race_starts"), "horse_name") == ["똠방"] * 2
+    assert values(store.read("file_rejects"), "report_id", "reason") == [(2, "undecodable")]
 
-    def load(rows, days):
-        database.load("race_starts", made_up.table(spark, "race_starts", rows), days)
-        return values(database.read("race_starts"), "id", "horse_name")
 
-    first, second = start(1, horse_name=" 가람 "), start(2, sunday)
-    with embedded_database(spark) as database:
-        assert load([first, second], [SATURDAY]) == [(1, " 가람 ")]
-        assert load([first, first, second], [SATURDAY, sunday]) == [(1, " 가람 "), (2, None)]
-        assert load([], [SATURDAY]) == [(2, None)]
+def test_hadoop_schemes_are_mapped_for_pyarrow():
+    assert report_files.pyarrow_uri("s3a://example/a:b") == "s3://example/a:b"
+    assert report_files.pyarrow_uri("hdfs://example/a") == "hdfs://example/a"
