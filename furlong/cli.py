@@ -5,14 +5,15 @@ import importlib
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields, replace
 from datetime import date
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from furlong import plans
-from furlong.modelling.parameters import FULL, Settings
+from furlong.modelling.parameters import QUICK, Settings
 from furlong.periods import Period
 from furlong.session import get_session
 from furlong.sources.store import Store
@@ -20,11 +21,10 @@ from furlong.sources.store import Store
 Job = Callable[..., DataFrame]
 
 
-def jobs() -> dict[str, Job]:
-    """Every public function of ``furlong.plans`` that takes a session and an input folder."""
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """Every public function of some modules that takes a session and an input folder."""
     found = {}
-    for info in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        module = importlib.import_module(info.name)
+    for module in modules:
         for name, member in inspect.getmembers(module, inspect.isfunction):
             leading = list(inspect.signature(member).parameters)[:2]
             if leading == ["spark", "data_dir"] and not name.startswith("_"):
@@ -32,18 +32,26 @@ def jobs() -> dict[str, Job]:
     return dict(sorted(found.items()))
 
 
+def jobs() -> dict[str, Job]:
+    """The jobs of ``furlong.plans``."""
+    modules = pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
+    return jobs_in(*[importlib.import_module(info.name) for info in modules])
+
+
 class _AsPeriod(argparse.Action):
     def __call__(self, parser, namespace, values, option_string=None) -> None:
         setattr(namespace, self.dest, Period(*values))
 
 
-def _add_options(command: argparse.ArgumentParser, defaults: dict[str, object]) -> None:
-    """An option for each parameter whose default is a number, a period or ``Settings``."""
-    for name, default in defaults.items():
-        option = "--" + name.replace("_", "-")
+def _add_options(command: argparse.ArgumentParser, target: Callable) -> None:
+    """An option for each optional parameter of a job or of its ``Settings``."""
+    for name, parameter in inspect.signature(target).parameters.items():
+        option, default = "--" + name.replace("_", "-"), parameter.default
+        if default is parameter.empty or name == "output_dir":
+            continue
         if isinstance(default, Settings):
-            command.add_argument("--full", action="store_true", help="use the full budget")
-            _add_options(command, vars(default))
+            command.add_argument("--quick", action="store_true", help="2 trials and 10 trees")
+            _add_options(command, Settings)
         elif isinstance(default, Period):
             command.add_argument(
                 option,
@@ -53,26 +61,32 @@ def _add_options(command: argparse.ArgumentParser, defaults: dict[str, object])
                 metavar=("START", "END"),
                 help=f"default: {default.start} {default.end}; END is not included",
             )
-        elif isinstance(default, int | float):
+        elif isinstance(default, int | float | str):
             command.add_argument(option, type=type(default), help=f"default: {default}")
+        elif isinstance(default, tuple):
+            command.add_argument(option, type=lambda text: tuple(text.split(",")), metavar="A,B,...")
+        elif parameter.annotation in (date, date | None):
+            command.add_argument(option, type=date.fromisoformat, metavar="YYYY-MM-DD")
+        else:
+            command.add_argument(option)
 
 
 def _defaults(job: Job) -> dict[str, object]:
     return {name: each.default for name, each in inspect.signature(job).parameters.items()}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(available: Mapping[str, Job]) -> argparse.ArgumentParser:
     """A parser with one command per job."""
     parser = argparse.ArgumentParser(prog="furlong", description="Race analytics on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in available.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(
             name, help=about.splitlines()[0], description=about, argument_default=argparse.SUPPRESS
         )
         command.add_argument("data_dir", help="the folder of the input tables")
         command.add_argument("output_dir", help="the folder to write tables to")
-        _add_options(command, _defaults(job))
+        _add_options(command, job)
     return parser
 
 
@@ -82,17 +96,18 @@ def job_arguments(job: Job, given: dict[str, object]) -> dict[str, object]:
     arguments = {name: value for name, value in given.items() if name in defaults}
     if "settings" in defaults:
         changes = {each.name: given[each.name] for each in fields(Settings) if each.name in given}
-        preset = FULL if "full" in given else defaults["settings"]
+        preset = QUICK if "quick" in given else defaults["settings"]
         arguments["settings"] = replace(preset, **changes)
     return arguments
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, available: Mapping[str, Job] | None = None) -> None:
     """Run one job. The result of a job that writes nothing itself is stored under its name."""
-    options = build_parser().parse_args(argv)
+    available = available or jobs()
+    options = build_parser(available).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("furlong").setLevel(logging.INFO)
-    spark, job = get_session(), jobs()[options.job]
+    spark, job = get_session(), available[options.job]
     arguments = job_arguments(job, vars(options))
     result = job(spark, **arguments)
     if "output_dir" not in arguments:

@@ -14,22 +14,21 @@ from pyspark.sql import functions as F
 from furlong.functions.numeric import as_array
 from furlong.modelling.parameters import Parameters
 from furlong.modelling.trees import ROOT, Model, Node
-from furlong.operators.groups import has_large_group
-from furlong.session import concurrently, fresh_folder
+from furlong.session import concurrently, int_setting, shared_folder
 
-FEWEST_TASK_ROWS = 6_000
-MOST_TASK_ROWS = 250_000
+# The rows that one task of a fit holds. MLlib samples per task, so this is part of a model's seed.
+TASK_ROWS_SETTING = "spark.furlong.fit.taskRows"
+DEFAULT_TASK_ROWS = 25_000
 
 # MLlib runs a short job per tree level; several fits side by side keep the executors busy.
-CONCURRENT_FITS = 9
+CONCURRENT_FITS_SETTING = "spark.furlong.fit.concurrent"
+DEFAULT_CONCURRENT_FITS = 12
 
 # Boosting cuts the lineage of its running predictions after this many trees.
 CHECKPOINT_INTERVAL = 25
 
-
-def _task_count(n_rows: int) -> int:
-    """Tasks grow in number and in size together, until their rows barely stay cached."""
-    return max(1, math.isqrt(n_rows // FEWEST_TASK_ROWS), math.ceil(n_rows / MOST_TASK_ROWS))
+# Identical rows are dealt to the tasks in lots of so many.
+_LOT = 1_000
 
 
 class Trainer:
@@ -43,7 +42,7 @@ class Trainer:
         self.features = list(features)
         self.spark = rows.sparkSession
         self._rows_per_day = dict(rows.groupBy("race_date").count().collect())
-        self._scratch = fresh_folder(self.spark)
+        shared_folder(self.spark)
         self._cached = None
         self._caching = Lock()
 
@@ -65,15 +64,19 @@ class Trainer:
         """Feature vectors in an order that depends on their content alone.
 
         MLlib samples rows by position, so this makes fits repeatable on any cluster and after
-        the loss of an executor. Only if a start has very many copies are rows dealt out in turn.
+        the loss of an executor. Identical rows are counted first, so that they too can be spread.
         """
-        values = as_array(self.features)
-        examples = self.rows.select("id", "race_date", "target", values.alias("values"))
-        content = [F.col("id"), F.xxhash64("values")]
-        keys = [] if has_large_group(self.rows, ["id"]) else content
+        task_rows = int_setting(self.spark, TASK_ROWS_SETTING, DEFAULT_TASK_ROWS)
+        tasks = max(1, math.ceil(self.rows_before(date.max) / task_rows))
+        content = [F.col("id"), F.xxhash64("values"), F.col("lot")]
+        copies = F.expr(f"sequence(1, least(`count` - lot * {_LOT}, {_LOT}))")
         return (
-            examples.repartition(_task_count(self.rows_before(date.max)), *keys)
+            self.rows.groupBy("id", "race_date", "target", as_array(self.features).alias("values"))
+            .count()
+            .withColumn("lot", F.explode(F.expr(f"sequence(0, (`count` - 1) div {_LOT})")))
+            .repartition(tasks, *content)
             .sortWithinPartitions(*content)
+            .withColumn("copy", F.explode(copies))
             .select("race_date", "target", array_to_vector(F.col("values")).alias("features"))
         )
 
@@ -81,10 +84,13 @@ class Trainer:
         """The number of rows that ``fit`` uses for this cut."""
         return sum(count for day, count in self._rows_per_day.items() if day < cut)
 
+    def bins(self, parameters: Parameters, cut: date) -> int:
+        """The number of bins that ``fit`` uses: ``max_bins``, or fewer if they would be too small."""
+        return max(2, min(parameters.max_bins, self.rows_before(cut) // parameters.min_bin_rows))
+
     def fit(self, parameters: Parameters, cut: date = date.max) -> Model:
         """Fit to the rows before ``cut``. Without any, the model has no trees."""
-        n_rows = self.rows_before(cut)
-        if n_rows == 0:
+        if self.rows_before(cut) == 0:
             return []
         classifier = GBTClassifier(
             labelCol="target",
@@ -93,7 +99,7 @@ class Trainer:
             stepSize=parameters.learning_rate,
             maxDepth=parameters.max_depth,
             minInstancesPerNode=parameters.min_leaf_rows,
-            maxBins=max(2, min(parameters.max_bins, n_rows // parameters.min_bin_rows)),
+            maxBins=self.bins(parameters, cut),
             featureSubsetStrategy=repr(float(parameters.feature_share)),
             subsamplingRate=parameters.row_share,
             seed=parameters.seed,
@@ -106,28 +112,25 @@ class Trainer:
     def fit_all(self, requests: Iterable[tuple[Parameters, date]]) -> list[Model]:
         """Fit a model for each pair of parameters and cut, several at a time."""
         fits = [partial(self.fit, parameters, cut) for parameters, cut in requests]
-        return concurrently(self.spark, fits, CONCURRENT_FITS)
+        at_once = int_setting(self.spark, CONCURRENT_FITS_SETTING, DEFAULT_CONCURRENT_FITS)
+        return concurrently(self.spark, fits, at_once)
 
     def _as_nodes(self, fitted: GBTClassificationModel, parameters: Parameters) -> Model:
-        """Convert a fitted model. Python can see its nodes only in the files that MLlib saves."""
-        folder = f"{self._scratch}/{fitted.uid}"
-        fitted.save(folder)
-        saved = self.spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*").collect()
-        tree_weights = fitted.treeWeights
-        # MLlib numbers a parent before its children.
-        numbers, nodes = {}, []
-        for row in sorted(saved, key=lambda row: (row.treeID, row.id)):
-            number = numbers.get((row.treeID, row.id), ROOT)
-            if row.leftChild < 0:
-                # MLlib's margin is half the log-odds.
-                step = penalised(2 * row.prediction, row.impurityStats[0], parameters)
-                nodes.append(Node(row.treeID, number, leaf_value=tree_weights[row.treeID] * step))
-            else:
-                numbers[row.treeID, row.leftChild] = 2 * number
-                numbers[row.treeID, row.rightChild] = 2 * number + 1
-                feature = self.features[row.split.featureIndex]
-                (threshold,) = row.split.leftCategoriesOrThreshold
-                nodes.append(Node(row.treeID, number, feature, threshold))
+        """Convert a fitted model, whose nodes only its JVM object shows."""
+        nodes = []
+        for tree, (grown, weight) in enumerate(zip(fitted._java_obj.trees(), fitted.treeWeights)):
+            pending = [(ROOT, grown.rootNode())]
+            while pending:
+                number, node = pending.pop()
+                if node.numDescendants():
+                    split = node.split()
+                    feature = self.features[split.featureIndex()]
+                    nodes.append(Node(tree, number, feature, split.threshold()))
+                    pending += [(2 * number, node.leftChild()), (2 * number + 1, node.rightChild())]
+                else:
+                    # MLlib's margin is half the log-odds.
+                    step = penalised(2 * node.prediction(), node.impurityStats().count(), parameters)
+                    nodes.append(Node(tree, number, leaf_value=weight * step))
         return sorted(nodes)
 
 

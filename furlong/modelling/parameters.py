@@ -1,20 +1,24 @@
 """The parameters of one model, and the settings of a modelling run."""
 
 import json
+import logging
 from dataclasses import asdict, dataclass, fields, replace
 from importlib import resources
 
+from furlong.operators.features import MODEL_FEATURES, ODDS
 from furlong.periods import HELD_OUT, TRAINING, Period
 from furlong.schemas import DOUBLE, INT, schema
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Parameters:
     """How one boosted-tree model is fitted.
 
     ``feature_share`` of the features are tried at each split and ``row_share`` of the rows are
-    drawn for each tree. ``l1`` and ``l2`` penalise leaf values, and ``min_bin_rows`` lowers
-    ``max_bins`` until a bin holds that many rows on average.
+    drawn anew after ``redraw_every`` trees. ``l1`` and ``l2`` penalise leaf values, and a bin is to
+    hold ``min_bin_rows``. ``LIMITATIONS`` says how far a fit follows these last four.
     """
 
     trees: int
@@ -27,51 +31,96 @@ class Parameters:
     l1: float = 0.0
     l2: float = 0.0
     min_bin_rows: int = 1
+    redraw_every: int = 1
     winner_weight: float = 8.0
     seed: int = 1234
 
-    def to_json(self) -> str:
-        """The parameters that differ from their defaults, as a JSON object."""
+    def chosen(self) -> dict[str, float]:
+        """The parameters that differ from their defaults."""
         defaults = {field.name: field.default for field in fields(self)}
-        chosen = {name: value for name, value in asdict(self).items() if value != defaults[name]}
-        return json.dumps(chosen)
+        return {name: value for name, value in asdict(self).items() if value != defaults[name]}
+
+    def to_json(self) -> str:
+        """The ``chosen`` parameters as a JSON object."""
+        return json.dumps(self.chosen())
 
+    def exact_part(self) -> "Parameters":
+        """These parameters without the ones that have ``LIMITATIONS``."""
+        return Parameters(**{k: v for k, v in self.chosen().items() if k not in LIMITATIONS})
+
+
+# The parameters that MLlib lacks, and what a fit does with each instead.
+LIMITATIONS = {
+    "l1": "shrinks the leaves after the fit, and has no effect on the splits",
+    "l2": "shrinks the leaves after the fit, and has no effect on the splits",
+    "min_bin_rows": "lowers the number of bins until it holds on average, not in every bin",
+    "redraw_every": "is ignored: rows are drawn anew for every tree",
+}
 
 PARAMETER_TYPES = {field.name: INT if field.type is int else DOUBLE for field in fields(Parameters)}
 PARAMETER_SETS = schema(model=INT, **PARAMETER_TYPES)
 
 
-def saved_parameters() -> list[Parameters]:
-    """The three parameter sets that a full search chose, for fitting without tuning again."""
-    text = resources.files(__package__).joinpath("saved_parameters.json").read_text("utf-8")
+def _shipped(name: str) -> str:
+    return resources.files(__package__).joinpath(name).read_text("utf-8")
+
+
+def complete_parameters(text: str | None = None) -> list[Parameters]:
+    """The parameter sets in a JSON list, or else the three that a full search once chose."""
+    text = _shipped("saved_parameters.json") if text is None else text
     return [Parameters(**values) for values in json.loads(text)]
 
 
+def saved_parameters() -> list[Parameters]:
+    """What a fit follows exactly of the ``complete_parameters``, for fitting without tuning."""
+    return [parameters.exact_part() for parameters in complete_parameters()]
+
+
+def listed_features(text: str | None = None) -> tuple[str, ...]:
+    """The names between commas or white space, or else the 36 that a full run once selected."""
+    text = _shipped("saved_features.txt") if text is None else text
+    return tuple(dict.fromkeys(text.replace(",", " ").split()))
+
+
 @dataclass(frozen=True)
 class Settings:
-    """The periods and the budget of a modelling run.
+    """The periods, the features and the budget of a modelling run.
 
-    Each search makes ``random_trials`` and then ``guided_trials``. ``max_trees`` caps every model;
-    with None, a model has the 600 to 1,199 trees that were drawn or saved for it.
+    Each search makes ``random_trials`` and then ``guided_trials``, ``trials_at_once`` in a step. It
+    draws from ``min_trees`` to ``max_trees`` trees, and no model gets more than that.
     """
 
     training: Period = TRAINING
     held_out: Period = HELD_OUT
-    random_trials: int = 2
-    guided_trials: int = 0
-    max_trees: int | None = 10
+    features: tuple[str, ...] = MODEL_FEATURES
+    random_trials: int = 50
+    guided_trials: int = 50
+    trials_at_once: int = 10
+    min_trees: int = 600
+    max_trees: int = 1199
 
     def __post_init__(self) -> None:
-        if self.random_trials < 1 or self.guided_trials < 0:
+        if self.random_trials < 1 or self.guided_trials < 0 or self.trials_at_once < 1:
             raise ValueError("a search needs at least one random trial")
-        if self.max_trees is not None and self.max_trees < 1:
+        if min(self.min_trees, self.max_trees) < 1:
             raise ValueError("a model needs at least one tree")
+        if not self.features or len(set(self.features)) < len(self.features):
+            raise ValueError("a model needs at least one feature, and each only once")
+        if unknown := sorted(set(self.features) - {*MODEL_FEATURES, *ODDS}):
+            raise ValueError(f"neither model features nor odds: {', '.join(unknown)}")
+
+    def tree_counts(self) -> range:
+        """The numbers of trees that a search may draw."""
+        return range(min(self.min_trees, self.max_trees), self.max_trees + 1)
 
     def within_budget(self, parameters: Parameters) -> Parameters:
         """``parameters`` with no more than ``max_trees`` trees."""
-        return replace(parameters, trees=min(parameters.trees, self.max_trees or parameters.trees))
+        if parameters.trees > self.max_trees:
+            log.warning("fitting only %d of a model's %d trees", self.max_trees, parameters.trees)
+        return replace(parameters, trees=min(parameters.trees, self.max_trees))
+
 
+FULL = Settings()
 
-QUICK = Settings()
-QUICK_GUIDED = Settings(guided_trials=2)
-FULL = Settings(random_trials=50, guided_trials=50, max_trees=None)
+# A budget for trying the jobs out.
+QUICK = Settings(random_trials=2, guided_trials=0, max_trees=10)

@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furlong.functions.numeric import finite, rescaled
-from furlong.schemas import INT, STRING, schema
+from furlong.schemas import DOUBLE, INT, STRING, schema
 from furlong.session import small_table
 
+BOUNDS = schema(feature=STRING, min_value=DOUBLE, max_value=DOUBLE)
+
 
 def per_feature(rows: DataFrame, features: Sequence[str], **statistics: Column) -> DataFrame:
     """One row per ``feature`` with aggregates of ``value``, which is null unless it is finite.

@@ -36,7 +36,7 @@ PREDICTIONS = schema(
 
 def _starts_and_models(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[Model]]:
     source = Store(spark, data_dir)
-    starts, models = source.read("race_starts"), ModelStore(source).load_models("best")
+    starts, models = source.read("race_starts"), ModelStore(source).load_start_models()
     if lacking := scoring.missing_features(starts, models):
         log.warning("the starts lack these model features, which count as 0: %s", lacking)
     return starts, models
@@ -58,6 +58,13 @@ def export_picks(predictions: DataFrame, output: Store) -> DataFrame:
     return output.read("predictions", PREDICTIONS)
 
 
+def export_and_report(predictions: DataFrame, output: Store) -> DataFrame:
+    """As ``export_picks``, with a report of the hits out of all races."""
+    exported = export_picks(predictions, output)
+    output.report("hit_report", backtest.hit_rate(exported.where(F.col(PICK) == 1)))
+    return exported
+
+
 def winner_backtest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, period: Period = HELD_OUT
 ) -> DataFrame:

@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 
 from furlong.functions import racing
 from furlong.functions.numeric import flag
-from furlong.modelling.parameters import QUICK, Settings
+from furlong.modelling.parameters import FULL, Settings
 from furlong.operators import audits, extract, features, scaling, splits
 from furlong.operators.features import MODEL_FEATURES, ROW_COLUMNS, START_COLUMNS
 from furlong.periods import HELD_OUT, TRAINING, Period
 from furlong.plans.ingest import export_extract
-from furlong.session import checkpoint
+from furlong.session import checkpoint, sized
 from furlong.sources.store import Store
 
 
-def _extract(source: Store) -> DataFrame:
+def read_extract(source: Store) -> DataFrame:
     """The extract of the stored tables or, in a folder without them, an exported one."""
     if not source.has("race_starts"):
         return source.read("training_extract", extract.EXTRACT)
@@ -25,12 +25,16 @@ def _extract(source: Store) -> DataFrame:
 
 
 def feature_table(source: Store, wanted: Sequence[str] = MODEL_FEATURES) -> DataFrame:
-    """The labelled rows of the extract with the ``wanted`` features, unscaled and checkpointed."""
-    return checkpoint(features.start_features(_extract(source), only=wanted))
+    """The labelled rows of the extract with the ``wanted`` features, unscaled.
+
+    They are stored by year, so that a reader of some days or columns skips the others.
+    """
+    table = features.start_features(read_extract(source), only=wanted)
+    return sized(table.withColumn("_year", F.year("race_date")), ["_year"]).drop("_year")
 
 
 def train_and_test(
-    table: DataFrame, output: Store | None = None, settings: Settings = QUICK
+    table: DataFrame, output: Store | None = None, settings: Settings = FULL
 ) -> tuple[DataFrame, DataFrame]:
     """The train rows and the test rows of a ``feature_table``, scaled by the whole table's bounds.
 
@@ -58,14 +62,14 @@ def snapshot_fallback_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the extract's numeric columns before zero filling hides what is missing."""
-    rows = _extract(Store(spark, data_dir))
+    rows = read_extract(Store(spark, data_dir))
     measures = [name for name, data_type in rows.dtypes if data_type in ("int", "double")]
     return audits.column_profile(rows, measures)
 
 
 def start_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the feature table: the extract with labels and the history of every participant."""
-    return features.start_features(_extract(Store(spark, data_dir)))
+    return features.start_features(read_extract(Store(spark, data_dir)))
 
 
 def extract_to_features(

@@ -1,7 +1,8 @@
 """Jobs that replay stored tables through the streaming jobs and return the tables these keep.
 
-Started again on the same ``output_dir``, a job resumes where it stopped. To follow a live source,
-pass its stream to the ``start`` method of the class in ``furlong.streaming``.
+Started again on the same ``output_dir``, a job resumes where it stopped and takes in the files that
+its tables have gained. To follow a live source without an inbox, pass its stream to the ``start``
+method of the class in ``furlong.streaming``.
 """
 
 from functools import partial
@@ -14,7 +15,7 @@ from furlong.plans.ingest import report_folder
 from furlong.schemas import COUNTERS, KINDS
 from furlong.session import concurrently
 from furlong.sources.model_store import ModelStore
-from furlong.sources.report_files import stream_report_files
+from furlong.sources.report_files import CHARSETS, stream_report_files
 from furlong.sources.store import Store
 from furlong.streaming.job import REPLAY_BATCHES, StreamingJob, replay
 from furlong.streaming.loads import RaceLoad, ReportLoad, RosterLoad
@@ -68,7 +69,10 @@ def stream_roster_load(
 
 
 def incremental_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    charsets: tuple[str, ...] = CHARSETS,
 ) -> DataFrame:
     """Load the report files that are new since the last run, and publish the four tables.
 
@@ -78,7 +82,7 @@ def incremental_ingest(
     folder = report_folder(Store(spark, data_dir), output)
 
     def load(job: ReportLoad, source: str) -> None:
-        job.catch_up(stream_report_files(spark, f"{folder}/{source}"))
+        job.catch_up(stream_report_files(spark, f"{folder}/{source}", charsets))
         output.write_all(job.numbered())
 
     jobs = {"race_reports": RaceLoad(output), "roster_reports": RosterLoad(output)}
@@ -120,6 +124,6 @@ def stream_winner_picks(
 ) -> DataFrame:
     """Score starts with the saved final models as they arrive and keep one pick per race."""
     source = Store(spark, data_dir)
-    job = WinnerPicks(Store(spark, output_dir), ModelStore(source).load_models("best"))
+    job = WinnerPicks(Store(spark, output_dir), ModelStore(source).load_start_models())
     _feed(job, source, "race_starts", batches)
     return job.read()

@@ -3,13 +3,14 @@
 from collections.abc import Sequence
 from dataclasses import astuple
 from threading import Lock
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furlong.modelling.parameters import PARAMETER_SETS, Parameters, saved_parameters
-from furlong.modelling.trees import ENSEMBLE_SIZE, Model, Node
-from furlong.schemas import INT, STRING, TREE_NODES, schema
+from furlong.modelling.trees import ENSEMBLE_SIZE, Model, Node, used_features
+from furlong.schemas import DOUBLE, INT, STRING, TREE_NODES, schema
 from furlong.session import small_table
 from furlong.sources.store import Store
 
@@ -18,10 +19,22 @@ from furlong.sources.store import Store
 MAX_STAGE_NODES = 1_000_000
 
 FEATURE_LIST = schema(position=INT, feature=STRING)
+FEATURE_SPACE = schema(position=INT, feature=STRING, min_value=DOUBLE, max_value=DOUBLE)
+
+
+class Ensemble(NamedTuple):
+    """Models with all that scoring needs: their features in order, and the bounds to scale by."""
+
+    models: list[Model]
+    features: list[str]
+    bounds: DataFrame
 
 
 class ModelStore:
-    """The tables ``tree_nodes``, ``best_parameters`` and ``selected_features`` of a store."""
+    """The tables ``tree_nodes``, ``best_parameters`` and ``selected_features`` of a store.
+
+    A stage that was fitted here also has a table ``<stage>_feature_space``.
+    """
 
     def __init__(self, store: Store) -> None:
         self._store = store
@@ -51,6 +64,38 @@ class ModelStore:
                 nodes = nodes.union(self._store.read("tree_nodes").where(F.col("stage") != stage))
             self._store.write("tree_nodes", nodes.coalesce(1))
 
+    def has_feature_space(self, stage: str) -> bool:
+        """Whether the models of a stage were saved with their features and bounds."""
+        return self._store.has(f"{stage}_feature_space")
+
+    def save_ensemble(self, stage: str, ensemble: Ensemble) -> None:
+        """Replace the models of one stage together with their features and bounds."""
+        limits = {row.feature: (row.min_value, row.max_value) for row in ensemble.bounds.collect()}
+        rows = [(at, name, *limits[name]) for at, name in enumerate(ensemble.features, start=1)]
+        space = small_table(self._store.spark, rows, FEATURE_SPACE)
+        self._store.write(f"{stage}_feature_space", space.coalesce(1), "json")
+        self.save_models(stage, ensemble.models)
+
+    def load_ensemble(self, stage: str) -> Ensemble:
+        """What ``save_ensemble`` saved. Models that lack a feature or its bounds are refused."""
+        if not self.has_feature_space(stage) or not self._store.has("tree_nodes"):
+            raise ValueError(f"{self._store.path} has no models of stage {stage} with their bounds")
+        space, models = self._store.read(f"{stage}_feature_space", FEATURE_SPACE), self.load_models(stage)
+        rows = sorted(space.collect())
+        bounded = {row.feature for row in rows if None not in row}
+        if lacking := [name for name in used_features(models) if name not in bounded]:
+            raise ValueError(f"stage {stage} has no bounds for: {', '.join(lacking)}")
+        return Ensemble(models, [row.feature for row in rows], space)
+
+    def load_start_models(self, stage: str = "best") -> list[Model]:
+        """Models that score stored starts as they are. Those of scaled features are refused."""
+        if self.has_feature_space(stage):
+            raise ValueError(
+                f"the models of stage {stage} were fitted to scaled features, which stored starts"
+                " do not have; use score_saved_run"
+            )
+        return self.load_models(stage)
+
     def load_parameters(self) -> list[Parameters]:
         """The parameter set of each model: those saved here, or else the ones that ship."""
         if not self._store.has("best_parameters"):

@@ -5,19 +5,19 @@ from datetime import date
 import pytest
 
 from furlong import cli
-from furlong.modelling.parameters import Settings
+from furlong.modelling.parameters import QUICK, Settings
 from furlong.periods import Period
 from tests.compare import assert_same, stated_result
 
 # The jobs whose rows come from a fixed list of days, columns, bets, trials or stages.
 ROWS_WITHOUT_DATA = {
-    "adaptive_parameter_search": 12,
+    "adaptive_parameter_search": 300,
     "bet_type_hits": 7,
     "extract_column_profile": 54,
     "feature_correlations": 9_870,
     "fitted_split_importance": 423,
     "load_calendar_coverage": 1_410,
-    "parameter_search": 6,
+    "parameter_search": 300,
     "reports_to_picks": 9,
     "vif_eliminate": 11,
     "vif_scores": 141,
@@ -25,18 +25,24 @@ ROWS_WITHOUT_DATA = {
 
 
 def arguments_for(command: str) -> dict:
-    options = cli.build_parser().parse_args(command.split())
+    options = cli.build_parser(cli.jobs()).parse_args(command.split())
     return cli.job_arguments(cli.jobs()[options.job], vars(options))
 
 
 def test_options_become_settings():
-    options = "--full --max-trees 50 --held-out 2023-01-01 2024-01-01"
+    options = "--features month,win_odd --max-trees 50 --held-out 2023-01-01 2024-01-01"
     found = arguments_for(f"train_to_picks in out {options}")
     held_out = Period(date(2023, 1, 1), date(2024, 1, 1))
-    settings = Settings(held_out=held_out, random_trials=50, guided_trials=50, max_trees=50)
+    settings = Settings(held_out=held_out, features=("month", "win_odd"), max_trees=50)
     assert found == {"data_dir": "in", "output_dir": "out", "settings": settings}
 
 
+def test_folders_dates_and_the_trial_budget_are_options():
+    found = arguments_for("saved_run_picks in out --quick --run-dir run")
+    assert (found["settings"], found["run_dir"]) == (QUICK, "run")
+    assert arguments_for("race_card_picks in out --day 2023-05-06")["day"] == date(2023, 5, 6)
+
+
 def test_a_job_gets_only_what_it_takes():
     found = arguments_for("trailing_form in out --min-starts 0")
     assert found == {"data_dir": "in", "min_starts": 0}

@@ -10,9 +10,10 @@ from furlong.modelling.search import Trial
 
 
 def simulated(search_number: int, settings: Settings) -> list[Trial]:
-    trials = []
+    trials, space = [], search.REGULARISED_SPACE
     for number in range(1, settings.random_trials + settings.guided_trials + 1):
-        drawn = search.next_parameters(search_number, trials, settings)
+        known = trials[: len(trials) - len(trials) % settings.trials_at_once]
+        drawn = search.next_parameters(search_number, number, known, space, settings)
         flaws = abs(drawn.learning_rate - 0.03) + abs(drawn.row_share - 0.5) / 5 + drawn.l1 / 200
         auc = 0.7 - flaws
         trials.append(Trial(search_number, number, drawn, (auc, None, auc)))
@@ -27,6 +28,7 @@ def test_searches_draw_differently_and_repeatably():
 
 def test_every_draw_lies_in_the_space():
     for trial in simulated(0, FULL):
+        assert 600 <= trial.parameters.trees < 1200
         for name, allowed in search.REGULARISED_SPACE.items():
             assert getattr(trial.parameters, name) in allowed
 
@@ -53,3 +55,12 @@ def test_the_best_trial_is_the_earliest_of_the_highest():
 def test_an_empty_budget_is_refused(budget):
     with pytest.raises(ValueError, match="at least one"):
         Settings(**budget)
+
+
+def test_the_default_budget_cuts_no_saved_model():
+    assert [FULL.within_budget(each).trees for each in saved_parameters()] == [881, 818, 1067]
+
+
+def test_a_feature_that_no_model_may_see_is_refused():
+    with pytest.raises(ValueError, match="neither model features nor odds: total_seconds"):
+        Settings(features=("win_odd", "total_seconds"))

@@ -1,20 +1,25 @@
 """The modelling jobs: held-out accuracy, the figures that they report, and restarts."""
 
 import json
+import shutil
+from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import pandas as pd
 import pytest
 
 from furlong.modelling import search
 from furlong.modelling.boosting import Trainer
-from furlong.modelling.parameters import Settings
+from furlong.modelling.parameters import QUICK, Settings, listed_features
 from furlong.modelling.trees import used_features
 from furlong.operators.features import MODEL_FEATURES
-from furlong.periods import TRAINING
+from furlong.periods import HELD_OUT, TRAINING
 from furlong.plans import end_to_end, training
+from furlong.schemas import TABLES
 from furlong.sources.model_store import ModelStore
 from furlong.sources.store import Store
+from tests import made_up
 from tests.compare import assert_same, pairwise_auc, stated_result, values
 
 
@@ -78,15 +83,41 @@ def assert_reports_own_auc(rows: pd.DataFrame, test_ids: list[int]) -> None:
 
 
 def test_boosted_fit(spark, sample_dir, store, test_ids):
-    rows = training.boosted_fit(spark, sample_dir, store.path).toPandas()
+    rows = training.boosted_fit(spark, sample_dir, store.path, settings=QUICK).toPandas()
     assert sorted(rows["id"]) == test_ids
     assert 0.55 < auc(rows, "mean_pred") < 0.9
     expected = [(model, 10, pytest.approx(auc(rows, f"pred{model}"))) for model in range(3)]
     assert values(store.read("normal_report"), "model", "trees", "test_auc") == expected
 
 
+@pytest.mark.parametrize("job", [training.boosted_fit, end_to_end.train_to_picks])
+def test_models_split_only_on_the_given_features(spark, tiny_dir, store, job):
+    settings = Settings(features=("win_odd", "month"), random_trials=1, guided_trials=0, max_trees=3)
+    job(spark, tiny_dir, store.path, settings)
+    saved = ModelStore(store).load_ensemble("normal")
+    assert saved.features == ["win_odd", "month"]
+    assert {"win_odd"} <= set(used_features(saved.models)) <= {"win_odd", "month"}
+
+
+def test_feature_list_picks(spark, sample_dir, store, test_ids):
+    rows = training.feature_list_picks(spark, sample_dir, store.path, QUICK).toPandas()
+    assert sorted(rows["id"]) == test_ids
+    assert 0.55 < auc(rows, "mean_pred") < 0.9
+    assert_best_is_picked(rows, "mean_pred", "mean_pred_high_target")
+    saved = ModelStore(store).load_ensemble("best")
+    assert tuple(saved.features) == listed_features() and len(saved.features) == 36
+    ignored = store.read("fit_limitations").where("parameter = 'redraw_every'")
+    assert values(ignored, "model", "value") == [(0, 18), (2, 7)]
+
+
+def test_a_listed_name_that_is_no_feature_is_refused(spark, tiny_dir, tmp_path):
+    (tmp_path / "features.txt").write_text("month,\ntarget\n")
+    with pytest.raises(ValueError, match="nor odds: target"):
+        training.feature_list_picks(spark, tiny_dir, feature_file=str(tmp_path / "features.txt"))
+
+
 def test_fitted_split_importance(spark, sample_dir, store):
-    rows = training.fitted_split_importance(spark, sample_dir, store.path).toPandas()
+    rows = training.fitted_split_importance(spark, sample_dir, store.path, settings=QUICK).toPandas()
     for index, model in enumerate(ModelStore(store).load_models("normal")):
         splits = [node.feature for node in model]
         expected = sorted((-splits.count(feature), feature) for feature in MODEL_FEATURES)
@@ -96,7 +127,7 @@ def test_fitted_split_importance(spark, sample_dir, store):
 
 
 def test_cross_validation(spark, sample_dir, matrix):
-    rows = training.cross_validated_auc(spark, sample_dir).toPandas()
+    rows = training.cross_validated_auc(spark, sample_dir, settings=QUICK).toPandas()
     train = matrix.query("split == 'train'")
     for fold, cut in enumerate(TRAINING.cuts(), start=1):
         own, later = rows[rows["fold"] == fold], train["race_date"] >= cut
@@ -108,7 +139,7 @@ def test_cross_validation(spark, sample_dir, matrix):
 
 
 def test_a_restarted_search_repeats_no_trial(spark, sample_dir, store, fits):
-    arguments = (spark, sample_dir, store.path)
+    arguments = (spark, sample_dir, store.path, replace(QUICK, trials_at_once=1))
     run_until_writing("trials", training.parameter_search, *arguments, earlier_writes=1)
     fits.clear()
     trials = training.parameter_search(*arguments).toPandas()
@@ -121,25 +152,28 @@ def test_a_restarted_search_repeats_no_trial(spark, sample_dir, store, fits):
     assert len(fits) == 9 + 3
     for best in trials[trials["best"]].to_dict("records"):
         own = rows[rows["model"] == best["search"]].iloc[0]
-        assert json.loads(own["params"]) == {name: best[name] for name in search.TREE_SPACE}
+        tuned = ["trees", *search.TREE_SPACE]
+        assert json.loads(own["params"]) == {name: best[name] for name in tuned}
         assert own["cv_auc"] == best["mean_auc"]
 
 
 def test_tune_and_fit(spark, sample_dir, test_ids):
-    rows = training.tune_and_fit(spark, sample_dir, settings=Settings(random_trials=1))
+    rows = training.tune_and_fit(spark, sample_dir, settings=replace(QUICK, random_trials=1))
     assert_reports_own_auc(rows.toPandas(), test_ids)
 
 
 def test_a_guided_search_tunes_regularisation(spark, sample_dir):
-    settings = Settings(random_trials=1, guided_trials=1, max_trees=3)
+    settings = Settings(random_trials=1, guided_trials=1, min_trees=2, max_trees=4)
     trials = training.adaptive_parameter_search(spark, sample_dir, settings=settings).toPandas()
     assert list(trials["guided"]) == list(trials["trial"] == 2)
     assert {*trials["l1"], *trials["l2"]} <= set(search.PENALTIES)
+    assert trials["trees"].nunique() > 1
+    assert (trials["bins_1"] <= trials["max_bins"]).all() and (trials["bins_1"] < trials["bins_3"]).any()
     assert 0.55 < trials["mean_auc"].max() < 0.9
 
 
 def test_select_and_refit(spark, sample_dir, store, test_ids):
-    rows = training.select_and_refit(spark, sample_dir, store.path).toPandas()
+    rows = training.select_and_refit(spark, sample_dir, store.path, settings=QUICK).toPandas()
     assert_reports_own_auc(rows, test_ids)
     saved = ModelStore(store)
     assert set(rows["n_features"]) == {len(saved.load_features())}
@@ -147,14 +181,14 @@ def test_select_and_refit(spark, sample_dir, store, test_ids):
 
 
 def test_odds_add_to_the_features(spark, sample_dir):
-    rows = training.odds_feature_lift(spark, sample_dir).toPandas()
+    rows = training.odds_feature_lift(spark, sample_dir, settings=QUICK).toPandas()
     assert rows["auc_with"].unique() == pytest.approx([auc(rows, "pred_with")])
     assert 0.55 < auc(rows, "pred_without") < auc(rows, "pred_with") < 0.9
 
 
 def test_walk_forward(spark, sample_dir, store, fits):
     days = stated_result("training_extract", sample_dir).to_pandas()["race_date"]
-    picks = training.walk_forward_backtest(spark, sample_dir, store.path)
+    picks = training.walk_forward_backtest(spark, sample_dir, store.path, settings=QUICK)
     rows = picks.toPandas()
     assert len(rows) == (days >= date(2020, 1, 1)).sum()
     assert_best_is_picked(rows, "pred", "picked")
@@ -163,12 +197,12 @@ def test_walk_forward(spark, sample_dir, store, fits):
         assert set(own["fit_rows"]) == {earlier.sum()}
         assert 0.55 < auc(own) < 0.9
 
-    assert_same(training.walk_forward_backtest(spark, sample_dir, store.path), picks)
+    assert_same(training.walk_forward_backtest(spark, sample_dir, store.path, settings=QUICK), picks)
     assert len(fits) == 4
 
 
 def test_train_to_picks_continues_after_a_stop(spark, sample_dir, store, fits, test_ids):
-    arguments = (spark, sample_dir, store.path, Settings(random_trials=1))
+    arguments = (spark, sample_dir, store.path, replace(QUICK, random_trials=1))
     run_until_writing("selected_features", end_to_end.train_to_picks, *arguments)
     fits.clear()
     rows = end_to_end.train_to_picks(*arguments).toPandas()
@@ -180,9 +214,18 @@ def test_train_to_picks_continues_after_a_stop(spark, sample_dir, store, fits, t
     reported = values(store.read("hit_report"), "races", "hits")
     assert reported == [(len(picks), picks["target"].sum())]
 
+    saved = {file: file.stat().st_mtime_ns for file in Path(store.path).rglob("*")}
+    later = end_to_end.saved_run_picks(spark, sample_dir, run_dir=store.path)
+    assert_same(later.where(HELD_OUT.contains()), store.read("predictions", later.schema))
+    assert 0.53 < auc(later.where("race_date >= '2023-01-01'").toPandas(), "mean_pred") < 0.9
+    assert saved == {file: file.stat().st_mtime_ns for file in Path(store.path).rglob("*")}
+    assert len(fits) == 3
+
 
-def test_reports_to_picks_continues_after_a_stop(spark, sample_dir, store):
-    arguments = (spark, sample_dir, store.path)
+def test_reports_to_picks_continues_after_a_stop(spark, sample_dir, tmp_path, store):
+    for table in TABLES:
+        shutil.copyfile(f"{sample_dir}/{table}.parquet", tmp_path / f"{table}.parquet")
+    arguments = (spark, str(tmp_path), store.path, QUICK)
     run_until_writing("test_rows", end_to_end.reports_to_picks, *arguments)
     ledger = end_to_end.reports_to_picks(*arguments).toPandas().set_index("stage")
     assert all(store.latest(table).number == 0 for table in end_to_end.STAGE_TABLES.values())
@@ -195,3 +238,7 @@ def test_reports_to_picks_continues_after_a_stop(spark, sample_dir, store):
     assert n_rows["picks"] == races.count()
     assert ledger["hits"].dropna().index.tolist() == ["picks"]
     assert ledger["hits"]["picks"] > 0.13 * n_rows["picks"]
+
+    made_up.write_file(tmp_path / "race_reports.parquet", "race_reports", [])
+    with pytest.raises(ValueError, match="other inputs or settings"):
+        end_to_end.reports_to_picks(*arguments)
