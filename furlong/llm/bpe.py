@@ -12,8 +12,7 @@ import heapq
 import json
 import re
 from collections import defaultdict
-from collections.abc import Callable
-from itertools import chain
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -29,11 +28,17 @@ from furlong.llm.texts import Texts
 
 _GONE = -1
 
+# A special token travels among the words as this byte, which UTF-8 never has, followed by its id.
+_SPECIAL = 0xFF
+
+# The Latin, Greek and Cyrillic letters lie below this code point.
+_ALPHABETS_END = 0x530
+
 # White space beyond ASCII.
 _WIDE_SPACES = [each for each in map(chr, range(0x80, 0x3001)) if each.isspace()]
 
 # A splitter must give the same pieces for this text as for its chunks.
-_PROBE = "It's  a test:\n\n\t12 345,6\xa0 x-y (z).\r\n Über \xa0 end !\n"
+_PROBE = "It's  a test:\n\n\t12 345,6\xa0 x-y (z).\r\n Über \xa0 straßenbahnhaltestellenschild !\n"
 
 
 def byte_alphabet() -> list[str]:
@@ -44,6 +49,13 @@ def byte_alphabet() -> list[str]:
     ]
 
 
+_BYTES = {ord(character): byte for byte, character in enumerate(byte_alphabet())}
+
+
+def _as_bytes(token: str) -> bytes:
+    return token.translate(_BYTES).encode("latin-1")
+
+
 def _chunks(texts: Texts) -> tuple[Texts, np.ndarray]:
     """Cut texts before runs of white space. Returns the chunks and their offsets per text."""
     space = texts.is_space()
@@ -81,18 +93,27 @@ class Vocabulary:
         self._read_alphabet(model)
         self._read_merges(model)
         self._read_spellings(model["vocab"], as_bytes=decoder == "ByteLevel")
+        self._read_plain_words()
+        pieces, _ = self._pieces(_chunks(Texts.of(pa.array([_PROBE])))[0].to_arrow())
+        if pieces.to_pylist() != self._splitter()(_PROBE):
+            raise ValueError(f"{path} does not split texts into words at white space")
 
+    def _read_plain_words(self) -> None:
+        """Learn the small letters that the splitter leaves alone, and whether it keeps a space.
+
+        A space and such letters, which is what most chunks are, can then bypass the splitter.
+        """
         split = self._splitter()
-        chunks = _chunks(Texts.of(pa.array([_PROBE])))[0].to_arrow().to_pylist()
-        if [piece for chunk in chunks for piece in split(chunk.decode())] != split(_PROBE):
-            raise ValueError(f"{path} does not split texts before white space")
+        self._space = b" " if split(" a") == [b" a"] else b""
+        small = filter(str.islower, map(chr, range(_ALPHABETS_END)))
+        plain = [each for each in small if split(f" a{each}") == [self._space + f"a{each}".encode()]]
+        self._plain_word = f"^ [{''.join(plain)}]+$" if plain else "^$"
 
     def _read_alphabet(self, model: dict) -> None:
-        """The ids of single characters by code point: within a word, and at its end."""
-        self._alphabet = np.zeros((2, 512), np.int32)
-        for at_end, suffix in enumerate(("", model.get("end_of_word_suffix") or "")):
-            for character in byte_alphabet():
-                self._alphabet[at_end, ord(character)] = model["vocab"][character + suffix]
+        """The ids of single bytes: within a word, and at its end."""
+        suffixes = "", model.get("end_of_word_suffix") or ""
+        ids = [[model["vocab"][each + suffix] for each in byte_alphabet()] for suffix in suffixes]
+        self._alphabet = np.array(ids, np.int32)
 
     def _read_merges(self, model: dict) -> None:
         ids = model["vocab"]
@@ -107,28 +128,27 @@ class Vocabulary:
             raise ValueError("every merge must be listed once, after the merges of its parts")
 
     def _read_spellings(self, ids: dict[str, int], as_bytes: bool) -> None:
-        to_bytes = {ord(character): byte for byte, character in enumerate(byte_alphabet())}
         spelled = {
-            number: token.translate(to_bytes).encode("latin-1") if as_bytes else token.encode()
+            number: _as_bytes(token) if as_bytes else token.encode()
             for token, number in ids.items()
             if token not in self._special
         } | {number: token.encode() for token, number in self._special.items()}
         self._spellings = pa.array(map(spelled.get, range(max(spelled) + 1)), pa.binary())
         self._separator = b"" if as_bytes else b" "
 
-    def _splitter(self) -> Callable[[str], list[str | int]]:
-        """A function from a text to its words in the byte alphabet, and ids of special tokens."""
+    def _splitter(self) -> Callable[[str], list[bytes]]:
+        """A function from a text to its normalised words and its special tokens."""
         tokenizer = Tokenizer.from_str(self._splitting)
         normalise = tokenizer.normalizer.normalize_str if tokenizer.normalizer is not None else str
         pre_tokenise = tokenizer.pre_tokenizer.pre_tokenize_str
         longest_first = sorted(self._special, key=len, reverse=True)
         special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
-        def split(text: str) -> list[str | int]:
+        def split(text: str) -> list[bytes]:
             if not special.search(text):
-                return [word for word, _ in pre_tokenise(normalise(text))]
+                return [_as_bytes(word) for word, _ in pre_tokenise(normalise(text))]
             if text in self._special:
-                return [self._special[text]]
+                return [b"%c%d" % (_SPECIAL, self._special[text])]
             return [piece for part in special.split(text) if part for piece in split(part)]
 
         return split
@@ -176,29 +196,36 @@ class Vocabulary:
         left_over = np.flatnonzero(symbols != _GONE)
         return symbols[left_over], np.searchsorted(left_over, offsets)
 
-    def _encode_pieces(self, pieces: list[str | int]) -> pa.Array:
+    def _pieces(self, chunks: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The words that chunks are split into, and their offsets per chunk."""
+        plain = arrays.numbers(pc.match_substring_regex(chunks.cast(pa.string()), self._plain_word))
+        words = pc.binary_replace_slice(chunks.filter(plain), 0, 1, self._space)
+        split = self._splitter()
+        others = [split(chunk.decode()) for chunk in chunks.filter(~plain).to_pylist()]
+        singles = arrays.lists(words, np.arange(len(words) + 1))
+        both = pa.concat_arrays([singles, pa.array(others, singles.type)])
+        places = np.where(plain, plain.cumsum(), len(words) + (~plain).cumsum()) - 1
+        return arrays.flat(both.take(places))
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
         """The ids of each word. A special token is a word of one symbol."""
-        words = [piece if isinstance(piece, str) else "\0" for piece in pieces]
-        offsets = arrays.offsets_of(np.fromiter(map(len, words), np.int64, len(words)))
-        characters = np.frombuffer("".join(words).encode("utf-16-le"), np.uint16)
-        symbols, last = self._alphabet[0, characters], offsets[1:] - 1
-        symbols[last] = self._alphabet[1, characters[last]]
-        symbols[characters == 0] = [piece for piece in pieces if not isinstance(piece, str)]
+        texts = Texts.of(words)
+        starts, special = texts.offsets[:-1], texts.data[texts.offsets[:-1]] == _SPECIAL
+        data, offsets = texts.cut(starts, np.where(special, starts + 1, texts.offsets[1:]))
+        symbols, last = self._alphabet[0, data], offsets[1:] - 1
+        symbols[last] = self._alphabet[1, data[last]]
+        symbols[last[special]] = [int(word[1:]) for word in words.filter(special).to_pylist()]
         return arrays.lists(*self._merge(symbols, offsets))
 
-    def encode(self, texts: pa.Array) -> pa.Array:
-        """The list of ids of each text; empty for null. No special tokens are added."""
+    def encode(self, texts: pa.Array) -> Iterator[pa.Array]:
+        """The list of ids of each text, a few texts at a time. No special tokens are added."""
         chunks, offsets = _chunks(Texts.of(texts))
-        distinct, chunk_numbers = chunks.distinct()
-        split, pieces, piece_numbers, counts = self._splitter(), {}, [], []
-        parts = frames.slices(distinct.cast(pa.large_string()), distinct, frames.SLICE_BYTES)
-        for chunk in chain.from_iterable(part.to_pylist() for part in parts):
-            for piece in split(chunk):
-                piece_numbers.append(pieces.setdefault(piece, len(pieces)))
-            counts.append(len(piece_numbers))
-        of_pieces = self._encode_pieces(list(pieces))
-        of_chunks = _joined(of_pieces, np.array(piece_numbers, np.int64), np.array([0, *counts]))
-        return _joined(of_chunks, chunk_numbers, offsets)
+        chunks, chunk_numbers = chunks.distinct()
+        pieces, piece_offsets = self._pieces(chunks)
+        words, word_numbers = Texts.of(pieces).distinct()
+        of_chunks = _joined(self._encode_words(words), word_numbers, piece_offsets)
+        for part in frames.slices(arrays.lists(chunk_numbers, offsets), texts, frames.SLICE_BYTES):
+            yield _joined(of_chunks, *arrays.flat(part))
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """The text of each list of ids; empty for null. Null and unknown ids are skipped."""
@@ -213,21 +240,26 @@ class Vocabulary:
         return pa.array([each.decode(errors="replace") for each in texts.to_pylist()], pa.string())
 
 
-def _joined(parts: pa.Array, chosen: np.ndarray, offsets: np.ndarray) -> pa.Array:
+def _joined(parts: pa.Array, chosen: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     """For each list of ``chosen`` parts, the concatenation of those parts."""
     taken = parts.take(chosen)
     return arrays.lists(taken.values, taken.offsets.to_numpy()[offsets])
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add ``ids`` and ``n_tokens``. A null or empty text has no tokens."""
+def encode(docs: DataFrame, vocabulary: Vocabulary, round_trip: bool = False) -> DataFrame:
+    """Add ``ids`` and ``n_tokens``. A null or empty text has no tokens.
+
+    With ``round_trip``, the same pass also adds what ``decode`` would.
+    """
 
-    def encoded(texts: pa.Array) -> frames.Columns:
-        ids = vocabulary.encode(texts)
-        return {"ids": ids, "n_tokens": ids.value_lengths()}
+    def encoded(texts: pa.Array) -> Iterator[frames.Columns]:
+        for ids in vocabulary.encode(texts):
+            decoded = vocabulary.decode(ids) if round_trip else None
+            yield {"ids": ids, "n_tokens": ids.value_lengths(), "decoded": decoded}
 
-    limit = 2 * frames.batch_bytes(docs.sparkSession)
-    return frames.with_fields(docs, encoded, [frames.text()], "ids array<int>, n_tokens long", limit)
+    fields = "ids array<int>, n_tokens long" + (", decoded string" if round_trip else "")
+    limit = frames.batch_bytes(docs.sparkSession)
+    return frames.with_fields(docs, encoded, [frames.text()], fields, limit)
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -20,7 +20,7 @@ DEFAULT_BATCH_BYTES = 8 << 20
 # So much text, with the arrays that are derived from it, stays in a processor's cache.
 SLICE_BYTES = 256 << 10
 
-Rows = TypeVar("Rows", pa.RecordBatch, pa.StructArray)
+Rows = TypeVar("Rows", pa.RecordBatch, pa.Array)
 Columns = Mapping[str, np.ndarray | pa.Array]
 
 
@@ -73,21 +73,23 @@ def unused_name() -> str:
 
 def with_fields(
     rows: DataFrame,
-    compute: Callable[..., Columns],
+    compute: Callable[..., Columns | Iterator[Columns]],
     inputs: list[Column | str],
     fields: str,
     limit: int = SLICE_BYTES,
 ) -> DataFrame:
     """Add or replace ``fields``, which ``compute`` derives from Arrow arrays of the ``inputs``.
 
-    It is given about ``limit`` bytes of the first input at a time.
+    It is given about ``limit`` bytes of the first input at a time, and may answer in instalments.
     """
     schema = arrow_schema(fields)
 
     def evaluate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for part in slices(batch, batch.field(0), limit):
-                yield as_batch(compute(*part.flatten()), schema).to_struct_array()
+                results = compute(*part.flatten())
+                for columns in [results] if isinstance(results, Mapping) else results:
+                    yield as_batch(columns, schema).to_struct_array()
 
     # Spark would otherwise run the function again for every filter on its result.
     once = F.arrow_udf(evaluate, StructType.fromDDL(fields)).asNondeterministic()

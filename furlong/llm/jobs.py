@@ -58,9 +58,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Encode and decode every document, and report digests by which two runs can be compared."""
-    tokens = load_vocabulary(vocabulary)
-    encoded = bpe.encode(documents(spark, data_dir), tokens).select("doc_id", "ids", "n_tokens")
-    return bpe.decode(encoded, tokens).select(
+    return bpe.encode(_texts(spark, data_dir), load_vocabulary(vocabulary), round_trip=True).select(
         "doc_id",
         "n_tokens",
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

@@ -15,8 +15,9 @@ from furlong.llm import bpe
 from tests.llm import corpus
 
 TRICKY = [
-    *["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "'s", "'LL", "İ", "ΟΔΟΣ", "é"],
-    *[" ", "  ", "\n", "\xa0", "\x85", "\x1c", " ", "​", "aaaaaaa", "....", "12", "the", ","],
+    *["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "'s", "'LL", "İ", "ΟΔΟΣ", "e\u0301"],
+    *[" ", "  ", "\n", "\xa0", "\x85", "\x1c", "\u2028", "\u200b", "aaaaaaa", "....", "12", "the", ","],
+    *[" éß", " ς", " \u0345", " ª", " ʰ", " жи"],
 ]
 
 
@@ -35,10 +36,10 @@ def round_trip(library: Tokenizer, text: str | None) -> tuple[list[int], str]:
 
 
 @settings(deadline=None, database=None, max_examples=200)
-@given(st.lists(st.lists(st.sampled_from(TRICKY) | st.text(max_size=4)).map("".join), max_size=5))
+@given(st.lists(st.lists(st.sampled_from(TRICKY) | st.text(max_size=4)).map("".join), min_size=1, max_size=5))
 def test_any_text_is_encoded_as_by_the_library(both, texts):
     vocabulary, library = both
-    ids = vocabulary.encode(pa.array(texts, pa.string()))
+    (ids,) = vocabulary.encode(pa.array(texts, pa.string()))
     found = list(zip(ids.to_pylist(), vocabulary.decode(ids).to_pylist(), strict=True))
     assert found == [round_trip(library, text) for text in texts]
 
@@ -49,9 +50,10 @@ def test_documents_are_encoded_and_decoded_whole(spark, small_batches, both):
     made = [corpus.prose(draw, 200, language) for language in list(corpus.SYLLABLES) * 5]
     texts = dict(enumerate([*made, *corpus.ODD_TEXTS, "a" * 30_001, corpus.prose(draw, 40_000)]))
     found = bpe.decode(bpe.encode(corpus.documents(spark, texts), vocabulary), vocabulary)
-    assert corpus.by_id(found, "ids", "decoded") == {
-        doc_id: round_trip(library, text) for doc_id, text in texts.items()
-    }
+    at_once = bpe.encode(corpus.documents(spark, texts), vocabulary, round_trip=True)
+    wanted = {doc_id: round_trip(library, text) for doc_id, text in texts.items()}
+    assert corpus.by_id(found, "ids", "decoded") == wanted
+    assert corpus.by_id(at_once, "ids", "decoded") == wanted
 
 
 def test_unknown_ids_are_skipped_and_broken_characters_replaced(both):

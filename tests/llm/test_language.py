@@ -38,7 +38,7 @@ def test_a_switch_within_a_line_is_placed_and_the_whole_text_counts(spark, model
 
 
 def test_only_texts_without_a_letter_are_undetermined(spark, model):
-    texts = dict(enumerate([None, "", " \n", "12 ... €", "́ ²", "1漢1", "x"]))
+    texts = dict(enumerate([None, "", " \n", "12 ... €", "\u0301 ²", "1漢1", "x"]))
     found = language.identify_languages(corpus.documents(spark, texts), model)
     results = corpus.by_id(found, "lang_pred", "score")
     assert {number for number, result in results.items() if result == ("und", 0)} == set(range(5))

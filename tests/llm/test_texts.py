@@ -9,7 +9,7 @@ from furlong.llm import arrays
 from furlong.llm.texts import Texts, anchored_segments, shingle_sets
 from tests.llm import corpus
 
-batches = st.lists(st.none() | st.text("aAb é\n\0　", max_size=40), max_size=6)
+batches = st.lists(st.none() | st.text("aAb é\n\0\u3000", max_size=40), max_size=6)
 patient = settings(deadline=None, database=None)
 
 
