@@ -24,7 +24,7 @@ from furlong.sources.store import Store
 SOURCE_WEIGHTS = (5, 2, 1)
 VOCABULARY_FILE = "word_bpe_49k.json"
 FOLDS = 5
-BEST_GRADE = 3
+BEST_GRADE = 2
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,12 +115,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn grades from the labels of documents that are not held out, and select the best.
 
-    From 0 to 3 the grades are: toxic junk, other junk, toxic prose, and clean prose.
+    The grades are 0 for toxic texts, 1 for other junk and 2 for clean prose.
     """
     docs = _texts(spark, data_dir).withColumn("held_out", held_out())
     labels = Store(spark, data_dir).read("labels").where(~held_out())
-    ratings = labels.withColumn("grade", 2 * F.col("quality") + 1 - F.col("toxic"))
-    model = quality.fit_quality_model(docs, ratings)
+    grade = F.when(F.col("toxic") == 1, 0).when(F.col("toxic") == 0, 1 + F.col("quality"))
+    model = quality.fit_quality_model(docs, labels.withColumn("grade", grade))
     return quality.grade_documents(docs, model, BEST_GRADE).drop("text")
 
 

@@ -84,7 +84,8 @@ class Tagger:
     """A field fitted to texts and their spans. Without any span it knows no ``kinds``.
 
     Label 0 is outside every span. Kind ``k`` begins with label ``2k + 1`` and goes on with
-    ``2k + 2``.
+    ``2k + 2``. A chain has no notion of length, so a span with over twice the tokens of the longest
+    labelled one is taken for a mistake.
     """
 
     def __init__(self, examples: Sequence[tuple[str, Sequence[Span]]]) -> None:
@@ -103,7 +104,8 @@ class Tagger:
         for kind, touched in labelled:
             labels[touched] = 2 * self.kinds.index(kind) + 2
             labels[touched[0]] -= 1
-        self.crf = Crf(*_described(texts, tokens), labels, 2 * len(self.kinds) + 1, 0.1, 80)
+        self._longest = 2 * max(len(touched) for _, touched in labelled)
+        self.crf = Crf(*_described(texts, tokens), labels, 2 * len(self.kinds) + 1, 0.1, 50)
         # A span can only go on after it has begun.
         for going_on in range(2, 2 * len(self.kinds) + 1, 2):
             self.crf.transitions[: going_on - 1, going_on] = -np.inf
@@ -120,6 +122,8 @@ class Tagger:
         inside = np.flatnonzero(labels)
         following = np.append(labels, 0)[inside + 1]
         lasts = inside[(following == 0) | (following % 2 == 1)]
+        plausible = lasts - firsts < self._longest
+        firsts, lasts = firsts[plausible], lasts[plausible]
         starts, ends, offsets = texts.in_code_points(
             Spans(tokens.starts[firsts], tokens.ends[lasts], np.searchsorted(firsts, tokens.offsets))
         )

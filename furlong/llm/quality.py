@@ -19,8 +19,8 @@ from furlong.llm.texts import Texts
 from furlong.session import Scratch
 
 HASH_BITS = 20
-MAX_DOCUMENTS = 12_000
-MAX_FEATURES = 4_000_000
+MAX_DOCUMENTS = 9_000
+MAX_FEATURES = 3_000_000
 PENALTY = 1.0
 
 # Bytes beyond ASCII count as letters.
