@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furlong.llm.components import components, with_component
+from furlong.llm.frames import with_summary
 from furlong.session import Scratch
 
 Verify = Callable[[DataFrame], DataFrame]
@@ -71,7 +72,7 @@ def viable(entries: DataFrame) -> DataFrame:
         F.min(F.struct(-room, "id", "size", "reach")).alias("hub"),
     )
     return (
-        entries.join(lists.where(F.col("length") > 1), "key")
+        with_summary(entries, lists.where(F.col("length") > 1), ["key"], "id")
         .where((F.col("reach") >= F.col("smallest")) & (F.col("size") <= F.col("farthest")))
         .select("key", "id", "size", "reach", "hub")
     )
@@ -90,7 +91,7 @@ def _pairs_across_groups(entries: DataFrame, scratch: Scratch) -> DataFrame:
         "id", "size", "reach", "group", (F.col("group") == F.col("largest.group")).alias("inside")
     )
     mixed = scratch.table(
-        entries.join(lists, "key").select(
+        with_summary(entries, lists, ["key"], "id").select(
             "key",
             entry.alias("entry"),
             F.ceil((F.col("length") - F.col("largest.count")) / TILE).alias("rows"),

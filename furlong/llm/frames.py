@@ -13,6 +13,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from furlong.llm import arrays
+from furlong.operators.joins import Lookup, join_all
+from furlong.session import int_setting
 
 BATCH_SETTING = "spark.furlong.llm.batchBytes"
 DEFAULT_BATCH_BYTES = 8 << 20
@@ -26,7 +28,7 @@ Columns = Mapping[str, np.ndarray | pa.Array]
 
 def batch_bytes(spark: SparkSession) -> int:
     """The amount of text that a task works on at once. It needs about 25 times that in memory."""
-    return int(spark.conf.get(BATCH_SETTING, None) or DEFAULT_BATCH_BYTES)
+    return int_setting(spark, BATCH_SETTING, DEFAULT_BATCH_BYTES)
 
 
 def bucket_count(spark: SparkSession, n_bytes: int) -> int:
@@ -136,6 +138,11 @@ def only_kept(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     return docs.join(dropped, F.col("doc_id") == F.col(name), "left_anti")
 
 
+def with_summary(rows: DataFrame, summary: DataFrame, keys: list[str], spread_by: str) -> DataFrame:
+    """The rows whose keys are in ``summary``, with its columns. Heavy keys are salted."""
+    return join_all(rows, [Lookup(summary, keys, "inner")], spread_by)
+
+
 def with_list(docs: DataFrame, items: DataFrame, name: str) -> DataFrame:
     """Add ``name``: the list of the rows of ``items`` that have the document's id, or null.
 

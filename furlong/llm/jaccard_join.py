@@ -88,7 +88,7 @@ class _Index:
         whole = self.sets.where(F.col("n_shared") == F.col("size")).select("id", "high", "low")
         firsts = whole.groupBy("high", "low").agg(F.min("id").alias("component"))
         copies = scratch.table(
-            whole.join(firsts, ["high", "low"])
+            frames.with_summary(whole, firsts, ["high", "low"], "id")
             .where(F.col("id") != F.col("component"))
             .select("id", "component")
         )
@@ -100,7 +100,8 @@ class _Index:
     def _ordered_sets(self, shared: DataFrame, sizes: DataFrame) -> DataFrame:
         numerator, denominator = self.threshold.as_integer_ratio()
         needed = F.expr(f"(size * {numerator} + {denominator - 1}) div {denominator}")
-        counted = shared.join(shared.groupBy("key").count().hint("shuffle_hash"), "key")
+        counts = shared.groupBy("key").count().hint("shuffle_hash")
+        counted = frames.with_summary(shared, counts, ["key"], "doc_id")
         sets = (
             frames.with_list(sizes, counted, "shared")
             .withColumn("n_shared", F.array_size("shared"))

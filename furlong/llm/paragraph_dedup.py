@@ -137,8 +137,8 @@ def _clusters(paragraphs: DataFrame, width: int, threshold: float, scratch: Scra
     distinct = scratch.table(paragraphs.groupBy("id").agg(first.alias("set")).select("id", "set.*"))
     reach = F.expr(f"size * {share.denominator} div {share.numerator}")
     banded = distinct.select(F.explode("bands").alias("key"), "id", "size", reach.alias("reach"))
-    colliding = banded.groupBy("key").count().where(F.col("count") > 1)
-    collided = scratch.table(banded.join(colliding.hint("shuffle_hash"), "key", "left_semi"))
+    colliding = banded.groupBy("key").count().where(F.col("count") > 1).hint("shuffle_hash")
+    collided = scratch.table(frames.with_summary(banded, colliding.drop("count"), ["key"], "id"))
     entries = scratch.table(candidates.viable(collided))
 
     def tokens(column: pa.Array) -> frames.Columns:
@@ -173,13 +173,13 @@ def repeated_paragraphs(
         paragraphs = _paragraphs(docs, width, min_words, bands, rows, scratch)
         clusters = _clusters(paragraphs, width, threshold, scratch)
         places = paragraphs.select("id", "doc_id", "start", "end")
-        members = with_component(places, "id", clusters, "cluster")
+        members = scratch.table(with_component(places, "id", clusters, "cluster").drop("id"))
         firsts = members.groupBy("cluster").agg(
             F.min(F.struct("doc_id", "start", "end")).alias("first")
         )
         later = (F.col("doc_id") != F.col("first.doc_id")) | (F.col("start") >= F.col("first.end"))
         return sized(
-            members.join(firsts, "cluster")
+            frames.with_summary(members, firsts, ["cluster"], "doc_id")
             .where(later)
             .select("doc_id", "start", "end", F.col("first.doc_id").alias("first_doc_id"))
         )
