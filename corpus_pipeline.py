@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from furlong.llm import bpe, exact_dedup, jaccard_join, jobs, language, mixing
 from furlong.session import Scratch, sized
+from furlong.sources.store import Store
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -24,7 +25,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Link texts whose five-word shingles have a similarity of 0.8, and keep each group's least id."""
+    """Link texts whose five-word shingles are 80% the same, and keep each group's least id."""
     return jaccard_join.drop_near_duplicates(docs)
 
 
@@ -51,7 +52,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the documents in ``sf_dir``, handing each result on as Parquet."""
     *earlier, (_, last) = STAGES
-    docs = jobs.documents(spark, sf_dir)
+    docs = Store(spark, sf_dir).read("documents")
     with Scratch(spark) as scratch:
         for _, stage in earlier:
             docs = scratch.table(stage(spark, docs, sf_dir))
