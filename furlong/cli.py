@@ -64,7 +64,7 @@ def _add_options(command: argparse.ArgumentParser, target: Callable) -> None:
         elif isinstance(default, int | float | str):
             command.add_argument(option, type=type(default), help=f"default: {default}")
         elif isinstance(default, tuple):
-            command.add_argument(option, type=lambda text: tuple(text.split(",")), metavar="A,B,...")
+            command.add_argument(option, type=lambda text: tuple(text.split(",")), metavar="A,B")
         elif parameter.annotation in (date, date | None):
             command.add_argument(option, type=date.fromisoformat, metavar="YYYY-MM-DD")
         else:

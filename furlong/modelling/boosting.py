@@ -85,7 +85,7 @@ class Trainer:
         return sum(count for day, count in self._rows_per_day.items() if day < cut)
 
     def bins(self, parameters: Parameters, cut: date) -> int:
-        """The number of bins that ``fit`` uses: ``max_bins``, or fewer if they would be too small."""
+        """The number of bins that ``fit`` uses: ``max_bins``, unless they would be too small."""
         return max(2, min(parameters.max_bins, self.rows_before(cut) // parameters.min_bin_rows))
 
     def fit(self, parameters: Parameters, cut: date = date.max) -> Model:
@@ -129,7 +129,8 @@ class Trainer:
                     pending += [(2 * number, node.leftChild()), (2 * number + 1, node.rightChild())]
                 else:
                     # MLlib's margin is half the log-odds.
-                    step = penalised(2 * node.prediction(), node.impurityStats().count(), parameters)
+                    rows = node.impurityStats().count()
+                    step = penalised(2 * node.prediction(), rows, parameters)
                     nodes.append(Node(tree, number, leaf_value=weight * step))
         return sorted(nodes)
 

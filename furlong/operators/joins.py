@@ -72,7 +72,8 @@ def _heavy_keys(rows: DataFrame, lookups: Sequence[Lookup]) -> dict[tuple[int, s
     average = F.sum("count").over(Window.partitionBy("lookup", "side")) / partitions
     counted = keys.groupBy(*bucket).count().withColumn("most", F.greatest(average, F.lit(limit)))
     if found := counted.where(heavy).drop("count").collect():
-        suspects = small_table(spark, found, schema(lookup=INT, side=STRING, bucket=BIGINT, most=DOUBLE))
+        columns = schema(lookup=INT, side=STRING, bucket=BIGINT, most=DOUBLE)
+        suspects = small_table(spark, found, columns)
         counted = keys.join(F.broadcast(suspects), bucket).groupBy(*bucket, "most", "key").count()
         for row in counted.where(heavy).collect():
             # A few parts per partition even out the chance of two parts landing in the same one.

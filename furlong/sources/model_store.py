@@ -80,7 +80,8 @@ class ModelStore:
         """What ``save_ensemble`` saved. Models that lack a feature or its bounds are refused."""
         if not self.has_feature_space(stage) or not self._store.has("tree_nodes"):
             raise ValueError(f"{self._store.path} has no models of stage {stage} with their bounds")
-        space, models = self._store.read(f"{stage}_feature_space", FEATURE_SPACE), self.load_models(stage)
+        space = self._store.read(f"{stage}_feature_space", FEATURE_SPACE)
+        models = self.load_models(stage)
         rows = sorted(space.collect())
         bounded = {row.feature for row in rows if None not in row}
         if lacking := [name for name in used_features(models) if name not in bounded]:

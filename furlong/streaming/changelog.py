@@ -20,7 +20,7 @@ WEEKS_PER_PART = 4
 class ChangeLog:
     """A table stored as each batch's rows, marked with their ``batch``. None is ever rewritten.
 
-    A batch that is delivered again after a stop is written again, and readers take the last attempt.
+    A batch that is delivered again after a stop is written again; readers take the last attempt.
     """
 
     def __init__(self, store: Store, name: str) -> None:

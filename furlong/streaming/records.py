@@ -53,7 +53,7 @@ def _entries(batch: DataFrame, *known: DataFrame) -> DataFrame:
 
 
 def _with_last_days(records: DataFrame, journal: PartitionedLog) -> Iterator[DataFrame]:
-    """The records with their last days looked up, going back in the journal only as far as needed."""
+    """The records with their last days, going back in the journal only as far as needed."""
     parts, step = journal.parts(), 1
     while parts and not records.isEmpty():
         days = _net_counts(journal.read_parts(parts[-step:])).where(F.col("run") > 0)

@@ -132,6 +132,7 @@ def test_the_history_is_computed_once_and_the_starts_meet_it_in_one_join(
 
 def test_a_fit_reads_only_its_days_and_features(spark, tiny_dir, configure, final_plan):
     configure({"spark.sql.maxMetadataStringLength": 1_000})
-    train, _ = datasets.train_and_test(datasets.feature_table(Store(spark, tiny_dir), ["month", "horse_id"]))
+    table = datasets.feature_table(Store(spark, tiny_dir), ["month", "horse_id"])
+    train, _ = datasets.train_and_test(table)
     (scan,) = re.findall(r"FileScan.*", final_plan(train.select("month")))
     assert "LessThan(race_date" in scan and "horse_id" not in scan

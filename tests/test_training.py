@@ -92,7 +92,7 @@ def test_boosted_fit(spark, sample_dir, store, test_ids):
 
 @pytest.mark.parametrize("job", [training.boosted_fit, end_to_end.train_to_picks])
 def test_models_split_only_on_the_given_features(spark, tiny_dir, store, job):
-    settings = Settings(features=("win_odd", "month"), random_trials=1, guided_trials=0, max_trees=3)
+    settings = replace(QUICK, features=("win_odd", "month"), random_trials=1, max_trees=3)
     job(spark, tiny_dir, store.path, settings)
     saved = ModelStore(store).load_ensemble("normal")
     assert saved.features == ["win_odd", "month"]
@@ -117,7 +117,7 @@ def test_a_listed_name_that_is_no_feature_is_refused(spark, tiny_dir, tmp_path):
 
 
 def test_fitted_split_importance(spark, sample_dir, store):
-    rows = training.fitted_split_importance(spark, sample_dir, store.path, settings=QUICK).toPandas()
+    rows = training.fitted_split_importance(spark, sample_dir, store.path, QUICK).toPandas()
     for index, model in enumerate(ModelStore(store).load_models("normal")):
         splits = [node.feature for node in model]
         expected = sorted((-splits.count(feature), feature) for feature in MODEL_FEATURES)
@@ -168,7 +168,8 @@ def test_a_guided_search_tunes_regularisation(spark, sample_dir):
     assert list(trials["guided"]) == list(trials["trial"] == 2)
     assert {*trials["l1"], *trials["l2"]} <= set(search.PENALTIES)
     assert trials["trees"].nunique() > 1
-    assert (trials["bins_1"] <= trials["max_bins"]).all() and (trials["bins_1"] < trials["bins_3"]).any()
+    assert (trials["bins_1"] <= trials["max_bins"]).all()
+    assert (trials["bins_1"] < trials["bins_3"]).any()
     assert 0.55 < trials["mean_auc"].max() < 0.9
 
 
@@ -197,7 +198,7 @@ def test_walk_forward(spark, sample_dir, store, fits):
         assert set(own["fit_rows"]) == {earlier.sum()}
         assert 0.55 < auc(own) < 0.9
 
-    assert_same(training.walk_forward_backtest(spark, sample_dir, store.path, settings=QUICK), picks)
+    assert_same(training.walk_forward_backtest(spark, sample_dir, store.path, QUICK), picks)
     assert len(fits) == 4
 
 

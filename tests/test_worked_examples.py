@@ -31,7 +31,8 @@ def test_missing_reports(run):
     # The error page ties with the good download in time, and wins by its id.
     races = [good, good, good | {"report_id": 2, "body": "<html>503"}, download(3, None, SUNDAY)]
     rosters = [download(1, "x", THURSDAY, kind="horse"), download(2, None, THURSDAY, kind="horse")]
-    rosters += [download(3, "<pre> </pre>", THURSDAY, kind="jockey"), download(4, "x", kind="trainer")]
+    rosters += [download(3, "<pre> </pre>", THURSDAY, kind="jockey")]
+    rosters += [download(4, "x", SATURDAY, kind="trainer")]
     assert run(ingest.missing_reports, race_reports=races, roster_reports=rosters) == {
         (1, "race", SATURDAY, ROUND, "empty", 2),
         (1, "race", SUNDAY, ROUND, "failed", 1),
@@ -115,7 +116,8 @@ def test_next_day_form(run):
 @pytest.fixture(scope="module")
 def rated_races() -> dict:
     """Models that give 3/4 to a rating above 50 and 1/4 to any other, and four held-out races."""
-    stump = [{"feature": "rating", "threshold": 50.0}, {"leaf_value": -math.log(3)}, {"leaf_value": math.log(3)}]
+    stump = [{"feature": "rating", "threshold": 50.0}]
+    stump += [{"leaf_value": -math.log(3)}, {"leaf_value": math.log(3)}]
     nodes = [
         {"stage": "best", "model": model, "tree": 0, "node": number, **node}
         for model in range(3)
@@ -139,7 +141,8 @@ def rated_races() -> dict:
 
 
 def test_winner_backtest(spark, tmp_path, store, rated_races):
-    rows = backtests.winner_backtest(spark, made_up.write_tables(tmp_path, **rated_races), store.path)
+    folder = made_up.write_tables(tmp_path, **rated_races)
+    rows = backtests.winner_backtest(spark, folder, store.path)
     found = values(rows, "id", "target", "mean_pred_high_target", "mean_pred")
     assert [row[1:3] for row in found] == [(0, 0), (0, 1), (1, 0), (1, 1), (0, 0), (1, 1), (0, 1)]
     assert [4 * row[3] for row in found] == pytest.approx([1, 3, 3, 1, 1, 3, 1])
