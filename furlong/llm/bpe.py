@@ -45,7 +45,7 @@ def byte_alphabet() -> list[str]:
     """The character for each byte: visible ones stand for themselves, the rest follow U+00FF."""
     spare = map(chr, range(256, 512))
     return [
-        chr(byte) if chr(byte).isprintable() and byte != 0x20 else next(spare) for byte in range(256)
+        each if each.isprintable() and each != " " else next(spare) for each in map(chr, range(256))
     ]
 
 
@@ -106,7 +106,7 @@ class Vocabulary:
         split = self._splitter()
         self._space = b" " if split(" a") == [b" a"] else b""
         small = filter(str.islower, map(chr, range(_ALPHABETS_END)))
-        plain = [each for each in small if split(f" a{each}") == [self._space + f"a{each}".encode()]]
+        plain = [one for one in small if split(f" a{one}") == [self._space + f"a{one}".encode()]]
         self._plain_word = f"^ [{''.join(plain)}]+$" if plain else "^$"
 
     def _read_alphabet(self, model: dict) -> None:

@@ -30,6 +30,7 @@ CELL_SIZE = 4096
 # in single precision, so all tasks agree on which block finds a pair first.
 _STEPS = 1024
 _PAIRS_AT_ONCE = 1 << 18
+_CELL = ["dimension", "block", "cell"]
 
 
 class _Layout(NamedTuple):
@@ -107,14 +108,13 @@ def _placed(column: pa.Array, layout: _Layout) -> frames.Columns:
 
 
 def _tiles(placed: DataFrame, cell_size: int) -> DataFrame:
-    """Send vectors to tiles, in which a cell's residents (``left``) meet all its vectors (``right``).
+    """Send vectors to tiles, where a cell's residents (``left``) meet all its vectors (``right``).
 
     Both sides of a crowded cell are dealt into parts, and there is a tile for every two parts.
     """
-    cell = ["dimension", "block", "cell"]
     visits = placed.select("*", F.size("embedding").alias("dimension"), F.inline("cells"))
     crowded = (
-        visits.groupBy(*cell)
+        visits.groupBy(*_CELL)
         .agg(
             F.ceil(F.count_if("home") / (2 * cell_size)).alias("rows"),
             F.ceil(F.count("*") / (8 * cell_size)).alias("columns"),
@@ -128,7 +128,7 @@ def _tiles(placed: DataFrame, cell_size: int) -> DataFrame:
     tiles = F.when(home, F.array_union(as_right, as_left)).otherwise(as_right)
     return (
         visits.drop("cells")
-        .join(sized(crowded), cell, "left")
+        .join(sized(crowded), _CELL, "left")
         .fillna(1, ["rows", "columns"])
         .where(rows > 0)
         .withColumn("tile", F.explode_outer(tiles))
@@ -204,7 +204,8 @@ def near_duplicate_vectors(
     schema = frames.arrow_schema(fields)
     with Scratch(vectors.sparkSession) as scratch:
         rows = scratch.table(rows.withColumn("digest", F.unhex(digest)))
-        distinct = rows.dropna(subset=["digest"]).groupBy("digest").agg(
+        usable = rows.dropna(subset=["digest"])
+        distinct = usable.groupBy("digest").agg(
             F.min("vec_id").alias("id"),
             F.count("*").alias("copies"),
             F.first("embedding").alias("embedding"),
@@ -221,12 +222,13 @@ def near_duplicate_vectors(
 
         def join(tile: pa.Table) -> pa.Table:
             (batch,) = tile.combine_chunks().to_batches()
-            return pa.Table.from_batches([frames.as_batch(_join_tile(batch, layout), schema)])
+            return pa.table(frames.as_batch(_join_tile(batch, layout), schema))
 
-        tiles = _tiles(placed.drop("digest"), cell_size).groupBy("dimension", "block", "cell", "tile")
+        tiles = _tiles(placed.drop("digest"), cell_size).groupBy(*_CELL, "tile")
         found = scratch.table(tiles.applyInArrow(join, fields))
         groups = components(found.select("id", "parent"), scratch)
-        outcomes = with_component(placed.select("digest", "id", "copies"), "id", groups, "least").join(
+        distinct = placed.select("digest", "id", "copies")
+        outcomes = with_component(distinct, "id", groups, "least").join(
             found.groupBy("id").agg(F.sum("n_links").alias("partners")), "id", "left"
         )
         component = F.coalesce("least", "vec_id")

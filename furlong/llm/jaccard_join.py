@@ -32,7 +32,7 @@ ORDERS = 3
 def in_order(tokens: np.ndarray, counts: np.ndarray, order: int) -> np.ndarray:
     """Tokens, of which the corpus has ``counts`` each, sorted by one of the global orders.
 
-    Order 0 goes by the counts. The others tell only ever coarser classes of counts apart and shuffle
+    Order 0 goes by the counts. The others tell only coarse classes of counts apart and shuffle
     each class in their own way, so that they pick different prefixes.
     """
     rarity = counts if order == 0 else np.frexp(counts)[1] // (3 * order)
@@ -81,7 +81,8 @@ class _Index:
             keys, offsets = shingle_sets(texts, width)
             return {"key": keys, "doc_id": np.repeat(ids, np.diff(offsets))}
 
-        sizes = scratch.table(frames.with_fields(docs, set_sizes, ["text"], "size long").drop("text"))
+        measured = frames.with_fields(docs, set_sizes, ["text"], "size long")
+        sizes = scratch.table(measured.drop("text"))
         shared = scratch.table(repeated_keys(docs, shingles, "key long, doc_id long"))
         self.sets = scratch.table(self._ordered_sets(shared, sizes))
 

@@ -27,13 +27,12 @@ FOLDS = 5
 BEST_GRADE = 2
 
 
-def documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of documents in a folder."""
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return Store(spark, data_dir).read("documents")
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return documents(spark, data_dir).select("doc_id", "text")
+    return _documents(spark, data_dir).select("doc_id", "text")
 
 
 def held_out() -> Column:
@@ -53,7 +52,7 @@ def load_vocabulary(path: str | None = None) -> bpe.Vocabulary:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix the sources to their weights, and report how many words of each document are taken."""
-    return mixing.words_taken(mixed_by_source(documents(spark, data_dir)))
+    return mixing.words_taken(mixed_by_source(_documents(spark, data_dir)))
 
 
 def token_digests(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
@@ -79,7 +78,7 @@ def paragraph_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that differ only in white space, and choose the one to keep."""
-    return exact_dedup.exact_duplicates(documents(spark, data_dir))
+    return exact_dedup.exact_duplicates(_documents(spark, data_dir))
 
 
 def string_repeats(
@@ -105,7 +104,7 @@ def near_vectors(
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the languages from documents that are not held out, and predict them for all."""
-    docs = documents(spark, data_dir).withColumn("held_out", held_out())
+    docs = _documents(spark, data_dir).withColumn("held_out", held_out())
     model = language.fit_language_model(docs.where(~F.col("held_out")))
     return language.identify_languages(docs, model).select(
         "doc_id", "held_out", "lang_pred", "score", F.size("lang_spans").alias("n_stretches")
@@ -149,11 +148,11 @@ def personal_data_report(docs: DataFrame, labelled: DataFrame) -> DataFrame:
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the personal data of each document, having learnt from the table ``pii_examples``."""
     labelled = Store(spark, data_dir).read("pii_examples")
-    return personal_data_report(documents(spark, data_dir), labelled)
+    return personal_data_report(_documents(spark, data_dir), labelled)
 
 
 def near_copies(
     spark: SparkSession, data_dir: str, width: int = 4, threshold: float = 0.85
 ) -> DataFrame:
     """Group the documents whose sets of word shingles are nearly the same."""
-    return jaccard_join.similarity_groups(documents(spark, data_dir), width, threshold)
+    return jaccard_join.similarity_groups(_documents(spark, data_dir), width, threshold)

@@ -97,7 +97,7 @@ class LanguageModel:
         self.crf = Crf(features, sequences, labels[order], len(self.languages), 3.0, 40)
 
     def _learn_lexicons(self, words: _Words, labels: np.ndarray) -> None:
-        """A lexicon has a language's commonest words, of those that it uses at least three times."""
+        """A lexicon has a language's commonest words, of those that it uses three times or more."""
         members = []
         for label in range(len(self.languages)):
             counts = np.bincount(words.numbers[labels == label])
@@ -147,7 +147,8 @@ class LanguageModel:
         runs = texts.in_code_points(
             Spans(spans.starts[firsts], spans.ends[lasts], np.searchsorted(firsts, spans.offsets))
         )
-        stretches = arrays.structs(lang=names.take(labels[firsts]), start=runs.starts, end=runs.ends)
+        spoken = names.take(labels[firsts])
+        stretches = arrays.structs(lang=spoken, start=runs.starts, end=runs.ends)
         return {
             "lang_pred": names.take(np.where(n_words, totals.argmax(axis=0), len(self.languages))),
             "score": np.clip(totals.max(axis=0) / np.maximum(n_words, 1), 0, 1),
@@ -177,7 +178,7 @@ def fit_language_model(
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, its share ``score`` of the ``n_words`` with letters, and ``lang_spans``.
 
-    The spans are the stretches of one ``lang``, from ``start`` to ``end`` in code points. A tie goes
+    The spans are stretches of one ``lang``, from ``start`` to ``end`` in code points. A tie goes
     to the language that sorts first. A text that is null or has no letter is ``und`` with score 0,
     and so is every text if the model knows no language.
     """

@@ -60,7 +60,8 @@ def band_keys(shingles: np.ndarray, offsets: np.ndarray, bands: int, rows: int)
     keys = np.zeros((bands, len(offsets) - 1), np.uint64)
     for band, key in enumerate(keys):
         for multiplier in multipliers[band]:
-            key[:] = arrays.mix(key + np.minimum.reduceat(scrambled * multiplier, offsets[:-1]), band)
+            least = np.minimum.reduceat(scrambled * multiplier, offsets[:-1])
+            key[:] = arrays.mix(key + least, band)
     return keys.T.view(np.int64)
 
 
@@ -101,7 +102,7 @@ def _paragraph_spans(texts: Texts, recurring: pa.Array, min_words: int) -> Spans
 def _paragraphs(
     docs: DataFrame, width: int, min_words: int, bands: int, rows: int, scratch: Scratch
 ) -> DataFrame:
-    """Every paragraph with its place in bytes, and the ``id``, size and bands of its shingle set."""
+    """Every paragraph with its place in bytes, and the ``id``, size and bands of its set."""
     schema = frames.arrow_schema(_PARAGRAPHS)
 
     def signed(part: pa.RecordBatch) -> frames.Columns:
@@ -146,8 +147,9 @@ def _clusters(paragraphs: DataFrame, width: int, threshold: float, scratch: Scra
 
     needed = distinct.join(entries, "id", "left_semi").hint("shuffle_hash")
     texts = paragraphs.join(needed, ["doc_id", "start", "end"], "left_semi")
-    sets = frames.with_fields(texts.select("id", "size", "text"), tokens, ["text"], "tokens array<long>")
-    verify = partial(candidates.verify_jaccard, sets=scratch.table(sets.drop("text")), threshold=share)
+    sets = frames.with_fields(texts, tokens, ["text"], "tokens array<long>")
+    sets = scratch.table(sets.select("id", "size", "tokens"))
+    verify = partial(candidates.verify_jaccard, sets=sets, threshold=share)
     return candidates.linked_groups(entries, verify, scratch)
 
 

@@ -53,13 +53,13 @@ def _features(words: Texts) -> list[Feature]:
     def whole(strings: Texts) -> np.ndarray:
         return strings.hashes(strings.offsets[:-1], strings.offsets[1:])
 
-    shapes = _SHAPES.take(words.data)
+    starts, shapes = words.offsets[:-1], _SHAPES.take(words.data)
     turns = np.append(arrays.changes(shapes), True)
     turns[words.offsets] = True
     turns = np.flatnonzero(turns)
     outlines = Texts(shapes[turns[:-1]], np.searchsorted(turns, words.offsets))
     classes = sum(
-        np.logical_or.reduceat(shapes == shape, words.offsets[:-1]) << bit
+        np.logical_or.reduceat(shapes == shape, starts) << bit
         for bit, shape in enumerate(b"xXd@.-_/")
     )
     spelling, outline = whole(words.lowered()), whole(outlines)
@@ -67,7 +67,7 @@ def _features(words: Texts) -> list[Feature]:
     return [
         Feature(classes << 8 | np.minimum(np.diff(words.offsets) // 4, 8)),
         Feature(classes << 8 | np.minimum(np.diff(outlines.offsets), 6)),
-        Feature(words.hashes(words.offsets[:-1], np.minimum(words.offsets[:-1] + 4, words.offsets[1:]))),
+        Feature(words.hashes(starts, np.minimum(starts + 4, words.offsets[1:]))),
         *[Feature(shape, shift=shift) for shift in (-1, 0, 1)],
         *[Feature(outline, shift=shift) for shift in (-1, 0, 1)],
         *[Feature(spelling, shift=shift) for shift in (-2, -1, 0, 1)],
@@ -125,7 +125,7 @@ class Tagger:
         plausible = lasts - firsts < self._longest
         firsts, lasts = firsts[plausible], lasts[plausible]
         starts, ends, offsets = texts.in_code_points(
-            Spans(tokens.starts[firsts], tokens.ends[lasts], np.searchsorted(firsts, tokens.offsets))
+            Spans(tokens.starts[firsts], tokens.ends[lasts], firsts.searchsorted(tokens.offsets))
         )
         kinds = [self.kinds[label // 2] for label in labels[firsts]]
         return list(zip(arrays.owners(offsets).tolist(), kinds, starts.tolist(), ends.tolist()))
@@ -140,7 +140,7 @@ def fit_tagger(
     ``max_chars`` it takes that many, around the first span. Null lists and incomplete spans mark
     nothing.
     """
-    complete = F.filter("spans", lambda span: span["kind"].isNotNull() & (span["start"] < span["end"]))
+    complete = F.filter("spans", lambda span: span.kind.isNotNull() & (span.start < span.end))
     skipped = F.least(
         F.coalesce(F.array_min(F.col("spans.start")), F.lit(0)) - max_chars // 4,
         F.length("text") - max_chars,
@@ -150,7 +150,7 @@ def fit_tagger(
         .withColumn("skipped", F.greatest(skipped, F.lit(0)).cast("int"))
         .select(
             F.substring("text", F.col("skipped") + 1, max_chars).alias("text"),
-            F.filter("spans", lambda span: span["start"] < F.col("skipped") + max_chars).alias("spans"),
+            F.filter("spans", lambda span: span.end <= F.col("skipped") + max_chars).alias("spans"),
             "skipped",
         )
         .distinct()
@@ -186,7 +186,8 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
             before = np.searchsorted(starts, start, side="right")
             if not before or ends[before - 1] < end:
                 added[row].append((kind, start, end, False))
-        return {"spans": pa.array([matches[row] + added[row] for row in range(len(texts))], field.type)}
+        spans = [matches[row] + added[row] for row in range(len(texts))]
+        return {"spans": pa.array(spans, field.type)}
 
     limit = frames.batch_bytes(docs.sparkSession) // 8
     return frames.with_fields(docs, found, [frames.text()], f"spans {_SPANS}", limit)
@@ -205,5 +206,5 @@ def _masked(texts: pa.Array, spans: pa.Array) -> frames.Columns:
 
 
 def mask_personal_data(found: DataFrame) -> DataFrame:
-    """Add ``masked_text``, with ``<kind>`` for each of the ``spans``. Overlapping ones become one."""
+    """Add ``masked_text``, with ``<kind>`` for each of the ``spans``. Overlapping ones merge."""
     return frames.with_fields(found, _masked, [frames.text(), "spans"], "masked_text string")

@@ -94,7 +94,8 @@ def _relevance(feature: np.ndarray, levels: np.ndarray, sizes: np.ndarray) -> np
     below = counts.cumsum(axis=1)[:, :-1]
     above = counts.sum(axis=1, keepdims=True) - below
     n_below = sizes.cumsum()[:-1].astype(np.float32)
-    cells = np.stack([below, np.float32(sizes.sum()) - n_below - above, above, n_below - below]) + 0.5
+    n_above = np.float32(sizes.sum()) - n_below
+    cells = np.stack([below, n_above - above, above, n_below - below]) + 0.5
     ratio = np.abs(np.log(cells[0] * cells[1] / (cells[2] * cells[3])))
     return (ratio - 2 * np.sqrt((1 / cells).sum(axis=0))).max(axis=1, initial=0.02)
 
@@ -118,7 +119,8 @@ def fit_ordinal(
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         effects, thresholds = unpacked(point)
-        scores, cuts = arrays.sums(effects[feature], offsets), np.array([-np.inf, *thresholds, np.inf])
+        scores = arrays.sums(effects[feature], offsets)
+        cuts = np.array([-np.inf, *thresholds, np.inf])
         lower, upper = _logistic(cuts[levels] - scores), _logistic(cuts[levels + 1] - scores)
         chance = np.maximum(upper - lower, 1e-300)
         by_lower, by_upper = (shares * each * (1 - each) / chance for each in (lower, upper))

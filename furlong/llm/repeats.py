@@ -54,7 +54,7 @@ def repeated_keys(
         repeated[order[~(first & last)]] = True
         found = found[repeated]
         columns = {name: np.ascontiguousarray(found[name]) for name in record.names}
-        return pa.Table.from_batches([frames.as_batch(columns, schema)])
+        return pa.table(frames.as_batch(columns, schema))
 
     # A task that is run again must form the same batches, in whatever order its rows arrive.
     blocks = docs.sortWithinPartitions("doc_id").mapInArrow(send, _BLOCKS)
@@ -92,7 +92,7 @@ def _dealt(found: np.ndarray, n_buckets: int) -> Iterator[frames.Columns]:
 def _packed(
     sent: np.ndarray, starts: np.ndarray, buckets: np.ndarray, repeated: bool
 ) -> frames.Columns:
-    """Blocks hold all first bytes, then all second bytes and so on, which compresses small numbers."""
+    """Blocks hold all first bytes, then all second bytes and so on, so small numbers compress."""
     offsets = np.append(starts, len(sent)) * sent.itemsize
     blocks = _transposed(Texts(sent.view(np.uint8), offsets), (-1, sent.itemsize))
     return {

@@ -18,7 +18,7 @@ SYLLABLES = {
     "east": "жи ва но сть ко ра ми ль про де".split(),
 }
 
-ODD_TEXTS = [None, "", " \t\r\n", "one", "One  two", "\0", "𝒳 é\u0301\u3000漢字 \x1c\x85", "12 ... !!"]
+ODD_TEXTS = [None, "", " \t\r\n", "one", "One  two", "\0", "𝒳 é\u0301\u3000漢字 \x1c\x85", "12 .. !"]
 
 
 def table(spark: SparkSession, rows: Iterable[tuple], schema: str, parts: int = 3) -> DataFrame:

@@ -16,9 +16,11 @@ from tests.llm import corpus
 
 TRICKY = [
     *["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "'s", "'LL", "İ", "ΟΔΟΣ", "e\u0301"],
-    *[" ", "  ", "\n", "\xa0", "\x85", "\x1c", "\u2028", "\u200b", "aaaaaaa", "....", "12", "the", ","],
+    *[" ", "  ", "\n", "\xa0", "\x85", "\x1c", "\u2028", "\u200b"],
+    *["aaaaaaa", "....", "12", "the", ","],
     *[" éß", " ς", " \u0345", " ª", " ʰ", " жи"],
 ]
+tricky_texts = st.lists(st.sampled_from(TRICKY) | st.text(max_size=4)).map("".join)
 
 
 def path_of(name: str) -> Path:
@@ -36,7 +38,7 @@ def round_trip(library: Tokenizer, text: str | None) -> tuple[list[int], str]:
 
 
 @settings(deadline=None, database=None, max_examples=200)
-@given(st.lists(st.lists(st.sampled_from(TRICKY) | st.text(max_size=4)).map("".join), min_size=1, max_size=5))
+@given(st.lists(tricky_texts, min_size=1, max_size=5))
 def test_any_text_is_encoded_as_by_the_library(both, texts):
     vocabulary, library = both
     (ids,) = vocabulary.encode(pa.array(texts, pa.string()))

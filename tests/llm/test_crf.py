@@ -20,7 +20,7 @@ def test_marginals_and_best_paths_are_those_of_all_paths():
     for start, end in zip(lines, lines[1:]):
         paths, places = list(product(range(3), repeat=end - start)), np.arange(start, end)
         weights = np.exp(
-            [scores[path, places].sum() + transitions[(3, *path[:-1]), path].sum() for path in paths]
+            [(scores[path, places] + transitions[(3, *path[:-1]), path]).sum() for path in paths]
         )
         for path, share in zip(paths, weights / weights.sum(), strict=True):
             marginals[path, places] += share

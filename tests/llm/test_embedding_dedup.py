@@ -36,7 +36,7 @@ def test_links_are_exact(spark, dimension, threshold, block_size, cell_size):
     least = corpus.least_connected(range(560), np.argwhere(linked).tolist())
     options = {"threshold": threshold, "block_size": block_size, "cell_size": cell_size}
     assert outcome(spark, enumerate(vectors.tolist()), **options) == {
-        number: (linked[number].sum() - 1, least[number], least[number] == number) for number in least
+        row: (linked[row].sum() - 1, least[row], least[row] == row) for row in least
     }
 
 

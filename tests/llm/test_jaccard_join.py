@@ -65,7 +65,8 @@ def test_a_group_of_near_copies_is_joined_with_one_comparison_each(spark):
         compared.append(pairs.count())
         return pairs
 
-    entries = candidates.viable(corpus.table(spark, rows, "key long, id long, size long, reach long"))
+    listed = corpus.table(spark, rows, "key long, id long, size long, reach long")
+    entries = candidates.viable(listed)
     with Scratch(spark) as scratch:
         groups = candidates.linked_groups(entries, verify, scratch)
         assert corpus.by_id(groups, "component", key="id") == dict.fromkeys(range(2000), 0)

@@ -50,7 +50,7 @@ def test_every_stretch_of_the_schedule_has_the_weights(spark):
     so_far = Counter()
     for source in {piece.slot: rows[piece.doc_id][2] for piece in pieces}.values():
         so_far[source] += 1
-        assert all(abs(so_far[name] - share * so_far.total()) < 6 for name, share in weights.items())
+        assert all(abs(so_far[name] - weights[name] * so_far.total()) < 6 for name in weights)
     assert so_far == {"a": 375, "b": 125, "c": 750}
 
     whole = Counter(row.source for row in mixing.mixed_documents(mix, docs).collect())
@@ -60,6 +60,7 @@ def test_every_stretch_of_the_schedule_has_the_weights(spark):
 def test_the_mix_depends_on_the_seed_and_not_on_the_layout(spark):
     def pieces(parts: int, seed: int) -> list:
         docs = corpus.table(spark, rows_of({"a": 900, "b": 4000}), SCHEMA, parts)
-        return sorted(mixing.mix_sources(docs, mixing.cyclic_weights([1]), seed=seed).pieces.collect())
+        mix = mixing.mix_sources(docs, mixing.cyclic_weights([1]), seed=seed)
+        return sorted(mix.pieces.collect())
 
     assert pieces(1, 0) == pieces(5, 0) != pieces(5, 1)

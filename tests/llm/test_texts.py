@@ -50,7 +50,7 @@ def test_segments_hold_every_window_once_under_one_key(texts, anchor, extra):
         for at in range(start, end - length + 1):
             assert key_of.setdefault(data[at : at + length], key) == key
             seen.append(data[at : at + length])
-    assert seen == [text[at : at + length] for text in texts for at in range(len(text) - length + 1)]
+    assert seen == [text[at:][:length] for text in texts for at in range(len(text) - length + 1)]
 
 
 def test_touching_spans_merge_within_a_text_only():
