@@ -31,13 +31,16 @@ class Lookup(NamedTuple):
     row_id: str | None = None
 
 
-def join_all(rows: DataFrame, lookups: Sequence[Lookup], row_id: str = "id") -> DataFrame:
+def join_all(
+    rows: DataFrame, lookups: Sequence[Lookup], row_id: str = "id", limit: int | None = None
+) -> DataFrame:
     """Join each lookup in turn to ``rows``, which the column ``row_id`` tells apart.
 
     The key columns are read first, to find the heavy keys on either side. Their rows are dealt into
     parts, and their partners are repeated for each part. Without such keys these are plain joins.
+    No key is heavy that stays within ``limit`` rows, by default the session's group limit.
     """
-    parts = _heavy_keys(rows, lookups)
+    parts = _heavy_keys(rows, lookups, limit or group_limit(rows.sparkSession))
     for index, lookup in enumerate(lookups):
         rows = _join(rows, row_id, lookup, parts[index, "left"], parts[index, "right"])
     return rows
@@ -49,10 +52,12 @@ def _key_hash(lookup: Lookup) -> Column:
     return F.xxhash64(*[F.col(key).try_cast(columns[key].dataType) for key in lookup.keys])
 
 
-def _heavy_keys(rows: DataFrame, lookups: Sequence[Lookup]) -> dict[tuple[int, str], Parts]:
+def _heavy_keys(
+    rows: DataFrame, lookups: Sequence[Lookup], limit: int
+) -> dict[tuple[int, str], Parts]:
     """The keys to salt, by position of the lookup and side of the join.
 
-    A key is heavy if it has more rows than the group limit and than a shuffle partition has on
+    A key is heavy if it has more rows than ``limit`` and than a shuffle partition has on
     average. A side therefore has fewer heavy keys than there are partitions, and all are salted.
     Rows are first counted per bucket of keys, which shuffles next to nothing, and single keys only
     in the heavy buckets.
@@ -66,7 +71,7 @@ def _heavy_keys(rows: DataFrame, lookups: Sequence[Lookup]) -> dict[tuple[int, s
     keys = stack(side.toDF("side", "lookup", "key") for side in sides)
 
     spark, parts = rows.sparkSession, defaultdict(dict)
-    partitions, limit = int(spark.conf.get("spark.sql.shuffle.partitions")), group_limit(spark)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = keys.withColumn("bucket", F.pmod("key", F.lit(max(FEWEST_BUCKETS, 8 * partitions))))
     bucket, heavy = ["lookup", "side", "bucket"], F.col("count") > F.col("most")
     average = F.sum("count").over(Window.partitionBy("lookup", "side")) / partitions

@@ -53,7 +53,8 @@ def test_a_result_is_stored_under_the_name_of_its_job(tiny_dir, store):
     assert_same(store.read("favourite_backtest"), stated_result("favourite_backtest", tiny_dir))
 
 
-@pytest.mark.parametrize("name", cli.jobs())
+# Scoring needs a saved run, so it is reached through saved_run_picks.
+@pytest.mark.parametrize("name", [name for name in cli.jobs() if name != "score_saved_run"])
 def test_every_job_copes_with_empty_tables(spark, empty_dir, run_ahead, name):
     rows = run_ahead(lambda job: cli.jobs()[job](spark, empty_dir).collect())
     assert len(rows) == ROWS_WITHOUT_DATA.get(name, 0)
