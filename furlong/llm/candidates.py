@@ -8,7 +8,7 @@ An *entry* puts the item ``id`` on the list ``key``. Two items of a list are can
 from collections.abc import Callable
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from furlong.llm.components import components, with_component
@@ -78,8 +78,22 @@ def viable(entries: DataFrame) -> DataFrame:
     )
 
 
-def _pairs_across_groups(entries: DataFrame, scratch: Scratch) -> DataFrame:
-    """All candidates that differ in ``group``. The largest group of a list never meets itself."""
+def rarest_first(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Entries under each set's rarest tokens, of which two similar sets have one in common."""
+    numerator, denominator = threshold.as_integer_ratio()
+    tokens = sets.select("id", "size", F.explode("tokens").alias("key"))
+    passed = F.row_number().over(Window.partitionBy("id").orderBy("count", "key")) - 1
+    reach = F.expr(f"rest * {numerator + denominator} div {numerator} - size")
+    return (
+        with_summary(tokens, tokens.groupBy("key").count(), ["key"], "id")
+        .withColumn("rest", F.col("size") - passed)
+        .where((F.col("rest") * denominator >= F.col("size") * numerator) & (F.col("count") > 1))
+        .select("key", "id", "size", reach.alias("reach"))
+    )
+
+
+def _on_mixed_lists(entries: DataFrame, scratch: Scratch) -> DataFrame:
+    """The entries of lists that have more than one ``group``, and how those lists are tiled."""
     lists = (
         entries.groupBy("key", "group")
         .count()
@@ -90,7 +104,7 @@ def _pairs_across_groups(entries: DataFrame, scratch: Scratch) -> DataFrame:
     entry = F.struct(
         "id", "size", "reach", "group", (F.col("group") == F.col("largest.group")).alias("inside")
     )
-    mixed = scratch.table(
+    return scratch.table(
         with_summary(entries, lists, ["key"], "id").select(
             "key",
             entry.alias("entry"),
@@ -99,6 +113,10 @@ def _pairs_across_groups(entries: DataFrame, scratch: Scratch) -> DataFrame:
         )
     )
 
+
+def _pairs_across_groups(mixed: DataFrame, scratch: Scratch) -> DataFrame:
+    """All candidates that differ in ``group``. The largest group of a list never meets itself."""
+
     def tiled(rows: DataFrame, dealt: str, repeated: str, name: str) -> DataFrame:
         return rows.select(
             "key",
@@ -116,25 +134,44 @@ def _pairs_across_groups(entries: DataFrame, scratch: Scratch) -> DataFrame:
 
 def all_links(entries: DataFrame, verify: Verify, scratch: Scratch) -> DataFrame:
     """Every linked pair among ``viable`` entries, once."""
-    return verify(_pairs_across_groups(entries.withColumn("group", F.col("id")), scratch))
+    apart = _on_mixed_lists(entries.withColumn("group", F.col("id")), scratch)
+    return verify(_pairs_across_groups(apart, scratch))
+
+
+def _spokes(entries: DataFrame) -> DataFrame:
+    hub = F.col("hub")
+    fitting = entries.where((F.col("id") != hub["id"]) & _fit(F.struct("size", "reach"), hub))
+    return _as_pairs(fitting, F.col("id"), hub["id"])
 
 
-def linked_groups(entries: DataFrame, verify: Verify, scratch: Scratch) -> DataFrame:
+def linked_groups(
+    entries: DataFrame,
+    verify: Verify,
+    scratch: Scratch,
+    relist: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """The components that ``all_links`` would give, found without most of those links.
 
     First every entry is compared with the hub of its list, which joins a group of near copies in
     linear work. Then all candidates that are still in different groups are compared. Only pairs
-    that are connected already are skipped, so the components are exact.
+    that are connected already are skipped, so no connection is lost.
+
+    Where lists also gather many items that narrowly fail to link, ``relist`` can take the ids that
+    are undecided after the hubs and put them on sharper lists, which must miss no link among them.
     """
-    hub = F.col("hub")
-    others = entries.where(F.col("id") != hub["id"])
-    spokes = others.where(_fit(F.struct("size", "reach"), hub))
-    links = verify(_as_pairs(spokes, F.col("id"), hub["id"]))
-    groups = components(links.select("left", "right"), scratch)
-
-    grouped = scratch.table(with_component(others.drop("hub"), "id", groups, "group"))
-    remaining = _pairs_across_groups(grouped, scratch)
-    if remaining.isEmpty():
-        return groups
-    links = scratch.table(verify(remaining).select("left", "right"))
-    return groups if links.isEmpty() else components(groups.union(links), scratch)
+
+    def undecided(entries: DataFrame, groups: DataFrame) -> DataFrame:
+        others = entries.where(F.col("id") != F.col("hub.id")).drop("hub")
+        grouped = scratch.table(with_component(others, "id", groups, "group"))
+        return _on_mixed_lists(grouped, scratch)
+
+    def extended(groups: DataFrame, pairs: DataFrame) -> DataFrame:
+        return components(groups.union(verify(pairs).select("left", "right")), scratch)
+
+    groups = components(verify(_spokes(entries)).select("left", "right"), scratch)
+    mixed = undecided(entries, groups)
+    if relist and not mixed.isEmpty():
+        entries = scratch.table(viable(relist(mixed.select("entry.id"))))
+        groups = extended(groups, _spokes(entries))
+        mixed = undecided(entries, groups)
+    return groups if mixed.isEmpty() else extended(groups, _pairs_across_groups(mixed, scratch))

@@ -7,8 +7,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from furlong.llm.frames import batch_bytes
 from furlong.session import Scratch
 
+_BYTES_PER_LINK = 16
+
 
 def least_reachable(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Join the groups of linked nodes in memory. A node's label is the least node of its group."""
@@ -24,18 +27,29 @@ def least_reachable(labels: np.ndarray, left: np.ndarray, right: np.ndarray) ->
             labels = jumped
 
 
-def _contracted(links: DataFrame) -> DataFrame:
-    """Replace the links of each batch by stars around their least nodes."""
+def _contracted(links: DataFrame, limit: int) -> DataFrame:
+    """Replace about ``limit`` links at a time by stars around their least nodes."""
 
-    def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def lots(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+        lot = []
         for batch in batches:
-            ends = np.concatenate([column.to_numpy() for column in batch.columns])
+            lot.append(batch)
+            if sum(map(len, lot)) >= limit:
+                yield lot
+                lot = []
+        if lot:
+            yield lot
+
+    def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lot in map(pa.Table.from_batches, lots(batches)):
+            ends = np.concatenate([column.to_numpy() for column in lot.columns])
             nodes, local = np.unique(ends, return_inverse=True)
             parents = nodes[least_reachable(np.arange(len(nodes)), *np.split(local, 2))]
             leaves = parents != nodes
             yield pa.record_batch({"id": nodes[leaves], "parent": parents[leaves]})
 
-    return links.mapInArrow(stars, "id long, parent long")
+    tasks = links.count() // limit + 1
+    return links.coalesce(tasks).mapInArrow(stars, "id long, parent long")
 
 
 def components(links: DataFrame, scratch: Scratch) -> DataFrame:
@@ -45,8 +59,9 @@ def components(links: DataFrame, scratch: Scratch) -> DataFrame:
     other parents to its least one, until only stars are left. That takes few rounds even for long
     chains, and the number of edges never grows. Each round is written to the shared folder.
     """
+    limit = batch_bytes(links.sparkSession) // _BYTES_PER_LINK + 1
     while True:
-        edges = scratch.table(_contracted(links))
+        edges = scratch.table(_contracted(scratch.table(links), limit))
         ends = edges.select(F.explode(F.array("id", "parent")).alias("id"), "parent")
         parents = scratch.table(
             ends.groupBy("id").agg(F.min("parent").alias("least"), F.max("parent").alias("most"))

@@ -22,6 +22,9 @@ DEFAULT_BATCH_BYTES = 8 << 20
 # So much text, with the arrays that are derived from it, stays in a processor's cache.
 SLICE_BYTES = 256 << 10
 
+# A key with no more rows than this is not worth salting.
+LIGHT_KEY_ROWS = 1000
+
 Rows = TypeVar("Rows", pa.RecordBatch, pa.Array)
 Columns = Mapping[str, np.ndarray | pa.Array]
 
@@ -140,7 +143,7 @@ def only_kept(docs: DataFrame, decisions: DataFrame) -> DataFrame:
 
 def with_summary(rows: DataFrame, summary: DataFrame, keys: list[str], spread_by: str) -> DataFrame:
     """The rows whose keys are in ``summary``, with its columns. Heavy keys are salted."""
-    return join_all(rows, [Lookup(summary, keys, "inner")], spread_by)
+    return join_all(rows, [Lookup(summary, keys, "inner")], spread_by, LIGHT_KEY_ROWS)
 
 
 def with_list(docs: DataFrame, items: DataFrame, name: str) -> DataFrame:

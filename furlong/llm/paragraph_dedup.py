@@ -6,7 +6,9 @@ paragraph too. That only proposes boundaries; what is removed is decided as foll
 
 Paragraphs that agree in a band of their MinHash signatures are candidates, and are linked if the
 exact Jaccard similarity of their shingles reaches the threshold. Of each connected component the
-first paragraph stays. Shingles and their sets are identified by 64-bit fingerprints.
+first paragraph stays. Variants that are just too different collide as well, so those that a bucket
+leaves undecided are paired only if they share one of their rarest shingles, as any similar two do.
+Shingles and their sets are identified by 64-bit fingerprints.
 """
 
 import math
@@ -150,7 +152,11 @@ def _clusters(paragraphs: DataFrame, width: int, threshold: float, scratch: Scra
     sets = frames.with_fields(texts, tokens, ["text"], "tokens array<long>")
     sets = scratch.table(sets.select("id", "size", "tokens"))
     verify = partial(candidates.verify_jaccard, sets=sets, threshold=share)
-    return candidates.linked_groups(entries, verify, scratch)
+
+    def relist(ids: DataFrame) -> DataFrame:
+        return scratch.table(candidates.rarest_first(sets.join(ids, "id", "left_semi"), share))
+
+    return candidates.linked_groups(entries, verify, scratch, relist)
 
 
 def repeated_paragraphs(
