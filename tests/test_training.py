@@ -91,9 +91,9 @@ def test_boosted_fit(spark, sample_dir, store, test_ids):
 
 
 @pytest.mark.parametrize("job", [training.boosted_fit, end_to_end.train_to_picks])
-def test_models_split_only_on_the_given_features(spark, tiny_dir, store, job):
+def test_models_split_only_on_the_given_features(spark, sample_dir, store, job):
     settings = replace(QUICK, features=("win_odd", "month"), random_trials=1, max_trees=3)
-    job(spark, tiny_dir, store.path, settings)
+    job(spark, sample_dir, store.path, settings)
     saved = ModelStore(store).load_ensemble("normal")
     assert saved.features == ["win_odd", "month"]
     assert {"win_odd"} <= set(used_features(saved.models)) <= {"win_odd", "month"}
