@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from furlong.llm import arrays
 from furlong.operators.joins import Lookup, join_all
-from furlong.session import int_setting
+from furlong.session import int_setting, sized
 
 BATCH_SETTING = "spark.furlong.llm.batchBytes"
 DEFAULT_BATCH_BYTES = 8 << 20
@@ -135,9 +135,12 @@ def named(docs: DataFrame, *columns: Column | str) -> DataFrame:
 
 
 def only_kept(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """The documents, without those that ``decisions`` lists as not ``kept``."""
+    """The documents, without those that ``decisions`` lists as not ``kept``.
+
+    Their ids are stored first. Spark then knows their size, and shuffles no text if that is small.
+    """
     name = unused_name()
-    dropped = decisions.where(~F.col("kept")).select(F.col("doc_id").alias(name))
+    dropped = sized(decisions.where(~F.col("kept")).select(F.col("doc_id").alias(name)))
     return docs.join(dropped, F.col("doc_id") == F.col(name), "left_anti")
 
 

@@ -39,3 +39,12 @@ def test_groups_are_the_same_whichever_digests_are_heavy(spark, small_batches, c
 def test_length_is_counted_in_code_points(spark):
     docs = corpus.documents(spark, {1: "𝒳y", 2: "𝒳 y", 3: " 𝒳y"})
     assert corpus.by_id(exact_dedup.drop_exact_duplicates(docs), "text") == {2: "𝒳 y"}
+
+
+def test_a_few_removals_from_many_documents_shuffle_no_text(spark, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "256k"})
+    docs = spark.range(250_000).selectExpr("id AS doc_id", "string(id % 230000) AS text")
+    kept = exact_dedup.drop_exact_duplicates(docs)
+    kept.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    assert kept.count() == 230_000
