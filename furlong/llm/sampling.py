@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructType
+from pyspark.sql.types import StructType
 
 from furlong.session import small_table
 
@@ -11,22 +11,23 @@ def sample_per_class(rows: DataFrame, label: str, limit: int) -> DataFrame:
     """At most ``limit`` distinct rows, shared equally among the classes in the column ``label``.
 
     Rows are drawn by a hash of their content, so the sample does not depend on their order or
-    partitioning. It has that ``draw`` and the ``class_size``. A first cut on the hash leaves a few
-    times the quota of each class, and only those rows are shuffled.
+    partitioning. It has that ``draw`` and the ``class_size``, copies included. A first cut on the
+    hash leaves a few times the quota of each class, and only those rows are shuffled. That cut goes
+    by the number of distinct rows, so a large group of copies does not crowd out its class.
     """
-    classes = rows.groupBy(label).count().take(limit + 1)
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit("sample"), *rows.columns), 11) / 2.0**53
+    drawn = rows.withColumn("draw", draw)
+    counts = drawn.groupBy(label).agg(F.count("*").cast("double"), F.approx_count_distinct("draw"))
+    classes = counts.take(limit + 1)
     if len(classes) > limit:
         raise ValueError(f"a sample of {limit} rows cannot hold every {label}")
     quota = limit // max(len(classes), 1)
-    schema = StructType([rows.schema[label]]).add("class_size", DoubleType())
-    sizes = small_table(rows.sparkSession, [(name, float(n)) for name, n in classes], schema)
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit("sample"), *rows.columns), 11) / 2.0**53
+    schema = StructType([rows.schema[label]]).add("class_size", "double").add("variety", "long")
     return (
-        rows.withColumn("draw", draw)
-        .join(F.broadcast(sizes), label)
-        .where(F.col("draw") * F.col("class_size") < 2 * quota + 32)
+        drawn.join(F.broadcast(small_table(rows.sparkSession, classes, schema)), label)
+        .where(F.col("draw") * F.col("variety") < 2 * quota + 32)
         .distinct()
         .withColumn("place", F.row_number().over(Window.partitionBy(label).orderBy("draw")))
         .where(F.col("place") <= quota)
-        .drop("place")
+        .drop("place", "variety")
     )
