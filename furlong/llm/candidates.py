@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from furlong.llm.components import components, with_component
-from furlong.llm.frames import with_summary
+from furlong.llm.frames import LIGHT_KEY_ROWS, with_summary
+from furlong.operators.joins import Lookup, join_all
 from furlong.session import Scratch
 
 Verify = Callable[[DataFrame], DataFrame]
@@ -29,11 +30,17 @@ def exact_share(threshold: float) -> Fraction:
 
 
 def with_sides(pairs: DataFrame, items: DataFrame) -> DataFrame:
-    """Add the columns of both items of each pair, as the structs ``a`` and ``b``."""
+    """Add the columns of both items of each pair, as the structs ``a`` and ``b``.
+
+    The hub of a large group is in very many pairs. Pairs are counted to salt those, so store them.
+    """
     details = F.struct(*[name for name in items.columns if name != "id"])
-    for side, name in (("right", "b"), ("left", "a")):
-        pairs = pairs.join(items.select(F.col("id").alias(side), details.alias(name)), side)
-    return pairs
+    sides = [
+        Lookup(items.select(F.col("id").alias(side), details.alias(name)), [side], "inner")
+        for side, name in (("right", "b"), ("left", "a"))
+    ]
+    told_apart = pairs.withColumn("pair", F.xxhash64("left", "right"))
+    return join_all(told_apart, sides, "pair", LIGHT_KEY_ROWS).drop("pair")
 
 
 def verify_jaccard(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -138,10 +145,10 @@ def all_links(entries: DataFrame, verify: Verify, scratch: Scratch) -> DataFrame
     return verify(_pairs_across_groups(apart, scratch))
 
 
-def _spokes(entries: DataFrame) -> DataFrame:
+def _spokes(entries: DataFrame, scratch: Scratch) -> DataFrame:
     hub = F.col("hub")
     fitting = entries.where((F.col("id") != hub["id"]) & _fit(F.struct("size", "reach"), hub))
-    return _as_pairs(fitting, F.col("id"), hub["id"])
+    return scratch.table(_as_pairs(fitting, F.col("id"), hub["id"]))
 
 
 def linked_groups(
@@ -168,10 +175,10 @@ def linked_groups(
     def extended(groups: DataFrame, pairs: DataFrame) -> DataFrame:
         return components(groups.union(verify(pairs).select("left", "right")), scratch)
 
-    groups = components(verify(_spokes(entries)).select("left", "right"), scratch)
+    groups = components(verify(_spokes(entries, scratch)).select("left", "right"), scratch)
     mixed = undecided(entries, groups)
     if relist and not mixed.isEmpty():
         entries = scratch.table(viable(relist(mixed.select("entry.id"))))
-        groups = extended(groups, _spokes(entries))
+        groups = extended(groups, _spokes(entries, scratch))
         mixed = undecided(entries, groups)
     return groups if mixed.isEmpty() else extended(groups, _pairs_across_groups(mixed, scratch))

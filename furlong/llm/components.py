@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furlong.llm.frames import batch_bytes
+from furlong.llm.frames import batch_bytes, with_summary
 from furlong.session import Scratch
 
 _BYTES_PER_LINK = 16
@@ -70,12 +70,20 @@ def components(links: DataFrame, scratch: Scratch) -> DataFrame:
             return parents.select("id", F.col("least").alias("component"))
         above = parents.select(F.col("id").alias("parent"), F.col("least").alias("grandparent"))
         moved = F.when(F.col("parent") == F.col("least"), F.col("id")).otherwise(F.col("least"))
-        links = (
-            edges.join(parents, "id").join(above, "parent").select(moved.alias("id"), "grandparent")
-        )
+        raised = with_summary(edges, above, ["parent"], "id").join(parents, "id")
+        links = raised.select(moved.alias("id"), "grandparent")
+
 
+def with_component(
+    rows: DataFrame, key: str, found: DataFrame, name: str, spread_by: str | None = None
+) -> DataFrame:
+    """Add ``name``: the component of the node ``key``, which is its own if it has no links.
 
-def with_component(rows: DataFrame, key: str, found: DataFrame, name: str) -> DataFrame:
-    """Add ``name``: the component of the node ``key``, which is its own if it has no links."""
+    If very many rows can have one node, ``spread_by`` names a column to salt them by.
+    """
     labels = found.select(F.col("id").alias(key), F.col("component").alias(name))
-    return rows.join(labels, key, "left").withColumn(name, F.coalesce(name, key))
+    if spread_by is None:
+        labelled = rows.join(labels, key, "left")
+    else:
+        labelled = with_summary(rows, labels, [key], spread_by, "left")
+    return labelled.withColumn(name, F.coalesce(name, key))

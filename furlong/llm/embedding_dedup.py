@@ -233,7 +233,7 @@ def near_duplicate_vectors(
         )
         component = F.coalesce("least", "vec_id")
         return sized(
-            rows.join(outcomes, "digest", "left")
+            frames.with_summary(rows, outcomes, ["digest"], "vec_id", "left")
             .fillna({"copies": 1, "partners": 0})
             .select(
                 "vec_id",

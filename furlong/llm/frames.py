@@ -144,9 +144,11 @@ def only_kept(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     return docs.join(dropped, F.col("doc_id") == F.col(name), "left_anti")
 
 
-def with_summary(rows: DataFrame, summary: DataFrame, keys: list[str], spread_by: str) -> DataFrame:
-    """The rows whose keys are in ``summary``, with its columns. Heavy keys are salted."""
-    return join_all(rows, [Lookup(summary, keys, "inner")], spread_by, LIGHT_KEY_ROWS)
+def with_summary(
+    rows: DataFrame, summary: DataFrame, keys: list[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join a ``summary`` that has one row per key. Heavy keys are salted by ``spread_by``."""
+    return join_all(rows, [Lookup(summary, keys, how)], spread_by, LIGHT_KEY_ROWS)
 
 
 def with_list(docs: DataFrame, items: DataFrame, name: str) -> DataFrame:

@@ -72,6 +72,7 @@ class _Index:
             raise ValueError("width and orders must be at least 1")
         self.threshold: Fraction = candidates.exact_share(threshold)
         self.orders = orders
+        self.scratch = scratch
         docs = frames.named(frames.one_per_id(docs), frames.text())
 
         def set_sizes(column: pa.Array) -> frames.Columns:
@@ -138,8 +139,9 @@ class _Index:
         ]
         if filters:
             further = self.sets.select("id", F.slice("prefixes", 2, len(filters)).alias("prefixes"))
-            pairs = candidates.with_sides(pairs, further).where(reduce(and_, filters))
-        return candidates.verify_jaccard(pairs.select("left", "right"), self.sets, self.threshold)
+            passed = candidates.with_sides(pairs, further).where(reduce(and_, filters))
+            pairs = self.scratch.table(passed.select("left", "right"))
+        return candidates.verify_jaccard(pairs, self.sets, self.threshold)
 
 
 def similar_pairs(
@@ -170,7 +172,7 @@ def similarity_groups(
         index = _Index(docs, width, threshold, orders, scratch)
         groups = candidates.linked_groups(index.entries, index.verify, scratch)
         return sized(
-            with_component(index.members, "set_id", groups, "component_id").select(
+            with_component(index.members, "set_id", groups, "component_id", "doc_id").select(
                 "doc_id",
                 "n_shingles",
                 "component_id",

@@ -58,8 +58,9 @@ class Mix(NamedTuple):
 
 
 def _of_source(sizes: DataFrame, sources: DataFrame) -> DataFrame:
-    sources = sources.withColumnRenamed("source", "name")
-    return sizes.join(sources, F.col("source").eqNullSafe(F.col("name"))).drop("name")
+    """Add the columns of each document's source. Inside a struct, null is a key like any other."""
+    sizes, sources = (rows.withColumn("key", F.struct("source")) for rows in (sizes, sources))
+    return frames.with_summary(sizes, sources.drop("source"), ["key"], "doc_id").drop("key")
 
 
 def _targets(sizes: DataFrame, weights: Weights, share: float, max_epochs: int) -> DataFrame:

@@ -181,7 +181,8 @@ def repeated_paragraphs(
         paragraphs = _paragraphs(docs, width, min_words, bands, rows, scratch)
         clusters = _clusters(paragraphs, width, threshold, scratch)
         places = paragraphs.select("id", "doc_id", "start", "end")
-        members = scratch.table(with_component(places, "id", clusters, "cluster").drop("id"))
+        clustered = with_component(places, "id", clusters, "cluster", "doc_id")
+        members = scratch.table(clustered.drop("id"))
         firsts = members.groupBy("cluster").agg(
             F.min(F.struct("doc_id", "start", "end")).alias("first")
         )
