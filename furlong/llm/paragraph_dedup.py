@@ -8,7 +8,10 @@ Paragraphs that agree in a band of their MinHash signatures are candidates, and
 exact Jaccard similarity of their shingles reaches the threshold. Of each connected component the
 first paragraph stays. Variants that are just too different collide as well, so those that a bucket
 leaves undecided are paired only if they share one of their rarest shingles, as any similar two do.
-Shingles and their sets are identified by 64-bit fingerprints.
+
+A passage has no boundaries of its own where the text around it recurs too, as in a document that
+has a copy. Identical passages are therefore also found by windows as long as the shortest
+paragraph. Windows, shingles and their sets are identified by 64-bit fingerprints.
 """
 
 import math
@@ -17,7 +20,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from furlong.llm import arrays, candidates, frames
@@ -67,8 +70,8 @@ def band_keys(shingles: np.ndarray, offsets: np.ndarray, bands: int, rows: int)
     return keys.T.view(np.int64)
 
 
-def _anchors(ids: np.ndarray, texts: Texts) -> frames.Columns:
-    """The anchors of each text, numbered in order, with the words that each of them covers."""
+def _anchored(texts: Texts) -> tuple[Spans, np.ndarray, np.ndarray, np.ndarray]:
+    """The words, a hash of the run that each begins, and the anchors' first words and offsets."""
     words = texts.words()
     hashes = texts.lowered().hashes(words.starts, words.ends)
     keys, runs = anchored_segments(hashes, words.offsets, _RUN_WORDS, _ANCHOR_WORDS)
@@ -76,15 +79,68 @@ def _anchors(ids: np.ndarray, texts: Texts) -> frames.Columns:
     first = runs.starts.copy()
     for _ in range(_RUN_WORDS - _ANCHOR_WORDS):
         first += hashed[first] != keys
-    row = arrays.owners(runs.offsets)
+    return words, hashed, first, runs.offsets
+
+
+def _anchors(ids: np.ndarray, texts: Texts) -> frames.Columns:
+    """The anchors of each text, numbered in order, with the words that each of them covers."""
+    words, hashed, first, offsets = _anchored(texts)
+    row = arrays.owners(offsets)
     return {
-        "key": keys,
+        "key": hashed[first],
         "doc_id": ids[row],
-        "number": np.arange(len(keys)) - runs.offsets[row],
+        "number": np.arange(len(first)) - offsets[row],
         "word": first - words.offsets[row],
     }
 
 
+def _windows(ids: np.ndarray, texts: Texts, min_words: int) -> frames.Columns:
+    """The shortest series of anchors, from each and up to each, that cover ``min_words``."""
+    words, hashed, first, offsets = _anchored(texts)
+    row, reach = arrays.owners(offsets), max(min_words - _ANCHOR_WORDS, 0)
+    every, ahead = np.arange(len(first)), np.searchsorted(first, first + reach)
+    passed = every[~np.isin(every, ahead)]
+    behind = np.searchsorted(first, first[passed] - reach, side="right") - 1
+    left, right = np.append(every, behind), np.append(ahead, passed)
+    row = np.append(row, row[passed])
+    inside = (left >= offsets[row]) & (right < offsets[row + 1])
+    left, right, row = first[left[inside]], first[right[inside]], row[inside]
+    totals = arrays.offsets_of(hashed)
+    return {
+        "key": totals[right + 1] - totals[left],
+        "doc_id": ids[row],
+        "start": words.starts[left] - texts.offsets[row],
+        "end": words.ends[right + _ANCHOR_WORDS - 1] - texts.offsets[row],
+    }
+
+
+def _after_first(places: DataFrame, key: str) -> DataFrame:
+    """The places that begin after the first one of their ``key`` has ended, and its document."""
+    firsts = places.groupBy(key).agg(F.min(F.struct("doc_id", "end")).alias("first"))
+    later = (F.col("doc_id") != F.col("first.doc_id")) | (F.col("start") >= F.col("first.end"))
+    return (
+        frames.with_summary(places, firsts, [key], "doc_id")
+        .where(later)
+        .select("doc_id", "start", "end", F.col("first.doc_id").alias("first_doc_id"))
+    )
+
+
+def _identical_passages(docs: DataFrame, min_words: int) -> DataFrame:
+    """The stretches covered by ``_windows`` that also stand in an earlier place."""
+    windows = partial(_windows, min_words=min_words)
+    in_order = Window.partitionBy("doc_id", "first_doc_id").orderBy("start")
+    opens = F.col("start") > F.lag("end", default=-1).over(in_order)
+    with Scratch(docs.sparkSession) as scratch:
+        places = repeated_keys(docs, windows, "key long, doc_id long, start int, end int")
+        return sized(
+            _after_first(scratch.table(places), "key")
+            .withColumn("passage", F.count_if(opens).over(in_order))
+            .groupBy("doc_id", "first_doc_id", "passage")
+            .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+            .drop("passage")
+        )
+
+
 def _paragraph_spans(texts: Texts, recurring: pa.Array, min_words: int) -> Spans:
     """Lines, and unbroken series of ``recurring`` anchors, that have at least ``min_words``."""
     words = texts.words()
@@ -170,28 +226,21 @@ def repeated_paragraphs(
 
     The paragraph that stays is the component's first, by document id and then by place; others
     stay only if they overlap it. Identical paragraphs are always found, and a pair at the threshold
-    with probability ``recall``. A passage that two otherwise different texts have verbatim is a
-    paragraph wherever it stands, if it is ten words longer than ``min_words``.
+    with probability ``recall``. A passage that repeats verbatim is found whatever surrounds it, if
+    it is ten words longer than ``min_words``. The ranges may overlap.
     """
     if width < 1 or min_words < 1:
         raise ValueError("width and min_words must be at least 1")
     bands, rows = tune_bands(float(candidates.exact_share(threshold)), recall)
     docs = frames.named(frames.one_per_id(docs), frames.text())
+    identical = _identical_passages(docs, min_words)
     with Scratch(docs.sparkSession) as scratch:
         paragraphs = _paragraphs(docs, width, min_words, bands, rows, scratch)
         clusters = _clusters(paragraphs, width, threshold, scratch)
         places = paragraphs.select("id", "doc_id", "start", "end")
         clustered = with_component(places, "id", clusters, "cluster", "doc_id")
         members = scratch.table(clustered.drop("id"))
-        firsts = members.groupBy("cluster").agg(
-            F.min(F.struct("doc_id", "start", "end")).alias("first")
-        )
-        later = (F.col("doc_id") != F.col("first.doc_id")) | (F.col("start") >= F.col("first.end"))
-        return sized(
-            frames.with_summary(members, firsts, ["cluster"], "doc_id")
-            .where(later)
-            .select("doc_id", "start", "end", F.col("first.doc_id").alias("first_doc_id"))
-        )
+        return sized(_after_first(members, "cluster").unionByName(identical))
 
 
 def _remove(column: pa.Array, spans: pa.Array) -> frames.Columns:

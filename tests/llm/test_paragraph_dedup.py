@@ -63,3 +63,33 @@ def test_passages_are_found_wherever_they_are_pasted(spark, small_batches):
         assert " ".join(removed) in passage and len(removed) >= 40 and firsts == [number]
     assert results.pop(301)[0] == "Heading\n\nFooter"
     assert results == {doc_id: (texts[doc_id], [], []) for doc_id in results}
+
+
+def pasted(draw: random.Random, passage: str) -> str:
+    return f"{corpus.prose(draw, 70)} {passage} {corpus.prose(draw, 70)}"
+
+
+def kept_texts(spark, texts: dict[int, str]) -> dict[int, str]:
+    found = paragraph_dedup.remove_repeated_paragraphs(corpus.documents(spark, texts))
+    return corpus.by_id(found, "kept_text")
+
+
+def lost_its_passage(text: str, kept: str) -> bool:
+    """Whether the host is whole, and at most five words are left of each end of its passage."""
+    before, after = text.split(), kept.split()
+    return (after[:70], after[-70:]) == (before[:70], before[-70:]) and len(after) <= 150
+
+
+def test_passages_are_found_when_the_text_around_them_recurs(spark, small_batches):
+    draw = random.Random(9)
+    a, b, c, inner = (corpus.prose(draw, 60, "south") for _ in range(4))
+    head, middle, tail = (corpus.prose(draw, n_words, "south") for n_words in (35, 20, 18))
+    outer = " ".join([corpus.prose(draw, 30, "east"), inner, corpus.prose(draw, 30, "east")])
+    passages = {1: a, 2: a, 11: b, 12: b, 21: c, 22: c, 31: outer, 32: outer, 33: inner}
+    passages |= {40: f"{middle} {tail}", 41: f"{head} {middle}", 42: f"{head} {middle}"}
+    texts = {doc_id: pasted(draw, passage) for doc_id, passage in passages.items()}
+    texts |= {3: texts[1], 13: corpus.edited(draw, texts[11], 1), 23: texts[22], 43: texts[41]}
+    kept = kept_texts(spark, texts)
+    assert [n for n in (2, 12, 22, 32, 33, 42) if not lost_its_passage(texts[n], kept[n])] == []
+    assert all(kept[n] == texts[n] for n in (1, 11, 21, 31, 40, 41))
+    assert all(kept[n] == "" for n in (3, 13, 23, 43))
