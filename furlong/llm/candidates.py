@@ -85,14 +85,17 @@ def viable(entries: DataFrame) -> DataFrame:
     )
 
 
-def rarest_first(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Entries under each set's rarest tokens, of which two similar sets have one in common."""
+def rarest_first(sets: DataFrame, threshold: Fraction, counts: DataFrame) -> DataFrame:
+    """Entries under each set's rarest tokens, of which two similar sets have one in common.
+
+    ``counts`` has the ``count`` of each token, as ``key``, over all sets that are to be compared.
+    """
     numerator, denominator = threshold.as_integer_ratio()
     tokens = sets.select("id", "size", F.explode("tokens").alias("key"))
     passed = F.row_number().over(Window.partitionBy("id").orderBy("count", "key")) - 1
     reach = F.expr(f"rest * {numerator + denominator} div {numerator} - size")
     return (
-        with_summary(tokens, tokens.groupBy("key").count(), ["key"], "id")
+        with_summary(tokens, counts, ["key"], "id")
         .withColumn("rest", F.col("size") - passed)
         .where((F.col("rest") * denominator >= F.col("size") * numerator) & (F.col("count") > 1))
         .select("key", "id", "size", reach.alias("reach"))

@@ -1,8 +1,9 @@
 """Removing paragraphs that nearly repeat an earlier one, by MinHash banding.
 
-A paragraph is a line of enough words. Boilerplate is often pasted into the middle of a line or
-spread over short ones, so a stretch of text whose word runs all recur somewhere counts as a
-paragraph too. That only proposes boundaries; what is removed is decided as follows.
+A paragraph is a line of enough words, or a block of shorter lines between blank or long ones.
+Boilerplate is often pasted into the middle of a line, so a stretch of text whose word runs recur
+somewhere, but for the gaps that edits leave, counts as a paragraph too. That only proposes
+boundaries; what is removed is decided as follows.
 
 Paragraphs that agree in a band of their MinHash signatures are candidates, and are linked if the
 exact Jaccard similarity of their shingles reaches the threshold. Of each connected component the
@@ -15,7 +16,8 @@ paragraph. Windows, shingles and their sets are identified by 64-bit fingerprint
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from fractions import Fraction
 from functools import partial
 
 import numpy as np
@@ -27,6 +29,7 @@ from furlong.llm import arrays, candidates, frames
 from furlong.llm.components import with_component
 from furlong.llm.repeats import repeated_keys
 from furlong.llm.texts import Spans, Texts, anchored_segments, shingle_sets
+from furlong.operators.groups import stack
 from furlong.session import Scratch, sized
 
 WIDTH = 5
@@ -39,7 +42,18 @@ MAX_HASHES = 48
 # a pasted passage thus reach to within five words of its ends, and a seam always has its own.
 _RUN_WORDS, _ANCHOR_WORDS = 13, 8
 
-_PARAGRAPHS = "doc_id long, start int, end int, id long, size long, bands array<long>, text string"
+# One changed word leaves at most so many words between the anchors that still recur.
+_EDIT_GAP = 2 * (_RUN_WORDS - _ANCHOR_WORDS) + 1
+
+# About what a word of text and a shingle in a row of its own weigh in shuffles.
+_WORD_BYTES, _TOKEN_ROW_BYTES = 5, 36
+_LEAST_PASS_BYTES = 64 << 20
+
+_STRETCHES = "doc_id long, first int, stop int, removable boolean"
+_PARAGRAPHS = (
+    "doc_id long, start int, end int, removable boolean,"
+    " id long, size long, bands array<long>, text string"
+)
 
 
 def tune_bands(threshold: float, recall: float, max_hashes: int = MAX_HASHES) -> tuple[int, int]:
@@ -121,7 +135,8 @@ def _after_first(places: DataFrame, key: str) -> DataFrame:
     return (
         frames.with_summary(places, firsts, [key], "doc_id")
         .where(later)
-        .select("doc_id", "start", "end", F.col("first.doc_id").alias("first_doc_id"))
+        .withColumn("first_doc_id", F.col("first.doc_id"))
+        .drop(key, "first")
     )
 
 
@@ -141,20 +156,108 @@ def _identical_passages(docs: DataFrame, min_words: int) -> DataFrame:
         )
 
 
-def _paragraph_spans(texts: Texts, recurring: pa.Array, min_words: int) -> Spans:
-    """Lines, and unbroken series of ``recurring`` anchors, that have at least ``min_words``."""
+def _series(groups: np.ndarray, words: np.ndarray, gap: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order and the offsets of the series of a group's anchors at most ``gap`` words apart."""
+    order = np.lexsort((words, groups))
+    opens = arrays.changes(groups[order])
+    opens[1:] |= np.diff(words[order]) - _ANCHOR_WORDS > gap
+    return order, np.append(np.flatnonzero(opens), len(order))
+
+
+def _stretches(ids: np.ndarray, recurring: pa.Array, min_words: int) -> Iterator[frames.Columns]:
+    """The ranges of at least ``min_words`` that each document's ``recurring`` anchors propose.
+
+    Series of anchors are proposed unbroken, bridged over single edits, and bridged over anything
+    shorter than a paragraph. So are those that follow one earlier text, together with their range
+    in that text. A range that is an original, or mostly one, is compared but is not ``removable``.
+    """
+    anchors, offsets = arrays.flat(recurring)
+    doc = ids[arrays.owners(offsets)]
+    order = np.lexsort((anchors.field("number").to_numpy(), arrays.owners(offsets)))
+    number, word, first_doc, first_word = (
+        anchors.field(name).to_numpy()[order]
+        for name in ("number", "word", "first_doc_id", "first_word")
+    )
+    repeats = (first_doc != doc) | (first_word != word)
+
+    def proposed(order: np.ndarray, offsets: np.ndarray, original: bool = False) -> frames.Columns:
+        owners, places = (first_doc, first_word) if original else (doc, word)
+        firsts = np.minimum.reduceat(places[order], offsets[:-1])
+        stops = np.maximum.reduceat(places[order], offsets[:-1]) + _ANCHOR_WORDS
+        copied = 2 * arrays.sums(repeats[order].astype(np.int64), offsets) >= np.diff(offsets)
+        long = stops - firsts >= min_words
+        return {
+            "doc_id": owners[order[offsets[:-1]]][long],
+            "first": firsts[long],
+            "stop": stops[long],
+            "removable": copied[long] & (not original),
+        }
+
+    every, later = np.arange(len(doc)), np.flatnonzero(repeats)
+    yield proposed(every, np.append(np.flatnonzero(arrays.changes(doc, number - every)), len(doc)))
+    shift = first_word - word
+    for gap in {min(_EDIT_GAP, min_words - 1), min_words - 1}:
+        order, series = _series(arrays.owners(offsets), word, gap)
+        yield proposed(order, series)
+        # Anchors follow one text if their originals stand in it at about the same distances.
+        bridged = arrays.owners(series)
+        later = later[np.lexsort((shift[later], first_doc[later], bridged[later]))]
+        opens = arrays.changes(bridged[later], first_doc[later])
+        opens[1:] |= np.diff(shift[later]) > gap
+        order, series = _series(np.cumsum(opens), word[later], gap)
+        whole = later, np.append(np.flatnonzero(opens), len(later))
+        for following in (whole, (later[order], series)):
+            yield proposed(*following)
+            yield proposed(*following, original=True)
+
+
+def _recurring_stretches(docs: DataFrame, min_words: int) -> DataFrame:
+    """The distinct ``_stretches`` of all documents."""
+    schema = frames.arrow_schema(_STRETCHES)
+
+    def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in frames.slices(batch, batch["anchors"], frames.SLICE_BYTES):
+                for columns in _stretches(part["doc_id"].to_numpy(), part["anchors"], min_words):
+                    yield frames.as_batch(columns, schema)
+
+    with Scratch(docs.sparkSession) as scratch:
+        fields = "key long, doc_id long, number int, word int"
+        recurring = scratch.table(repeated_keys(docs, _anchors, fields))
+        place = F.struct(F.col("doc_id").alias("first_doc_id"), F.col("word").alias("first_word"))
+        firsts = recurring.groupBy("key").agg(F.min(place).alias("first")).select("key", "first.*")
+        anchor = F.struct("number", "word", "first_doc_id", "first_word")
+        return sized(
+            frames.with_summary(recurring, firsts, ["key"], "doc_id")
+            .repartition("doc_id")
+            .groupBy("doc_id")
+            .agg(F.collect_list(anchor).alias("anchors"))
+            .mapInArrow(propose, _STRETCHES)
+            .groupBy("doc_id", "first", "stop")
+            .agg(F.max("removable").alias("removable"))
+        )
+
+
+def _paragraph_spans(texts: Texts, stretches: pa.Array, min_words: int) -> tuple[Spans, np.ndarray]:
+    """Lines, blocks of short lines and ``stretches`` of ``min_words``, and which are removable."""
     words = texts.words()
     lines = texts.line_offsets(words.starts)
-    anchors, offsets = arrays.flat(recurring)
-    row, numbers = arrays.owners(offsets), anchors.field("number").to_numpy()
-    order = np.lexsort((numbers, row))
-    places = anchors.field("word").to_numpy()[order] + words.offsets[row]
-    opens = arrays.changes(row, numbers[order] - np.arange(len(order)))
-    firsts = np.concatenate([lines[:-1], places[opens]])
-    stops = np.concatenate([lines[1:], places[np.roll(opens, -1)] + _ANCHOR_WORDS])
-    bounds = np.unique((firsts << 32 | stops)[stops - firsts >= min_words])
+    heads, short = words.starts[lines[:-1]], np.flatnonzero(np.diff(lines) < min_words)
+    row = np.searchsorted(texts.offsets, heads[short], side="right")
+    line = np.searchsorted(np.flatnonzero(texts.data == 0x0A), heads[short])
+    opens = arrays.changes(row, line - np.arange(len(short)))
+    given, offsets = arrays.flat(stretches)
+    origins = words.offsets[arrays.owners(offsets)]
+    first, stop = (given.field(name).to_numpy() + origins for name in ("first", "stop"))
+    firsts = np.concatenate([first, lines[:-1], lines[short[opens]]])
+    stops = np.concatenate([stop, lines[1:], lines[short[np.roll(opens, -1)] + 1]])
+    removable = np.ones(len(firsts), bool)
+    removable[: len(given)] = arrays.numbers(given.field("removable"))
+    packed = firsts << 32 | stops
+    bounds = np.unique(packed[stops - firsts >= min_words])
     starts, ends = words.starts[bounds >> 32], words.ends[(bounds & 0xFFFFFFFF) - 1]
-    return Spans(starts, ends, np.searchsorted(starts, texts.offsets))
+    spans = Spans(starts, ends, np.searchsorted(starts, texts.offsets))
+    return spans, np.isin(bounds, packed[removable])
 
 
 def _paragraphs(
@@ -163,54 +266,99 @@ def _paragraphs(
     """Every paragraph with its place in bytes, and the ``id``, size and bands of its set."""
     schema = frames.arrow_schema(_PARAGRAPHS)
 
-    def signed(part: pa.RecordBatch) -> frames.Columns:
+    def signed(part: pa.RecordBatch) -> Iterator[frames.Columns]:
         texts = Texts.of(part["text"])
-        starts, ends, offsets = _paragraph_spans(texts, part["anchors"], min_words)
-        row, paragraphs = arrays.owners(offsets), texts.cut(starts, ends)
-        shingles, offsets = shingle_sets(paragraphs, width)
-        keys = band_keys(shingles, offsets, bands, rows)
-        return {
-            "doc_id": part["doc_id"].to_numpy()[row],
-            "start": starts - texts.offsets[row],
-            "end": ends - texts.offsets[row],
-            "id": arrays.sums(arrays.mix(shingles, 1), offsets).view(np.int64),
-            "size": np.diff(offsets),
-            "bands": arrays.lists(keys.ravel(), bands * np.arange(len(offsets))),
-            "text": paragraphs.to_arrow(),
-        }
+        (starts, ends, offsets), removable = _paragraph_spans(texts, part["stretches"], min_words)
+        owners = arrays.owners(offsets)
+        # The paragraphs of a much quoted text overlap, and can weigh many times the text.
+        instalments = arrays.offsets_of(ends - starts)[:-1] // (2 * frames.SLICE_BYTES)
+        for chosen in np.split(np.arange(len(starts)), np.flatnonzero(np.diff(instalments)) + 1):
+            row, paragraphs = owners[chosen], texts.cut(starts[chosen], ends[chosen])
+            shingles, offsets = shingle_sets(paragraphs, width)
+            keys = band_keys(shingles, offsets, bands, rows)
+            yield {
+                "doc_id": part["doc_id"].to_numpy()[row],
+                "start": starts[chosen] - texts.offsets[row],
+                "end": ends[chosen] - texts.offsets[row],
+                "removable": removable[chosen],
+                "id": arrays.sums(arrays.mix(shingles, 1), offsets).view(np.int64),
+                "size": np.diff(offsets),
+                "bands": arrays.lists(keys.ravel(), bands * np.arange(len(offsets))),
+                "text": paragraphs.to_arrow(),
+            }
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in frames.slices(batch, batch["text"], frames.SLICE_BYTES):
-                yield frames.as_batch(signed(part), schema)
+                for columns in signed(part):
+                    yield frames.as_batch(columns, schema)
 
-    recurring = repeated_keys(docs, _anchors, "key long, doc_id long, number int, word int")
-    anchored = frames.with_list(docs, scratch.table(recurring.drop("key")), "anchors")
-    return scratch.table(anchored.mapInArrow(sign, _PARAGRAPHS))
+    marked = frames.with_list(docs, _recurring_stretches(docs, min_words), "stretches")
+    return scratch.table(marked.mapInArrow(sign, _PARAGRAPHS))
 
 
-def _clusters(paragraphs: DataFrame, width: int, threshold: float, scratch: Scratch) -> DataFrame:
-    """The components of the distinct shingle sets that link with another."""
-    share = candidates.exact_share(threshold)
+def _colliding(
+    paragraphs: DataFrame, share: Fraction, scratch: Scratch, results: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """The entries of the distinct shingle sets that share a band, and a text for each such set."""
     first = F.min(F.struct("doc_id", "start", "end", "size", "bands"))
     distinct = scratch.table(paragraphs.groupBy("id").agg(first.alias("set")).select("id", "set.*"))
     reach = F.expr(f"size * {share.denominator} div {share.numerator}")
     banded = distinct.select(F.explode("bands").alias("key"), "id", "size", reach.alias("reach"))
     colliding = banded.groupBy("key").count().where(F.col("count") > 1).hint("shuffle_hash")
     collided = scratch.table(frames.with_summary(banded, colliding.drop("count"), ["key"], "id"))
-    entries = scratch.table(candidates.viable(collided))
+    entries = results.table(candidates.viable(collided))
+    needed = distinct.join(entries, "id", "left_semi").hint("shuffle_hash")
+    texts = paragraphs.join(needed, ["doc_id", "start", "end"], "left_semi")
+    return entries, results.table(texts.select("id", "size", "text"))
+
+
+def _overlap(left: pa.Array, right: pa.Array, width: int) -> frames.Columns:
+    """How many shingles both texts of each pair have, and how many either has."""
+    in_turn = np.arange(2 * len(left)).reshape(2, -1).T.ravel()
+    shingles, offsets = shingle_sets(Texts.of(pa.concat_arrays([left, right]).take(in_turn)), width)
+    either = np.diff(arrays.distinct_within(shingles, offsets[::2])[1])
+    return {"both": np.diff(offsets[::2]) - either, "either": either}
+
+
+def _clusters(
+    entries: DataFrame, texts: DataFrame, width: int, share: Fraction, room: int, scratch: Scratch
+) -> DataFrame:
+    """The components of the distinct shingle sets that link with another.
+
+    Sets travel as their texts, which are smaller. Work that would shuffle more than about ``room``
+    bytes is done in several passes, each of which frees its disk space for the next.
+    """
+
+    def in_passes(rows: DataFrame, keys: list[str], weight: int, work: Callable) -> DataFrame:
+        n_passes = weight // room + 1
+        turn = F.pmod(F.xxhash64(F.lit("pass"), *keys), F.lit(n_passes))
+        return stack(scratch.table(work(rows.where(turn == each))) for each in range(n_passes))
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        sides = [F.col(side)["text"].alias(side) for side in "ab"]
+        paired, overlap = candidates.with_sides(pairs, texts), partial(_overlap, width=width)
+        return (
+            frames.with_fields(paired, overlap, sides, "both long, either long")
+            .where(F.col("both") * share.denominator >= F.col("either") * share.numerator)
+            .select("left", "right")
+        )
+
+    def verify(pairs: DataFrame) -> DataFrame:
+        uses = pairs.groupBy(F.col("right").alias("id")).count().join(texts, "id")
+        weight = _WORD_BYTES * frames.total(uses, F.col("count") * F.col("size"))
+        return in_passes(pairs, ["left", "right"], weight, linked)
 
     def tokens(column: pa.Array) -> frames.Columns:
         return {"tokens": arrays.lists(*shingle_sets(Texts.of(column), width))}
 
-    needed = distinct.join(entries, "id", "left_semi").hint("shuffle_hash")
-    texts = paragraphs.join(needed, ["doc_id", "start", "end"], "left_semi")
-    sets = frames.with_fields(texts, tokens, ["text"], "tokens array<long>")
-    sets = scratch.table(sets.select("id", "size", "tokens"))
-    verify = partial(candidates.verify_jaccard, sets=sets, threshold=share)
-
     def relist(ids: DataFrame) -> DataFrame:
-        return scratch.table(candidates.rarest_first(sets.join(ids, "id", "left_semi"), share))
+        undecided = texts.join(ids, "id", "left_semi")
+        sets = frames.with_fields(undecided, tokens, ["text"], "tokens array<long>")
+        sets = scratch.table(sets.drop("text"))
+        counts = scratch.table(sets.select(F.explode("tokens").alias("key")).groupBy("key").count())
+        listed = partial(candidates.rarest_first, threshold=share, counts=counts)
+        return in_passes(sets, ["id"], _TOKEN_ROW_BYTES * frames.total(sets, "size"), listed)
 
     return candidates.linked_groups(entries, verify, scratch, relist)
 
@@ -231,16 +379,21 @@ def repeated_paragraphs(
     """
     if width < 1 or min_words < 1:
         raise ValueError("width and min_words must be at least 1")
-    bands, rows = tune_bands(float(candidates.exact_share(threshold)), recall)
+    share = candidates.exact_share(threshold)
+    bands, rows = tune_bands(float(share), recall)
     docs = frames.named(frames.one_per_id(docs), frames.text())
     identical = _identical_passages(docs, min_words)
     with Scratch(docs.sparkSession) as scratch:
-        paragraphs = _paragraphs(docs, width, min_words, bands, rows, scratch)
-        clusters = _clusters(paragraphs, width, threshold, scratch)
-        places = paragraphs.select("id", "doc_id", "start", "end")
+        with Scratch(docs.sparkSession) as bulk:
+            paragraphs = _paragraphs(docs, width, min_words, bands, rows, bulk)
+            places = scratch.table(paragraphs.select("id", "doc_id", "start", "end", "removable"))
+            entries, texts = _colliding(paragraphs, share, bulk, scratch)
+        room = max(frames.text_bytes(docs) * 2 // 3, _LEAST_PASS_BYTES)
+        clusters = _clusters(entries, texts, width, share, room, scratch)
         clustered = with_component(places, "id", clusters, "cluster", "doc_id")
         members = scratch.table(clustered.drop("id"))
-        return sized(_after_first(members, "cluster").unionByName(identical))
+        similar = _after_first(members, "cluster").where("removable").drop("removable")
+        return sized(similar.unionByName(identical))
 
 
 def _remove(column: pa.Array, spans: pa.Array) -> frames.Columns:

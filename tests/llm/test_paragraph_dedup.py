@@ -93,3 +93,38 @@ def test_passages_are_found_when_the_text_around_them_recurs(spark, small_batche
     assert [n for n in (2, 12, 22, 32, 33, 42) if not lost_its_passage(texts[n], kept[n])] == []
     assert all(kept[n] == texts[n] for n in (1, 11, 21, 31, 40, 41))
     assert all(kept[n] == "" for n in (3, 13, 23, 43))
+
+
+def changed(text: str, *places: int) -> str:
+    return " ".join(f"{word}x" if n in places else word for n, word in enumerate(text.split()))
+
+
+def test_edited_passages_are_found_inside_lines_and_over_short_ones(spark, small_batches):
+    draw = random.Random(10)
+
+    def wrapped(passage: str) -> str:
+        words = passage.split()
+        lines = [" ".join(words[start : start + 9]) for start in range(0, len(words), 9)]
+        return "\n".join([corpus.prose(draw, 6), "", *lines, " \r", corpus.prose(draw, 6)])
+
+    a, b, c, d, e = (corpus.prose(draw, 70, "south") for _ in range(5))
+    long = corpus.prose(draw, 300, "south")
+    passages = {1: a, 2: changed(a, 35), 11: b, 12: changed(b, 35), 21: c, 22: changed(c, 35)}
+    passages |= {31: long, 32: changed(long, 30, 60, 68, 270), 41: d, 42: changed(d, 17, 35, 52)}
+    texts = {doc_id: pasted(draw, passage) for doc_id, passage in passages.items()}
+    texts |= {13: texts[11], 23: texts[22], 51: wrapped(e), 52: wrapped(changed(e, 35))}
+    kept = kept_texts(spark, texts)
+    assert [n for n in (2, 12, 22, 32) if not lost_its_passage(texts[n], kept[n])] == []
+    assert kept[52].split() == texts[52].split()[:6] + texts[52].split()[-6:]
+    assert all(kept[n] == texts[n] for n in (1, 11, 21, 31, 41, 42, 51))
+
+
+def test_a_text_quoted_in_overlapping_pieces_stays_whole(spark, monkeypatch):
+    monkeypatch.setattr(paragraph_dedup, "_LEAST_PASS_BYTES", 400_000)
+    draw = random.Random(11)
+    words = corpus.prose(draw, 400, "south").split()
+    quotes = {n: changed(" ".join(words[n : n + 120]), 60) for n in range(1, 280, 3)}
+    texts = {0: " ".join(words)} | {n: pasted(draw, quote) for n, quote in quotes.items()}
+    kept = kept_texts(spark, texts)
+    assert kept[0] == texts[0]
+    assert all(lost_its_passage(texts[n], kept[n]) for n in quotes)
