@@ -14,7 +14,7 @@ import pandas as pd
 from furlong.llm import arrays
 from furlong.llm.optimise import minimise
 
-# A longer line is labelled as several sequences of this many tokens.
+# Unless it is taken whole, a longer line is labelled as several sequences of this many tokens.
 LONGEST_SEQUENCE = 512
 
 
@@ -34,12 +34,16 @@ class Sequences:
 
     ``words`` has each token's number among ``n_words`` distinct words, and ``lines`` the offsets of
     sequences that are not empty. Longer sequences come first, so those that reach a position are
-    the first of those that reach the position before.
+    the first of those that reach the position before. With ``whole``, no line is cut.
     """
 
-    def __init__(self, words: np.ndarray, n_words: int, lines: np.ndarray) -> None:
-        pieces = -(-np.diff(lines) // LONGEST_SEQUENCE)
-        starts = np.repeat(lines[:-1], pieces) + LONGEST_SEQUENCE * arrays.ranges(0, pieces)
+    def __init__(
+        self, words: np.ndarray, n_words: int, lines: np.ndarray, whole: bool = False
+    ) -> None:
+        starts = lines[:-1]
+        if not whole:
+            pieces = -(-np.diff(lines) // LONGEST_SEQUENCE)
+            starts = np.repeat(starts, pieces) + LONGEST_SEQUENCE * arrays.ranges(0, pieces)
         lengths = np.diff(starts, append=len(words))
         by_length = np.argsort(-lengths, kind="stable")
         widths = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
@@ -102,7 +106,8 @@ def forward_backward(
 
 def viterbi(scores: np.ndarray, transitions: np.ndarray, sequences: Sequences) -> np.ndarray:
     """The labels of the best path through each sequence."""
-    best, between = scores.copy(), transitions[:-1]
+    # Scores add up along a line, and on a long one single precision would blur their differences.
+    best, between = scores.astype(np.float64), transitions[:-1].astype(np.float64)
     best[:, sequences.firsts] += transitions[-1][:, None]
     for before, now in sequences.steps:
         best[:, now] += (best[:, None, before] + between[:, :, None]).max(axis=0)

@@ -76,7 +76,7 @@ def _features(words: Texts) -> list[Feature]:
 
 def _described(texts: Texts, tokens: Spans) -> tuple[list[Feature], Sequences]:
     distinct, numbers = texts.cut(tokens.starts, tokens.ends).distinct()
-    sequences = Sequences(numbers, len(distinct), texts.line_offsets(tokens.starts))
+    sequences = Sequences(numbers, len(distinct), texts.line_offsets(tokens.starts), whole=True)
     return _features(Texts.of(distinct)), sequences
 
 

@@ -89,6 +89,14 @@ def test_matches_and_tagged_spans_are_masked_and_clean_text_stays(spark, tagger)
     assert corpus.by_id(found, "masked_text") == {1: masked, 2: clean, 3: ""}
 
 
+@pytest.mark.parametrize("place", [*range(508, 513), 1021, 20_477])
+def test_spans_and_their_cues_hold_anywhere_on_a_long_line(tagger, place):
+    before, key = corpus.prose(random.Random(22), place, "south"), "9f3a61c07be24d58a1c6e072"
+    texts = [f"{before} Dr. Holm Skarud kar vik", f"{before} key={key} kar vik"]
+    found = [(kind, texts[row][start:end]) for row, kind, start, end in tagger.tag(pa.array(texts))]
+    assert found == [("person", "Holm Skarud"), ("secret", key)]
+
+
 def test_without_labels_the_patterns_still_apply(spark):
     untrained = pii.fit_tagger(corpus.table(spark, [], LABELLED))
     found = pii.find_personal_data(corpus.documents(spark, {1: "é 10.0.0.1"}), untrained)
