@@ -16,7 +16,7 @@ from furlong.llm import arrays, frames
 from furlong.llm.optimise import minimise
 from furlong.llm.sampling import sample_per_class
 from furlong.llm.texts import Texts
-from furlong.session import Scratch
+from furlong.session import Scratch, small_table
 
 HASH_BITS = 20
 MAX_DOCUMENTS = 9_000
@@ -146,9 +146,9 @@ def fit_quality_model(
     """Fit a model to the documents that ``ratings`` gives a numeric ``grade`` by ``doc_id``.
 
     It learns from the whole texts of a sample that has at most ``max_documents``, shared equally
-    among the grades, and at most ``max_features`` features in all. Sampled documents are weighted
-    back to the frequency of their grade. Ratings that are null or of no document are ignored, and
-    a document with several ratings counts with its lowest.
+    among the grades, and at most ``max_features`` features in all, which the grades take turns to
+    fill. Sampled documents are weighted back to the frequency of their grade. Ratings that are null
+    or of no document are ignored, and a document with several ratings counts with its lowest.
     """
     grades = (
         frames.named(ratings, F.col("grade").cast("double").alias("grade"))
@@ -166,9 +166,11 @@ def fit_quality_model(
         texts = frames.named(frames.one_per_id(docs), frames.text()).join(chosen, "doc_id")
         sample = frames.with_fields(texts, features, ["text"], "slots array<int>").drop("text")
         sample = scratch.table(sample.withColumn("n_slots", F.size("slots")))
-        sizes = sample.select("draw", "n_slots").toPandas().sort_values("draw")
-        last = max(sizes["draw"][sizes["n_slots"].cumsum() <= max_features], default=-1.0)
-        rows = sample.where(F.col("draw") <= last).toArrow().sort_by("draw")
+        sizes = sample.select("doc_id", "grade", "draw", "n_slots").toPandas().sort_values("draw")
+        sizes = sizes.assign(turn=sizes.groupby("grade").cumcount()).sort_values(["turn", "draw"])
+        ids = sizes["doc_id"][sizes["n_slots"].cumsum() <= max_features].tolist()
+        fitting = small_table(docs.sparkSession, zip(ids), sample.select("doc_id").schema)
+        rows = sample.join(F.broadcast(fitting), "doc_id", "left_semi").toArrow().sort_by("draw")
     slots, offsets = arrays.flat(rows["slots"].combine_chunks())
     given = rows["grade"].to_numpy()
     _, level, drawn = np.unique(given, return_inverse=True, return_counts=True)
