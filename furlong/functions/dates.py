@@ -26,6 +26,11 @@ def week_round(day: Column, anchor: date = FIRST_THURSDAY) -> Column:
     return F.floor(F.datediff(day, F.lit(anchor)) / 7).cast("int")
 
 
+def week_opening(week: Column, anchor: date = FIRST_THURSDAY) -> Column:
+    """The Thursday of a week number."""
+    return F.date_add(F.lit(anchor), week * 7)
+
+
 def reports_due(week: Column, anchor: date = FIRST_THURSDAY) -> Column:
     """The ``kind`` and ``report_date`` of every report of a week, as an array."""
     return F.array(

@@ -46,6 +46,7 @@ BAD_GOING = "불량"
 BAD_GOING_HUMIDITY = 20
 
 SECTIONS = ("entry", "weight", "odds")
+REASONS = ("malformed", "superseded", "unmatched")
 BLOCK = ("report_id", *RACE_FILE, "block")
 CONDITIONS = ("distance", "humidity", "grade")
 

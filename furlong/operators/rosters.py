@@ -30,6 +30,7 @@ UNRATED_HORSE_TOKENS = 21
 TITLE_WORDS = {"jockey": "기수명", "trainer": "조교사명"}
 
 LINE = ("report_id", "kind", "meet", "report_date", "line_number")
+REASONS = ("short", "bad_date", "bad_number")
 
 
 def _by_kind(values: Mapping[str, object]) -> Column:

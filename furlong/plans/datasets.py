@@ -12,15 +12,18 @@ from furlong.modelling.parameters import FULL, Settings
 from furlong.operators import audits, extract, features, scaling, splits
 from furlong.operators.features import MODEL_FEATURES, ROW_COLUMNS, START_COLUMNS
 from furlong.periods import HELD_OUT, TRAINING, Period
-from furlong.plans.ingest import export_extract
+from furlong.plans.ingest import export_extract, write_load
 from furlong.session import checkpoint, sized
 from furlong.sources.store import Store
 
 
 def read_extract(source: Store) -> DataFrame:
-    """The extract of the stored tables or, in a folder without them, an exported one."""
+    """The extract of the stored tables or, in a folder without them, an exported one.
+
+    An export with a bad line is refused. ``extract_csv_load`` sets such lines aside.
+    """
     if not source.has("race_starts"):
-        return source.read("training_extract", extract.EXTRACT)
+        return source.scan("training_extract", extract.EXTRACT).strictly()
     return extract.training_extract(source.read("race_starts"), source.snapshots())
 
 
@@ -47,6 +50,25 @@ def train_and_test(
     return matrix.where(settings.training.contains()), matrix.where(settings.held_out.contains())
 
 
+def store_features(rows: DataFrame, output: Store) -> None:
+    """Write the whole feature table of an extract to ``output``, with a folder per ``year``."""
+    table = features.start_features(rows).withColumn("year", F.year("race_date"))
+    output.write("start_features", table, partition_by=["year"])
+    # A table without rows has no folders, and so no file from which readers could take its schema.
+    output.write("start_features_schema", table.limit(0).drop("year"))
+
+
+def stored_features(output: Store, wanted: Sequence[str]) -> DataFrame:
+    """The ``feature_table`` out of what ``store_features`` wrote."""
+    table = output.read("start_features", output.read("start_features_schema").schema)
+    return features.feature_projection(table, wanted)
+
+
+def split_stored_features(output: Store, settings: Settings) -> tuple[DataFrame, DataFrame]:
+    """The ``train_and_test`` rows of the ``stored_features``."""
+    return train_and_test(stored_features(output, settings.features), output, settings)
+
+
 def training_extract(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -77,13 +99,16 @@ def extract_to_features(
 ) -> DataFrame:
     """Read the training extract from CSV and export its feature table as CSV.
 
-    The extract is the one in ``data_dir`` if there is one; otherwise it is exported first.
+    The extract is the one in ``data_dir`` if there is one; otherwise it is exported first. Its bad
+    lines go to ``extract_line_rejects``.
     """
     source, output = Store(spark, data_dir), Store(spark, output_dir)
     if not source.has("training_extract"):
         export_extract(source, output)
         source = output
-    table = checkpoint(features.start_features(source.read("training_extract", extract.EXTRACT)))
+    rows, rejects = source.scan("training_extract", extract.EXTRACT)
+    write_load(output, {"extract_line_rejects": rejects})
+    table = checkpoint(features.start_features(rows))
     output.write("feature_table", table, "csv")
     return table
 

@@ -1,6 +1,6 @@
 """Jobs that turn downloaded reports into tables."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +9,22 @@ from pyspark.sql import functions as F
 from furlong.functions.text import report_text
 from furlong.operators import downloads, extract, race_reports, revisions, rosters
 from furlong.operators.groups import stack
-from furlong.schemas import KINDS
-from furlong.session import checkpoint, concurrently, sized
-from furlong.sources import filesystem, report_files
+from furlong.schemas import BIGINT, KINDS, STRING, schema
+from furlong.session import checkpoint, concurrently, sized, small_table
+from furlong.sources import csv_scan, filesystem, report_files
+from furlong.sources.counts import RowCounts
 from furlong.sources.store import Store
 
+LOAD_COUNTS = schema(table_name=STRING, outcome=STRING, n_rows=BIGINT)
+
+# The reasons for which each quarantine takes rows.
+QUARANTINES = {
+    "race_line_rejects": race_reports.REASONS,
+    **{f"{kind}_line_rejects": rosters.REASONS for kind in KINDS},
+    "extract_line_rejects": csv_scan.REASONS,
+    "file_rejects": ("undecodable",),
+}
+
 
 def current_races(source: Store) -> DataFrame:
     """The current download of every race report."""
@@ -62,6 +73,27 @@ def parse_reports(source: Store) -> dict[str, DataFrame]:
     return races | snapshots
 
 
+def report_load_counts(
+    output: Store, counts: Mapping[str, Mapping[str, int]], number: int | None = None
+) -> None:
+    """Record, in ``load_counts``, how many rows of each outcome went to each table."""
+    rows = [(table, *count) for table, outcomes in counts.items() for count in outcomes.items()]
+    output.report("load_counts", small_table(output.spark, rows, LOAD_COUNTS).coalesce(1), number)
+
+
+def write_load(output: Store, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Write loaded tables and their quarantines, and report the counts that the writes took."""
+    counts = {
+        name: RowCounts.by_reason(QUARANTINES[name])
+        if name in QUARANTINES
+        else RowCounts(loaded=F.lit(True))
+        for name in tables
+    }
+    written = output.write_all(tables, counts)
+    report_load_counts(output, {name: each.get() for name, each in counts.items()})
+    return written
+
+
 def export_extract(source: Store, output: Store) -> DataFrame:
     """Join the four tables of ``source`` and write the result as CSV, ordered by id."""
     # The sort samples its input first; the checkpoint keeps it from joining twice.
@@ -77,13 +109,13 @@ def race_report_load(
     """Load the current race reports into the table of starts, and quarantine their bad lines.
 
     Starts are numbered through all reports, so all report dates are committed together. A rerun
-    replaces the table. See ``stream_race_load`` for loading report by report.
+    replaces the table. See ``furlong.plans.publishing`` for loading date by date.
     """
-    return Store(spark, output_dir).write_all(parse_races(Store(spark, data_dir)))["race_starts"]
+    return write_load(Store(spark, output_dir), parse_races(Store(spark, data_dir)))["race_starts"]
 
 
 def _roster_load(kind: str, source: Store, output: Store) -> DataFrame:
-    return output.write_all(parse_rosters(source, [kind]))[f"{kind}_snapshots"]
+    return write_load(output, parse_rosters(source, [kind]))[f"{kind}_snapshots"]
 
 
 def horse_roster_load(
@@ -112,10 +144,20 @@ def reports_to_extract(
 ) -> DataFrame:
     """Load all four tables from the reports alone and export their training extract."""
     output = Store(spark, output_dir)
-    output.write_all(parse_reports(Store(spark, data_dir)))
+    write_load(output, parse_reports(Store(spark, data_dir)))
     return export_extract(output, output)
 
 
+def load_accounts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load all four tables, and return how many rows were loaded and, by reason, rejected.
+
+    The tasks that write the tables count their rows, so nothing is read a second time.
+    """
+    output = Store(spark, output_dir)
+    write_load(output, parse_reports(Store(spark, data_dir)))
+    return output.read("load_counts", LOAD_COUNTS)
+
+
 def report_folder(source: Store, output: Store) -> str:
     """The input's ``report_files`` folder, or else one that its report tables are saved to."""
     if filesystem.exists(source.spark, f"{source.path}/report_files"):
@@ -135,11 +177,12 @@ def report_file_scan(
     """Read a folder of report files, plain or wrapped in HTML, into a table of dated texts.
 
     If the input holds the downloads as tables, each is first saved as a file. A file that is valid
-    in none of the ``charsets`` has a null text.
+    in none of the ``charsets`` has a null text. The list of the files is kept as ``file_manifest``.
     """
     output = Store(spark, output_dir)
     folder = report_folder(Store(spark, data_dir), output)
-    files = report_files.read_report_files(spark, folder, charsets)
+    manifest = output.write("file_manifest", report_files.list_report_files(spark, folder))
+    files = report_files.read_listed(manifest, folder, charsets)
     return output.write("report_texts", report_files.report_texts(files))
 
 
@@ -161,7 +204,7 @@ def archive_load(
     races = checkpoint(race_reports.judge_lines(current.where(is_race).drop("kind")))
     people = checkpoint(rosters.judge_lines(current.where(~is_race)))
     rejects = {"file_rejects": report_files.undecodable_files(files)}
-    output.write_all(race_tables(races) | roster_tables(people) | rejects)
+    write_load(output, race_tables(races) | roster_tables(people) | rejects)
 
     loaded = [races.where("loaded"), people.where(F.isnull("reason"))]
     counts = stack(

@@ -40,12 +40,26 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in filesystem.listStatus(location)]
 
 
+def subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the folders in a folder, without those that begin with ``.`` or ``_``."""
+    filesystem, location = _locate(spark, folder)
+    entries = filesystem.listStatus(location)
+    names = (status.getPath().getName() for status in entries if status.isDirectory())
+    return [name for name in names if not name.startswith((".", "_"))]
+
+
 def absolute_uri(spark: SparkSession, path: str) -> str:
     """``path`` with the scheme and working folder that Spark would assume for it."""
     filesystem, location = _locate(spark, path)
     return filesystem.makeQualified(location).toUri().toASCIIString()
 
 
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """As ``absolute_uri``, but not percent-encoded, which is how Spark itself spells paths."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
 def create_folder(spark: SparkSession, folder: str) -> None:
     """Make sure that a folder exists."""
     filesystem, location = _locate(spark, folder)

@@ -2,26 +2,22 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from furlong.sources import filesystem
 
-_CSV = {
-    "header": True,
-    "encoding": "UTF-8",
-    "escape": '"',
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+_CSV_VALUES = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_CSV = {**_CSV_VALUES, "header": True, "encoding": "UTF-8", "lineSep": "\n"}
 
 # A null is written as an empty field and an empty string as "". Spark reads both as null unless
 # its marker for null is something else, so the marker is a Unicode non-character.
+CSV_VALUE_OPTIONS = {**_CSV_VALUES, "nullValue": "\uffff"}
+
 _READ_OPTIONS = {
     "csv": {
         **_CSV,
-        "nullValue": "\uffff",
+        **CSV_VALUE_OPTIONS,
         "multiLine": True,
         "enforceSchema": False,
         "mode": "FAILFAST",
@@ -42,7 +38,8 @@ def read_files(
 ) -> DataFrame:
     """Read Parquet, JSON lines, or CSV with a header. Without a schema, types are inferred.
 
-    A CSV value may hold line breaks, so each CSV file is read by one task.
+    A CSV value may hold line breaks, so each CSV file is read by one task. That suits the many
+    files of Spark's own exports; ``csv_scan`` is for files of any size and quality.
     """
     reader = spark.read.format(file_format).options(**_READ_OPTIONS[file_format])
     if schema is None:
@@ -61,17 +58,19 @@ def stream_files(
     return spark.readStream.load(path, file_format, schema, **options)
 
 
-def write_files(
-    rows: DataFrame,
-    path: str,
-    file_format: str,
-    partition_by: Sequence[str] | None = None,
-    **options: object,
-) -> None:
-    """Write to a folder that does not exist yet, and mark it ``_SUCCESS`` once it is whole."""
-    (
+def writer(
+    rows: DataFrame, file_format: str, partition_by: Sequence[str] = (), **options: object
+) -> DataFrameWriter:
+    """A writer for a folder that does not exist yet, which marks it ``_SUCCESS`` once it is whole."""
+    return (
         rows.write.format(file_format)
-        .options(**_WRITE_OPTIONS[file_format], **options)
+        .mode("errorifexists")
+        .options(**_WRITE_OPTIONS[file_format], **options, partitionOverwriteMode="static")
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        .save(path, mode="errorifexists", partitionBy=partition_by)
+        .partitionBy(*partition_by)
     )
+
+
+def write_files(rows: DataFrame, path: str, file_format: str, **options: object) -> None:
+    """Write to ``path`` with a ``writer``."""
+    writer(rows, file_format, **options).save(path)

@@ -104,11 +104,13 @@ class ModelStore:
         rows = self._store.read("best_parameters", PARAMETER_SETS).collect()
         return [Parameters(*values) for _, *values in sorted(rows)]
 
-    def save_parameters(self, parameter_sets: Sequence[Parameters]) -> None:
+    def save_parameters(
+        self, parameter_sets: Sequence[Parameters], name: str = "best_parameters"
+    ) -> None:
         """Write the parameter set of each model as JSON."""
         rows = [(index, *astuple(parameters)) for index, parameters in enumerate(parameter_sets)]
         table = small_table(self._store.spark, rows, PARAMETER_SETS)
-        self._store.write("best_parameters", table.coalesce(1), "json")
+        self._store.write(name, table.coalesce(1), "json")
 
     def load_features(self) -> list[str]:
         """The selected features in their saved order."""

@@ -18,20 +18,20 @@ from pyspark.sql import functions as F
 
 from furlong.functions.dates import week_round
 from furlong.functions.text import preformatted_text
-from furlong.sources.filesystem import absolute_uri, create_folder
+from furlong.session import sized
+from furlong.sources.file_list import list_files, pyarrow_uri, with_content
+from furlong.sources.filesystem import absolute_uri, create_folder, subfolders
 from furlong.sources.formats import ANY_FILE_AGE
 
 SOURCES = ("race_reports", "roster_reports")
 PATH_FIELDS = ("source", "report_date", "meet", "report_id", "fetched_at", "kind")
-PATH_PATTERN = r"/([^/]+)/[^/]+/([^/_]+)_(-?\d+)_(-?\d+)_(-?\d+)_([^/]*)\.txt\z"
+PATH_PATTERN = r"(?:\A|/)([^/]+)/[^/]+/([^/_]+)_(-?\d+)_(-?\d+)_(-?\d+)_([^/]*)\.txt\z"
 
 BATCH_BYTES = 64 * 2**30
 
 # CP949 extends EUC-KR, in which older reports were served.
 CHARSETS = ("UTF-8", "CP949")
 
-_PYARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _SCAN_OPTIONS = {"recursiveFileLookup": True, "pathGlobFilter": "*.txt"}
 
@@ -44,12 +44,6 @@ def _relative_path() -> Column:
     return F.concat_ws("/", "source", F.date_format("report_date", "yyyy-MM"), name)
 
 
-def pyarrow_uri(uri: str) -> str:
-    """A Hadoop URI under the scheme by which PyArrow knows the same storage."""
-    scheme, rest = uri.split(":", 1)
-    return f"{_PYARROW_SCHEMES.get(scheme, scheme)}:{rest}"
-
-
 def save_report_files(downloads: DataFrame, folder: str, content: Column | None = None) -> int:
     """Save every distinct download that has a body as a file, and return their number.
 
@@ -111,28 +105,52 @@ def decoded(content: Column, charsets: Sequence[str]) -> Column:
     return decode_all.asNondeterministic()(content)
 
 
-def _as_downloads(files: DataFrame, charsets: Sequence[str]) -> DataFrame:
+def _path_fields() -> list[Column]:
+    misnamed = F.raise_error(F.concat("path", F.lit(" is not named like a report file")))
+    path = F.when(F.col("path").rlike(PATH_PATTERN), F.col("path")).otherwise(misnamed)
     named = {
-        name: F.regexp_extract("path", PATH_PATTERN, group)
+        name: F.regexp_extract(path, PATH_PATTERN, group)
         for group, name in enumerate(PATH_FIELDS, start=1)
     }
-    return files.withColumn("decoded", decoded(F.col("content"), charsets)).select(
+    return [
         named["source"].alias("source"),
         named["report_id"].cast("bigint").alias("report_id"),
         F.url_decode(F.translate(named["kind"], "~", "%")).alias("kind"),
         named["meet"].cast("bigint").alias("meet"),
         named["report_date"].cast("date").alias("report_date"),
         F.timestamp_micros(named["fetched_at"].cast("bigint")).alias("fetched_at"),
-        "decoded.*",
-    )
+    ]
+
+
+def _as_downloads(files: DataFrame, charsets: Sequence[str]) -> DataFrame:
+    files = files.withColumn("decoded", decoded(F.col("content"), charsets))
+    return files.select(*_path_fields(), "decoded.*")
+
+
+def list_report_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The manifest of a folder: each file's ``path``, ``length`` and what its path says of it.
+
+    The driver lists the month folders, and tasks list their files.
+    """
+    months = [
+        f"{source}/{month}"
+        for source in subfolders(spark, folder)
+        for month in subfolders(spark, f"{folder}/{source}")
+    ]
+    files = list_files(spark, folder, months).where(F.col("path").endswith(".txt"))
+    return files.select("path", "length", *_path_fields())
+
+
+def read_listed(listed: DataFrame, folder: str, charsets: Sequence[str] = CHARSETS) -> DataFrame:
+    """The downloads in stored rows of a folder's manifest, each file read whole and ``decoded``."""
+    return _as_downloads(with_content(listed.select("path", "length"), folder), charsets)
 
 
 def read_report_files(
     spark: SparkSession, folder: str, charsets: Sequence[str] = CHARSETS
 ) -> DataFrame:
-    """The downloads in a folder, each file read whole and ``decoded``."""
-    files = spark.read.load(folder, "binaryFile", _FILE_SCHEMA, **_SCAN_OPTIONS)
-    return _as_downloads(files, charsets)
+    """All downloads in a folder."""
+    return read_listed(sized(list_report_files(spark, folder)), folder, charsets)
 
 
 def stream_report_files(

@@ -5,13 +5,17 @@ highest number that Spark has marked ``_SUCCESS``. A job that stops halfway ther
 previous table readable, a rerun adds no duplicates, and a job can replace the table it is reading.
 Nothing is renamed or deleted, so this holds on object stores too. Removing old versions is left to
 the owner of the folder.
+
+The starts and snapshots are written in the ``layout`` that their readers need. A version may also
+be an index of ``days``, which shares its unchanged days with earlier versions.
 """
 
 import logging
+import math
 import re
 import uuid
-from collections.abc import Iterator, Mapping
-from datetime import UTC, datetime
+from collections.abc import Collection, Iterator, Mapping
+from datetime import UTC, date, datetime
 from functools import partial, reduce
 from itertools import chain
 from typing import NamedTuple
@@ -20,14 +24,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from furlong.periods import Period
 from furlong.schemas import KINDS, TABLES
-from furlong.session import concurrently, fresh_folder
-from furlong.sources import filesystem
+from furlong.session import concurrently, fresh_folder, int_setting, small_table
+from furlong.sources import days, filesystem, layout
+from furlong.sources.counts import RowCounts
+from furlong.sources.csv_scan import REJECTS, CsvScan, scan_csv
 from furlong.sources.formats import FORMATS, read_files, write_files
 
 log = logging.getLogger(__name__)
 
-_VERSION_NAME = re.compile(r"(?P<number>\d{8,})-\w+\.(?P<file_format>\w+)")
+_VERSION_NAME = re.compile(
+    r"(?P<number>\d{8,})-\w+(?:-(?P<buckets>\d+)buckets)?\.(?P<file_format>\w+)"
+)
 
 
 class Version(NamedTuple):
@@ -36,6 +45,12 @@ class Version(NamedTuple):
     number: int
     path: str
     file_format: str
+    buckets: int = 0
+
+
+def new_attempt() -> str:
+    """A name for one write. Names sort by time, so the later of two with one number counts."""
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}_{uuid.uuid4().hex[:8]}"
 
 
 class Store:
@@ -48,12 +63,11 @@ class Store:
     def versions(self, name: str) -> Iterator[Version]:
         """The finished writes of a table, newest first."""
         folder = f"{self.path}/{name}"
-        matches = map(_VERSION_NAME.fullmatch, filesystem.children(self.spark, folder))
-        attempts = [
-            Version(int(match["number"]), f"{folder}/{match[0]}", match["file_format"])
-            for match in matches
-            if match
-        ]
+        attempts = []
+        for child in filesystem.children(self.spark, folder):
+            if match := _VERSION_NAME.fullmatch(child):
+                number, buckets, file_format = match.groups(default="0")
+                attempts.append(Version(int(number), f"{folder}/{child}", file_format, int(buckets)))
         for attempt in sorted(attempts, reverse=True):
             if filesystem.exists(self.spark, f"{attempt.path}/_SUCCESS"):
                 yield attempt
@@ -70,14 +84,41 @@ class Store:
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """A table, read with ``schema`` or with the one declared for its name."""
-        version = self.latest(name)
-        if version is None:
-            raise FileNotFoundError(f"there is no table {name} in {self.path}")
-        return read_files(self.spark, version.path, version.file_format, schema or TABLES.get(name))
+        rows = self._open(name, schema)
+        return rows.drop(layout.QUARTER) if name in layout.BUCKET_KEYS else rows
+
+    def scan(self, name: str, schema: StructType) -> CsvScan:
+        """As ``read``, but CSV files are split among tasks and their bad lines are set aside."""
+        version = self._existing(name)
+        if version.file_format == "csv":
+            return scan_csv(self.spark, version.path, schema)
+        return CsvScan(self.read(name, schema), small_table(self.spark, [], REJECTS))
+
+    def in_period(self, period: Period) -> tuple[DataFrame, dict[str, DataFrame]]:
+        """The starts of a period and the snapshots that they can need, without other quarters."""
+        tables = {name: layout.with_quarter(name, self._open(name)) for name in layout.BUCKET_KEYS}
+        starts = layout.starts_in(tables["race_starts"], period)
+        return starts, {
+            kind: layout.snapshots_for(tables[f"{kind}_snapshots"], starts) for kind in KINDS
+        }
+
+    def _existing(self, name: str) -> Version:
+        if version := self.latest(name):
+            return version
+        raise FileNotFoundError(f"there is no table {name} in {self.path}")
+
+    def _open(self, name: str, schema: StructType | None = None) -> DataFrame:
+        version, schema = self._existing(name), schema or TABLES.get(name)
+        if version.file_format == days.FORMAT:
+            return self.read_days(name, schema)
+        if version.buckets:
+            rows = layout.read_bucketed(self.spark, name, version.path, version.buckets)
+            return rows.select(*schema.names, layout.QUARTER)
+        return read_files(self.spark, version.path, version.file_format, schema)
 
     def files(self, name: str) -> DataFrame:
         """The ``path``, ``length`` and ``modificationTime`` of the files that make up a table."""
-        return filesystem.listing(self.spark, self.latest(name).path)
+        return filesystem.listing(self.spark, self._existing(name).path)
 
     def fingerprint(self, *names: str) -> int | None:
         """A number that changes whenever a file of these tables is added, removed or rewritten."""
@@ -90,32 +131,95 @@ class Store:
         """The three snapshot tables by kind."""
         return {kind: self.read(f"{kind}_snapshots") for kind in KINDS}
 
+    def folder(self, name: str, number: int, attempt: str, file_format: str) -> str:
+        """Where one attempt writes a version."""
+        return f"{self.path}/{name}/{number:08d}-{attempt}.{file_format}"
+
     def write(
         self,
         name: str,
         rows: DataFrame,
         file_format: str = "parquet",
         number: int | None = None,
+        counts: RowCounts | None = None,
+        buckets: int | None = None,
+        attempt: str | None = None,
         **options: object,
     ) -> DataFrame:
-        """Write the next version of a table, or version ``number``, and return it as read back."""
+        """Write the next version of a table, or version ``number``, and return it as read back.
+
+        ``counts`` are taken on the way. The starts and snapshots get ``buckets``, by default those
+        of the session's setting, unless a heavy key would overfill one.
+        """
         if number is None:
             latest = self.latest(name)
             number = latest.number + 1 if latest else 0
-        # Attempts sort by time, so the later of two with one number is the one that counts.
-        attempt = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}_{uuid.uuid4().hex[:8]}"
-        path = f"{self.path}/{name}/{number:08d}-{attempt}.{file_format}"
-        write_files(rows, path, file_format, **options)
-        return read_files(self.spark, path, file_format, rows.schema)
-
-    def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Write independent tables side by side."""
-        writes = [partial(self.write, name, rows) for name, rows in tables.items()]
+        attempt, schema = attempt or new_attempt(), rows.schema
+        path = self.folder(name, number, attempt, file_format)
+        watched = counts.watch if counts else lambda unwatched: unwatched
+        if name not in layout.BUCKET_KEYS or file_format != "parquet":
+            write_files(watched(rows), path, file_format, **options)
+            return read_files(self.spark, path, file_format, schema)
+
+        buckets = buckets or int_setting(self.spark, layout.BUCKETS_SETTING, 0)
+        if buckets and layout.fills_evenly(name, rows, buckets):
+            path = self.folder(name, number, f"{attempt}-{buckets}buckets", file_format)
+            gathered = watched(layout.gathered(name, rows, buckets))
+            layout.write_bucketed(name, gathered, path, buckets)
+        else:
+            gathered = watched(layout.gathered(name, rows))
+            write_files(gathered, path, file_format, partition_by=[layout.QUARTER], **options)
+        return read_files(self.spark, path, file_format, schema).drop(layout.QUARTER)
+
+    def write_all(
+        self, tables: Mapping[str, DataFrame], counts: Mapping[str, RowCounts] | None = None
+    ) -> dict[str, DataFrame]:
+        """Write independent tables side by side, taking any ``counts`` under their names."""
+        writes = [
+            partial(self.write, name, rows, counts=(counts or {}).get(name))
+            for name, rows in tables.items()
+        ]
         return dict(zip(tables, concurrently(self.spark, writes), strict=True))
 
-    def report(self, name: str, figures: DataFrame) -> DataFrame:
+    def read_days(
+        self,
+        name: str,
+        schema: StructType,
+        only: Collection[date] | None = None,
+        before: float = math.inf,
+    ) -> DataFrame:
+        """A table of days, or ``only`` some of them, as it stood ``before`` a version."""
+        index = self._index(name, before)
+        return days.read_days(self.spark, f"{self.path}/{name}", index, schema, only)
+
+    def replace_days(
+        self,
+        name: str,
+        rows: DataFrame,
+        replaced: Collection[days.Day],
+        number: int,
+        counts: RowCounts,
+    ) -> None:
+        """Write version ``number`` of a table of days: the one before, with some days replaced."""
+        table, attempt = f"{self.path}/{name}", new_attempt()
+        index = {entry.day: entry for entry in self._index(name, before=number)}
+        index |= {entry.day: entry._replace(write=attempt) for entry in replaced}
+        gathered = counts.watch(rows.hint("rebalance", days.DAY))
+        write_files(gathered, days.rows_folder(table, attempt), "parquet", partition_by=[days.DAY])
+        version = self.folder(name, number, attempt, days.FORMAT)
+        days.write_index(self.spark, version, index.values())
+
+    def _index(self, name: str, before: float) -> list[days.Day]:
+        latest = self.latest(name)
+        if latest and latest.file_format != days.FORMAT:
+            raise ValueError(f"{name} in {self.path} is not stored by day; use a new folder")
+        earlier = next((each for each in self.versions(name) if each.number < before), None)
+        return days.read_index(self.spark, earlier.path) if earlier else []
+
+    def report(self, name: str, figures: DataFrame, number: int | None = None) -> DataFrame:
         """Write a few rows of figures as JSON, log them and return them as read back."""
-        written = self.write(name, figures, "json")
-        for row in written.collect():
-            log.info("%s: %s", name, row.asDict())
+        written = self.write(name, figures, "json", number=number)
+        if log.isEnabledFor(logging.INFO):
+            for row in written.collect():
+                log.info("%s: %s", name, row.asDict())
         return written

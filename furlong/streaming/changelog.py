@@ -1,7 +1,8 @@
 """Tables that a stream keeps current by writing only what each batch changed."""
 
 import math
-from collections.abc import Collection, Iterator
+from collections.abc import Collection
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from furlong.schemas import BIGINT
 from furlong.session import small_table
 from furlong.sources import filesystem
 from furlong.sources.formats import read_files
-from furlong.sources.store import Store
+from furlong.sources.store import Store, new_attempt
 
 # Logs that are partitioned by time have a part for so many weeks.
 WEEKS_PER_PART = 4
@@ -21,32 +22,51 @@ class ChangeLog:
     """A table stored as each batch's rows, marked with their ``batch``. None is ever rewritten.
 
     A batch that is delivered again after a stop is written again; readers take the last attempt.
+    The one writer of a log lists its folder once and then remembers what it adds, so a batch does
+    not get slower for the number of batches before it.
     """
 
-    def __init__(self, store: Store, name: str) -> None:
+    def __init__(self, store: Store, name: str, schema: StructType | None = None) -> None:
         self._store = store
         self._changes = f"{name}/changes"
-        self._schema = None
+        self._schema = schema and StructType(list(schema)).add("batch", BIGINT)
+        self._remembered: dict[int, str] | None = None
 
     def commit(self, changes: DataFrame, batch_id: int, **options: object) -> DataFrame:
         """Write the rows of one batch, whole or not at all, and return them as read back."""
         marked = changes.withColumn("batch", F.lit(batch_id).cast("bigint"))
         self._schema = self._schema or marked.schema
-        return self._store.write(self._changes, marked, number=batch_id, **options)
-
-    def _batches(self, before: float = math.inf) -> list[str]:
-        """The folder of each finished batch, newest first."""
-        paths = {}
-        for version in self._store.versions(self._changes):
-            if version.number < before:
-                paths.setdefault(version.number, version.path)
-        return list(paths.values())
+        # Should the write fail, it is unknown whether it was finished.
+        finished, self._remembered, attempt = self._finished(), None, new_attempt()
+        written = self._store.write(
+            self._changes, marked, number=batch_id, attempt=attempt, **options
+        )
+        finished[batch_id] = self._store.folder(self._changes, batch_id, attempt, "parquet")
+        self._remembered = finished
+        return written
+
+    def _finished(self) -> dict[int, str]:
+        """The folder of each finished batch."""
+        if self._remembered is not None:
+            return self._remembered
+        versions = reversed(list(self._store.versions(self._changes)))
+        return {version.number: version.path for version in versions}
+
+    def last_batch(self) -> int | None:
+        """The number of the last finished batch, if there is one."""
+        return max(self._finished(), default=None)
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
-        if not (paths := self._batches()):
+        paths = list(self._finished().values())
+        if not paths and self._schema is None:
             raise FileNotFoundError(f"no batch has reached {self._store.path}/{self._changes}")
-        return read_files(self._store.spark, paths, "parquet", self._schema)
+        return self._rows_in(paths)
+
+    def _rows_in(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return small_table(self._store.spark, [], self._schema)
+        return read_files(self._store.spark, folders, "parquet", self._schema)
 
 
 class PartitionedLog(ChangeLog):
@@ -56,9 +76,9 @@ class PartitionedLog(ChangeLog):
     """
 
     def __init__(self, store: Store, name: str, schema: StructType, part: Column) -> None:
-        super().__init__(store, name)
-        self._schema = StructType(list(schema)).add("batch", BIGINT)
+        super().__init__(store, name, schema)
         self._part = part.cast("int").alias("part")
+        self._parts_in = cache(self._list_parts)
 
     def commit(self, changes: DataFrame, batch_id: int) -> DataFrame:
         placed = changes.select("*", self._part).hint("rebalance", "part")
@@ -68,23 +88,19 @@ class PartitionedLog(ChangeLog):
         """The parts that rows fall into. These are weeks or buckets, so there are few."""
         return [part for (part,) in rows.select(self._part).distinct().collect()]
 
-    def _folders(self, before: float = math.inf) -> Iterator[tuple[int, str]]:
-        for batch in self._batches(before):
-            for name in filesystem.children(self._store.spark, batch):
-                if name.startswith("part="):
-                    yield int(name.removeprefix("part=")), f"{batch}/{name}"
+    def _list_parts(self, batch: str) -> set[int]:
+        names = filesystem.children(self._store.spark, batch)
+        return {int(name.removeprefix("part=")) for name in names if name.startswith("part=")}
 
     def parts(self) -> list[int]:
         """All parts that have rows, in ascending order."""
-        return sorted({part for part, _ in self._folders()})
+        return sorted(set().union(*map(self._parts_in, self._finished().values())))
 
     def read_parts(
-        self, parts: Collection[int], before: float = math.inf, newest_only: bool = False
+        self, parts: Collection[int], since: int = 0, before: float = math.inf
     ) -> DataFrame:
-        """Some parts as they stood before a batch; if batches replace parts, ``newest_only``."""
-        folders = [(part, path) for part, path in self._folders(before) if part in parts]
-        if newest_only:
-            folders = dict(reversed(folders)).items()
-        if not folders:
-            return small_table(self._store.spark, [], self._schema)
-        return read_files(self._store.spark, [path for _, path in folders], "parquet", self._schema)
+        """The rows that the batches from ``since`` up to ``before`` wrote to some parts."""
+        batches = [path for number, path in self._finished().items() if since <= number < before]
+        return self._rows_in(
+            [f"{path}/part={part}" for path in batches for part in self._parts_in(path) & {*parts}]
+        )

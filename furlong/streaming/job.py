@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from furlong.session import configured, small_table
 from furlong.sources import filesystem
-from furlong.sources.formats import stream_files
+from furlong.sources.formats import FORMATS, stream_files
 from furlong.sources.store import Store
 
 REPLAY_BATCHES = 3
@@ -83,8 +83,10 @@ def replay(
     calls; a table that has lost or changed one is refused.
     """
     spark, rows, inbox = source.spark, source.read(table), f"{scratch.path}/{table}_inbox"
+    _, path, file_format, _ = source.latest(table)
+    if file_format not in FORMATS:
+        raise ValueError(f"{table} has days that get replaced, which a stream of files cannot follow")
     _record_files(source, table, scratch)
-    _, path, file_format = source.latest(table)
     file_rows = min(math.ceil(rows.count() / batches), INBOX_FILE_ROWS)
     (
         stream_files(spark, path, file_format, rows.schema, batch_bytes)

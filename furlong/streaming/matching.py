@@ -59,12 +59,14 @@ class SnapshotMatcher(StreamingJob):
     def __init__(self, store: Store) -> None:
         super().__init__(store)
         self._matches = ChangeLog(store, "snapshot_matches")
+        self._candidates = None
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        period = F.floor(F.col("round") / WEEKS_PER_PART)
-        candidates = PartitionedLog(self.store, "match_candidates", batch.schema, period)
-        arrived = candidates.commit(batch, batch_id)
-        seen = candidates.read_parts(candidates.parts_of(arrived))
+        if self._candidates is None:
+            period = F.floor(F.col("round") / WEEKS_PER_PART)
+            self._candidates = PartitionedLog(self.store, "match_candidates", batch.schema, period)
+        arrived = self._candidates.commit(batch, batch_id)
+        seen = self._candidates.read_parts(self._candidates.parts_of(arrived))
         sides = {
             side: seen.where(F.col("side") == side).select(
                 "round", *columns, F.col("batch").alias(f"{side}_batch")

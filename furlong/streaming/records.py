@@ -1,6 +1,6 @@
 """Lifetime records and recent form, kept current as starts arrive in any order."""
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from furlong.functions.dates import week_round
 from furlong.functions.numeric import rate
 from furlong.operators.extract import as_results
-from furlong.operators.groups import calendar_values, stack
+from furlong.operators.groups import calendar_values, latest_per_key, stack
 from furlong.operators.history import (
     COUNTS,
     ENTITY,
@@ -28,6 +28,10 @@ from furlong.streaming.job import StreamingJob
 
 # Records are stored in so many parts by name. Those of a running job cannot be changed.
 RECORD_BUCKETS = 32
+
+# Every so many batches write all records, so that no reader has to go further back.
+SNAPSHOT_EVERY = 16
+
 RECORDS = schema(kind=STRING, name=STRING, **dict.fromkeys(COUNTS, BIGINT), race_date=DATE)
 
 
@@ -68,7 +72,7 @@ class EntityRecords(StreamingJob):
 
     A journal lists each version of a start when it comes to count (``sign`` 1) and again when a
     later one replaces it (``sign`` -1). A batch opens the journal's weeks that it has starts of,
-    and rewrites only the buckets of records in which it names an entity.
+    and writes the records of only those entities that it changes.
     """
 
     name = "entity_records"
@@ -77,14 +81,21 @@ class EntityRecords(StreamingJob):
         super().__init__(store)
         bucket = F.pmod(F.xxhash64(*ENTITY), F.lit(RECORD_BUCKETS))
         self._records = PartitionedLog(store, self.name, RECORDS, bucket)
+        self._journal = None
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        period = F.floor(week_round(F.col("current_day")) / WEEKS_PER_PART)
-        journal = PartitionedLog(self.store, "start_journal", _entries(batch).schema, period)
+        if self._journal is None:
+            period = F.floor(week_round(F.col("current_day")) / WEEKS_PER_PART)
+            columns = _entries(batch).schema
+            self._journal = PartitionedLog(self.store, "start_journal", columns, period)
+        journal = self._journal
         known = journal.read_parts(journal.parts_of(batch), before=batch_id)
         corrections = checkpoint(_net_counts(journal.commit(_entries(batch, known), batch_id)))
-        buckets = self._records.parts_of(corrections)
-        stored = self._records.read_parts(buckets, before=batch_id, newest_only=True)
+        if batch_id % SNAPSHOT_EVERY:
+            nearby = self._records_after(batch_id - 1, self._records.parts_of(corrections))
+            stored = nearby.join(corrections, list(ENTITY), "semi")
+        else:
+            stored = self._records_after(batch_id - 1)
         day = F.col("race_date")
         records = checkpoint(
             stack([stored, corrections])
@@ -100,9 +111,16 @@ class EntityRecords(StreamingJob):
         settled = [records.where(~in_doubt), *_with_last_days(records.where(in_doubt), journal)]
         self._records.commit(stack(settled).select(*RECORDS.names), batch_id)
 
+    def _records_after(
+        self, batch_id: int, buckets: Collection[int] = range(RECORD_BUCKETS)
+    ) -> DataFrame:
+        since = batch_id - batch_id % SNAPSHOT_EVERY
+        versions = self._records.read_parts(buckets, since, before=batch_id + 1)
+        return latest_per_key(versions, ENTITY, ["batch"])
+
     def read(self) -> DataFrame:
         """The record of every entity with a counted start."""
-        records = self._records.read_parts(range(RECORD_BUCKETS), newest_only=True)
+        records = self._records_after(self._records.last_batch() or 0)
         return records.where(F.col("run") > 0).select(
             *ENTITY,
             F.col("run").alias("runs"),

@@ -3,7 +3,7 @@
 import math
 import random
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import UTC, date, datetime, timedelta
 from itertools import product
 from pathlib import Path
@@ -42,6 +42,12 @@ def write_tables(folder: Path, **tables: Sequence[dict]) -> str:
     return str(folder)
 
 
+def spoil(files: Iterable[Path]) -> None:
+    """Overwrite files with zeros, so that a job fails if it opens one."""
+    for file in files:
+        file.write_bytes(bytes(file.stat().st_size))
+
+
 def week_of(day: date) -> int:
     return (day - FIRST_THURSDAY).days // 7
 

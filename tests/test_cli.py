@@ -16,6 +16,7 @@ ROWS_WITHOUT_DATA = {
     "extract_column_profile": 54,
     "feature_correlations": 9_870,
     "fitted_split_importance": 423,
+    "load_accounts": 16,
     "load_calendar_coverage": 1_410,
     "parameter_search": 300,
     "reports_to_picks": 9,

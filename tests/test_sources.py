@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from furlong.operators.downloads import all_downloads
 from furlong.plans import ingest
-from furlong.sources import report_files
+from furlong.sources import file_list, filesystem, report_files
 from furlong.sources.progress import Progress
 from furlong.sources.store import Store
 from tests import made_up
@@ -85,6 +85,47 @@ def test_report_files_hold_exactly_their_downloads(spark, odd_dir, tmp_path):
     assert_same(report_files.read_report_files(spark, str(folder)).drop("charset"), expected)
 
 
+@pytest.fixture
+def archive(tmp_path):
+    """Twelve reports in three months, among files that are none."""
+    for month in range(1, 4):
+        folder = tmp_path / "my archive" / "race_reports" / f"2020-0{month}"
+        folder.mkdir(parents=True)
+        for number in range(4):
+            (folder / f"2020-0{month}-04_{number}_{month}{number}_0_race.txt").write_text("x" * month)
+        for name, content in {"empty.txt": "", ".hidden.txt": "x", "notes.md": "x"}.items():
+            (folder / name).write_text(content)
+    return str(tmp_path / "my archive")
+
+
+def test_the_driver_lists_no_report_file(spark, archive, monkeypatch):
+    listed, subfolders = [], filesystem.subfolders
+
+    def recording(spark, folder):
+        listed.append(Path(folder).name)
+        return subfolders(spark, folder)
+
+    monkeypatch.setattr(report_files, "subfolders", recording)
+    manifest = report_files.list_report_files(spark, archive)
+    assert listed == ["my archive", "race_reports"] and not manifest.inputFiles()
+    expected = [(10 * month + number, month) for month in range(1, 4) for number in range(4)]
+    assert values(manifest, "report_id", "length") == expected
+
+
+def test_storage_that_tasks_cannot_open_is_read_by_spark(spark, archive, monkeypatch):
+    monkeypatch.setattr(file_list, "_BATCH_BYTES", 2)
+    by_tasks = report_files.read_report_files(spark, archive)
+    monkeypatch.setitem(file_list._PYARROW_SCHEMES, "file", "unknown")
+    assert by_tasks.count() == 12
+    assert_same(report_files.read_report_files(spark, archive), by_tasks)
+
+
+def test_a_misnamed_report_file_is_named(spark, archive):
+    Path(archive, "race_reports", "2020-01", "draft.txt").write_text("x")
+    with pytest.raises(Exception, match="draft.txt is not named like a report file"):
+        report_files.list_report_files(spark, archive).collect()
+
+
 def test_legacy_files_are_decoded_and_others_quarantined(spark, tmp_path, store):
     body, folder = block(runner(1, 1, "똠방")), tmp_path / "report_files" / "race_reports" / "2019-07"
     folder.mkdir(parents=True)
@@ -98,5 +139,5 @@ def test_legacy_files_are_decoded_and_others_quarantined(spark, tmp_path, store)
 
 
 def test_hadoop_schemes_are_mapped_for_pyarrow():
-    assert report_files.pyarrow_uri("s3a://example/a:b") == "s3://example/a:b"
-    assert report_files.pyarrow_uri("hdfs://example/a") == "hdfs://example/a"
+    assert file_list.pyarrow_uri("s3a://example/a:b") == "s3://example/a:b"
+    assert file_list.pyarrow_uri("hdfs://example/a") == "hdfs://example/a"

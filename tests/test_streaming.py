@@ -11,9 +11,10 @@ from pyspark.errors import StreamingQueryException
 from furlong.operators.downloads import all_downloads
 from furlong.plans import ingest, streams
 from furlong.schemas import TABLES
-from furlong.sources.report_files import save_report_files
+from furlong.sources import filesystem
+from furlong.sources.report_files import save_report_files, stream_report_files
 from furlong.sources.store import Store
-from furlong.streaming import changelog
+from furlong.streaming import changelog, records
 from furlong.streaming.job import replay
 from furlong.streaming.loads import RaceLoad
 from furlong.streaming.records import EntityRecords, RecentForm
@@ -130,9 +131,10 @@ def test_two_increments_of_files_equal_one_batch_load(spark, tmp_path, store):
         races = made_up.table(spark, "race_reports", delivery)
         fetched = all_downloads(races, made_up.table(spark, "roster_reports", []))
         save_report_files(fetched, str(tmp_path / "input" / "report_files"))
-        starts = streams.incremental_ingest(spark, str(tmp_path / "input"), store.path)
+        job = RaceLoad(store)
+        job.catch_up(stream_report_files(spark, f"{tmp_path}/input/report_files/race_reports"))
     at_once = made_up.write_tables(tmp_path / "all", race_reports=sum(deliveries, []))
-    assert_same(starts, ingest.race_report_load(spark, at_once))
+    assert_same(job.numbered()["race_starts"], ingest.race_report_load(spark, at_once))
     assert values(store.read("live_race_starts/changes"), "report_id") == [3, 4]
 
 
@@ -192,3 +194,25 @@ def test_a_late_batch_neither_reads_nor_rewrites_untouched_parts(store, deliver,
     assert len(before) > 30 and len(opened) == len(written) == 2
     assert values(job.read().where("win_cnt = 1"), "name", "runs") == [("기수3", 1)]
     assert job.read().count() == 20
+
+
+def test_a_batch_writes_only_its_entities_and_lists_no_old_batch(spark, store, monkeypatch):
+    monkeypatch.setattr(records, "SNAPSHOT_EVERY", 3)
+    job, listed, children = EntityRecords(store), [], filesystem.children
+
+    def recording(spark, folder):
+        listed.append(folder)
+        return children(spark, folder)
+
+    for batch, jockeys in enumerate([range(200), [1, 2], [2], [3], [1]]):
+        if batch == 1:
+            monkeypatch.setattr(filesystem, "children", recording)
+        rides = [start(1_000 * batch + each, jockey_name=f"기수{each}") for each in jockeys]
+        job.apply_batch(made_up.table(spark, "race_starts", rides), batch)
+    assert len(listed) == len(set(listed))
+    written = spark.read.parquet(f"{store.path}/entity_records", recursiveFileLookup=True)
+    sizes = values(written.groupBy("batch").count(), "batch", "count")
+    assert sizes == [(0, 200), (1, 2), (2, 1), (3, 200), (4, 1)]
+    current = EntityRecords(store).read()
+    assert values(current.where("runs > 1"), "name", "runs") == [("기수1", 3), ("기수2", 3), ("기수3", 2)]
+    assert current.count() == 200
