@@ -1,20 +1,24 @@
 """Fitting class-weighted boosted trees with MLlib."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import replace
 from datetime import date
 from functools import partial
 from threading import Lock
+from typing import NamedTuple, Self
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.param import Param
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furlong.functions.numeric import as_array
 from furlong.modelling.parameters import Parameters
 from furlong.modelling.trees import ROOT, Model, Node
-from furlong.session import concurrently, int_setting, shared_folder
+from furlong.session import checkpoint, concurrently, int_setting, shared_folder
 
 # The rows that one task of a fit holds. MLlib samples per task, so this is part of a model's seed.
 TASK_ROWS_SETTING = "spark.furlong.fit.taskRows"
@@ -31,54 +35,41 @@ CHECKPOINT_INTERVAL = 25
 _LOT = 1_000
 
 
+class _GrownNode(NamedTuple):
+    """A node as MLlib left it. A leaf has its full step, its tree's rate and its rows' weight."""
+
+    node: Node
+    rate: float = 0.0
+    weight: float = 0.0
+
+
 class Trainer:
-    """Fits any number of models to the same rows, which it keeps cached inside a ``with`` block.
+    """Fits any number of models to the rows before some days, inside a ``with`` block.
 
-    ``rows`` has an ``id``, a ``race_date``, a 0/1 ``target`` and the features, all finite.
+    ``rows`` has an ``id``, a ``race_date``, a 0/1 ``target`` and the features, all finite. The rows
+    before a day are its *fold*. Each fold is laid out and cached once, for all models fitted to it.
     """
 
     def __init__(self, rows: DataFrame, features: Sequence[str]) -> None:
         self.rows = rows
         self.features = list(features)
         self.spark = rows.sparkSession
-        self._rows_per_day = dict(rows.groupBy("race_date").count().collect())
+        per_id = rows.groupBy("race_date", "id").count()
+        days = per_id.groupBy("race_date").agg(F.sum("count"), F.max("count")).collect()
+        self._rows_per_day = {day: n_rows for day, n_rows, _ in days}
+        self._has_crowded_id = any(most > _LOT for *_, most in days)
         shared_folder(self.spark)
-        self._cached = None
-        self._caching = Lock()
+        self._folds: dict[date, DataFrame] = {}
+        self._laying_out: dict[date, Lock] = {}
+        self._cached: list[DataFrame] = []
+        self._last_grown: dict[tuple[Parameters, date], list[_GrownNode]] = {}
 
-    def __enter__(self) -> "Trainer":
+    def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *error: object) -> None:
-        if self._cached is not None:
-            self._cached.unpersist()
-
-    def _examples(self) -> DataFrame:
-        with self._caching:
-            if self._cached is None:
-                self._cached = self._assemble().persist()
-                self._cached.count()
-        return self._cached
-
-    def _assemble(self) -> DataFrame:
-        """Feature vectors in an order that depends on their content alone.
-
-        MLlib samples rows by position, so this makes fits repeatable on any cluster and after
-        the loss of an executor. Identical rows are counted first, so that they too can be spread.
-        """
-        task_rows = int_setting(self.spark, TASK_ROWS_SETTING, DEFAULT_TASK_ROWS)
-        tasks = max(1, math.ceil(self.rows_before(date.max) / task_rows))
-        content = [F.col("id"), F.xxhash64("values"), F.col("lot")]
-        copies = F.expr(f"sequence(1, least(`count` - lot * {_LOT}, {_LOT}))")
-        return (
-            self.rows.groupBy("id", "race_date", "target", as_array(self.features).alias("values"))
-            .count()
-            .withColumn("lot", F.explode(F.expr(f"sequence(0, (`count` - 1) div {_LOT})")))
-            .repartition(tasks, *content)
-            .sortWithinPartitions(*content)
-            .withColumn("copy", F.explode(copies))
-            .select("race_date", "target", array_to_vector(F.col("values")).alias("features"))
-        )
+        for rows in self._cached:
+            rows.unpersist()
 
     def rows_before(self, cut: date) -> int:
         """The number of rows that ``fit`` uses for this cut."""
@@ -90,49 +81,145 @@ class Trainer:
 
     def fit(self, parameters: Parameters, cut: date = date.max) -> Model:
         """Fit to the rows before ``cut``. Without any, the model has no trees."""
-        if self.rows_before(cut) == 0:
-            return []
-        classifier = GBTClassifier(
-            labelCol="target",
-            weightCol="weight",
-            maxIter=parameters.trees,
-            stepSize=parameters.learning_rate,
-            maxDepth=parameters.max_depth,
-            minInstancesPerNode=parameters.min_leaf_rows,
-            maxBins=self.bins(parameters, cut),
-            featureSubsetStrategy=repr(float(parameters.feature_share)),
-            subsamplingRate=parameters.row_share,
-            seed=parameters.seed,
-            checkpointInterval=CHECKPOINT_INTERVAL,
-        )
-        weight = F.when(F.col("target") == 1, parameters.winner_weight).otherwise(1.0)
-        examples = self._examples().where(F.col("race_date") < F.lit(cut))
-        return self._as_nodes(classifier.fit(examples.withColumn("weight", weight)), parameters)
+        return self.fit_all([(parameters, cut)])[0]
 
     def fit_all(self, requests: Iterable[tuple[Parameters, date]]) -> list[Model]:
-        """Fit a model for each pair of parameters and cut, several at a time."""
-        fits = [partial(self.fit, parameters, cut) for parameters, cut in requests]
+        """Fit a model for each pair of parameters and cut, several at a time.
+
+        Requests that would grow the same trees share one fit, as long as the longest of them, and
+        the fits of the call before are not repeated. A guided search asks for many such models.
+        """
+        growths = [(each, (self._growth(each, cut), cut)) for each, cut in requests]
+        longest = defaultdict(int)
+        for parameters, growth in growths:
+            longest[growth] = max(longest[growth], parameters.trees)
+        grown = {
+            growth: nodes
+            for growth, nodes in self._last_grown.items()
+            if growth in longest and nodes[-1].node.tree + 1 >= longest[growth]
+        }
+        by_examples = defaultdict(list)
+        for (growth, cut), trees in longest.items():
+            if self.rows_before(cut) and (growth, cut) not in grown:
+                by_examples[cut, growth.winner_weight].append(replace(growth, trees=trees))
+
+        # The largest folds go first, so that short fits fill the executors at the end.
+        order = sorted(by_examples, reverse=True)
+        examples = concurrently(self.spark, [partial(self._weighted, *key) for key in order])
+        fits = []
+        for (cut, weight), rows in zip(order, examples, strict=True):
+            wanted = by_examples[cut, weight]
+            classifier = GBTClassifier(
+                labelCol="target", weightCol="weight", checkpointInterval=CHECKPOINT_INTERVAL
+            )
+            fitting = classifier.fitMultiple(rows, [_param_map(classifier, each) for each in wanted])
+            fits += [partial(self._grow_next, fitting, wanted, cut)] * len(wanted)
         at_once = int_setting(self.spark, CONCURRENT_FITS_SETTING, DEFAULT_CONCURRENT_FITS)
-        return concurrently(self.spark, fits, at_once)
+        grown.update(concurrently(self.spark, fits, at_once))
+        self._last_grown = grown
+        return [_finished(grown.get(growth, []), parameters) for parameters, growth in growths]
+
+    def _growth(self, parameters: Parameters, cut: date) -> Parameters:
+        """What decides how each tree grows. Penalties and the number of trees do not."""
+        return replace(parameters.exact_part(), trees=0, max_bins=self.bins(parameters, cut))
+
+    def _values(self, cut: date) -> Column:
+        """The array of numbers that MLlib sees for a row of a fold."""
+        return as_array(self.features)
+
+    def _threshold(self, feature: int, threshold: float, cut: date) -> float:
+        """The feature's own value for a threshold that MLlib chose among ``_values``."""
+        return threshold
+
+    def _kept(self, rows: DataFrame) -> DataFrame:
+        """Cache rows behind a checkpoint, so that no job of a fit carries the plan that made them."""
+        rows = checkpoint(rows).persist()
+        self._cached.append(rows)
+        rows.count()
+        return rows
+
+    def _weighted(self, cut: date, winner_weight: float) -> DataFrame:
+        with self._laying_out.setdefault(cut, Lock()):
+            if cut not in self._folds:
+                self._folds[cut] = self._kept(self._laid_out(cut))
+        weight = F.when(F.col("target") == 1, winner_weight).otherwise(1.0)
+        return self._folds[cut].withColumn("weight", weight)
+
+    def _laid_out(self, cut: date) -> DataFrame:
+        """A fold's vectors in an order that depends on their content alone.
+
+        MLlib samples rows by position, so this makes fits repeatable on any cluster and after
+        the loss of an executor. If an id is crowded, identical rows are counted first, so that they
+        too can be spread; all other rows keep their places.
+        """
+        task_rows = int_setting(self.spark, TASK_ROWS_SETTING, DEFAULT_TASK_ROWS)
+        tasks = math.ceil(self.rows_before(cut) / task_rows)
+        rows = self.rows.where(F.col("race_date") < F.lit(cut))
+        rows = rows.select("id", "target", self._values(cut).alias("values"))
+        if self._has_crowded_id:
+            lots = F.explode(F.expr(f"sequence(0, (`count` - 1) div {_LOT})"))
+            rows = rows.groupBy(*rows.columns).count().withColumn("lot", lots)
+        else:
+            rows = rows.selectExpr("*", "1L AS `count`", "0L AS lot")
+        copies = F.expr(f"sequence(1, least(`count` - lot * {_LOT}, {_LOT}))")
+        return (
+            rows.withColumn("content", F.xxhash64("id", "target", "values", "lot"))
+            .repartition(tasks, "content")
+            .sortWithinPartitions("content", "id")
+            .withColumn("copy", F.explode(copies))
+            .select("target", array_to_vector(F.col("values")).alias("features"))
+        )
 
-    def _as_nodes(self, fitted: GBTClassificationModel, parameters: Parameters) -> Model:
-        """Convert a fitted model, whose nodes only its JVM object shows."""
-        nodes = []
-        for tree, (grown, weight) in enumerate(zip(fitted._java_obj.trees(), fitted.treeWeights)):
+    def _grow_next(
+        self,
+        fitting: Iterator[tuple[int, GBTClassificationModel]],
+        wanted: Sequence[Parameters],
+        cut: date,
+    ) -> tuple[tuple[Parameters, date], list[_GrownNode]]:
+        index, fitted = next(fitting)
+        return (replace(wanted[index], trees=0), cut), list(self._nodes(fitted, cut))
+
+    def _nodes(self, fitted: GBTClassificationModel, cut: date) -> Iterator[_GrownNode]:
+        """Walk a fitted model, whose nodes only its JVM object shows."""
+        for tree, (grown, rate) in enumerate(zip(fitted._java_obj.trees(), fitted.treeWeights)):
             pending = [(ROOT, grown.rootNode())]
             while pending:
                 number, node = pending.pop()
                 if node.numDescendants():
                     split = node.split()
-                    feature = self.features[split.featureIndex()]
-                    nodes.append(Node(tree, number, feature, split.threshold()))
+                    feature = split.featureIndex()
+                    threshold = self._threshold(feature, split.threshold(), cut)
+                    yield _GrownNode(Node(tree, number, self.features[feature], threshold))
                     pending += [(2 * number, node.leftChild()), (2 * number + 1, node.rightChild())]
                 else:
                     # MLlib's margin is half the log-odds.
-                    rows = node.impurityStats().count()
-                    step = penalised(2 * node.prediction(), rows, parameters)
-                    nodes.append(Node(tree, number, leaf_value=weight * step))
-        return sorted(nodes)
+                    leaf = Node(tree, number, leaf_value=2 * node.prediction())
+                    yield _GrownNode(leaf, rate, node.impurityStats().count())
+
+
+def _param_map(classifier: GBTClassifier, parameters: Parameters) -> dict[Param, object]:
+    return {
+        classifier.maxIter: parameters.trees,
+        classifier.stepSize: float(parameters.learning_rate),
+        classifier.maxDepth: parameters.max_depth,
+        classifier.minInstancesPerNode: parameters.min_leaf_rows,
+        classifier.maxBins: parameters.max_bins,
+        classifier.featureSubsetStrategy: repr(float(parameters.feature_share)),
+        classifier.subsamplingRate: float(parameters.row_share),
+        classifier.seed: parameters.seed,
+    }
+
+
+def _finished(grown: Iterable[_GrownNode], parameters: Parameters) -> Model:
+    """The first ``parameters.trees`` trees, with their leaves penalised and scaled by their rate."""
+    nodes = []
+    for node, rate, weight in grown:
+        if node.tree >= parameters.trees:
+            continue
+        if node.feature is None:
+            node = node._replace(leaf_value=rate * penalised(node.leaf_value, weight, parameters))
+        nodes.append(node)
+    return sorted(nodes)
 
 
 def penalised(step: float, weight: float, parameters: Parameters) -> float:

@@ -2,6 +2,7 @@
 
 import json
 import logging
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, fields, replace
 from importlib import resources
 
@@ -57,6 +58,27 @@ LIMITATIONS = {
     "redraw_every": "is ignored: rows are drawn anew for every tree",
 }
 
+Space = Mapping[str, Sequence[float]]
+
+# The values that a search may give to each parameter. The budget adds the numbers of trees.
+TREE_SPACE: Space = {
+    "learning_rate": [percent / 100 for percent in range(1, 10)],
+    "max_depth": (1, 2),
+    "min_leaf_rows": range(10, 501, 5),
+    "max_bins": range(20, 200, 5),
+    "feature_share": [percent / 100 for percent in range(10, 86, 5)],
+    "row_share": [percent / 100 for percent in range(10, 96, 5)],
+}
+PENALTIES = (0.0001, 0.001, 0.01, 0.05, 0.1, 0.5, 1.0, 5.0, 10.0, 15.0)
+REGULARISED_SPACE: Space = {
+    **TREE_SPACE,
+    "l1": PENALTIES,
+    "l2": PENALTIES,
+    "min_bin_rows": range(5, 100, 5),
+    "redraw_every": range(1, 20),
+}
+SPACES = {"trees": TREE_SPACE, "regularised": REGULARISED_SPACE}
+
 PARAMETER_TYPES = {field.name: INT if field.type is int else DOUBLE for field in fields(Parameters)}
 PARAMETER_SETS = schema(model=INT, **PARAMETER_TYPES)
 
@@ -88,6 +110,7 @@ class Settings:
 
     Each search makes ``random_trials`` and then ``guided_trials``, ``trials_at_once`` in a step. It
     draws from ``min_trees`` to ``max_trees`` trees, and no model gets more than that.
+    ``search_space`` names one of ``SPACES``.
     """
 
     training: Period = TRAINING
@@ -98,12 +121,15 @@ class Settings:
     trials_at_once: int = 10
     min_trees: int = 600
     max_trees: int = 1199
+    search_space: str = "regularised"
 
     def __post_init__(self) -> None:
         if self.random_trials < 1 or self.guided_trials < 0 or self.trials_at_once < 1:
             raise ValueError("a search needs at least one random trial")
         if min(self.min_trees, self.max_trees) < 1:
             raise ValueError("a model needs at least one tree")
+        if self.search_space not in SPACES:
+            raise ValueError(f"the search space must be one of: {', '.join(SPACES)}")
         if not self.features or len(set(self.features)) < len(self.features):
             raise ValueError("a model needs at least one feature, and each only once")
         if unknown := sorted(set(self.features) - {*MODEL_FEATURES, *ODDS}):
@@ -113,6 +139,10 @@ class Settings:
         """The numbers of trees that a search may draw."""
         return range(min(self.min_trees, self.max_trees), self.max_trees + 1)
 
+    def space(self) -> Space:
+        """The values that a search may give to each parameter that it tunes."""
+        return {"trees": self.tree_counts(), **SPACES[self.search_space]}
+
     def within_budget(self, parameters: Parameters) -> Parameters:
         """``parameters`` with no more than ``max_trees`` trees."""
         if parameters.trees > self.max_trees:
@@ -123,4 +153,4 @@ class Settings:
 FULL = Settings()
 
 # A budget for trying the jobs out.
-QUICK = Settings(random_trials=2, guided_trials=0, max_trees=10)
+QUICK = Settings(random_trials=2, guided_trials=0, max_trees=10, search_space="trees")

@@ -9,13 +9,13 @@ the rows by the number of trees.
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Hashable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import NumericType, StructField
 
 from furlong.functions.numeric import logistic, row_mean, zero_filled
 from furlong.modelling.trees import ROOT, Model, used_features
@@ -28,12 +28,15 @@ Leaf = tuple[Box, float]
 # A flat table and, per feature, what each of the feature's bins adds to the position in it.
 Lookup = tuple[np.ndarray, dict[str, np.ndarray]]
 
+# From a number of rows and their feature columns to each model's raw scores.
+Score = Callable[[int, Sequence[np.ndarray]], dict[Hashable, np.ndarray]]
+
 
 def _is_finite(value: float | None) -> bool:
     return value is not None and math.isfinite(value)
 
 
-def _leaves(model: Model) -> Iterator[Leaf]:
+def leaves_of(model: Model) -> Iterator[Leaf]:
     """The leaves that a row can reach. A walk that meets a missing node or number adds nothing."""
     nodes = {(node.tree, node.node): node for node in model}
     pending = [(node, {}) for node in model if node.node == ROOT]
@@ -50,7 +53,7 @@ def _leaves(model: Model) -> Iterator[Leaf]:
                     pending.append((child, {**box, node.feature: side}))
 
 
-def _bin_ends(leaves: Sequence[Leaf]) -> dict[str, np.ndarray]:
+def bin_ends(leaves: Sequence[Leaf]) -> dict[str, np.ndarray]:
     """Per feature, the upper ends of the ranges within which no leaf tells values apart."""
     ends = defaultdict(lambda: {math.inf})
     for box, _ in leaves:
@@ -59,13 +62,26 @@ def _bin_ends(leaves: Sequence[Leaf]) -> dict[str, np.ndarray]:
     return {feature: np.array(sorted(ends[feature] - {-math.inf})) for feature in sorted(ends)}
 
 
-def _shared_lookup(leaves: Sequence[Leaf], bins: Mapping[str, np.ndarray]) -> Lookup:
-    """The sum of leaves that depend on the same features."""
-    own_bins = _bin_ends(leaves)
-    table = np.zeros([len(ends) for ends in own_bins.values()])
+def leaf_table(leaves: Sequence[Leaf]) -> tuple[dict[str, np.ndarray], np.ndarray]:
+    """The ``bin_ends`` of leaves that depend on the same features, and their sum in every cell."""
+    bins = bin_ends(leaves)
+    table = np.zeros([len(ends) for ends in bins.values()])
     for box, value in leaves:
-        region = [slice(*ends.searchsorted(box[name], "right")) for name, ends in own_bins.items()]
+        region = [slice(*ends.searchsorted(box[name], "right")) for name, ends in bins.items()]
         table[tuple(region)] += value
+    return bins, table
+
+
+def by_features(leaves: Sequence[Leaf]) -> dict[frozenset[str], list[Leaf]]:
+    """Leaves grouped by the features that they depend on."""
+    groups = defaultdict(list)
+    for leaf in leaves:
+        groups[frozenset(leaf[0])].append(leaf)
+    return groups
+
+
+def _shared_lookup(leaves: Sequence[Leaf], bins: Mapping[str, np.ndarray]) -> Lookup:
+    own_bins, table = leaf_table(leaves)
     steps = {
         name: ends.searchsorted(bins[name]) * (stride // table.itemsize)
         for (name, ends), stride in zip(own_bins.items(), table.strides, strict=True)
@@ -81,11 +97,8 @@ def _single_lookup(leaf: Leaf, bins: Mapping[str, np.ndarray]) -> Lookup:
 
 
 def _lookups(leaves: Sequence[Leaf], bins: Mapping[str, np.ndarray]) -> list[Lookup]:
-    by_features = defaultdict(list)
-    for leaf in leaves:
-        by_features[frozenset(leaf[0])].append(leaf)
     lookups = []
-    for features, group in by_features.items():
+    for features, group in by_features(leaves).items():
         if len(features) <= 2:
             lookups.append(_shared_lookup(group, bins))
         else:
@@ -93,35 +106,54 @@ def _lookups(leaves: Sequence[Leaf], bins: Mapping[str, np.ndarray]) -> list[Loo
     return lookups
 
 
+def _numeric_fields(rows: DataFrame) -> dict[str, StructField]:
+    return {field.name: field for field in rows.schema if isinstance(field.dataType, NumericType)}
+
+
 def missing_features(rows: DataFrame, models: Sequence[Model]) -> list[str]:
     """The features of the models that are no numeric column of ``rows``. They count as 0."""
-    numeric = {field.name for field in rows.schema if isinstance(field.dataType, NumericType)}
+    numeric = _numeric_fields(rows)
     return [name for name in used_features(models) if name not in numeric]
 
 
-def with_raw_scores(rows: DataFrame, models: Mapping[str, Model]) -> DataFrame:
-    """Add each model's raw score under its key. Null and non-finite values count as 0."""
-    leaves = {name: list(_leaves(model)) for name, model in models.items()}
-    bins = _bin_ends([leaf for own in leaves.values() for leaf in own])
+def feature_values(rows: DataFrame, features: Sequence[str]) -> list[Column]:
+    """The features as the trees see them: 0 if null, not finite or no numeric column."""
+    numeric = _numeric_fields(rows)
+    return [zero_filled(numeric[name]) if name in numeric else F.lit(0.0) for name in features]
+
+
+def batch_scorer(spark: SparkSession, models: Mapping[Hashable, Model]) -> tuple[list[str], Score]:
+    """The features that the models read, and a function with which tasks score their columns."""
+    leaves = {name: list(leaves_of(model)) for name, model in models.items()}
+    bins = bin_ends([leaf for own in leaves.values() for leaf in own])
     lookups = {name: _lookups(own, bins) for name, own in leaves.items()}
-    shared = rows.sparkSession.sparkContext.broadcast((bins, lookups))
+    shared = spark.sparkContext.broadcast((bins, lookups))
 
-    @F.arrow_udf(schema(**dict.fromkeys(models, DOUBLE)))
-    def raw_scores(zeros: pa.Array, *values: pa.Array) -> pa.Array:
-        bin_ends, model_lookups = shared.value
+    def score(n_rows: int, columns: Sequence[np.ndarray]) -> dict[Hashable, np.ndarray]:
+        all_ends, model_lookups = shared.value
         binned = {
-            feature: ends.searchsorted(column.to_numpy())
-            for (feature, ends), column in zip(bin_ends.items(), values, strict=True)
+            feature: ends.searchsorted(column)
+            for (feature, ends), column in zip(all_ends.items(), columns, strict=True)
         }
-        scores = {name: np.array(zeros) for name in model_lookups}
+        scores = {name: np.zeros(n_rows) for name in model_lookups}
         for name, own in model_lookups.items():
             for table, steps in own:
                 scores[name] += table[sum(step[binned[key]] for key, step in steps.items())]
+        return scores
+
+    return list(bins), score
+
+
+def with_raw_scores(rows: DataFrame, models: Mapping[str, Model]) -> DataFrame:
+    """Add each model's raw score under its key. Null and non-finite values count as 0."""
+    features, score = batch_scorer(rows.sparkSession, models)
+
+    @F.arrow_udf(schema(**dict.fromkeys(models, DOUBLE)))
+    def raw_scores(zeros: pa.Array, *values: pa.Array) -> pa.Array:
+        scores = score(len(zeros), [column.to_numpy() for column in values])
         return pa.StructArray.from_arrays(list(scores.values()), list(scores))
 
-    missing = missing_features(rows, list(models.values()))
-    inputs = [F.lit(0.0) if name in missing else zero_filled(rows.schema[name]) for name in bins]
-    scored = rows.withColumn("_scores", raw_scores(F.lit(0.0), *inputs))
+    scored = rows.withColumn("_scores", raw_scores(F.lit(0.0), *feature_values(rows, features)))
     return scored.select("*", "_scores.*").drop("_scores")
 
 

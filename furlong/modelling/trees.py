@@ -1,6 +1,8 @@
 """The form that every model has, whether it was just fitted or loaded from a table."""
 
 from collections.abc import Sequence
+from itertools import groupby
+from operator import attrgetter
 from typing import NamedTuple
 
 ENSEMBLE_SIZE = 3
@@ -29,6 +31,17 @@ def tree_count(model: Model) -> int:
     return len({node.tree for node in model})
 
 
+def trees_of(model: Model) -> list[Model]:
+    """Each tree of a model as a model of its own, in the order in which they were added."""
+    tree = attrgetter("tree")
+    return [list(nodes) for _, nodes in groupby(sorted(model, key=tree), tree)]
+
+
+def first_trees(model: Model, count: int) -> Model:
+    """A model reduced to its first ``count`` trees."""
+    return [node for tree in trees_of(model)[:count] for node in tree]
+
+
 def used_features(models: Sequence[Model]) -> list[str]:
     """The features that any of the models splits on."""
     return sorted({node.feature for model in models for node in model} - {None})

@@ -1,7 +1,9 @@
 """How well scores separate winners (``target`` 1) from the rest."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +11,9 @@ from furlong.operators.groups import stack
 from furlong.operators.numbering import SLICE, in_slices, numbered, sum_before
 from furlong.session import checkpoint, sized
 
+# The number of a scorer, its scores for some rows, and which of those rows won.
+Scored = tuple[int, np.ndarray, np.ndarray]
+
 
 def _class_counts() -> list[Column]:
     won = F.col("target") == 1
@@ -65,6 +70,37 @@ def auc_of_columns(rows: DataFrame, scores: Sequence[str], by: Sequence[str] = (
     return roc_auc(long, "score", [*by, "scorer"])
 
 
+def auc_of_batches(
+    rows: DataFrame, scored: Callable[[pa.RecordBatch], Iterator[Scored]]
+) -> DataFrame:
+    """The exact AUC of each ``scorer`` that ``scored`` applies to the Arrow batches of ``rows``.
+
+    Equal scores are counted where they are computed, so hundreds of scorers need neither a column
+    each nor a row per start.
+    """
+
+    def count_ties(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for scorer, scores, won in scored(batch):
+                distinct, ties = np.unique(scores, return_inverse=True)
+                if len(distinct):
+                    yield pa.record_batch(
+                        {
+                            "scorer": np.full(len(distinct), scorer),
+                            "score": distinct,
+                            "winners": np.bincount(ties[won], minlength=len(distinct)),
+                            "losers": np.bincount(ties[~won], minlength=len(distinct)),
+                        }
+                    )
+
+    ties = (
+        rows.mapInArrow(count_ties, "scorer bigint, score double, winners bigint, losers bigint")
+        .groupBy("scorer", "score")
+        .agg(*[F.sum(name).alias(name) for name in ("winners", "losers")])
+    )
+    return _exact_auc(ties, "score", ["scorer"])
+
+
 def approx_auc(
     rows: DataFrame, probability: str, by: Sequence[str], tolerance: float, bins: int = 1024
 ) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from furlong.modelling.trees import Node
 from furlong.plans import sql
 from furlong.schemas import TABLES
 
@@ -79,3 +80,20 @@ def pairwise_auc(targets: Sequence[int], scores: Sequence[float]) -> float | Non
     targets, scores = np.asarray(targets), np.asarray(scores)
     gaps = np.subtract.outer(scores[targets == 1], scores[targets == 0])
     return float(np.mean((np.sign(gaps) + 1) / 2)) if gaps.size else None
+
+
+def _number(value: object) -> float | None:
+    return value if isinstance(value, int | float) and math.isfinite(value) else None
+
+
+def walked_score(model: list[Node], row: dict) -> float:
+    """A model's raw score by its definition: the sum of the leaves that the row reaches."""
+    nodes, total = {(node.tree, node.node): node for node in model}, 0.0
+    for tree in {node.tree for node in model}:
+        node = nodes.get((tree, 1))
+        while node and node.feature and _number(node.threshold) is not None:
+            goes_right = (_number(row.get(node.feature)) or 0) > node.threshold
+            node = nodes.get((tree, 2 * node.node + goes_right))
+        if node and not node.feature:
+            total += _number(node.leaf_value) or 0
+    return total

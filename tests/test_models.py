@@ -1,6 +1,5 @@
 """Scoring against a walk of every tree, and fitting against MLlib's own predictions."""
 
-import math
 import random
 from dataclasses import replace
 from datetime import date, timedelta
@@ -11,16 +10,18 @@ import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
 
-from furlong.modelling import scoring
-from furlong.modelling.boosting import Trainer, penalised
+from furlong.modelling import binning, curves, scoring
+from furlong.modelling.boosting import TASK_ROWS_SETTING, Trainer, penalised
+from furlong.modelling.folds import BinnedFolds
 from furlong.modelling.parameters import Parameters, saved_parameters
-from furlong.modelling.trees import Node, tree_count, used_features
+from furlong.modelling.trees import Node, first_trees, tree_count, used_features
 from furlong.sources import model_store
 from furlong.sources.model_store import ModelStore
 from furlong.sources.store import Store
 from tests import made_up
-from tests.compare import assert_same, pairwise_auc
+from tests.compare import assert_same, pairwise_auc, values, walked_score
 
 FEATURES = ["speed", "luck", "level"]
 SMALL = Parameters(
@@ -34,22 +35,6 @@ SMALL = Parameters(
 )
 
 
-def number(value: object) -> float | None:
-    return value if isinstance(value, int | float) and math.isfinite(value) else None
-
-
-def walked_score(model: list[Node], row: dict) -> float:
-    nodes, total = {(node.tree, node.node): node for node in model}, 0.0
-    for tree in {node.tree for node in model}:
-        node = nodes.get((tree, 1))
-        while node and node.feature and number(node.threshold) is not None:
-            goes_right = (number(row.get(node.feature)) or 0) > node.threshold
-            node = nodes.get((tree, 2 * node.node + goes_right))
-        if node and not node.feature:
-            total += number(node.leaf_value) or 0
-    return total
-
-
 @pytest.mark.parametrize("depth", [0, 1, 2, 6])
 def test_lookups_equal_walking_every_tree(spark, odd_dir, depth):
     saved = made_up.odd_tree_nodes(random.Random(depth), depth)
@@ -111,6 +96,92 @@ def test_a_fit_sees_nothing_from_its_cut_on_and_finds_the_signal(planted):
     assert pairwise_auc(later["target"], later["p"]) > 0.75
 
 
+@pytest.fixture
+def mllib_fits(monkeypatch):
+    """The examples of every fit that MLlib makes during a test."""
+    examples, fit = [], GBTClassifier._fit
+
+    def recording(self, dataset):
+        examples.append(dataset)
+        return fit(self, dataset)
+
+    monkeypatch.setattr(GBTClassifier, "_fit", recording)
+    return examples
+
+
+def test_models_that_differ_only_in_length_or_penalties_share_a_fit(planted, mllib_fits):
+    sampled = replace(SMALL, row_share=0.5, feature_share=0.6)
+    variants = [replace(sampled, trees=2, l2=50.0), sampled, replace(sampled, trees=3, l1=5.0)]
+    with Trainer(planted, FEATURES) as trainer:
+        short = trainer.fit(variants[0])
+        together = trainer.fit_all([(each, date.max) for each in variants])
+        assert trainer.fit(variants[2]) == together[2]
+    assert len(mllib_fits) == 2
+    assert together[0] == short != first_trees(together[1], 2)
+    assert [tree_count(model) for model in together] == [2, 4, 3]
+
+
+def test_a_row_with_very_many_copies_is_spread_over_the_tasks(planted, configure, mllib_fits):
+    configure({TASK_ROWS_SETTING: 2_000})
+    copies = planted.where("id = 7").withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(30_000))))
+    with Trainer(planted.unionByName(copies.drop("copy")), FEATURES) as trainer:
+        trainer.fit(replace(SMALL, trees=1))
+        sizes = values(mllib_fits[0].groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(sizes) == 32_000 and max(sizes) < 8_000
+
+
+def test_bins_are_equally_filled_and_independent_of_the_partitioning(planted):
+    rows = planted.withColumn("gate", F.col("id") % 3 * 2)
+    speed, gate, level = edges = binning.fit_edges(rows, ["speed", "gate", "level"], 2_000, bins=8)
+    assert (list(gate), list(level)) == ([1, 3], [])
+    assert list(binning.fit_edges(rows.repartition(5), ["speed"], 2_000, bins=8)[0]) == list(speed)
+    binned = rows.select(binning.bin_numbers(["speed", "gate", "level"], edges).alias("bins"))
+    assert values(binned.groupBy(binned.bins[0]).count(), "count") == [250] * 8
+
+
+def test_binned_folds_judge_what_their_models_score_on_plain_rows(planted, mllib_fits):
+    cuts = [date(2020, 1, 1), date(2020, 2, 1), date(2020, 3, 1), date(2021, 1, 1)]
+    candidates = [SMALL, replace(SMALL, max_depth=1, row_share=0.5, l1=5.0)]
+    with BinnedFolds(planted, FEATURES, cuts) as folds:
+        aucs = folds.aucs(candidates)
+        models = folds.fit_all([(each, cut) for each in candidates for cut in cuts[1:3]])
+    assert len(mllib_fits) == 6 and len(set(map(id, mllib_fits))) == 3
+    named = {f"score_{number}": model for number, model in enumerate(models)}
+    scored = scoring.with_raw_scores(planted, named).toPandas()
+    for number, (name, cut) in enumerate(zip(named, 2 * cuts[1:3], strict=True)):
+        later = scored[scored["race_date"] >= cut]
+        expected = pairwise_auc(later["target"], later[name])
+        assert aucs[number // 2][cuts.index(cut)] == pytest.approx(expected) and expected > 0.7
+    assert [(own[0], own[3]) for own in aucs] == [(None, None)] * 2
+
+
+def test_the_bins_of_a_fold_owe_nothing_to_later_rows(planted):
+    cut = date(2020, 2, 1)
+    shifted = planted.withColumn("speed", F.expr(f"if(race_date < '{cut}', speed, speed / 9)"))
+    with BinnedFolds(planted, FEATURES, [cut]) as one, BinnedFolds(shifted, FEATURES, [cut]) as two:
+        assert one.fit(SMALL, cut) == two.fit(SMALL, cut)
+
+
+def test_a_curve_has_the_aucs_of_the_shorter_models(spark, odd_dir):
+    saved = made_up.odd_tree_nodes(random.Random(3), 3)
+    model = [Node(*map(row.get, Node._fields)) for row in saved[:150]]
+    starts = Store(spark, odd_dir).read("race_starts").repartition(3)
+    rows = starts.selectExpr("*", "current_day AS race_date", "int(goal_number <=> 1) AS target")
+    cut, listed = date(2021, 1, 1), [row.asDict() for row in rows.collect()]
+    curve = curves.auc_curve(rows, model, cut, counts_per_pass=4)
+    assert [point.trees for point in curve] == list(range(1, tree_count(model) + 1))
+    for trees, *aucs in curve:
+        for later, found in enumerate(aucs):
+            side = [row for row in listed if (row["race_date"] >= cut) == later]
+            scores = [walked_score(first_trees(model, trees), row) for row in side]
+            assert found == pytest.approx(pairwise_auc([row["target"] for row in side], scores))
+
+
+def test_the_best_tree_count_is_the_least_of_the_highest():
+    assert curves.best_count({1: None, 2: 0.6, 3: 0.7, 4: 0.7}) == 3
+    assert curves.best_count({1: None, 2: None}) == 1
+
+
 def test_penalties_shrink_light_leaves_most():
     assert penalised(-0.5, 40, SMALL) == -0.5
     assert penalised(-0.5, 40, replace(SMALL, l2=10)) == -0.25

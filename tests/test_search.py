@@ -5,15 +5,15 @@ from statistics import fmean
 import pytest
 
 from furlong.modelling import search
-from furlong.modelling.parameters import FULL, QUICK, Settings, saved_parameters
+from furlong.modelling.parameters import FULL, QUICK, REGULARISED_SPACE, Settings, saved_parameters
 from furlong.modelling.search import Trial
 
 
 def simulated(search_number: int, settings: Settings) -> list[Trial]:
-    trials, space = [], search.REGULARISED_SPACE
+    trials = []
     for number in range(1, settings.random_trials + settings.guided_trials + 1):
         known = trials[: len(trials) - len(trials) % settings.trials_at_once]
-        drawn = search.next_parameters(search_number, number, known, space, settings)
+        drawn = search.next_parameters(search_number, number, known, settings)
         flaws = abs(drawn.learning_rate - 0.03) + abs(drawn.row_share - 0.5) / 5 + drawn.l1 / 200
         auc = 0.7 - flaws
         trials.append(Trial(search_number, number, drawn, (auc, None, auc)))
@@ -29,7 +29,7 @@ def test_searches_draw_differently_and_repeatably():
 def test_every_draw_lies_in_the_space():
     for trial in simulated(0, FULL):
         assert 600 <= trial.parameters.trees < 1200
-        for name, allowed in search.REGULARISED_SPACE.items():
+        for name, allowed in REGULARISED_SPACE.items():
             assert getattr(trial.parameters, name) in allowed
 
 
@@ -57,6 +57,12 @@ def test_an_empty_budget_is_refused(budget):
         Settings(**budget)
 
 
+def test_the_default_run_tunes_regularisation():
+    assert {"l1", "l2", "min_bin_rows", "redraw_every"} == FULL.space().keys() - QUICK.space()
+    with pytest.raises(ValueError, match="search space"):
+        Settings(search_space="all")
+
+
 def test_the_default_budget_cuts_no_saved_model():
     assert [FULL.within_budget(each).trees for each in saved_parameters()] == [881, 818, 1067]
 
