@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from furlong.functions.numeric import logistic
 from furlong.functions.racing import target
 from furlong.modelling import scoring
+from furlong.modelling.contributions import with_contributions
 from furlong.modelling.trees import ENSEMBLE_SIZE, Model
 from furlong.operators import backtest, metrics
 from furlong.operators.extract import as_results
@@ -15,7 +16,7 @@ from furlong.operators.features import ROW_COLUMNS
 from furlong.operators.merge import latest_starts
 from furlong.operators.numbering import ranked
 from furlong.operators.splits import date_range_split
-from furlong.periods import HELD_OUT, Period
+from furlong.periods import HELD_OUT, TRAINING, Period
 from furlong.schemas import BIGINT, DATE, DOUBLE, INT, schema
 from furlong.sources.model_store import ModelStore
 from furlong.sources.store import Store
@@ -152,3 +153,29 @@ def bet_type_hits(spark: SparkSession, data_dir: str, period: Period = HELD_OUT)
 def score_calibration(spark: SparkSession, data_dir: str, period: Period = HELD_OUT) -> DataFrame:
     """Compare the class-weighted probabilities with observed win rates, by tenths of the starts."""
     return metrics.calibration(_predictions(spark, data_dir, period))
+
+
+def score_contributions(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    period: Period = HELD_OUT,
+    background: Period = TRAINING,
+) -> DataFrame:
+    """Split each held-out score into what every feature adds, compared with the training period.
+
+    The contributions are exact Shapley values of the saved final models' mean raw score. They add
+    up to its difference from the background's mean. An empty background gives no rows.
+    """
+    starts, models = _starts_and_models(spark, data_dir)
+    scored = scoring.with_ensemble(starts.where(period.contains("current_day")), models)
+    picked = backtest.top_pick(scored.withColumn("race_date", scored.current_day), "mean_pred", PICK)
+    explained = with_contributions(picked, starts.where(background.contains("current_day")), models)
+    contributions = explained.select(
+        "id",
+        F.explode("contributions").alias("feature", "contribution"),
+        "score",
+        "base_score",
+        F.col(PICK).alias("picked"),
+    )
+    return Store(spark, output_dir).write("score_contributions", contributions)

@@ -1,26 +1,30 @@
 """The modelling jobs: held-out accuracy, the figures that they report, and restarts."""
 
 import json
+import math
 import shutil
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
+from statistics import fmean
 
 import pandas as pd
+import pyarrow as pa
 import pytest
+from pyspark.ml import PipelineModel
 
-from furlong.modelling import search
 from furlong.modelling.boosting import Trainer
-from furlong.modelling.parameters import QUICK, Settings, listed_features
-from furlong.modelling.trees import used_features
+from furlong.modelling.parameters import PENALTIES, QUICK, TREE_SPACE, Settings, listed_features
+from furlong.modelling.scoring import with_raw_scores
+from furlong.modelling.trees import first_trees, used_features
 from furlong.operators.features import MODEL_FEATURES
 from furlong.periods import HELD_OUT, TRAINING
-from furlong.plans import end_to_end, training
+from furlong.plans import end_to_end, service, training
 from furlong.schemas import TABLES
 from furlong.sources.model_store import ModelStore
 from furlong.sources.store import Store
 from tests import made_up
-from tests.compare import assert_same, pairwise_auc, stated_result, values
+from tests.compare import assert_same, pairwise_auc, stated_result, values, walked_score
 
 
 class Interrupted(Exception):
@@ -40,13 +44,13 @@ def test_ids(matrix):
 @pytest.fixture
 def fits(monkeypatch):
     """The parameters of every model that is fitted during a test."""
-    fitted, fit = [], Trainer.fit
+    fitted, fit_all = [], Trainer.fit_all
 
-    def recording(self, parameters, *cut):
-        fitted.append(parameters)
-        return fit(self, parameters, *cut)
+    def recording(self, requests):
+        fitted.extend(parameters for parameters, _ in requests)
+        return fit_all(self, requests)
 
-    monkeypatch.setattr(Trainer, "fit", recording)
+    monkeypatch.setattr(Trainer, "fit_all", recording)
     return fitted
 
 
@@ -138,6 +142,28 @@ def test_cross_validation(spark, sample_dir, matrix):
     assert 0.55 < rows["mean_auc"].max() < 0.9
 
 
+def test_curves_are_the_aucs_of_the_saved_models_cut_short(spark, sample_dir, store, matrix, fits):
+    curves = training.tree_count_curves(spark, sample_dir, store.path, QUICK).toPandas()
+    assert len(fits) == 3 and len(curves) == 30
+    shortened = {
+        f"score_{fold}_{trees}": first_trees(model, trees)
+        for fold, model in enumerate(ModelStore(store).load_models("folds"), start=1)
+        for trees in range(1, 11)
+    }
+    train = spark.createDataFrame(pa.Table.from_pandas(matrix.query("split == 'train'")))
+    scored = with_raw_scores(train, shortened).toArrow().to_pandas()
+    for point in curves.itertuples():
+        later = scored["race_date"] >= TRAINING.cuts()[point.fold - 1]
+        own = scored[["target"]].assign(pred=scored[f"score_{point.fold}_{point.trees}"])
+        assert (point.fit_rows, point.valid_rows) == ((~later).sum(), later.sum())
+        assert (point.fit_auc, point.valid_auc) == pytest.approx((auc(own[~later]), auc(own[later])))
+    means = curves.groupby("trees")["valid_auc"].mean()
+    assert list(curves["mean_auc"]) == pytest.approx(list(means[curves["trees"]]))
+    assert set(curves[curves["best"]]["trees"]) == {means.idxmax()}
+    assert values(store.read("chosen_parameters"), "trees") == [means.idxmax()]
+    assert 0.55 < means.max() < 0.9
+
+
 def test_a_restarted_search_repeats_no_trial(spark, sample_dir, store, fits):
     arguments = (spark, sample_dir, store.path, replace(QUICK, trials_at_once=1))
     run_until_writing("trials", training.parameter_search, *arguments, earlier_writes=1)
@@ -152,7 +178,7 @@ def test_a_restarted_search_repeats_no_trial(spark, sample_dir, store, fits):
     assert len(fits) == 9 + 3
     for best in trials[trials["best"]].to_dict("records"):
         own = rows[rows["model"] == best["search"]].iloc[0]
-        tuned = ["trees", *search.TREE_SPACE]
+        tuned = ["trees", *TREE_SPACE]
         assert json.loads(own["params"]) == {name: best[name] for name in tuned}
         assert own["cv_auc"] == best["mean_auc"]
 
@@ -166,8 +192,8 @@ def test_a_guided_search_tunes_regularisation(spark, sample_dir):
     settings = Settings(random_trials=1, guided_trials=1, min_trees=2, max_trees=4)
     trials = training.adaptive_parameter_search(spark, sample_dir, settings=settings).toPandas()
     assert list(trials["guided"]) == list(trials["trial"] == 2)
-    assert {*trials["l1"], *trials["l2"]} <= set(search.PENALTIES)
-    assert trials["trees"].nunique() > 1
+    assert {*trials["l1"], *trials["l2"]} <= set(PENALTIES)
+    assert trials["trees"].nunique() > 1 and trials["redraw_every"].nunique() > 1
     assert (trials["bins_1"] <= trials["max_bins"]).all()
     assert (trials["bins_1"] < trials["bins_3"]).any()
     assert 0.55 < trials["mean_auc"].max() < 0.9
@@ -223,6 +249,47 @@ def test_train_to_picks_continues_after_a_stop(spark, sample_dir, store, fits, t
     assert len(fits) == 3
 
 
+def test_a_retrained_ensemble_serves_only_once_it_has_won(spark, sample_dir, store, matrix, fits):
+    arguments = (spark, sample_dir, store.path, replace(QUICK, random_trials=1))
+    run_until_writing("service", service.retrain_and_promote, *arguments, earlier_writes=1)
+    assert service.in_service(store) == "normal"
+    fits.clear()
+    rows = service.retrain_and_promote(*arguments).toPandas()
+    assert not fits
+
+    test = matrix.query("split == 'test'").round(dict.fromkeys(MODEL_FEATURES, 9))
+    assert sorted(rows["id"]) == sorted(test["id"])
+    old_models = ModelStore(Store(spark, sample_dir)).load_models("normal")
+    for start in test.drop_duplicates("id", keep=False)[::100].to_dict("records"):
+        expected = fmean(1 / (1 + math.exp(-walked_score(model, start))) for model in old_models)
+        assert rows[rows["id"] == start["id"]]["old_pred"].item() == pytest.approx(expected)
+    assert rows["old_auc"].unique() == pytest.approx([auc(rows, "old_pred")])
+    assert rows["new_auc"].unique() == pytest.approx([auc(rows, "new_pred")])
+    assert 0.55 < auc(rows, "new_pred") < 0.9
+    promoted = auc(rows, "new_pred") > auc(rows, "old_pred")
+    assert set(rows["promoted"]) == {promoted}
+    for chosen in json.loads(rows["params"][0]):
+        assert set(chosen) == {"trees", *TREE_SPACE, "l1", "l2", "min_bin_rows", "redraw_every"}
+    assert "redraw_every" in values(store.read("fit_limitations"), "parameter")
+
+    decision = store.read("service", service.SERVICE).first()
+    new, old = (decision.in_service, decision.kept)[:: 1 if promoted else -1]
+    assert old == "normal" and decision.promoted == promoted
+    unscaled = store.read("start_features").where(HELD_OUT.contains())
+    reloaded = PipelineModel.load(f"{store.path}/{new}").transform(unscaled)
+    assert values(reloaded, "id", "mean_pred") == sorted(zip(rows["id"], rows["new_pred"]))
+
+    for name, column in ((new, "new_pred"), (old, "old_pred")):
+        store.write("service", spark.createDataFrame([{"in_service": name}]), "json")
+        picks = service.service_picks(spark, sample_dir, run_dir=store.path, period=HELD_OUT)
+        assert values(picks, "id", "mean_pred") == sorted(zip(rows["id"], rows[column]))
+
+
+def test_retraining_in_place_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="would replace the models"):
+        service.retrain_and_promote(spark, str(tmp_path), str(tmp_path))
+
+
 def test_reports_to_picks_continues_after_a_stop(spark, sample_dir, tmp_path, store):
     for table in TABLES:
         shutil.copyfile(f"{sample_dir}/{table}.parquet", tmp_path / f"{table}.parquet")
