@@ -71,6 +71,24 @@ def slices(rows: Rows, bulk: pa.Array, limit: int) -> Iterator[Rows]:
         yield rows.slice(start, length)
 
 
+def map_texts(
+    rows: DataFrame,
+    compute: Callable[[pa.RecordBatch], Iterator[Columns]],
+    fields: str,
+    limit: int = SLICE_BYTES,
+) -> DataFrame:
+    """The rows of ``fields`` that ``compute`` yields for about ``limit`` bytes of ``text`` at a time."""
+    schema = arrow_schema(fields)
+
+    def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, batch["text"], limit):
+                for columns in compute(part):
+                    yield as_batch(columns, schema)
+
+    return rows.mapInArrow(evaluate, fields)
+
+
 def unused_name() -> str:
     """A column name that no table has."""
     return f"_{uuid.uuid4().hex}"

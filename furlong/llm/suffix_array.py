@@ -49,7 +49,7 @@ def _remaining(offsets: np.ndarray) -> np.ndarray:
     return np.repeat(offsets[1:], np.diff(offsets)) - np.arange(offsets[-1])
 
 
-def _suffix_ranks(keys: np.ndarray, remaining: np.ndarray, known: int) -> np.ndarray:
+def suffix_ranks(keys: np.ndarray, remaining: np.ndarray, known: int) -> np.ndarray:
     """Rank all suffixes of several strings by prefix doubling; equal suffixes tie.
 
     ``keys`` order them by their first ``known`` symbols. Only undecided suffixes are sorted again.
@@ -79,7 +79,7 @@ def _dictionary_ranks(dictionary: Texts) -> np.ndarray:
     present = np.minimum(remaining, 7).view(np.uint64)
     unused = np.uint64(64) - np.uint64(8) * present
     keys = dictionary.eight_bytes(">")[:-1] >> unused << unused | present
-    return _suffix_ranks(keys, remaining, 7)
+    return suffix_ranks(keys, remaining, 7)
 
 
 def suffix_order(
@@ -89,7 +89,7 @@ def suffix_order(
     dictionary, numbers, starts, offsets = prefix_free_parse(texts, window, spacing)
     in_dictionary = _dictionary_ranks(dictionary)
     entries, phrases_left = dictionary.offsets[numbers], _remaining(offsets)
-    in_parse = _suffix_ranks(in_dictionary[entries], phrases_left, 1)
+    in_parse = suffix_ranks(in_dictionary[entries], phrases_left, 1)
     following = (np.roll(in_parse, -1) + 1) * (phrases_left > 1)
     phrase = arrays.owners(np.append(starts, len(texts.data)))[positions]
     rest_of_phrase = in_dictionary[(entries - starts)[phrase] + positions]
