@@ -1,6 +1,7 @@
 """The corpus jobs: each reads whole tables from a folder and reports on every row."""
 
 import os
+from hashlib import sha256
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,17 +9,23 @@ from pyspark.sql import functions as F
 
 from furlong.llm import (
     bpe,
+    decontamination,
     embedding_dedup,
     exact_dedup,
+    frames,
     jaccard_join,
     language,
     mixing,
     paragraph_dedup,
     pii,
     pii_patterns,
+    prefix_trie,
     quality,
     suffix_dedup,
+    vector_codes,
 )
+from furlong.llm.digests import id_list_digests
+from furlong.session import sized
 from furlong.sources.store import Store
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -156,3 +163,60 @@ def near_copies(
 ) -> DataFrame:
     """Group the documents whose sets of word shingles are nearly the same."""
     return jaccard_join.similarity_groups(_documents(spark, data_dir), width, threshold)
+
+
+def benchmark_hits(
+    spark: SparkSession, data_dir: str, width: int = decontamination.WIDTH
+) -> DataFrame:
+    """Find the windows of the table ``benchmark`` in every document, and report what they cover."""
+    benchmark = Store(spark, data_dir).read("benchmark")
+    n_hit = F.aggregate("hit_spans", F.lit(0), lambda total, span: total + span.end - span.start)
+    return decontamination.find_contamination(_texts(spark, data_dir), benchmark, width).select(
+        "doc_id",
+        "n_words",
+        n_hit.cast("long").alias("n_hit"),
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.size("hit_spans") > 0).alias("contaminated"),
+    )
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit codebooks to all embeddings, and report each one's code and error beside its label's.
+
+    Rows without a label form one group. A digest of the codebooks tells whether two runs agree.
+    """
+    embeddings = Store(spark, data_dir).read("embeddings")
+    codebooks = vector_codes.fit_codebooks(embeddings)
+    encoded = vector_codes.encode_vectors(embeddings, codebooks)
+    codes = sized(encoded.select("vec_id", F.struct("label").alias("group"), "code", "error"))
+    totals = codes.groupBy("group").agg(F.try_sum("error").alias("label_error"))
+    digest = sha256(",".join(map(str, codebooks.entries.ravel())).encode()).hexdigest()
+    return frames.with_summary(codes, totals, ["group"], "vec_id").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(digest).alias("codebooks_sha256"),
+    )
+
+
+def trie_report(trie: prefix_trie.Trie) -> DataFrame:
+    """The nodes of a trie, each with a digest of the ids of the conversations that end there.
+
+    A node with one member needs no join for that: the member ends there unless it has a child.
+    """
+    node, shared = ["conv_id", "depth"], F.col("n_convs") > 1
+    ends = id_list_digests(trie.ends.where(shared), node, "member_id", "ends_sha256")
+    own_end = F.when(F.col("n_children") == 0, F.sha2(F.col("conv_id").cast("string"), 256))
+    return (
+        trie.nodes.where(shared)
+        .join(ends, node, "left")
+        .unionByName(trie.nodes.where(~shared).withColumn("ends_sha256", own_end))
+        .fillna({"ends_sha256": sha256().hexdigest()})
+    )
+
+
+def shared_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the trie of the table ``conversations``, and report what each shared prefix saves."""
+    return trie_report(prefix_trie.prefix_trie(Store(spark, data_dir).read("conversations")))

@@ -84,3 +84,67 @@ SELECT
 FROM documents LEFT JOIN runs USING (doc_id)
 GROUP BY doc_id
 """
+
+BENCHMARK_HITS = r"""
+WITH texts AS (
+    SELECT doc_id, item_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
+    ) AS words
+    FROM (FROM documents UNION ALL BY NAME FROM benchmark)
+), windows AS (
+    SELECT item_id::VARCHAR AS item_id, least(len(words), 10) AS width, unnest(
+        [array_to_string(words[i:i + 9], ' ') FOR i IN range(1, greatest(len(words) - 8, 2))]
+    ) AS phrase
+    FROM texts
+    WHERE item_id IS NOT NULL AND len(words) > 0
+), phrases AS (
+    SELECT doc_id, width, unnest(range(1, len(words) - width + 2)) AS place, unnest(
+        [array_to_string(words[i:i + width - 1], ' ') FOR i IN range(1, len(words) - width + 2)]
+    ) AS phrase
+    FROM texts, (SELECT DISTINCT width FROM windows)
+), hits AS (
+    SELECT doc_id, item_id, unnest(range(place, place + width)) AS word
+    FROM phrases JOIN windows USING (phrase, width)
+)
+SELECT
+    doc_id,
+    len(words) AS n_words,
+    count(DISTINCT word) AS n_hit,
+    count(DISTINCT hits.item_id) AS n_items,
+    sha256(coalesce(string_agg(DISTINCT hits.item_id, ',' ORDER BY hits.item_id), ''))
+        AS items_sha256,
+    n_hit > 0 AS contaminated
+FROM texts LEFT JOIN hits USING (doc_id)
+WHERE doc_id IS NOT NULL
+GROUP BY doc_id, n_words
+"""
+
+SHARED_PREFIXES = """
+WITH turns AS (
+    SELECT conv_id, turn, {role: coalesce(role, ''), text: coalesce(text, '')} AS said
+    FROM conversations
+), paths AS (
+    SELECT conv_id, list(said ORDER BY turn NULLS FIRST, said) AS path FROM turns GROUP BY conv_id
+), nodes AS (
+    SELECT
+        path[1:depth] AS prefix, depth, min(conv_id) AS conv_id, count(*) AS n_convs,
+        count(DISTINCT path[depth + 1]) AS n_children,
+        string_agg(conv_id, ',' ORDER BY conv_id) FILTER (depth = len(path)) AS ends
+    FROM (SELECT *, unnest(range(len(path) + 1)) AS depth FROM paths)
+    GROUP BY ALL
+), subtrees AS (
+    SELECT
+        prefix[1:above] AS top,
+        count(*) FILTER (n_children = 0) AS n_leaves,
+        sum((n_convs - 1) * coalesce(length(prefix[-1].text), 0))::BIGINT AS saved_tokens
+    FROM (SELECT *, unnest(range(depth + 1)) AS above FROM nodes)
+    GROUP BY ALL
+)
+SELECT
+    n.conv_id, n.depth, p.conv_id AS parent_conv_id, n.n_convs, n.n_children, n_leaves,
+    saved_tokens, sha256(coalesce(n.ends, '')) AS ends_sha256
+FROM nodes AS n
+JOIN subtrees ON top = n.prefix
+LEFT JOIN nodes AS p ON p.depth = n.depth - 1 AND p.prefix = n.prefix[1:n.depth - 1]
+"""

@@ -26,10 +26,13 @@ def read(folder: str, table: str = "documents") -> pd.DataFrame:
     return pd.read_parquet(f"{folder}/{table}.parquet").set_index("doc_id")
 
 
-@pytest.mark.parametrize("name", ["exact_copies", "near_copies", "string_repeats"])
+@pytest.mark.parametrize(
+    "name", ["exact_copies", "near_copies", "string_repeats", "benchmark_hits", "shared_prefixes"]
+)
 def test_a_job_returns_what_its_statement_does(spark, tiny_dir, run_ahead, name):
     with duckdb.connect() as connection:
-        connection.read_parquet(f"{tiny_dir}/documents.parquet").create_view("documents")
+        for table in ("documents", "benchmark", "conversations"):
+            connection.read_parquet(f"{tiny_dir}/{table}.parquet").create_view(table)
         expected = connection.sql(getattr(statements, name.upper())).to_arrow_table()
     assert_same(run_ahead(lambda job: getattr(jobs, job)(spark, tiny_dir)), expected)
 
