@@ -25,6 +25,9 @@ SLICE_BYTES = 256 << 10
 # A key with no more rows than this is not worth salting.
 LIGHT_KEY_ROWS = 1000
 
+# So many ids or places take some 100 MB in the hash table of one task.
+HASHED_ITEMS = 2_000_000
+
 Rows = TypeVar("Rows", pa.RecordBatch, pa.Array)
 Columns = Mapping[str, np.ndarray | pa.Array]
 
@@ -169,10 +172,22 @@ def with_summary(
     return join_all(rows, [Lookup(summary, keys, how)], spread_by, LIGHT_KEY_ROWS)
 
 
-def with_list(docs: DataFrame, items: DataFrame, name: str) -> DataFrame:
+def hashed_if_small(rows: DataFrame, n_items: int) -> DataFrame:
+    """Have a join hash ``rows``, so that its other side streams through without being sorted.
+
+    A hash table cannot spill. If a partition's share of the ``n_items`` small items that the rows
+    hold is too large for one, Spark is left to sort and merge.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.hint("shuffle_hash") if n_items <= partitions * HASHED_ITEMS else rows
+
+
+def with_list(
+    docs: DataFrame, items: DataFrame, name: str, n_items: int | None = None
+) -> DataFrame:
     """Add ``name``: the list of the rows of ``items`` that have the document's id, or null.
 
-    Only the lists are hashed for the join, so the texts stream through it without being sorted.
+    The items are counted unless their number is given, so store them.
     """
     owner = unused_name()
     item = F.struct(*[column for column in items.columns if column != "doc_id"])
@@ -180,6 +195,6 @@ def with_list(docs: DataFrame, items: DataFrame, name: str) -> DataFrame:
         items.repartition("doc_id")
         .groupBy(F.col("doc_id").alias(owner))
         .agg(F.collect_list(item).alias(name))
-        .hint("shuffle_hash")
     )
+    gathered = hashed_if_small(gathered, items.count() if n_items is None else n_items)
     return docs.join(gathered, F.col("doc_id") == F.col(owner), "left").drop(owner)

@@ -1,33 +1,32 @@
 """Removing paragraphs that nearly repeat an earlier one, by MinHash banding.
 
 A paragraph is a line of enough words, or a block of shorter lines between blank or long ones.
-Boilerplate is often pasted into the middle of a line, so a stretch of text whose word runs recur
-somewhere, but for the gaps that edits leave, counts as a paragraph too. That only proposes
-boundaries; what is removed is decided as follows.
-
-Paragraphs that agree in a band of their MinHash signatures are candidates, and are linked if the
-exact Jaccard similarity of their shingles reaches the threshold. Of each connected component the
-first paragraph stays. Variants that are just too different collide as well, so those that a bucket
-leaves undecided are paired only if they share one of their rarest shingles, as any similar two do.
-
-A passage has no boundaries of its own where the text around it recurs too, as in a document that
-has a copy. Identical passages are therefore also found by windows as long as the shortest
-paragraph. Windows, shingles and their sets are identified by 64-bit fingerprints.
+Boilerplate is often pasted into the middle of a line, so two kinds of stretch count as paragraphs
+too: those whose short word runs recur somewhere, but for the gaps that edits leave, and those whose
+windows of a paragraph's length stand verbatim in an earlier place. The windows give a passage its
+boundaries even where the text around it recurs too. One pass over the corpus finds both.
+
+That only proposes boundaries; what is removed is decided as follows. Paragraphs that agree in a
+band of their MinHash signatures are candidates, and are linked if the exact Jaccard similarity of
+their shingles reaches the threshold. Of each connected component the first paragraph stays.
+Variants that are just too different collide as well, so those that a bucket leaves undecided are
+paired only if they share one of their rarest shingles, as any similar two do. Windows, shingles and
+their sets are identified by 64-bit fingerprints.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furlong.llm import arrays, candidates, frames
 from furlong.llm.components import with_component
-from furlong.llm.repeats import repeated_keys
+from furlong.llm.recurrences import Records, on_recurrences
 from furlong.llm.texts import Spans, Texts, anchored_segments, shingle_sets
 from furlong.operators.groups import stack
 from furlong.session import Scratch, sized
@@ -45,15 +44,19 @@ _RUN_WORDS, _ANCHOR_WORDS = 13, 8
 # One changed word leaves at most so many words between the anchors that still recur.
 _EDIT_GAP = 2 * (_RUN_WORDS - _ANCHOR_WORDS) + 1
 
-# About what a word of text and a shingle in a row of its own weigh in shuffles.
-_WORD_BYTES, _TOKEN_ROW_BYTES = 5, 36
+# A much quoted text is handled once for every so many of its ranges.
+_LOT = 2_000
+
+# About what a word of text weighs in a shuffle.
+_WORD_BYTES = 5
 _LEAST_PASS_BYTES = 64 << 20
 
 _STRETCHES = "doc_id long, first int, stop int, removable boolean"
 _PARAGRAPHS = (
-    "doc_id long, start int, end int, removable boolean,"
-    " id long, size long, bands array<long>, text string"
+    "doc_id long, start int, end int, removable boolean, id long, size long, bands array<long>"
 )
+_ENTRIES = "key long, id long, size long, reach long"
+_TEXTS = "id long, size long, text string"
 
 
 def tune_bands(threshold: float, recall: float, max_hashes: int = MAX_HASHES) -> tuple[int, int]:
@@ -96,35 +99,28 @@ def _anchored(texts: Texts) -> tuple[Spans, np.ndarray, np.ndarray, np.ndarray]:
     return words, hashed, first, runs.offsets
 
 
-def _anchors(ids: np.ndarray, texts: Texts) -> frames.Columns:
-    """The anchors of each text, numbered in order, with the words that each of them covers."""
-    words, hashed, first, offsets = _anchored(texts)
-    row = arrays.owners(offsets)
-    return {
-        "key": hashed[first],
-        "doc_id": ids[row],
-        "number": np.arange(len(first)) - offsets[row],
-        "word": first - words.offsets[row],
-    }
-
+def _anchors_and_windows(ids: np.ndarray, texts: Texts, min_words: int) -> Records:
+    """The anchors and windows of each text, placed by their first words.
 
-def _windows(ids: np.ndarray, texts: Texts, min_words: int) -> frames.Columns:
-    """The shortest series of anchors, from each and up to each, that cover ``min_words``."""
+    A window is the shortest series of anchors, from one or up to one, that covers ``min_words``. An
+    anchor's note is its number in its text, and a window's is minus its number of words.
+    """
     words, hashed, first, offsets = _anchored(texts)
-    row, reach = arrays.owners(offsets), max(min_words - _ANCHOR_WORDS, 0)
+    own_row, reach = arrays.owners(offsets), max(min_words - _ANCHOR_WORDS, 0)
     every, ahead = np.arange(len(first)), np.searchsorted(first, first + reach)
-    passed = every[~np.isin(every, ahead)]
+    passed = np.flatnonzero(np.bincount(ahead, minlength=len(first) + 1)[:-1] == 0)
     behind = np.searchsorted(first, first[passed] - reach, side="right") - 1
     left, right = np.append(every, behind), np.append(ahead, passed)
-    row = np.append(row, row[passed])
-    inside = (left >= offsets[row]) & (right < offsets[row + 1])
-    left, right, row = first[left[inside]], first[right[inside]], row[inside]
+    row = np.append(own_row, own_row[passed])
+    inside = np.flatnonzero((left >= offsets[row]) & (right < offsets[row + 1]))
+    inside = inside[np.argsort(left[inside], kind="stable")]
+    left, right, row = first[left[inside]], first[right[inside]], np.append(own_row, row[inside])
     totals = arrays.offsets_of(hashed)
     return {
-        "key": totals[right + 1] - totals[left],
+        "key": np.append(hashed[first], arrays.mix(totals[right + 1] - totals[left]).view(np.int64)),
         "doc_id": ids[row],
-        "start": words.starts[left] - texts.offsets[row],
-        "end": words.ends[right + _ANCHOR_WORDS - 1] - texts.offsets[row],
+        "place": np.append(first, left) - words.offsets[row],
+        "note": np.append(every - offsets[own_row], left - right - _ANCHOR_WORDS),
     }
 
 
@@ -164,19 +160,40 @@ def _series(groups: np.ndarray, words: np.ndarray, gap: int) -> tuple[np.ndarray
     return order, np.append(np.flatnonzero(opens), len(order))
 
 
-def _stretches(ids: np.ndarray, recurring: pa.Array, min_words: int) -> Iterator[frames.Columns]:
-    """The ranges of at least ``min_words`` that each document's ``recurring`` anchors propose.
+def _verbatim(windows: Records, min_words: int) -> Iterator[frames.Columns]:
+    """The passages of overlapping windows that stand in one earlier place, and that place."""
+    doc, first_doc, starts = windows["doc_id"], windows["first_doc_id"], windows["place"]
+    lengths, distance = -windows["note"], starts - windows["first_place"]
+    later = np.flatnonzero((first_doc != doc) | (distance >= lengths))
+    later = later[np.lexsort((distance[later], first_doc[later], doc[later]))]
+    doc, first_doc, starts, lengths, distance = (
+        each[later] for each in (doc, first_doc, starts, lengths, distance)
+    )
+    # A passage is cut short where it would overlap its own original.
+    stride = np.maximum(distance - min_words - 2 * _RUN_WORDS, 1)
+    piece = np.where(first_doc == doc, starts // stride, 0)
+    opens = arrays.changes(doc, first_doc, distance, piece)
+    opens[1:] |= starts[1:] > (starts + lengths)[:-1]
+    heads = np.flatnonzero(opens)
+    firsts, stops = starts[heads], np.maximum.reduceat(starts + lengths, heads)
+    for owners, back, removable in ((doc, 0, True), (first_doc, distance[heads], False)):
+        yield {
+            "doc_id": owners[heads],
+            "first": firsts - back,
+            "stop": stops - back,
+            "removable": np.full(len(heads), removable),
+        }
+
+
+def _stretches(anchors: Records, min_words: int) -> Iterator[frames.Columns]:
+    """The ranges of at least ``min_words`` that each document's recurring ``anchors`` propose.
 
     Series of anchors are proposed unbroken, bridged over single edits, and bridged over anything
     shorter than a paragraph. So are those that follow one earlier text, together with their range
     in that text. A range that is an original, or mostly one, is compared but is not ``removable``.
     """
-    anchors, offsets = arrays.flat(recurring)
-    doc = ids[arrays.owners(offsets)]
-    order = np.lexsort((anchors.field("number").to_numpy(), arrays.owners(offsets)))
-    number, word, first_doc, first_word = (
-        anchors.field(name).to_numpy()[order]
-        for name in ("number", "word", "first_doc_id", "first_word")
+    doc, number, word, first_doc, first_word = (
+        anchors[name] for name in ("doc_id", "note", "place", "first_doc_id", "first_place")
     )
     repeats = (first_doc != doc) | (first_word != word)
 
@@ -197,7 +214,7 @@ def _stretches(ids: np.ndarray, recurring: pa.Array, min_words: int) -> Iterator
     yield proposed(every, np.append(np.flatnonzero(arrays.changes(doc, number - every)), len(doc)))
     shift = first_word - word
     for gap in {min(_EDIT_GAP, min_words - 1), min_words - 1}:
-        order, series = _series(arrays.owners(offsets), word, gap)
+        order, series = _series(doc, word, gap)
         yield proposed(order, series)
         # Anchors follow one text if their originals stand in it at about the same distances.
         bridged = arrays.owners(series)
@@ -211,31 +228,44 @@ def _stretches(ids: np.ndarray, recurring: pa.Array, min_words: int) -> Iterator
             yield proposed(*following, original=True)
 
 
-def _recurring_stretches(docs: DataFrame, min_words: int) -> DataFrame:
-    """The distinct ``_stretches`` of all documents."""
-    schema = frames.arrow_schema(_STRETCHES)
+def _recurring_stretches(docs: DataFrame, n_bytes: int, min_words: int) -> DataFrame:
+    """The distinct ``_stretches`` and ``_verbatim`` passages of all documents."""
 
-    def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in frames.slices(batch, batch["anchors"], frames.SLICE_BYTES):
-                for columns in _stretches(part["doc_id"].to_numpy(), part["anchors"], min_words):
-                    yield frames.as_batch(columns, schema)
+    def propose(recurring: Records) -> Iterator[frames.Columns]:
+        is_window = recurring["note"] < 0
+        for ranges, own in ((_verbatim, is_window), (_stretches, ~is_window)):
+            yield from ranges({name: each[own] for name, each in recurring.items()}, min_words)
+
+    marks = partial(_anchors_and_windows, min_words=min_words)
+    return (
+        on_recurrences(docs, n_bytes, marks, propose, _STRETCHES)
+        .groupBy("doc_id", "first", "stop")
+        .agg(F.max("removable").alias("removable"))
+    )
 
-    with Scratch(docs.sparkSession) as scratch:
-        fields = "key long, doc_id long, number int, word int"
-        recurring = scratch.table(repeated_keys(docs, _anchors, fields))
-        place = F.struct(F.col("doc_id").alias("first_doc_id"), F.col("word").alias("first_word"))
-        firsts = recurring.groupBy("key").agg(F.min(place).alias("first")).select("key", "first.*")
-        anchor = F.struct("number", "word", "first_doc_id", "first_word")
-        return sized(
-            frames.with_summary(recurring, firsts, ["key"], "doc_id")
-            .repartition("doc_id")
-            .groupBy("doc_id")
-            .agg(F.collect_list(anchor).alias("anchors"))
-            .mapInArrow(propose, _STRETCHES)
-            .groupBy("doc_id", "first", "stop")
-            .agg(F.max("removable").alias("removable"))
-        )
+
+def _with_ranges(docs: DataFrame, ranges: DataFrame, how: str, scratch: Scratch) -> DataFrame:
+    """Join documents to lists of their stored ``ranges``, a much quoted one to several lists."""
+    lots = F.ceil(F.count("*") / _LOT).alias("lots")
+    crowded = scratch.table(ranges.groupBy("doc_id").agg(lots).where(F.col("lots") > 1))
+    own, n_lots = F.struct(*ranges.drop("doc_id").columns), F.coalesce("lots", F.lit(1))
+    lists = (
+        ranges.join(crowded, "doc_id", "left")
+        .withColumn("lot", F.pmod(F.xxhash64(own), n_lots))
+        .repartition("doc_id", "lot")
+        .groupBy("doc_id", "lot")
+        .agg(F.collect_list(own).alias("ranges"))
+    )
+    every_lot = F.explode(F.sequence(F.lit(0), n_lots - 1))
+    copies = docs.join(crowded, "doc_id", "left").withColumn("lot", every_lot)
+    joined = copies.join(frames.hashed_if_small(lists, ranges.count()), ["doc_id", "lot"], how)
+    return joined.select("doc_id", "text", "ranges")
+
+
+def _instalments(starts: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
+    """Ranges in groups of bounded size. Those of one text overlap, and can weigh many times it."""
+    groups = arrays.offsets_of(ends - starts)[:-1] // (2 * frames.SLICE_BYTES)
+    return np.split(np.arange(len(starts)), np.flatnonzero(np.diff(groups)) + 1)
 
 
 def _paragraph_spans(texts: Texts, stretches: pa.Array, min_words: int) -> tuple[Spans, np.ndarray]:
@@ -260,57 +290,62 @@ def _paragraph_spans(texts: Texts, stretches: pa.Array, min_words: int) -> tuple
     return spans, np.isin(bounds, packed[removable])
 
 
-def _paragraphs(
-    docs: DataFrame, width: int, min_words: int, bands: int, rows: int, scratch: Scratch
-) -> DataFrame:
+def _signed(
+    part: pa.RecordBatch, width: int, min_words: int, bands: int, rows: int
+) -> Iterator[frames.Columns]:
     """Every paragraph with its place in bytes, and the ``id``, size and bands of its set."""
-    schema = frames.arrow_schema(_PARAGRAPHS)
-
-    def signed(part: pa.RecordBatch) -> Iterator[frames.Columns]:
-        texts = Texts.of(part["text"])
-        (starts, ends, offsets), removable = _paragraph_spans(texts, part["stretches"], min_words)
-        owners = arrays.owners(offsets)
-        # The paragraphs of a much quoted text overlap, and can weigh many times the text.
-        instalments = arrays.offsets_of(ends - starts)[:-1] // (2 * frames.SLICE_BYTES)
-        for chosen in np.split(np.arange(len(starts)), np.flatnonzero(np.diff(instalments)) + 1):
-            row, paragraphs = owners[chosen], texts.cut(starts[chosen], ends[chosen])
-            shingles, offsets = shingle_sets(paragraphs, width)
-            keys = band_keys(shingles, offsets, bands, rows)
-            yield {
-                "doc_id": part["doc_id"].to_numpy()[row],
-                "start": starts[chosen] - texts.offsets[row],
-                "end": ends[chosen] - texts.offsets[row],
-                "removable": removable[chosen],
-                "id": arrays.sums(arrays.mix(shingles, 1), offsets).view(np.int64),
-                "size": np.diff(offsets),
-                "bands": arrays.lists(keys.ravel(), bands * np.arange(len(offsets))),
-                "text": paragraphs.to_arrow(),
-            }
-
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in frames.slices(batch, batch["text"], frames.SLICE_BYTES):
-                for columns in signed(part):
-                    yield frames.as_batch(columns, schema)
-
-    marked = frames.with_list(docs, _recurring_stretches(docs, min_words), "stretches")
-    return scratch.table(marked.mapInArrow(sign, _PARAGRAPHS))
+    texts = Texts.of(part["text"])
+    (starts, ends, offsets), removable = _paragraph_spans(texts, part["ranges"], min_words)
+    owners = arrays.owners(offsets)
+    for chosen in _instalments(starts, ends):
+        shingles, offsets = shingle_sets(_cut(texts, starts[chosen], ends[chosen]), width)
+        row, keys = owners[chosen], band_keys(shingles, offsets, bands, rows)
+        yield {
+            "doc_id": part["doc_id"].to_numpy()[row],
+            "start": starts[chosen] - texts.offsets[row],
+            "end": ends[chosen] - texts.offsets[row],
+            "removable": removable[chosen],
+            "id": arrays.sums(arrays.mix(shingles, 1), offsets).view(np.int64),
+            "size": np.diff(offsets),
+            "bands": arrays.lists(keys.ravel(), bands * np.arange(len(offsets))),
+        }
+
+
+def _cut(texts: Texts, starts: np.ndarray, ends: np.ndarray) -> Texts:
+    """As ``Texts.cut``, for ranges so long that copying each is faster than indexing its bytes."""
+    pieces = [texts.data[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
+    return Texts(np.concatenate([texts.data[:0], *pieces]), arrays.offsets_of(ends - starts))
+
+
+def _cut_out(part: pa.RecordBatch) -> Iterator[frames.Columns]:
+    texts, (ranges, offsets) = Texts.of(part["text"]), arrays.flat(part["ranges"])
+    origins = texts.offsets[arrays.owners(offsets)]
+    starts, ends = (ranges.field(name).to_numpy() + origins for name in ("start", "end"))
+    for chosen in _instalments(starts, ends):
+        columns = {name: ranges.field(name).take(chosen) for name in ("id", "size")}
+        yield {**columns, "text": _cut(texts, starts[chosen], ends[chosen]).to_arrow()}
 
 
 def _colliding(
-    paragraphs: DataFrame, share: Fraction, scratch: Scratch, results: Scratch
+    paragraphs: DataFrame,
+    docs: DataFrame,
+    share: Fraction,
+    n_bands: int,
+    scratch: Scratch,
+    results: Scratch,
 ) -> tuple[DataFrame, DataFrame]:
     """The entries of the distinct shingle sets that share a band, and a text for each such set."""
     first = F.min(F.struct("doc_id", "start", "end", "size", "bands"))
     distinct = scratch.table(paragraphs.groupBy("id").agg(first.alias("set")).select("id", "set.*"))
     reach = F.expr(f"size * {share.denominator} div {share.numerator}")
     banded = distinct.select(F.explode("bands").alias("key"), "id", "size", reach.alias("reach"))
-    colliding = banded.groupBy("key").count().where(F.col("count") > 1).hint("shuffle_hash")
-    collided = scratch.table(frames.with_summary(banded, colliding.drop("count"), ["key"], "id"))
+    colliding = banded.groupBy("key").count().where(F.col("count") > 1).drop("count")
+    colliding = frames.hashed_if_small(colliding, distinct.count() * n_bands // 2)
+    collided = scratch.table(frames.with_summary(banded, colliding, ["key"], "id"))
     entries = results.table(candidates.viable(collided))
-    needed = distinct.join(entries, "id", "left_semi").hint("shuffle_hash")
-    texts = paragraphs.join(needed, ["doc_id", "start", "end"], "left_semi")
-    return entries, results.table(texts.select("id", "size", "text"))
+    needed = scratch.table(distinct.drop("bands").join(entries, "id", "left_semi"))
+    marked = _with_ranges(docs, needed, "inner", scratch)
+    return entries, results.table(frames.map_texts(marked, _cut_out, _TEXTS))
 
 
 def _overlap(left: pa.Array, right: pa.Array, width: int) -> frames.Columns:
@@ -321,24 +356,47 @@ def _overlap(left: pa.Array, right: pa.Array, width: int) -> frames.Columns:
     return {"both": np.diff(offsets[::2]) - either, "either": either}
 
 
+def _shingles(ids: np.ndarray, texts: Texts, width: int) -> Records:
+    """The shingles of each text, with the size of its set as their note."""
+    keys, offsets = shingle_sets(texts, width)
+    row, sizes = arrays.owners(offsets), np.diff(offsets)
+    keys = arrays.mix(keys).view(np.int64)
+    return {"key": keys, "doc_id": ids[row], "place": np.zeros_like(row), "note": sizes[row]}
+
+
+def _rarest(recurring: Records, share: Fraction) -> Iterator[frames.Columns]:
+    """Entries under each set's rarest shingles, of which two similar sets have one in common.
+
+    The shingles that do not recur are the very rarest, but need no entries.
+    """
+    order = np.argsort(recurring["key"])
+    row = np.cumsum(arrays.changes(recurring["doc_id"])) - 1
+    order = order[np.argsort((row << 40 | recurring["count"])[order], kind="stable")]
+    size = recurring["note"].astype(np.int64)
+    rest = np.cumsum(np.bincount(row))[row] - np.arange(len(row))
+    chosen = np.flatnonzero(rest * share.denominator >= size * share.numerator)
+    reach = rest[chosen] * (share.numerator + share.denominator) // share.numerator - size[chosen]
+    yield {
+        "key": recurring["key"][order[chosen]],
+        "id": recurring["doc_id"][chosen],
+        "size": size[chosen],
+        "reach": reach,
+    }
+
+
 def _clusters(
     entries: DataFrame, texts: DataFrame, width: int, share: Fraction, room: int, scratch: Scratch
 ) -> DataFrame:
     """The components of the distinct shingle sets that link with another.
 
-    Sets travel as their texts, which are smaller. Work that would shuffle more than about ``room``
-    bytes is done in several passes, each of which frees its disk space for the next.
+    Sets travel as their texts, which are smaller. Pairs that would shuffle more than about ``room``
+    bytes are verified in several passes, each of which frees its disk space for the next.
     """
 
-    def in_passes(rows: DataFrame, keys: list[str], weight: int, work: Callable) -> DataFrame:
-        n_passes = weight // room + 1
-        turn = F.pmod(F.xxhash64(F.lit("pass"), *keys), F.lit(n_passes))
-        return stack(scratch.table(work(rows.where(turn == each))) for each in range(n_passes))
-
     def linked(pairs: DataFrame) -> DataFrame:
         sides = [F.col(side)["text"].alias(side) for side in "ab"]
         paired, overlap = candidates.with_sides(pairs, texts), partial(_overlap, width=width)
-        return (
+        return scratch.table(
             frames.with_fields(paired, overlap, sides, "both long, either long")
             .where(F.col("both") * share.denominator >= F.col("either") * share.numerator)
             .select("left", "right")
@@ -346,19 +404,16 @@ def _clusters(
 
     def verify(pairs: DataFrame) -> DataFrame:
         uses = pairs.groupBy(F.col("right").alias("id")).count().join(texts, "id")
-        weight = _WORD_BYTES * frames.total(uses, F.col("count") * F.col("size"))
-        return in_passes(pairs, ["left", "right"], weight, linked)
-
-    def tokens(column: pa.Array) -> frames.Columns:
-        return {"tokens": arrays.lists(*shingle_sets(Texts.of(column), width))}
+        n_passes = _WORD_BYTES * frames.total(uses, F.col("count") * F.col("size")) // room + 1
+        turn = F.pmod(F.xxhash64(F.lit("pass"), "left", "right"), F.lit(n_passes))
+        return stack(linked(pairs.where(turn == each)) for each in range(n_passes))
 
     def relist(ids: DataFrame) -> DataFrame:
-        undecided = texts.join(ids, "id", "left_semi")
-        sets = frames.with_fields(undecided, tokens, ["text"], "tokens array<long>")
-        sets = scratch.table(sets.drop("text"))
-        counts = scratch.table(sets.select(F.explode("tokens").alias("key")).groupBy("key").count())
-        listed = partial(candidates.rarest_first, threshold=share, counts=counts)
-        return in_passes(sets, ["id"], _TOKEN_ROW_BYTES * frames.total(sets, "size"), listed)
+        undecided = texts.join(scratch.table(ids.distinct()), "id", "left_semi")
+        n_bytes = 2 * _WORD_BYTES * frames.total(undecided, "size")
+        steps = partial(_shingles, width=width), partial(_rarest, share=share)
+        sets = undecided.selectExpr("id AS doc_id", "text")
+        return scratch.table(on_recurrences(sets, n_bytes, *steps, _ENTRIES))
 
     return candidates.linked_groups(entries, verify, scratch, relist)
 
@@ -377,23 +432,36 @@ def repeated_paragraphs(
     with probability ``recall``. A passage that repeats verbatim is found whatever surrounds it, if
     it is ten words longer than ``min_words``. The ranges may overlap.
     """
+    return _repeated(frames.one_per_id(docs), width, threshold, min_words, recall)
+
+
+def _repeated(
+    docs: DataFrame,
+    width: int = WIDTH,
+    threshold: float = THRESHOLD,
+    min_words: int = MIN_WORDS,
+    recall: float = RECALL,
+) -> DataFrame:
     if width < 1 or min_words < 1:
         raise ValueError("width and min_words must be at least 1")
     share = candidates.exact_share(threshold)
     bands, rows = tune_bands(float(share), recall)
-    docs = frames.named(frames.one_per_id(docs), frames.text())
-    identical = _identical_passages(docs, min_words)
+    sign = partial(_signed, width=width, min_words=min_words, bands=bands, rows=rows)
+    docs = frames.named(docs, frames.text())
+    n_bytes = frames.text_bytes(docs)
     with Scratch(docs.sparkSession) as scratch:
         with Scratch(docs.sparkSession) as bulk:
-            paragraphs = _paragraphs(docs, width, min_words, bands, rows, bulk)
-            places = scratch.table(paragraphs.select("id", "doc_id", "start", "end", "removable"))
-            entries, texts = _colliding(paragraphs, share, bulk, scratch)
-        room = max(frames.text_bytes(docs) * 2 // 3, _LEAST_PASS_BYTES)
+            stretches = bulk.table(_recurring_stretches(docs, n_bytes, min_words))
+            marked = _with_ranges(docs, stretches, "left", bulk)
+            paragraphs = bulk.table(frames.map_texts(marked, sign, _PARAGRAPHS))
+            places = scratch.table(paragraphs.drop("size", "bands"))
+            entries, texts = _colliding(paragraphs, docs, share, bands, bulk, scratch)
+        room = max(n_bytes * 2 // 3, _LEAST_PASS_BYTES)
         clusters = _clusters(entries, texts, width, share, room, scratch)
         clustered = with_component(places, "id", clusters, "cluster", "doc_id")
         members = scratch.table(clustered.drop("id"))
-        similar = _after_first(members, "cluster").where("removable").drop("removable")
-        return sized(similar.unionByName(identical))
+        later = _after_first(members, "cluster").where("removable")
+        return sized(later.drop("removable").distinct())
 
 
 def _remove(column: pa.Array, spans: pa.Array) -> frames.Columns:
@@ -418,7 +486,7 @@ def remove_repeated_paragraphs(docs: DataFrame, **options: float) -> DataFrame:
     origins = F.coalesce(F.col(name)["first_doc_id"], F.array().cast("array<long>"))
     return (
         frames.with_fields(
-            frames.with_list(docs, repeated_paragraphs(docs, **options), name),
+            frames.with_list(docs, _repeated(docs, **options), name),
             _remove,
             [frames.text(), name],
             "kept_text string, n_removed long, removed array<struct<start: int, end: int>>",

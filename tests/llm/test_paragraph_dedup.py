@@ -121,6 +121,7 @@ def test_edited_passages_are_found_inside_lines_and_over_short_ones(spark, small
 
 def test_a_text_quoted_in_overlapping_pieces_stays_whole(spark, monkeypatch):
     monkeypatch.setattr(paragraph_dedup, "_LEAST_PASS_BYTES", 400_000)
+    monkeypatch.setattr(paragraph_dedup, "_LOT", 50)
     draw = random.Random(11)
     words = corpus.prose(draw, 400, "south").split()
     quotes = {n: changed(" ".join(words[n : n + 120]), 60) for n in range(1, 280, 3)}
@@ -128,3 +129,23 @@ def test_a_text_quoted_in_overlapping_pieces_stays_whole(spark, monkeypatch):
     kept = kept_texts(spark, texts)
     assert kept[0] == texts[0]
     assert all(lost_its_passage(texts[n], kept[n]) for n in quotes)
+
+
+def test_a_passage_that_follows_itself_stays_once(spark):
+    passage = corpus.prose(random.Random(12), 60, "south")
+    kept = kept_texts(spark, {1: " ".join([passage] * 4)})[1]
+    assert kept.startswith(passage) and len(kept.split()) <= 70
+
+
+def test_at_the_defaults_lines_go_as_by_comparing_all_pairs(spark, small_batches):
+    """The lines are as short as a paragraph may be, so none of their parts is one."""
+    draw = random.Random(13)
+    originals = [corpus.prose(draw, 40) for _ in range(40)]
+    lines = originals + [changed(line, *draw.sample([0, 1, 38, 39], 2)) for line in originals[:12] * 4]
+    lines += [changed(line, 13, 26) for line in originals[:8] * 2]
+    draw.shuffle(lines)
+    sets = {number: corpus.shingles(line, 5) for number, line in enumerate(lines)}
+    least = corpus.least_connected(sets, corpus.similar(sets, 80))
+    expected = {number: line * (least[number] == number) for number, line in enumerate(lines)}
+    assert kept_texts(spark, dict(enumerate(lines))) == expected
+    assert sum(map(bool, expected.values())) == 48
