@@ -2,10 +2,15 @@
 
 Features belong to the distinct words of a batch, so each word is described and scored once however
 often it occurs. The sequences advance side by side, one array operation per position.
+
+A long line advances as several pieces side by side. Each piece is first reduced to a matrix from the
+label before it to its last label. These carry exact messages over the seams, so the result is that
+of the uncut line.
 """
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -14,8 +19,7 @@ import pandas as pd
 from furlong.llm import arrays
 from furlong.llm.optimise import minimise
 
-# Unless it is taken whole, a longer line is labelled as several sequences of this many tokens.
-LONGEST_SEQUENCE = 512
+PIECE_TOKENS = 512
 
 
 class Feature(NamedTuple):
@@ -33,38 +37,52 @@ class Sequences:
     """Sequences of tokens, rearranged: all first tokens, then all second ones, and so on.
 
     ``words`` has each token's number among ``n_words`` distinct words, and ``lines`` the offsets of
-    sequences that are not empty. Longer sequences come first, so those that reach a position are
-    the first of those that reach the position before. With ``whole``, no line is cut.
+    sequences that are not empty. Each piece of a line is a *lane*. Longer ones come first, so those
+    that reach a position are the first of those that reach the position before. ``seams`` pairs the
+    lanes of all first pieces with those of the second ones, then these with the third, and so on.
     """
 
     def __init__(
-        self, words: np.ndarray, n_words: int, lines: np.ndarray, whole: bool = False
+        self, words: np.ndarray, n_words: int, lines: np.ndarray, piece_tokens: int = PIECE_TOKENS
     ) -> None:
-        starts = lines[:-1]
-        if not whole:
-            pieces = -(-np.diff(lines) // LONGEST_SEQUENCE)
-            starts = np.repeat(starts, pieces) + LONGEST_SEQUENCE * arrays.ranges(0, pieces)
+        n_pieces = -(-np.diff(lines) // piece_tokens)
+        ordinals = arrays.ranges(0, n_pieces)
+        starts = np.repeat(lines[:-1], n_pieces) + piece_tokens * ordinals
         lengths = np.diff(starts, append=len(words))
         by_length = np.argsort(-lengths, kind="stable")
         widths = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
-        self._position = np.repeat(np.arange(len(widths)), widths)
-        self._lane, self._lengths = arrays.ranges(0, widths), lengths[by_length]
-        self._words, self.n_words = words, n_words
-        self.tokens = starts[by_length][self._lane] + self._position
+        bounds, lanes = arrays.offsets_of(widths), np.argsort(by_length)
+        self._words, self._lines, self.n_words = words, lines, n_words
+        self.tokens = starts[by_length][arrays.ranges(0, widths)] + arrays.owners(bounds)
         self.firsts = slice(0, len(lengths))
-        bounds = arrays.offsets_of(widths).tolist()
+        self.lasts = bounds[lengths[by_length] - 1] + np.arange(len(lengths))
+        bounds = bounds.tolist()
         self.steps = [
             (slice(earlier, earlier + end - start), slice(start, end))
             for earlier, start, end in zip(bounds, bounds[1:], bounds[2:])
         ]
+        self.linked = np.sort(lanes[np.repeat(n_pieces > 1, n_pieces)])
+        in_turn = np.split(np.argsort(ordinals, kind="stable"), np.cumsum(np.bincount(ordinals)))
+        self.openings = lanes[in_turn[0]]
+        self.seams = [(lanes[pieces - 1], lanes[pieces]) for pieces in in_turn[1:-1]]
 
     def words_at(self, shift: int) -> np.ndarray:
-        """The word ``shift`` positions after each token; ``n_words`` outside its sequence."""
-        if not shift:
-            return self._words[self.tokens]
-        position = self._position + shift
-        inside = (position >= 0) & (position < self._lengths[self._lane])
-        return np.where(inside, self._words.take(self.tokens + shift, mode="clip"), self.n_words)
+        """The word ``shift`` positions after each token; ``n_words`` outside its line."""
+        shifted = np.roll(self._words, -shift)
+        n_outside = np.minimum(abs(shift), np.diff(self._lines))
+        edges = self._lines[1:] - n_outside if shift > 0 else self._lines[:-1]
+        shifted[arrays.ranges(edges, n_outside)] = self.n_words
+        return shifted[self.tokens]
+
+    def across(
+        self, start: Callable[[np.ndarray], np.ndarray], extend: Callable[..., np.ndarray]
+    ) -> Callable[[np.ndarray], np.ndarray]:
+        """A lookup of the matrices of lanes with a seam, which ``start`` and ``extend`` by tokens."""
+        matrices = start(self.linked)
+        for _, now in self.steps if self.seams else ():
+            reaching = self.linked[: np.searchsorted(self.linked, now.stop - now.start)]
+            matrices[: len(reaching)] = extend(matrices[: len(reaching)], now.start + reaching)
+        return lambda lanes: matrices[np.searchsorted(self.linked, lanes)]
 
     def in_text_order(self, values: np.ndarray) -> np.ndarray:
         """Undo the rearrangement along the last axis."""
@@ -90,25 +108,45 @@ def forward_backward(
         scales[now] = mass.sum(axis=0)
         np.divide(mass, scales[now], out=forward[:, now])
 
-    advance(first, passing[-1][:, None])
+    def emit(arriving: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        mass = arriving * emitted[:, tokens].T[:, None]
+        return mass / mass.sum(axis=(1, 2), keepdims=True)
+
+    across = sequences.across(partial(emit, passing), lambda so_far, at: emit(so_far @ between, at))
+    entering = np.zeros((len(passing), first.stop), passing.dtype)
+    entering[-1, sequences.openings] = 1
+    for earlier, later in sequences.seams:
+        mass = np.einsum("in,nij->jn", entering[:, earlier], across(earlier))
+        entering[:-1, later] = mass / mass.sum(axis=0)
+    advance(first, passing.T @ entering)
     for before, now in sequences.steps:
         advance(now, between.T @ forward[:, before])
+
     emitted /= scales
-    backward, pairs = np.ones_like(emitted), np.zeros_like(between)
+    backward, pairs = np.ones_like(emitted), np.zeros_like(passing)
+    for earlier, later in reversed(sequences.seams):
+        mass = np.einsum("nij,jn->in", across(later)[:, :-1], backward[:, sequences.lasts[later]])
+        last = sequences.lasts[earlier]
+        backward[:, last] = mass / (mass * forward[:, last]).sum(axis=0)
     for before, now in reversed(sequences.steps):
         ahead = emitted[:, now] * backward[:, now]
         backward[:, before] = between @ ahead
-        pairs += forward[:, before] @ ahead.T
+        pairs[:-1] += forward[:, before] @ ahead.T
+    pairs += entering @ (emitted[:, first] * backward[:, first]).T
     forward *= backward
-    expected = np.vstack([pairs * between, forward[:, first].sum(axis=1)])
-    return forward, expected, float((np.log(scales) + peaks).sum(dtype=np.float64))
+    return forward, pairs * passing, float((np.log(scales) + peaks).sum(dtype=np.float64))
 
 
 def viterbi(scores: np.ndarray, transitions: np.ndarray, sequences: Sequences) -> np.ndarray:
-    """The labels of the best path through each sequence."""
+    """The labels of the best path through each line. Ties go to the lower label, from its end."""
     # Scores add up along a line, and on a long one single precision would blur their differences.
-    best, between = scores.astype(np.float64), transitions[:-1].astype(np.float64)
-    best[:, sequences.firsts] += transitions[-1][:, None]
+    best, transitions = scores.astype(np.float64), transitions.astype(np.float64)
+    between = transitions[:-1]
+    preceding = _labels_at_seams(best, transitions, sequences)
+    for earlier, later in sequences.seams:
+        others = np.arange(len(between))[:, None] != preceding[later]
+        best[:, sequences.lasts[earlier]] += np.where(others, -np.inf, 0)
+    best[:, sequences.firsts] += transitions[preceding].T
     for before, now in sequences.steps:
         best[:, now] += (best[:, None, before] + between[:, :, None]).max(axis=0)
     labels = np.empty(scores.shape[1], np.int64)
@@ -121,6 +159,28 @@ def viterbi(scores: np.ndarray, transitions: np.ndarray, sequences: Sequences) -
     return labels
 
 
+def _labels_at_seams(scores: np.ndarray, transitions: np.ndarray, sequences: Sequences) -> np.ndarray:
+    """For each lane, the best path's label before it, or the row of the beginning."""
+
+    def emit(arriving: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        return arriving + scores[:, tokens].T[:, None]
+
+    def extend(so_far: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        through = so_far.transpose(2, 0, 1)[..., None] + transitions[:-1, None, None]
+        return emit(through.max(axis=0), tokens)
+
+    across, beginning = sequences.across(partial(emit, transitions), extend), len(scores)
+    ending = np.zeros((sequences.firsts.stop, len(scores)))
+    ending[sequences.linked] = across(sequences.linked)[:, beginning]
+    for earlier, later in sequences.seams:
+        ending[later] = (ending[earlier, :, None] + across(later)[:, :beginning]).max(axis=1)
+    preceding, last = np.full(len(ending), beginning), ending.argmax(axis=1)
+    for earlier, later in reversed(sequences.seams):
+        onward = across(later)[np.arange(len(later)), :beginning, last[later]]
+        preceding[later] = last[earlier] = (ending[earlier] + onward).argmax(axis=1)
+    return preceding
+
+
 def _scores(weights: np.ndarray, features: Sequence[Feature], sequences: Sequences) -> np.ndarray:
     """Each label's score for each token, from features whose values are rows of ``weights``."""
     shape = sequences.n_words + 1, weights.shape[1]
@@ -156,6 +216,8 @@ class Crf:
         previous = np.full(len(labels), n_labels)
         for before, now in sequences.steps:
             previous[now] = labels[before]
+        for earlier, later in sequences.seams:
+            previous[later] = labels[sequences.lasts[earlier]]
         observed = np.zeros((n_labels + 1, n_labels))
         np.add.at(observed, (previous, labels), 1)
 

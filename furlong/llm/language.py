@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 
 from furlong.llm import arrays, frames
 from furlong.llm.crf import Crf, Feature, Sequences
-from furlong.llm.sampling import sample_per_class
+from furlong.llm.sampling import sample_per_class, within_size
 from furlong.llm.texts import Spans, Texts
 
 UNDETERMINED = "und"
 MAX_DOCUMENTS = 1600
-EXCERPT_CHARS = 400
+LANGUAGE_CHARS = 400_000
 MIN_SCORE = 0.5
 
 LEXICON_WORDS = 500
@@ -158,19 +158,17 @@ class LanguageModel:
 
 
 def fit_language_model(
-    docs: DataFrame, max_documents: int = MAX_DOCUMENTS, excerpt_chars: int = EXCERPT_CHARS
+    docs: DataFrame, max_documents: int = MAX_DOCUMENTS, language_chars: int = LANGUAGE_CHARS
 ) -> LanguageModel:
     """Fit a model to the ``text`` and ``lang`` of the documents that have a language and letters.
 
-    It learns from a sample of at most ``max_documents``, shared equally among the languages, and
-    from ``excerpt_chars`` characters at a random place in each. Reruns draw the same sample.
+    It learns from the whole texts of at most ``max_documents``, shared equally among the languages.
+    A language gets no further one once it has ``language_chars``. Reruns draw the same sample.
     """
     labelled = docs.select(frames.text(), F.col("lang").cast("string").alias("lang")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
     )
-    room = F.greatest(F.length("text") - excerpt_chars, F.lit(0)) + 1
-    excerpt = F.substring("text", F.pmod(F.xxhash64("text"), room).cast("int") + 1, excerpt_chars)
-    sample = sample_per_class(labelled.withColumn("text", excerpt), "lang", max_documents)
+    sample = within_size(sample_per_class(labelled, "lang", max_documents), language_chars, "lang")
     rows = sorted(sample.select("text", "lang").collect())
     return LanguageModel([row.text for row in rows], [row.lang for row in rows])
 

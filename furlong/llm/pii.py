@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from furlong.llm import arrays, frames
 from furlong.llm.crf import Crf, Feature, Sequences
 from furlong.llm.pii_patterns import pattern_spans
+from furlong.llm.sampling import within_size
 from furlong.llm.texts import Spans, Texts
 
 MAX_EXAMPLES = 5000
-MAX_EXAMPLE_CHARS = 500
+MAX_TRAINING_CHARS = 4_000_000
 
 # Kind, start and end, in code points.
 Span = tuple[str, int, int]
@@ -76,7 +77,7 @@ def _features(words: Texts) -> list[Feature]:
 
 def _described(texts: Texts, tokens: Spans) -> tuple[list[Feature], Sequences]:
     distinct, numbers = texts.cut(tokens.starts, tokens.ends).distinct()
-    sequences = Sequences(numbers, len(distinct), texts.line_offsets(tokens.starts), whole=True)
+    sequences = Sequences(numbers, len(distinct), texts.line_offsets(tokens.starts))
     return _features(Texts.of(distinct)), sequences
 
 
@@ -84,8 +85,8 @@ class Tagger:
     """A field fitted to texts and their spans. Without any span it knows no ``kinds``.
 
     Label 0 is outside every span. Kind ``k`` begins with label ``2k + 1`` and goes on with
-    ``2k + 2``. A chain has no notion of length, so a span with over twice the tokens of the longest
-    labelled one is taken for a mistake.
+    ``2k + 2``. Spans can have any length. Of equally likely paths, the one that tags nothing wins,
+    and then the one with the kind that sorts first.
     """
 
     def __init__(self, examples: Sequence[tuple[str, Sequence[Span]]]) -> None:
@@ -104,7 +105,6 @@ class Tagger:
         for kind, touched in labelled:
             labels[touched] = 2 * self.kinds.index(kind) + 2
             labels[touched[0]] -= 1
-        self._longest = 2 * max(len(touched) for _, touched in labelled)
         self.crf = Crf(*_described(texts, tokens), labels, 2 * len(self.kinds) + 1, 0.1, 50)
         # A span can only go on after it has begun.
         for going_on in range(2, 2 * len(self.kinds) + 1, 2):
@@ -122,8 +122,6 @@ class Tagger:
         inside = np.flatnonzero(labels)
         following = np.append(labels, 0)[inside + 1]
         lasts = inside[(following == 0) | (following % 2 == 1)]
-        plausible = lasts - firsts < self._longest
-        firsts, lasts = firsts[plausible], lasts[plausible]
         starts, ends, offsets = texts.in_code_points(
             Spans(tokens.starts[firsts], tokens.ends[lasts], firsts.searchsorted(tokens.offsets))
         )
@@ -132,35 +130,21 @@ class Tagger:
 
 
 def fit_tagger(
-    labelled: DataFrame, max_examples: int = MAX_EXAMPLES, max_chars: int = MAX_EXAMPLE_CHARS
+    labelled: DataFrame, max_examples: int = MAX_EXAMPLES, max_chars: int = MAX_TRAINING_CHARS
 ) -> Tagger:
     """Fit a tagger to ``text`` and ``spans``, a list of ``kind``, ``start`` and ``end``.
 
-    It learns from a sample of at most ``max_examples`` distinct rows. Of a text with more than
-    ``max_chars`` it takes that many, around the first span. Null lists and incomplete spans mark
-    nothing.
+    It learns from the whole texts of at most ``max_examples`` distinct rows, and draws no further
+    row once they have ``max_chars`` together. Null lists and incomplete spans mark nothing.
     """
     complete = F.filter("spans", lambda span: span.kind.isNotNull() & (span.start < span.end))
-    skipped = F.least(
-        F.coalesce(F.array_min(F.col("spans.start")), F.lit(0)) - max_chars // 4,
-        F.length("text") - max_chars,
-    )
-    rows = (
-        labelled.select(frames.text(), complete.alias("spans"))
-        .withColumn("skipped", F.greatest(skipped, F.lit(0)).cast("int"))
-        .select(
-            F.substring("text", F.col("skipped") + 1, max_chars).alias("text"),
-            F.filter("spans", lambda span: span.end <= F.col("skipped") + max_chars).alias("spans"),
-            "skipped",
-        )
-        .distinct()
-        .orderBy(F.xxhash64("text", "spans"))
-        .take(max_examples)
-    )
+    rows = labelled.select(frames.text(), complete.alias("spans")).distinct()
+    drawn = rows.withColumn("draw", F.xxhash64("text", "spans")).orderBy("draw").limit(max_examples)
+    sample = sorted(within_size(drawn, max_chars).collect(), key=lambda row: row.draw)
     return Tagger(
         [
-            (text, [(each.kind, each.start - skipped, each.end - skipped) for each in spans or []])
-            for text, spans, skipped in rows
+            (row.text, [(each.kind, each.start, each.end) for each in row.spans or []])
+            for row in sample
         ]
     )
 

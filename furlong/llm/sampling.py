@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from furlong.operators.numbering import sum_before
 from furlong.session import small_table
 
 
@@ -31,3 +32,12 @@ def sample_per_class(rows: DataFrame, label: str, limit: int) -> DataFrame:
         .where(F.col("place") <= quota)
         .drop("place", "variety")
     )
+
+
+def within_size(sample: DataFrame, max_chars: int, *classes: str) -> DataFrame:
+    """The rows of a sample, by their ``draw``, up to the one whose ``text`` reaches ``max_chars``.
+
+    With ``classes``, the bound holds for each class. No text is cut.
+    """
+    earlier = sum_before(F.length("text"), Window.partitionBy(*classes).orderBy("draw"))
+    return sample.withColumn("earlier", earlier).where(F.col("earlier") < max_chars).drop("earlier")

@@ -9,11 +9,12 @@ from furlong.llm import crf
 from furlong.llm.optimise import minimise
 
 
-def test_marginals_and_best_paths_are_those_of_all_paths():
+@pytest.mark.parametrize("piece_tokens", [1, 2, 3, 512])
+def test_marginals_and_best_paths_are_those_of_all_paths(piece_tokens):
     random = np.random.default_rng(12)
     lines = np.array([0, 2, 7, 8, 12, 14])
     scores, transitions = random.normal(size=(3, 14)), random.normal(size=(4, 3))
-    sequences = crf.Sequences(np.arange(14), 14, lines)
+    sequences = crf.Sequences(np.arange(14), 14, lines, piece_tokens)
     packed = scores[:, sequences.tokens]
 
     marginals, counts, best, normaliser = np.zeros((3, 14)), np.zeros((4, 3)), [], 0
@@ -35,6 +36,26 @@ def test_marginals_and_best_paths_are_those_of_all_paths():
     assert sequences.in_text_order(crf.viterbi(packed, transitions, sequences)).tolist() == best
 
 
+def test_long_lines_give_what_uncut_chains_do():
+    random = np.random.default_rng(13)
+    lines, words = np.array([0, 3, 5_003, 5_516, 6_540]), np.arange(6_540)
+    scores = random.normal(scale=0.1, size=(4, 6_540))
+    transitions = random.normal(size=(5, 4)) / 99 + 9 * np.eye(5, 4)
+    results = []
+    for sequences in (crf.Sequences(words, 6_540, lines), crf.Sequences(words, 6_540, lines, 10**6)):
+        packed = scores[:, sequences.tokens]
+        marginals, counts, normaliser = crf.forward_backward(packed, transitions, sequences)
+        by_token = [marginals, crf.viterbi(packed, transitions, sequences), sequences.words_at(-2)]
+        results.append([*map(sequences.in_text_order, by_token), counts, normaliser])
+    assert all(np.allclose(cut, uncut) for cut, uncut in zip(*results, strict=True))
+    assert results[0][2][[1, 2, 4, 515]].tolist() == [6_540, 0, 6_540, 513]
+
+
+def test_equally_good_paths_end_in_the_lowest_labels():
+    sequences = crf.Sequences(np.arange(7), 7, np.array([0, 7]), 3)
+    assert not crf.viterbi(np.zeros((3, 7)), np.zeros((4, 3)), sequences).any()
+
+
 def test_transitions_label_words_that_say_nothing_themselves():
     features = [crf.Feature(np.arange(3))]
     sequences = crf.Sequences(np.array([0, 2, 2, 1, 2, 2] * 20), 3, np.arange(0, 121, 3))

@@ -1,10 +1,14 @@
 """Language identification, on three made-up languages."""
 
 import random
+from itertools import product
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from furlong.llm import language
+from furlong.llm import crf, language
+from furlong.llm.texts import Texts
 from tests.llm import corpus
 
 
@@ -56,3 +60,33 @@ def test_the_filter_keeps_texts_with_a_wanted_majority_language(spark, model):
     assert kept(model) == {1, 2}
     assert kept(model, languages=["south"]) == {2}
     assert kept(language.LanguageModel([], [])) == {1, 2, 3}
+
+
+def test_a_training_text_is_learnt_to_its_end(spark):
+    draw = random.Random(17)
+    rows = [(corpus.prose(draw, 900) + " " + corpus.prose(draw, 90, "east"), "far")]
+    rows += [(corpus.prose(draw, 3_000, "south"), "near")]
+    model = language.fit_language_model(corpus.table(spark, rows, "text string, lang string"), 2, 10)
+    found = model.predict(pa.array([corpus.prose(draw, 5, "east")]))
+    assert found["lang_pred"].to_pylist() == ["far"] and found["score"][0] > 0.95
+
+
+def test_a_score_is_the_mean_probability_over_all_paths(model):
+    words = "kar mio ne сть vik zzz".split()
+    # A word alone has the probabilities of its own scores and of the beginning.
+    sequences = crf.Sequences(np.arange(6), 6, np.arange(7))
+    features = model._features(Texts.of(pa.array([f" {word} " for word in words])))
+    passing = model.crf.transitions.astype(float)
+    scores = np.log(model.crf.probabilities(features, sequences)) - passing[-1][:, None]
+    shares = np.zeros(3)
+    for path in product(range(3), repeat=6):
+        weight = np.exp((scores[path, range(6)] + passing[(3, *path[:-1]), path]).sum())
+        shares += weight * np.bincount(path, minlength=3)
+    found = model.predict(pa.array([" ".join(words)]))
+    assert found["lang_pred"].to_pylist() == [model.languages[shares.argmax()]]
+    assert found["score"][0] == pytest.approx(shares.max() / shares.sum(), abs=1e-4)
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(model, monkeypatch):
+    monkeypatch.setattr(model.crf, "probabilities", lambda *_: np.array([[0], [0.5], [0.5]]))
+    assert model.predict(pa.array(["word"]))["lang_pred"].to_pylist() == ["north"]

@@ -2,13 +2,15 @@
 
 import random
 import re
+from collections import Counter
+from hashlib import sha256
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from furlong.llm import pii
+from furlong.llm import jobs, pii
 from furlong.llm.pii_patterns import pattern_spans
 from tests.llm import corpus
 
@@ -47,6 +49,45 @@ def test_skipping_failed_runs_changes_no_match(text):
     assert [found for kind, found in matches(text) if kind in ("email", "ip")] == emails + ips
 
 
+def by_definition(text: str) -> list[str]:
+    """The matches of the four patterns that pass their checks, as ``kind:start:end``."""
+
+    def digits(found: str) -> list[int]:
+        return [int(digit) for digit in re.findall("[0-9]", found)]
+
+    def is_card(found: str) -> bool:
+        doubled = [digit * (1 + at % 2) for at, digit in enumerate(reversed(digits(found)))]
+        return 16 <= len(doubled) <= 19 and sum(digits(str(doubled))) % 10 == 0
+
+    kinds = [
+        ("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
+        ("ip", r"[0-9]+(\.[0-9]+){3}", lambda found: max(map(int, found.split("."))) <= 255),
+        ("card", r"[0-9]([ -]?[0-9])+", is_card),
+        ("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda found: 8 <= len(digits(found)) <= 15),
+    ]
+    return [
+        f"{kind}:{match.start()}:{match.end()}"
+        for kind, pattern, passes in kinds
+        for match in re.finditer(pattern, text)
+        if passes(match[0])
+    ]
+
+
+def test_the_report_has_the_matches_of_the_definition(spark, small_batches):
+    draw = random.Random(18)
+    pieces = ["4111", "1111", "1111 1111", "-", " ", "+", "(55)", "1.2.", "256", "é", "a@b.c", "\n"]
+    texts = {number: "".join(draw.choices(pieces, k=150)) for number in range(200)}
+    report = jobs.personal_data_report(corpus.documents(spark, texts), corpus.table(spark, [], LABELLED))
+    kinds, totals = ("email", "ip", "card", "phone"), Counter()
+    for row in report.collect():
+        spans = by_definition(texts.pop(row.doc_id))
+        counts = Counter(span.split(":")[0] for span in spans)
+        assert [row[f"n_{kind}"] for kind in kinds] == [counts[kind] for kind in kinds]
+        assert (row.spans, row.base_sha256) == (",".join(spans), sha256(row.spans.encode()).hexdigest())
+        totals += counts
+    assert not texts and min(totals[kind] for kind in kinds) > 10
+
+
 def example(draw: random.Random) -> tuple[str, list[pii.Span]]:
     kind, cue, value = draw.choice(
         [
@@ -97,6 +138,16 @@ def test_spans_and_their_cues_hold_anywhere_on_a_long_line(tagger, place):
     assert found == [("person", "Holm Skarud"), ("secret", key)]
 
 
+def test_a_span_far_longer_than_any_labelled_one_is_returned():
+    examples = [(f"by {'ABC ' * n}now", [("shout", 3, 2 + 4 * n)]) for n in (1, 2, 3)] * 9
+    assert pii.Tagger(examples).tag(pa.array([f"by {'ABC ' * 900}now"])) == [(0, "shout", 3, 3_602)]
+
+
+def test_a_labelled_text_is_learnt_to_its_end(spark):
+    rows = [("Vik " + "word " * 900 + "XK-1", [("person", 0, 3), ("badge", 4_504, 4_508)])]
+    assert pii.fit_tagger(corpus.table(spark, rows, LABELLED)).kinds == ["badge", "person"]
+
+
 def test_without_labels_the_patterns_still_apply(spark):
     untrained = pii.fit_tagger(corpus.table(spark, [], LABELLED))
     found = pii.find_personal_data(corpus.documents(spark, {1: "é 10.0.0.1"}), untrained)
