@@ -185,30 +185,50 @@ def mix_sources(
     return Mix(pieces, sizes, sources.select("source", "weight", "source_size", "target"))
 
 
+def _passes(mix: Mix) -> DataFrame:
+    """Per document, the words ``taken`` and the first ``slot`` and ``n_words`` of its ``passes``."""
+    return (
+        mix.pieces.groupBy("doc_id", "epoch")
+        .agg(F.min("slot").alias("slot"), F.sum("n_words").alias("n_words"))
+        .groupBy("doc_id")
+        .agg(
+            F.sum("n_words").alias("taken"),
+            F.sort_array(F.collect_list(F.struct("slot", "n_words"))).alias("passes"),
+        )
+    )
+
+
 def words_taken(mix: Mix) -> DataFrame:
-    """Per document: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken`` and ``source``."""
-    taken = mix.pieces.groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
+    """Per document: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken`` and ``source``.
+
+    ``slots`` lists where in the training order each pass over the document begins.
+    """
+    slots = F.coalesce("passes.slot", F.array().cast("array<long>")).alias("slots")
     return (
         _of_source(mix.sizes, mix.sources)
-        .join(taken, "doc_id", "left")
+        .join(_passes(mix), "doc_id", "left")
         .withColumn("taken", F.coalesce("taken", F.lit(0)))
-        .select("doc_id", "size", "source_size", "target", "taken", "source")
+        .select("doc_id", "size", "source_size", "target", "taken", "source", slots)
     )
 
 
 def mixed_documents(mix: Mix, docs: DataFrame) -> DataFrame:
-    """The documents with all their columns, once for every pass of the mix that takes them.
+    """The documents, once for every pass of the mix that takes them, with the ``slot`` it begins in.
 
-    Texts stay whole. The one at which a source reaches its target counts if half of it is taken.
+    In the order of the slots, every stretch has the sources' weights. Texts stay whole. The one at
+    which a source reaches its target counts if half of it is taken.
     """
-    owner, copies = frames.unused_name(), frames.unused_name()
-    times = F.coalesce(F.round(F.try_divide("taken", "size")).cast("int"), F.lit(0))
-    counts = words_taken(mix).select(F.col("doc_id").alias(owner), times.alias(copies))
+    owner, slots = frames.unused_name(), frames.unused_name()
+    counted = F.filter("passes", lambda each: 2 * each.n_words >= F.col("size"))["slot"]
+    placed = mix.sizes.join(_passes(mix), "doc_id", "left").select(
+        F.col("doc_id").alias(owner), F.coalesce(counted, F.array()).alias(slots)
+    )
+    placed = frames.hashed_if_small(placed, mix.sizes.count())
     return (
         frames.one_per_id(docs)
-        .join(counts.hint("shuffle_hash"), F.col("doc_id") == F.col(owner), "left")
-        .withColumn(copies, F.explode(F.array_repeat(F.lit(0), F.coalesce(copies, F.lit(1)))))
-        .drop(owner, copies)
+        .join(placed, F.col("doc_id") == F.col(owner), "left")
+        .withColumn("slot", F.explode(F.coalesce(slots, F.array(F.lit(None)))))
+        .drop(owner, slots)
     )
 
 
@@ -218,7 +238,7 @@ def block_texts(mix: Mix, docs: DataFrame) -> DataFrame:
     piece = F.slice("words", (F.col("first_word") + 1).cast("int"), F.col("n_words").cast("int"))
     in_order = F.array_sort(F.collect_list(F.struct("position", "text")))
     return (
-        frames.with_list(texts, mix.pieces, "pieces")
+        frames.with_list(texts, sized(mix.pieces), "pieces")
         .select(F.regexp_extract_all("text", F.lit(WORD), 0).alias("words"), "pieces")
         .select("words", F.inline("pieces"))
         .select("slot", "position", F.array_join(piece, " ").alias("text"))

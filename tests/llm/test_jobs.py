@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from furlong import cli
-from furlong.llm import jobs, statements
+from furlong.llm import jobs, mixing, statements
 from tests.compare import assert_same
 from tests.llm import corpus
 
@@ -73,3 +73,10 @@ def test_the_pipeline_encodes_a_mix_of_distinct_documents(spark, tiny_dir, libra
     assert max(taken.values()) == 3 and len(taken) < len(docs)
     assert not corpus.similar({each: corpus.shingles(docs["text"][each], 5) for each in taken}, 80)
     assert all(row.ids == library.encode(docs["text"][row.doc_id]).ids for row in rows)
+
+    order = pd.DataFrame([(row.slot, row.source, row.doc_id) for row in rows]).sort_values(0)
+    words = docs["text"][order[2]].map(lambda text: len(corpus.words(text))).to_numpy()
+    for source in set(order[1]):
+        own = (words * (order[1] == source)).cumsum()
+        ahead = own - words.cumsum() * own.max() / words.sum()
+        assert ahead.abs().max() <= 3 * mixing.BLOCK_WORDS + words.max()

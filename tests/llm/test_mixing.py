@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import combinations
 
 import pytest
 
@@ -34,6 +35,30 @@ def test_excess_is_shared_out_again_until_no_source_exceeds_its_cap(spark, many_
     assert taken == {source: round(target) for source, target in targets.items()}
 
 
+def test_targets_and_slots_are_those_of_a_plain_loop(spark):
+    draw = random.Random(12)
+    sizes = {f"s{number:02}": 100 * draw.choice([1, 1, 2, 5, 40]) for number in range(14)}
+    weights, capped = dict(zip(sizes, [5, 2, 1] * 5)), set()
+    while True:
+        rest = sum(sizes.values()) - sum(3 * sizes[name] for name in capped)
+        level = rest / sum(weights[name] for name in sizes.keys() - capped)
+        if not (over := {n for n in sizes.keys() - capped if level * weights[n] > 3 * sizes[n]}):
+            break
+        capped |= over
+    targets = {name: min(level * weights[name], 3 * sizes[name]) for name in sizes}
+    blocks = [name for name, target in targets.items() for _ in range(0, round(target), 100)]
+    bits = (len(blocks) - 1).bit_length()
+    points = [int(f"{slot:0{bits}b}"[::-1], 2) for slot in range(2**bits)]
+
+    docs = corpus.table(spark, rows_of(sizes), SCHEMA)
+    mix = mixing.mix_sources(docs, mixing.cyclic_weights([5, 2, 1]), block_words=100)
+    found = mixing.words_taken(mix).collect()
+    assert capped and {row.source: row.target for row in found} == pytest.approx(targets)
+    assert sorted((slot, row.source) for row in found for slot in row.slots) == [
+        (slot, blocks[point]) for slot, point in enumerate(points) if point < len(blocks)
+    ]
+
+
 def test_every_stretch_of_the_schedule_has_the_weights(spark):
     rows = rows_of({"a": 6000, "b": 3000, "c": 3000, "unwanted": 3000})
     docs, weights = corpus.table(spark, rows, SCHEMA), {"a": 0.3, "b": 0.1, "c": 0.6}
@@ -53,8 +78,10 @@ def test_every_stretch_of_the_schedule_has_the_weights(spark):
         assert all(abs(so_far[name] - weights[name] * so_far.total()) < 6 for name in weights)
     assert so_far == {"a": 375, "b": 125, "c": 750}
 
-    whole = Counter(row.source for row in mixing.mixed_documents(mix, docs).collect())
-    assert whole == {"a": 45, "b": 15, "c": 90}
+    whole = [row.source for row in mixing.mixed_documents(mix, docs).orderBy("slot").collect()]
+    assert Counter(whole) == {"a": 45, "b": 15, "c": 90}
+    for start, end in combinations(range(151), 2):
+        assert all(abs(whole[start:end].count(n) - weights[n] * (end - start)) < 2.5 for n in weights)
 
 
 def test_the_mix_depends_on_the_seed_and_not_on_the_layout(spark):
