@@ -1,7 +1,8 @@
 """From a raw corpus to token ids: filter by language, deduplicate, mix the sources and encode.
 
 Every stage takes the documents that the stage before kept. All but the last return them with the
-columns they came with. Odd rows are treated as the docstring of ``furlong.llm`` describes.
+columns they came with, and the mix adds their ``slot`` in the training order. Odd rows are treated
+as the docstring of ``furlong.llm`` describes.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,14 +31,14 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each document as often as the weighted mix takes it: up to three times, or never."""
+    """Return each document in every ``slot`` in which the mix takes it: up to three, or none."""
     return mixing.mixed_documents(jobs.mixed_by_source(docs), docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn every row into ``doc_id``, ``lang``, ``source``, ``n_tokens`` and the token ``ids``."""
-    encoded = bpe.encode(docs, jobs.load_vocabulary())
-    return encoded.select("doc_id", "lang", "source", "n_tokens", "ids")
+    """Replace every row's text by its ``n_tokens`` and token ``ids``."""
+    carried = [name for name in ("doc_id", "lang", "source", "slot") if name in docs.columns]
+    return bpe.encode(docs, jobs.load_vocabulary()).select(*carried, "n_tokens", "ids")
 
 
 STAGES = [
