@@ -7,6 +7,7 @@ An *entry* puts the item ``id`` on the list ``key``. Two items of a list are can
 
 from collections.abc import Callable
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,16 @@ Verify = Callable[[DataFrame], DataFrame]
 TILE = 512
 
 
+class Screen(NamedTuple):
+    """A small ``sketch`` of each item ``id``, and a test of two sketches that every link passes.
+
+    It is applied where the entries of a list meet, so a pair that fails is never shuffled or stored.
+    """
+
+    sketches: DataFrame
+    passes: Callable[[Column, Column], Column]
+
+
 def exact_share(threshold: float) -> Fraction:
     """A similarity threshold as the fraction that was written, so that ties are not rounded."""
     if not 0 < threshold <= 1:
@@ -107,7 +118,7 @@ def _on_mixed_lists(entries: DataFrame, scratch: Scratch) -> DataFrame:
     )
 
 
-def _pairs_across_groups(mixed: DataFrame, scratch: Scratch) -> DataFrame:
+def _pairs_across_groups(mixed: DataFrame, scratch: Scratch, screen: Screen | None) -> DataFrame:
     """All candidates that differ in ``group``. The largest group of a list never meets itself."""
 
     def tiled(rows: DataFrame, dealt: str, repeated: str, name: str) -> DataFrame:
@@ -119,16 +130,22 @@ def _pairs_across_groups(mixed: DataFrame, scratch: Scratch) -> DataFrame:
         )
 
     a, b = F.col("a"), F.col("b")
+    wanted = (b["inside"] | (a["group"] < b["group"])) & _fit(a, b)
+    if screen:
+        sketched = mixed.join(screen.sketches, F.col("entry.id") == F.col("id"))
+        mixed = sketched.withColumn("entry", F.col("entry").withField("sketch", F.col("sketch")))
+        wanted &= screen.passes(a["sketch"], b["sketch"])
     outsiders = tiled(mixed.where(~F.col("entry.inside")), "rows", "columns", "a")
     met = outsiders.join(tiled(mixed, "columns", "rows", "b"), ["key", "rows", "columns"])
-    once = b["inside"] | (a["group"] < b["group"])
-    return scratch.table(_as_pairs(met.where(once & _fit(a, b)), a["id"], b["id"]))
+    return scratch.table(_as_pairs(met.where(wanted), a["id"], b["id"]))
 
 
-def all_links(entries: DataFrame, verify: Verify, scratch: Scratch) -> DataFrame:
+def all_links(
+    entries: DataFrame, verify: Verify, scratch: Scratch, screen: Screen | None = None
+) -> DataFrame:
     """Every linked pair among ``viable`` entries, once."""
     apart = _on_mixed_lists(entries.withColumn("group", F.col("id")), scratch)
-    return verify(_pairs_across_groups(apart, scratch))
+    return verify(_pairs_across_groups(apart, scratch, screen))
 
 
 def _spokes(entries: DataFrame, scratch: Scratch) -> DataFrame:
@@ -142,6 +159,7 @@ def linked_groups(
     verify: Verify,
     scratch: Scratch,
     relist: Callable[[DataFrame], DataFrame] | None = None,
+    screen: Screen | None = None,
 ) -> DataFrame:
     """The components that ``all_links`` would give, found without most of those links.
 
@@ -167,4 +185,6 @@ def linked_groups(
         entries = scratch.table(viable(relist(mixed.select("entry.id"))))
         groups = extended(groups, _spokes(entries, scratch))
         mixed = undecided(entries, groups)
-    return groups if mixed.isEmpty() else extended(groups, _pairs_across_groups(mixed, scratch))
+    if mixed.isEmpty():
+        return groups
+    return extended(groups, _pairs_across_groups(mixed, scratch, screen))

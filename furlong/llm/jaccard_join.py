@@ -3,6 +3,7 @@
 Under any one order of all shingles, two similar sets have a shingle in common among their first
 few. Several such orders are used. The first, rarest first, yields the candidates. They must also
 share a prefix shingle under each of the others before their whole sets are fetched and compared.
+Where many sets meet on one list, those filters and a bitmap of each set act before a pair is kept.
 
 Shingles that occur only once come first in every order and match nothing, so only their number is
 kept. A document whose prefix is made of them leaves the join there, as most documents do.
@@ -15,7 +16,7 @@ from operator import and_
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furlong.llm import arrays, candidates, frames
@@ -28,6 +29,10 @@ WIDTH = 5
 THRESHOLD = 0.8
 ORDERS = 3
 
+# A set takes its bitmap to every list that it is on, and its further prefixes if they are this short.
+BITMAP_WORDS = 8
+CARRIED_TOKENS = 48
+
 
 def in_order(tokens: np.ndarray, counts: np.ndarray, order: int) -> np.ndarray:
     """Tokens, of which the corpus has ``counts`` each, sorted by one of the global orders.
@@ -50,7 +55,12 @@ def _prefixes(shared: pa.Array, lengths: pa.Array, orders: int) -> frames.Column
     ]
     each = arrays.lists(np.concatenate(prefixes), arrays.offsets_of(np.repeat(lengths, orders)))
     halves = [arrays.sums(arrays.mix(tokens, seed), offsets).view(np.int64) for seed in (0, 1)]
+    bitmaps = np.zeros(len(lengths) * BITMAP_WORDS, np.uint64)
+    bits = (arrays.mix(tokens, orders) % (64 * BITMAP_WORDS)).view(np.int64)
+    words = arrays.owners(offsets) * BITMAP_WORDS + (bits >> 6)
+    np.bitwise_xor.at(bitmaps, words, np.uint64(1) << (bits & 63).view(np.uint64))
     return {
+        "bitmap": arrays.lists(bitmaps.view(np.int64), BITMAP_WORDS * np.arange(len(lengths) + 1)),
         "tokens": arrays.lists(tokens, offsets),
         "prefixes": arrays.lists(each, orders * np.arange(len(lengths) + 1)),
         "high": halves[0],
@@ -102,10 +112,11 @@ class _Index:
     def _ordered_sets(self, shared: DataFrame, sizes: DataFrame) -> DataFrame:
         numerator, denominator = self.threshold.as_integer_ratio()
         needed = F.expr(f"(size * {numerator} + {denominator - 1}) div {denominator}")
-        counts = shared.groupBy("key").count().hint("shuffle_hash")
+        n_shared = shared.count()
+        counts = frames.hashed_if_small(shared.groupBy("key").count(), n_shared // 2)
         counted = frames.with_summary(shared, counts, ["key"], "doc_id")
         sets = (
-            frames.with_list(sizes, counted, "shared")
+            frames.with_list(sizes, counted, "shared", n_shared)
             .withColumn("n_shared", F.array_size("shared"))
             .where(F.col("n_shared") >= needed)
         )
@@ -114,7 +125,8 @@ class _Index:
                 sets,
                 partial(_prefixes, orders=self.orders),
                 ["shared", F.col("n_shared") - needed + 1],
-                "tokens array<long>, prefixes array<array<long>>, high long, low long",
+                "tokens array<long>, prefixes array<array<long>>, bitmap array<long>,"
+                " high long, low long",
             )
             .drop("shared")
             .withColumnRenamed("doc_id", "id")
@@ -131,15 +143,35 @@ class _Index:
             .select("key", "id", "size", reach.alias("reach"))
         )
 
+    def screen(self) -> candidates.Screen:
+        """The filters that fit in an entry.
+
+        Each shingle flips one bit of its set's bitmap, so two bitmaps differ in no more bits than
+        their sets do in shingles. Prefixes that are too long to carry are left to ``verify``.
+        """
+        short = F.size(F.col("prefixes")[0]) <= CARRIED_TOKENS
+        further = F.when(short, F.slice("prefixes", 2, self.orders - 1)).alias("prefixes")
+        sketch = F.struct("size", "n_shared", "bitmap", further).alias("sketch")
+        numerator, denominator = self.threshold.as_integer_ratio()
+
+        def passes(a: Column, b: Column) -> Column:
+            flipped = (a["bitmap"][at].bitwiseXOR(b["bitmap"][at]) for at in range(BITMAP_WORDS))
+            twice_common = a["n_shared"] + b["n_shared"] - sum(map(F.bit_count, flipped))
+            close = twice_common * (numerator + denominator) >= 2 * numerator * (a["size"] + b["size"])
+            return close & F.coalesce(self._share_prefixes(a, b), F.lit(True))
+
+        return candidates.Screen(self.sets.select("id", sketch), passes)
+
+    def _share_prefixes(self, a: Column, b: Column) -> Column:
+        common = [F.array_intersect(a["prefixes"][n], b["prefixes"][n]) for n in range(self.orders - 1)]
+        return reduce(and_, [F.array_size(tokens) > 0 for tokens in common], F.lit(True))
+
     def verify(self, pairs: DataFrame) -> DataFrame:
         """The candidates that pass the filters of all further orders and then the exact test."""
-        filters = [
-            F.size(F.array_intersect(F.col("a.prefixes")[order], F.col("b.prefixes")[order])) > 0
-            for order in range(self.orders - 1)
-        ]
-        if filters:
-            further = self.sets.select("id", F.slice("prefixes", 2, len(filters)).alias("prefixes"))
-            passed = candidates.with_sides(pairs, further).where(reduce(and_, filters))
+        if self.orders > 1:
+            further = self.sets.select("id", F.slice("prefixes", 2, self.orders).alias("prefixes"))
+            sides = candidates.with_sides(pairs, further)
+            passed = sides.where(self._share_prefixes(F.col("a"), F.col("b")))
             pairs = self.scratch.table(passed.select("left", "right"))
         return candidates.verify_jaccard(pairs, self.sets, self.threshold)
 
@@ -155,7 +187,7 @@ def similar_pairs(
     """
     with Scratch(docs.sparkSession) as scratch:
         index = _Index(docs, width, threshold, orders, scratch)
-        links = candidates.all_links(index.entries, index.verify, scratch)
+        links = candidates.all_links(index.entries, index.verify, scratch, index.screen())
         return sized(links), sized(index.members)
 
 
@@ -170,7 +202,9 @@ def similarity_groups(
     """
     with Scratch(docs.sparkSession) as scratch:
         index = _Index(docs, width, threshold, orders, scratch)
-        groups = candidates.linked_groups(index.entries, index.verify, scratch)
+        groups = candidates.linked_groups(
+            index.entries, index.verify, scratch, screen=index.screen()
+        )
         return sized(
             with_component(index.members, "set_id", groups, "component_id", "doc_id").select(
                 "doc_id",

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furlong.llm import candidates, mixing
+from furlong.llm import candidates, frames, mixing
 from furlong.llm.components import with_component
 from tests.llm import corpus
 
@@ -41,3 +41,10 @@ def test_the_copies_of_one_node(spark):
     found = corpus.table(spark, [(9, 3)], "id long, component long")
     labelled = with_component(rows, "node", found, "label", "doc_id")
     assert_whole_and_spread(labelled.where("label = if(node = 9, 3, node)"))
+
+
+@pytest.mark.parametrize(("n_items", "join"), [(10, "ShuffledHashJoin"), (10**9, "SortMergeJoin")])
+def test_lists_are_hashed_only_if_they_fit_in_memory(spark, capsys, n_items, join):
+    docs = spark.range(5).toDF("doc_id")
+    frames.with_list(docs, docs.withColumn("item", F.lit(1)), "items", n_items).explain()
+    assert join in capsys.readouterr().out

@@ -48,6 +48,28 @@ def test_no_link_between_different_sets_is_lost(spark, monkeypatch, texts):
     ]
 
 
+def test_of_templated_texts_only_pairs_that_pass_every_filter_are_stored(spark, monkeypatch):
+    draw, stored, verify = random.Random(5), [], jaccard_join._Index.verify
+
+    def recording(index, pairs):
+        prefixes = corpus.by_id(index.sets, "prefixes", key="id")
+        stored.append([zip(prefixes[a], prefixes[b], strict=True) for a, b in pairs.collect()])
+        return verify(index, pairs)
+
+    monkeypatch.setattr(jaccard_join._Index, "verify", recording)
+    texts = {
+        doc_id: " ".join(f"w{n}{draw.choice('ab') * (n % 10 == 5)}" for n in range(200))
+        for doc_id in range(300)
+    }
+    sets = {doc_id: corpus.shingles(text, 4) for doc_id, text in texts.items()}
+    links = corpus.similar(sets, 85)
+    found = jaccard_join.similarity_groups(corpus.documents(spark, texts), 4, 0.85)
+    assert corpus.by_id(found, "component_id") == corpus.least_connected(sets, links)
+    _, across_lists = stored
+    assert links and len(across_lists) < 0.02 * 300 * 299 / 2
+    assert all(set(a) & set(b) for orders in across_lists for a, b in orders)
+
+
 def test_a_pair_exactly_at_the_threshold_links(spark):
     def counting(letter: str, n_words: int) -> str:
         return " ".join(f"{letter}{number}" for number in range(n_words))
