@@ -77,12 +77,16 @@ class Sequences:
     def across(
         self, start: Callable[[np.ndarray], np.ndarray], extend: Callable[..., np.ndarray]
     ) -> Callable[[np.ndarray], np.ndarray]:
-        """A lookup of the matrices of lanes with a seam, which ``start`` and ``extend`` by tokens."""
+        """A lookup of the matrices of lanes with a seam, which ``start`` and ``extend`` by tokens.
+
+        Their axes are the label before the lane, its latest label, and the lane.
+        """
         matrices = start(self.linked)
         for _, now in self.steps if self.seams else ():
             reaching = self.linked[: np.searchsorted(self.linked, now.stop - now.start)]
-            matrices[: len(reaching)] = extend(matrices[: len(reaching)], now.start + reaching)
-        return lambda lanes: matrices[np.searchsorted(self.linked, lanes)]
+            so_far = matrices[..., : len(reaching)]
+            so_far[:] = extend(so_far, now.start + reaching)
+        return lambda lanes: matrices[..., np.searchsorted(self.linked, lanes)]
 
     def in_text_order(self, values: np.ndarray) -> np.ndarray:
         """Undo the rearrangement along the last axis."""
@@ -109,14 +113,16 @@ def forward_backward(
         np.divide(mass, scales[now], out=forward[:, now])
 
     def emit(arriving: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-        mass = arriving * emitted[:, tokens].T[:, None]
-        return mass / mass.sum(axis=(1, 2), keepdims=True)
+        mass = arriving * emitted.take(tokens, axis=1)
+        return mass / mass.sum(axis=(0, 1))
 
-    across = sequences.across(partial(emit, passing), lambda so_far, at: emit(so_far @ between, at))
+    across = sequences.across(
+        partial(emit, passing[..., None]), lambda so_far, tokens: emit(between.T @ so_far, tokens)
+    )
     entering = np.zeros((len(passing), first.stop), passing.dtype)
     entering[-1, sequences.openings] = 1
     for earlier, later in sequences.seams:
-        mass = np.einsum("in,nij->jn", entering[:, earlier], across(earlier))
+        mass = np.einsum("in,ijn->jn", entering[:, earlier], across(earlier))
         entering[:-1, later] = mass / mass.sum(axis=0)
     advance(first, passing.T @ entering)
     for before, now in sequences.steps:
@@ -125,7 +131,7 @@ def forward_backward(
     emitted /= scales
     backward, pairs = np.ones_like(emitted), np.zeros_like(passing)
     for earlier, later in reversed(sequences.seams):
-        mass = np.einsum("nij,jn->in", across(later)[:, :-1], backward[:, sequences.lasts[later]])
+        mass = np.einsum("ijn,jn->in", across(later)[:-1], backward[:, sequences.lasts[later]])
         last = sequences.lasts[earlier]
         backward[:, last] = mass / (mass * forward[:, last]).sum(axis=0)
     for before, now in reversed(sequences.steps):
@@ -159,25 +165,27 @@ def viterbi(scores: np.ndarray, transitions: np.ndarray, sequences: Sequences) -
     return labels
 
 
-def _labels_at_seams(scores: np.ndarray, transitions: np.ndarray, sequences: Sequences) -> np.ndarray:
+def _labels_at_seams(
+    scores: np.ndarray, transitions: np.ndarray, sequences: Sequences
+) -> np.ndarray:
     """For each lane, the best path's label before it, or the row of the beginning."""
-
-    def emit(arriving: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-        return arriving + scores[:, tokens].T[:, None]
+    steps, beginning = transitions[..., None], len(scores)
 
     def extend(so_far: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-        through = so_far.transpose(2, 0, 1)[..., None] + transitions[:-1, None, None]
-        return emit(through.max(axis=0), tokens)
-
-    across, beginning = sequences.across(partial(emit, transitions), extend), len(scores)
-    ending = np.zeros((sequences.firsts.stop, len(scores)))
-    ending[sequences.linked] = across(sequences.linked)[:, beginning]
+        best = so_far[:, :1] + steps[0]
+        for label in range(1, beginning):
+            np.maximum(best, so_far[:, label, None] + steps[label], out=best)
+        return best + scores.take(tokens, axis=1)
+
+    across = sequences.across(lambda tokens: steps + scores.take(tokens, axis=1), extend)
+    ending = np.zeros((len(scores), sequences.firsts.stop))
+    ending[:, sequences.linked] = across(sequences.linked)[beginning]
     for earlier, later in sequences.seams:
-        ending[later] = (ending[earlier, :, None] + across(later)[:, :beginning]).max(axis=1)
-    preceding, last = np.full(len(ending), beginning), ending.argmax(axis=1)
+        ending[:, later] = (ending[:, earlier][:, None] + across(later)[:beginning]).max(axis=0)
+    preceding, last = np.full(sequences.firsts.stop, beginning), ending.argmax(axis=0)
     for earlier, later in reversed(sequences.seams):
-        onward = across(later)[np.arange(len(later)), :beginning, last[later]]
-        preceding[later] = last[earlier] = (ending[earlier] + onward).argmax(axis=1)
+        onward = across(later)[:beginning, last[later], np.arange(len(later))]
+        preceding[later] = last[earlier] = (ending[:, earlier] + onward).argmax(axis=0)
     return preceding
 
 

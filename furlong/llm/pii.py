@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,6 +56,8 @@ def _features(words: Texts) -> list[Feature]:
         return strings.hashes(strings.offsets[:-1], strings.offsets[1:])
 
     starts, shapes = words.offsets[:-1], _SHAPES.take(words.data)
+    initials = pc.utf8_slice_codeunits(words.to_arrow().cast(pa.string()), 0, 1)
+    shapes[starts[arrays.numbers(pc.utf8_is_upper(initials))]] = ord("X")
     turns = np.append(arrays.changes(shapes), True)
     turns[words.offsets] = True
     turns = np.flatnonzero(turns)
@@ -70,7 +73,7 @@ def _features(words: Texts) -> list[Feature]:
         Feature(classes << 8 | np.minimum(np.diff(outlines.offsets), 6)),
         Feature(words.hashes(starts, np.minimum(starts + 4, words.offsets[1:]))),
         *[Feature(shape, shift=shift) for shift in (-1, 0, 1)],
-        *[Feature(outline, shift=shift) for shift in (-1, 0, 1)],
+        *[Feature(outline, shift=shift) for shift in (-3, -1, 0, 1, 3)],
         *[Feature(spelling, shift=shift) for shift in (-2, -1, 0, 1)],
     ]
 

@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from furlong.llm.embedding_dedup import near_duplicate_vectors, rotated
 from tests.llm import corpus
@@ -48,5 +49,12 @@ def test_odd_vectors_link_with_nothing(spark):
     assert outcome(spark, rows) == alone | {20: (1, 20, True), 21: (1, 20, False)}
 
 
+def test_a_cosine_at_the_threshold_links_whatever_the_other_columns(spark):
+    rows = [(1, [3.0, 4.0]), (2, [8.0, 0.0]), (3, [-3.0, -4.000001]), (4, [-8.0, 0.0])]
+    clashing = dict.fromkeys("id digest copies cells n_links kept label".split(), F.lit("extra"))
+    found = near_duplicate_vectors(corpus.table(spark, rows, SCHEMA).withColumns(clashing), 0.6)
+    assert corpus.by_id(found, "component_id", key="vec_id") == {1: 1, 2: 1, 3: 3, 4: 4}
+
+
 def test_no_vectors_give_no_rows(spark):
     assert outcome(spark, []) == {}
