@@ -112,7 +112,8 @@ class Trainer:
             classifier = GBTClassifier(
                 labelCol="target", weightCol="weight", checkpointInterval=CHECKPOINT_INTERVAL
             )
-            fitting = classifier.fitMultiple(rows, [_param_map(classifier, each) for each in wanted])
+            param_maps = [_param_map(classifier, parameters) for parameters in wanted]
+            fitting = classifier.fitMultiple(rows, param_maps)
             fits += [partial(self._grow_next, fitting, wanted, cut)] * len(wanted)
         at_once = int_setting(self.spark, CONCURRENT_FITS_SETTING, DEFAULT_CONCURRENT_FITS)
         grown.update(concurrently(self.spark, fits, at_once))
@@ -132,7 +133,7 @@ class Trainer:
         return threshold
 
     def _kept(self, rows: DataFrame) -> DataFrame:
-        """Cache rows behind a checkpoint, so that no job of a fit carries the plan that made them."""
+        """Cache rows behind a checkpoint, so that no job of a fit carries their plan."""
         rows = checkpoint(rows).persist()
         self._cached.append(rows)
         rows.count()
@@ -211,7 +212,7 @@ def _param_map(classifier: GBTClassifier, parameters: Parameters) -> dict[Param,
 
 
 def _finished(grown: Iterable[_GrownNode], parameters: Parameters) -> Model:
-    """The first ``parameters.trees`` trees, with their leaves penalised and scaled by their rate."""
+    """The first ``parameters.trees`` trees, with leaves penalised and scaled by their rate."""
     nodes = []
     for node, rate, weight in grown:
         if node.tree >= parameters.trees:

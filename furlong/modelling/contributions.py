@@ -58,7 +58,9 @@ def shapley_tables(table: np.ndarray, shares: np.ndarray) -> np.ndarray:
     return values
 
 
-def with_contributions(rows: DataFrame, background: DataFrame, models: Sequence[Model]) -> DataFrame:
+def with_contributions(
+    rows: DataFrame, background: DataFrame, models: Sequence[Model]
+) -> DataFrame:
     """Add the models' mean raw ``score``, the background's ``base_score`` and ``contributions``.
 
     These map each feature of the models to its Shapley value, and add up to the difference of the

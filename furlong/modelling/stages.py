@@ -137,7 +137,7 @@ class _HasParameterSets(Params):
 
 
 class WinEnsembleModel(_Stage, _HasParameterSets, Model):
-    """Adds each of its ``models``' win probability, ``pred0`` and so on, and their ``mean_pred``."""
+    """Adds the win probabilities of its ``models``, ``pred0`` and so on, and ``mean_pred``."""
 
     def __init__(self, models: Sequence[trees.Model] = (), **params: object) -> None:
         super().__init__(**params)
@@ -174,7 +174,7 @@ def win_pipeline(
     parameter_sets: Sequence[Parameters],
     training: Period,
 ) -> Pipeline:
-    """Scale by the bounds of a whole feature table, then select and fit on its ``training`` rows."""
+    """Scale by the bounds of a whole feature table, then select and fit on ``training`` rows."""
     shared = {"inputCols": features, "period": [str(training.start), str(training.end)]}
     sets = json.dumps([asdict(parameters) for parameters in parameter_sets])
     return Pipeline(

@@ -124,7 +124,8 @@ def identify_horses(starts: DataFrame, register: DataFrame) -> DataFrame:
 
     Candidates are the horses of that name in a stored ``horse_register`` that were listed by the
     start's week. Those of the stated age are preferred, and then those listed most recently. The
-    status is ``resolved`` if one remains, and otherwise ``ambiguous`` or ``unknown``, with no horse.
+    status is ``resolved`` if one remains, and otherwise ``ambiguous`` or ``unknown``, with no
+    horse.
     """
     keyed = sized(starts.withColumn("name_key", name_key(F.col("horse_name"))))
     questions = sized(keyed.select(*_QUESTION).where(F.isnotnull("name_key")).distinct())

@@ -169,7 +169,8 @@ def score_contributions(
     """
     starts, models = _starts_and_models(spark, data_dir)
     scored = scoring.with_ensemble(starts.where(period.contains("current_day")), models)
-    picked = backtest.top_pick(scored.withColumn("race_date", scored.current_day), "mean_pred", PICK)
+    races = scored.withColumn("race_date", F.col("current_day"))
+    picked = backtest.top_pick(races, "mean_pred", PICK)
     explained = with_contributions(picked, starts.where(background.contains("current_day")), models)
     contributions = explained.select(
         "id",

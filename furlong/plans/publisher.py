@@ -166,7 +166,8 @@ class Publisher:
             writes[TABLE_OF[kind]] = partial(self._replace_days, run, kind, own, rows, files)
         for name, parser, judged in (("race", race_reports, races), ("roster", rosters, people)):
             rejected = parser.rejected_lines(judged)
-            writes[f"{name}_quarantine"] = partial(self._reject, run, name, rejected, parser.REASONS)
+            write = partial(self._reject, run, name, rejected, parser.REASONS)
+            writes[f"{name}_quarantine"] = write
         counts = concurrently(self.store.spark, writes.values())
         report_load_counts(self.store, dict(zip(writes, counts, strict=True)), run)
 

@@ -54,7 +54,8 @@ def report_date_publish(
     """Publish the history in three runs, and account for each date's rows and rejected lines.
 
     Run 1 takes each file's first download if it was fetched before ``until`` (UTC), run 2 the other
-    first downloads, and run 3 the repeated ones. The ledger thus tells corrections from new reports.
+    first downloads, and run 3 the repeated ones. The ledger thus tells corrections from new
+    reports.
     """
     downloads, publisher = _downloads(Store(spark, data_dir)), Publisher(Store(spark, output_dir))
     earliest = F.min(F.struct(*RECENCY)).alias("earliest")

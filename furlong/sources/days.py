@@ -1,7 +1,7 @@
 """Tables that are stored by day, so that a new version writes only the days that changed.
 
-The rows lie in ``<table>/rows/write=<attempt>/current_day=<day>``. A version of the table is only an
-index that names, for each day, the write that holds it. The days of a version therefore change
+The rows lie in ``<table>/rows/write=<attempt>/current_day=<day>``. A version of the table is only
+an index that names, for each day, the write that holds it. The days of a version therefore change
 together or not at all, and a day can be replaced by no rows. Spark's dynamic partition overwrite
 offers neither, and deletes files that a reader may have open.
 
@@ -66,7 +66,7 @@ def read_days(
     columns: StructType,
     only: Collection[date] | None = None,
 ) -> DataFrame:
-    """The rows of all days, or ``only`` some. A filter on day or week opens no other day's files."""
+    """The rows of all days, or ``only`` some. A filter on day or week opens no other files."""
     folders = [
         f"{rows_folder(table, entry.write)}/{DAY}={entry.day}"
         for entry in index

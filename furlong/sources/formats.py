@@ -61,7 +61,7 @@ def stream_files(
 def writer(
     rows: DataFrame, file_format: str, partition_by: Sequence[str] = (), **options: object
 ) -> DataFrameWriter:
-    """A writer for a folder that does not exist yet, which marks it ``_SUCCESS`` once it is whole."""
+    """A writer for a folder that does not exist yet. It marks it ``_SUCCESS`` once it is whole."""
     return (
         rows.write.format(file_format)
         .mode("errorifexists")

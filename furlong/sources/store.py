@@ -67,7 +67,8 @@ class Store:
         for child in filesystem.children(self.spark, folder):
             if match := _VERSION_NAME.fullmatch(child):
                 number, buckets, file_format = match.groups(default="0")
-                attempts.append(Version(int(number), f"{folder}/{child}", file_format, int(buckets)))
+                path = f"{folder}/{child}"
+                attempts.append(Version(int(number), path, file_format, int(buckets)))
         for attempt in sorted(attempts, reverse=True):
             if filesystem.exists(self.spark, f"{attempt.path}/_SUCCESS"):
                 yield attempt

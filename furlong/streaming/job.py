@@ -85,7 +85,7 @@ def replay(
     spark, rows, inbox = source.spark, source.read(table), f"{scratch.path}/{table}_inbox"
     _, path, file_format, _ = source.latest(table)
     if file_format not in FORMATS:
-        raise ValueError(f"{table} has days that get replaced, which a stream of files cannot follow")
+        raise ValueError(f"{table} has days that get replaced, which no stream of files can follow")
     _record_files(source, table, scratch)
     file_rows = min(math.ceil(rows.count() / batches), INBOX_FILE_ROWS)
     (

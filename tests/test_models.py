@@ -123,7 +123,7 @@ def test_models_that_differ_only_in_length_or_penalties_share_a_fit(planted, mll
 
 def test_a_row_with_very_many_copies_is_spread_over_the_tasks(planted, configure, mllib_fits):
     configure({TASK_ROWS_SETTING: 2_000})
-    copies = planted.where("id = 7").withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(30_000))))
+    copies = planted.where("id = 7").selectExpr("*", "explode(sequence(1, 30000)) AS copy")
     with Trainer(planted.unionByName(copies.drop("copy")), FEATURES) as trainer:
         trainer.fit(replace(SMALL, trees=1))
         sizes = values(mllib_fits[0].groupBy(F.spark_partition_id()).count(), "count")

@@ -70,12 +70,14 @@ def test_a_run_writes_and_reads_only_the_dates_that_change(spark, store):
     before = data_files(store)
 
     too_late = download(0, race("옛"))
-    publisher.publish_downloads(fetched(spark, *downloads, too_late, download(4, race("마", "바"), LATER)))
+    amended = download(4, race("마", "바"), LATER)
+    publisher.publish_downloads(fetched(spark, *downloads, too_late, amended))
     after = data_files(store)
     assert before.items() < after.items()
     assert {file.parent.name for file in after.keys() - before} == {f"current_day={LATER}"}
     year, _ = store.in_period(HELD_OUT)
-    assert values(year, "id", "round_detail", "horse_name") == [(3, 2, "마"), (4, 2, "바"), (5, 3, "라")]
+    numbered = [(3, 2, "마"), (4, 2, "바"), (5, 3, "라")]
+    assert values(year, "id", "round_detail", "horse_name") == numbered
     counts = store.read("load_counts").where("table_name = 'race_starts'")
     assert values(counts, "outcome", "n_rows") == [("carried_over", 1), ("loaded", 2)]
 

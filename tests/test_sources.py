@@ -92,7 +92,8 @@ def archive(tmp_path):
         folder = tmp_path / "my archive" / "race_reports" / f"2020-0{month}"
         folder.mkdir(parents=True)
         for number in range(4):
-            (folder / f"2020-0{month}-04_{number}_{month}{number}_0_race.txt").write_text("x" * month)
+            name = f"2020-0{month}-04_{number}_{month}{number}_0_race.txt"
+            (folder / name).write_text("x" * month)
         for name, content in {"empty.txt": "", ".hidden.txt": "x", "notes.md": "x"}.items():
             (folder / name).write_text(content)
     return str(tmp_path / "my archive")

@@ -20,7 +20,7 @@ TRAINING = Period(date(2020, 1, 1), date(2020, 3, 1))
 
 @pytest.fixture(scope="module")
 def table(spark):
-    """``speed`` decides who wins, ``pace`` repeats it, and after the training period labels flip."""
+    """``speed`` decides who wins and ``pace`` repeats it. After the training days, labels flip."""
     speed, luck, draw = np.random.default_rng(2).random((3, 2_000))
     days = np.array([TRAINING.start + timedelta(days=row // 20) for row in range(2_000)])
     won = (draw < speed**3 / 2) ^ (days >= TRAINING.end)
@@ -31,13 +31,15 @@ def table(spark):
 
 def test_a_saved_pipeline_predicts_from_unscaled_rows_what_the_fitted_one_does(table, tmp_path):
     parameter_sets = [SMALL, replace(SMALL, trees=2, l2=3.0)]
-    win_pipeline(FEATURES, ["level", "pace", "speed"], parameter_sets, TRAINING).save(f"{tmp_path}/a")
+    pipeline = win_pipeline(FEATURES, ["level", "pace", "speed"], parameter_sets, TRAINING)
+    pipeline.save(f"{tmp_path}/a")
     fitted = Pipeline.load(f"{tmp_path}/a").fit(table)
     fitted.save(f"{tmp_path}/b")
     loaded = PipelineModel.load(f"{tmp_path}/b")
 
     ensemble = loaded.stages[-1]
-    assert ensemble.models == fitted.stages[-1].models and ensemble.parameter_sets() == parameter_sets
+    assert ensemble.models == fitted.stages[-1].models
+    assert ensemble.parameter_sets() == parameter_sets
     assert used_features(ensemble.models) == ensemble.getInputCols() == ["speed"]
     assert [tree_count(model) for model in ensemble.models] == [4, 2]
     scored = loaded.transform(table)

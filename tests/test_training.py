@@ -156,7 +156,8 @@ def test_curves_are_the_aucs_of_the_saved_models_cut_short(spark, sample_dir, st
         later = scored["race_date"] >= TRAINING.cuts()[point.fold - 1]
         own = scored[["target"]].assign(pred=scored[f"score_{point.fold}_{point.trees}"])
         assert (point.fit_rows, point.valid_rows) == ((~later).sum(), later.sum())
-        assert (point.fit_auc, point.valid_auc) == pytest.approx((auc(own[~later]), auc(own[later])))
+        assert point.fit_auc == pytest.approx(auc(own[~later]))
+        assert point.valid_auc == pytest.approx(auc(own[later]))
     means = curves.groupby("trees")["valid_auc"].mean()
     assert list(curves["mean_auc"]) == pytest.approx(list(means[curves["trees"]]))
     assert set(curves[curves["best"]]["trees"]) == {means.idxmax()}
