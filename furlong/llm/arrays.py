@@ -45,6 +45,19 @@ def changes(*columns: np.ndarray) -> np.ndarray:
     return changed
 
 
+def stable_order(*columns: np.ndarray) -> np.ndarray:
+    """The order of rows by some columns of natural numbers, ties staying as they are.
+
+    Sorting values is many times faster than sorting indexes, so both are packed if they fit.
+    """
+    packed, bits = np.arange(len(columns[0])), len(columns[0]).bit_length()
+    mask = (1 << bits) - 1
+    for column in reversed(columns):
+        packed |= column.astype(np.int64, copy=False) << bits
+        bits += int(column.max(initial=0)).bit_length()
+    return np.sort(packed) & mask if bits < 64 else np.lexsort(columns[::-1])
+
+
 def run_heads(begins: np.ndarray) -> np.ndarray:
     """For every row, the position of the latest row up to it that ``begins`` a run."""
     return np.maximum.accumulate(np.arange(len(begins)) * begins)

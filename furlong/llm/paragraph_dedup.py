@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from furlong.llm import arrays, candidates, frames
 from furlong.llm.components import with_component
 from furlong.llm.recurrences import Records, on_recurrences
-from furlong.llm.texts import Spans, Texts, anchored_segments, shingle_sets
+from furlong.llm.texts import Spans, Texts, anchored_segments, shingle_sets, shingles_of_words
 from furlong.operators.groups import stack
 from furlong.session import Scratch, sized
 
@@ -47,6 +47,9 @@ _EDIT_GAP = 2 * (_RUN_WORDS - _ANCHOR_WORDS) + 1
 # A much quoted text is handled once for every so many of its ranges.
 _LOT = 2_000
 
+# Shingles that are at least so frequent count as equally common.
+_COMMONEST = 2**16 - 1
+
 # About what a word of text weighs in a shuffle.
 _WORD_BYTES = 5
 _LEAST_PASS_BYTES = 64 << 20
@@ -116,8 +119,9 @@ def _anchors_and_windows(ids: np.ndarray, texts: Texts, min_words: int) -> Recor
     inside = inside[np.argsort(left[inside], kind="stable")]
     left, right, row = first[left[inside]], first[right[inside]], np.append(own_row, row[inside])
     totals = arrays.offsets_of(hashed)
+    sums = totals[right + 1] - totals[left]
     return {
-        "key": np.append(hashed[first], arrays.mix(totals[right + 1] - totals[left]).view(np.int64)),
+        "key": np.append(hashed[first], arrays.mix(sums).view(np.int64)),
         "doc_id": ids[row],
         "place": np.append(first, left) - words.offsets[row],
         "note": np.append(every - offsets[own_row], left - right - _ANCHOR_WORDS),
@@ -268,9 +272,10 @@ def _instalments(starts: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
     return np.split(np.arange(len(starts)), np.flatnonzero(np.diff(groups)) + 1)
 
 
-def _paragraph_spans(texts: Texts, stretches: pa.Array, min_words: int) -> tuple[Spans, np.ndarray]:
-    """Lines, blocks of short lines and ``stretches`` of ``min_words``, and which are removable."""
-    words = texts.words()
+def _paragraph_ranges(
+    texts: Texts, words: Spans, stretches: pa.Array, min_words: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Lines, blocks of short lines and ``stretches`` as word ranges, and which are removable."""
     lines = texts.line_offsets(words.starts)
     heads, short = words.starts[lines[:-1]], np.flatnonzero(np.diff(lines) < min_words)
     row = np.searchsorted(texts.offsets, heads[short], side="right")
@@ -285,20 +290,26 @@ def _paragraph_spans(texts: Texts, stretches: pa.Array, min_words: int) -> tuple
     removable[: len(given)] = arrays.numbers(given.field("removable"))
     packed = firsts << 32 | stops
     bounds = np.unique(packed[stops - firsts >= min_words])
-    starts, ends = words.starts[bounds >> 32], words.ends[(bounds & 0xFFFFFFFF) - 1]
-    spans = Spans(starts, ends, np.searchsorted(starts, texts.offsets))
-    return spans, np.isin(bounds, packed[removable])
+    return bounds >> 32, bounds & 0xFFFFFFFF, np.isin(bounds, packed[removable])
 
 
 def _signed(
     part: pa.RecordBatch, width: int, min_words: int, bands: int, rows: int
 ) -> Iterator[frames.Columns]:
-    """Every paragraph with its place in bytes, and the ``id``, size and bands of its set."""
+    """Every paragraph with its place in bytes, and the ``id``, size and bands of its set.
+
+    Paragraphs overlap, so the words are hashed once for all of them.
+    """
     texts = Texts.of(part["text"])
-    (starts, ends, offsets), removable = _paragraph_spans(texts, part["ranges"], min_words)
-    owners = arrays.owners(offsets)
+    words = texts.words()
+    hashes = texts.lowered().hashes(words.starts, words.ends)
+    firsts, stops, removable = _paragraph_ranges(texts, words, part["ranges"], min_words)
+    starts, ends = words.starts[firsts], words.ends[stops - 1]
+    owners = np.searchsorted(texts.offsets, starts, side="right") - 1
     for chosen in _instalments(starts, ends):
-        shingles, offsets = shingle_sets(_cut(texts, starts[chosen], ends[chosen]), width)
+        n_words = (stops - firsts)[chosen]
+        own = hashes[arrays.ranges(firsts[chosen], n_words)]
+        shingles, offsets = shingles_of_words(own, arrays.offsets_of(n_words), width)
         row, keys = owners[chosen], band_keys(shingles, offsets, bands, rows)
         yield {
             "doc_id": part["doc_id"].to_numpy()[row],
@@ -311,19 +322,14 @@ def _signed(
         }
 
 
-def _cut(texts: Texts, starts: np.ndarray, ends: np.ndarray) -> Texts:
-    """As ``Texts.cut``, for ranges so long that copying each is faster than indexing its bytes."""
-    pieces = [texts.data[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
-    return Texts(np.concatenate([texts.data[:0], *pieces]), arrays.offsets_of(ends - starts))
-
-
 def _cut_out(part: pa.RecordBatch) -> Iterator[frames.Columns]:
     texts, (ranges, offsets) = Texts.of(part["text"]), arrays.flat(part["ranges"])
     origins = texts.offsets[arrays.owners(offsets)]
     starts, ends = (ranges.field(name).to_numpy() + origins for name in ("start", "end"))
     for chosen in _instalments(starts, ends):
         columns = {name: ranges.field(name).take(chosen) for name in ("id", "size")}
-        yield {**columns, "text": _cut(texts, starts[chosen], ends[chosen]).to_arrow()}
+        pieces = [texts.data[starts[each] : ends[each]].tobytes() for each in chosen]
+        yield {**columns, "text": pa.array(pieces, pa.binary())}
 
 
 def _colliding(
@@ -350,8 +356,11 @@ def _colliding(
 
 def _overlap(left: pa.Array, right: pa.Array, width: int) -> frames.Columns:
     """How many shingles both texts of each pair have, and how many either has."""
-    in_turn = np.arange(2 * len(left)).reshape(2, -1).T.ravel()
-    shingles, offsets = shingle_sets(Texts.of(pa.concat_arrays([left, right]).take(in_turn)), width)
+    distinct, numbers = Texts.of(pa.concat_arrays([left, right])).distinct()
+    shingles, offsets = shingle_sets(Texts.of(distinct), width)
+    in_turn = numbers.reshape(2, -1).T.ravel()
+    sizes = np.diff(offsets)[in_turn]
+    shingles, offsets = shingles[arrays.ranges(offsets[in_turn], sizes)], arrays.offsets_of(sizes)
     either = np.diff(arrays.distinct_within(shingles, offsets[::2])[1])
     return {"both": np.diff(offsets[::2]) - either, "either": either}
 
@@ -369,9 +378,9 @@ def _rarest(recurring: Records, share: Fraction) -> Iterator[frames.Columns]:
 
     The shingles that do not recur are the very rarest, but need no entries.
     """
-    order = np.argsort(recurring["key"])
     row = np.cumsum(arrays.changes(recurring["doc_id"])) - 1
-    order = order[np.argsort((row << 40 | recurring["count"])[order], kind="stable")]
+    # A set's shingles arrive in the order of their keys, which then breaks ties in rarity.
+    order = arrays.stable_order(row, np.minimum(recurring["count"], _COMMONEST))
     size = recurring["note"].astype(np.int64)
     rest = np.cumsum(np.bincount(row))[row] - np.arange(len(row))
     chosen = np.flatnonzero(rest * share.denominator >= size * share.numerator)

@@ -1,13 +1,14 @@
 """Telling each occurrence of a key how often the corpus has that key, and where first.
 
 No occurrence ever becomes a row. A batch of texts sends each of its keys once, in packed blocks, to
-the key's bucket. The bucket answers for the keys that recur, and the answers go back to their batch.
-A key that every text has therefore crowds neither a bucket nor a batch.
+the key's bucket. The bucket answers for the keys that recur, and the answers go back to their
+batch. A key that every text has therefore crowds neither a bucket nor a batch.
 """
 
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -17,8 +18,8 @@ from furlong.llm.texts import Texts
 
 Records = dict[str, np.ndarray]
 
-# An occurrence has an evenly spread ``key``, a ``place`` in its text, and any ``note``. The first of
-# a key in its batch carries the batch's ``count`` of that key, and the others carry 0.
+# An occurrence has an evenly spread ``key``, a ``place`` in its text, and any ``note``. The first
+# of a key in its batch carries the batch's ``count`` of that key, and the others carry 0.
 _QUESTION = {"key": "<i8", "doc_id": "<i8", "place": "<i4", "note": "<i4", "count": "<i8"}
 _ANSWER = {**_QUESTION, "first_doc_id": "<i8", "first_place": "<i4"}
 
@@ -35,10 +36,10 @@ def on_recurrences(
 ) -> DataFrame:
     """The ``fields`` that ``conclude`` draws from each batch's occurrences whose key recurs.
 
-    ``docs`` has unique ids and about ``n_bytes`` of text. ``occurrences`` turns some of both into the
-    ``key``, ``doc_id``, ``place`` and ``note`` of their occurrences, those of one key in text order.
-    ``conclude`` gets all that recur of some documents, by ``doc_id`` and ``place``, with their key's
-    total ``count`` and its ``first_doc_id`` and ``first_place``.
+    ``docs`` has unique ids and about ``n_bytes`` of text. ``occurrences`` turns some of both into
+    the ``key``, ``doc_id``, ``place`` and ``note`` of their occurrences, those of one key in text
+    order. ``conclude`` gets all that recur of some documents, by ``doc_id``, ``place`` and ``key``,
+    with their key's total ``count`` and its ``first_doc_id`` and ``first_place``.
     """
     spark = docs.sparkSession
     # The records of a text take about twice the memory of other work on it.
@@ -81,7 +82,7 @@ def _questions(found: Records, batch: int, n_buckets: int) -> frames.Columns:
     further = np.flatnonzero(counts == 0)
     buckets[further] = (batch + np.arange(len(further)) // _SCATTERED_BLOCK) % n_buckets
     # Within a block the records stay in text order, in which their ids and places compress well.
-    order = np.sort(buckets << 32 | np.arange(len(order))) & 0xFFFFFFFF
+    order = arrays.stable_order(buckets)
     starts = np.flatnonzero(arrays.changes(buckets[order]))
     return {
         "bucket": buckets[order[starts]],
@@ -100,7 +101,8 @@ def _answers(bucket: pa.Table) -> frames.Columns:
 
     def over_key(reduce: np.ufunc, values: np.ndarray) -> np.ndarray:
         result = np.zeros(offsets[-1], values.dtype)
-        result[counted] = np.repeat(reduce.reduceat(values, runs), np.diff(runs, append=len(values)))
+        lengths = np.diff(runs, append=len(values))
+        result[counted] = np.repeat(reduce.reduceat(values, runs), lengths)
         return result
 
     first_doc = over_key(np.minimum, asked["doc_id"][counted])
@@ -123,14 +125,14 @@ def _completed(batch: pa.Table) -> Records:
     """A batch's answers in text order, each passed on to the further occurrences of its key."""
     found, _ = _unpacked(batch["block"], _ANSWER)
     by_key = np.argsort(found["key"])
-    key_number = np.cumsum(arrays.changes(found["key"][by_key])) - 1
-    answered = np.empty_like(by_key)
-    answered[by_key] = by_key[found["count"][by_key] > 0][key_number]
-    for name in ("count", "first_doc_id", "first_place"):
-        found[name] = found[name].take(answered)
-    row = np.searchsorted(np.unique(found["doc_id"]), found["doc_id"])
-    order = np.argsort(row << 32 | found["place"])
-    return {name: column.take(order) for name, column in found.items()}
+    keys, doc_ids, places, counts = (
+        found[name][by_key] for name in ("key", "doc_id", "place", "count")
+    )
+    answered = by_key[counts > 0][np.cumsum(arrays.changes(keys)) - 1]
+    order = arrays.stable_order(pd.factorize(doc_ids, sort=True)[0], places)
+    own, of_key = by_key[order], answered[order]
+    totals = ("count", "first_doc_id", "first_place")
+    return {name: column[of_key if name in totals else own] for name, column in found.items()}
 
 
 def _packed(
@@ -139,7 +141,7 @@ def _packed(
     """Blocks hold all first bytes, then all second bytes and so on, so small numbers compress."""
     rows = np.empty(len(chosen), list(layout.items()))
     for name in layout:
-        rows[name] = records[name].take(chosen)
+        rows[name] = records[name][chosen]
     blocks = Texts(rows.view(np.uint8), np.append(starts, len(rows)) * rows.itemsize)
     for block in np.split(blocks.data, blocks.offsets[1:-1]):
         block[:] = block.reshape(-1, rows.itemsize).T.ravel()

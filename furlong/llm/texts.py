@@ -141,10 +141,16 @@ def shingle_sets(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
     text without words has none.
     """
     words = texts.words()
-    n_words = np.diff(words.offsets)
+    return shingles_of_words(texts.lowered().hashes(words.starts, words.ends), words.offsets, width)
+
+
+def shingles_of_words(
+    hashes: np.ndarray, offsets: np.ndarray, width: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """As ``shingle_sets``, for texts that are given as the hashes of their words."""
+    n_words = np.diff(offsets)
     padding = np.where(n_words > 0, np.maximum(width - n_words, 0), 0)
-    hashes = texts.lowered().hashes(words.starts, words.ends)
-    hashes = np.insert(hashes, np.repeat(words.offsets[1:], padding), 0)
+    hashes = np.insert(hashes, np.repeat(offsets[1:], padding), 0)
     counts = np.maximum(n_words + padding - width + 1, 0)
     firsts = arrays.ranges(arrays.offsets_of(n_words + padding)[:-1], counts)
     shingles = arrays.rolling_hashes(hashes, width)[firsts]

@@ -141,7 +141,8 @@ def test_at_the_defaults_lines_go_as_by_comparing_all_pairs(spark, small_batches
     """The lines are as short as a paragraph may be, so none of their parts is one."""
     draw = random.Random(13)
     originals = [corpus.prose(draw, 40) for _ in range(40)]
-    lines = originals + [changed(line, *draw.sample([0, 1, 38, 39], 2)) for line in originals[:12] * 4]
+    lines = originals.copy()
+    lines += [changed(line, *draw.sample([0, 1, 38, 39], 2)) for line in originals[:12] * 4]
     lines += [changed(line, 13, 26) for line in originals[:8] * 2]
     draw.shuffle(lines)
     sets = {number: corpus.shingles(line, 5) for number, line in enumerate(lines)}

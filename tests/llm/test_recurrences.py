@@ -27,7 +27,8 @@ def test_every_recurring_word_learns_its_count_and_first_place(spark, small_batc
         for place, word in enumerate(corpus.words(text)):
             places[word].append((doc_id, place))
     fields = "doc_id long, place int, note int, count long, first_doc_id long, first_place int"
-    found = on_recurrences(corpus.documents(spark, texts), 200_000, words, lambda own: [own], fields)
+    docs = corpus.documents(spark, texts)
+    found = on_recurrences(docs, 200_000, words, lambda recurring: [recurring], fields)
     assert sorted(found.collect()) == sorted(
         (*place, len(word.encode()), len(own), *own[0])
         for word, own in places.items()

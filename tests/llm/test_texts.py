@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -59,3 +60,9 @@ def test_touching_spans_merge_within_a_text_only():
     runs = texts.covered(pa.array(spans, pa.list_(pa.struct({"start": "int32", "end": "int32"}))))
     assert np.diff(runs.offsets).tolist() == [1, 0, 2]
     assert texts.without(runs).to_arrow().to_pylist() == [b"", b"", b"xz"]
+
+
+@pytest.mark.parametrize("top", [5, 2**40])
+def test_a_stable_order_does_not_depend_on_whether_its_keys_fit_in_a_word(top):
+    first, second = np.random.default_rng(3).choice([0, 1, top], (2, 500))
+    assert arrays.stable_order(first, second).tolist() == np.lexsort((second, first)).tolist()
