@@ -26,7 +26,8 @@ TILE = 512
 class Screen(NamedTuple):
     """A small ``sketch`` of each item ``id``, and a test of two sketches that every link passes.
 
-    It is applied where the entries of a list meet, so a pair that fails is never shuffled or stored.
+    It is applied where the entries of a list meet, so a pair that fails is never shuffled or
+    stored.
     """
 
     sketches: DataFrame

@@ -78,7 +78,7 @@ class CellSearch:
         reach = int((np.abs(cells).max() + 1) * self._width + np.abs(self._codebook).max())
         kind = np.int32 if cells.shape[1] * reach**2 < 2**31 else np.int64
         bounds = np.zeros((len(cells), 2, len(self._codebook)), kind)
-        for column, entries in zip(cells.T.astype(kind), self._codebook.T.astype(kind), strict=True):
+        for column, entries in zip(cells.T.astype(kind), self._codebook.T.astype(kind)):
             # Along one axis the cells take few positions, and each is measured once.
             positions, which = np.unique(column, return_inverse=True)
             below = positions[:, None] * self._width - entries

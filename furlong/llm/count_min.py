@@ -72,10 +72,11 @@ def may_repeat(keys: DataFrame, max_bytes: int = MAX_BYTES) -> Callable[[Column]
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         once, twice = np.zeros((2, n_bytes), np.uint8)
         for batch in batches:
-            counters, counts = np.unique(_counters(batch[0].to_numpy(), n_bytes), return_counts=True)
+            touched = _counters(batch[0].to_numpy(), n_bytes)
+            counters, counts = np.unique(touched, return_counts=True)
             _set(twice, counters[(counts > 1) | _is_set(once, counters)])
             _set(once, counters)
-        for number, planes in enumerate(zip(once.reshape(shape), twice.reshape(shape), strict=True)):
+        for number, planes in enumerate(zip(once.reshape(shape), twice.reshape(shape))):
             if planes[0].any():
                 yield _segment(number, *planes)
 

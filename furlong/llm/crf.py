@@ -3,9 +3,9 @@
 Features belong to the distinct words of a batch, so each word is described and scored once however
 often it occurs. The sequences advance side by side, one array operation per position.
 
-A long line advances as several pieces side by side. Each piece is first reduced to a matrix from the
-label before it to its last label. These carry exact messages over the seams, so the result is that
-of the uncut line.
+A long line advances as several pieces side by side. Each piece is first reduced to a matrix from
+the label before it to its last label. These carry exact messages over the seams, so the result is
+that of the uncut line.
 """
 
 from collections import defaultdict

@@ -48,7 +48,7 @@ def _words(lowered: Texts) -> Spans:
 
 
 class _Windows(NamedTuple):
-    """A block of the benchmark: its ``words`` by their numbers, and each window's range and item."""
+    """A block of the benchmark: its ``words`` as numbers, and each window's range and item."""
 
     vocabulary: pa.Array
     words: np.ndarray
@@ -157,13 +157,13 @@ def _remerged(spans: pa.Array, n_words: pa.Array) -> frames.Columns:
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, width: int = WIDTH, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """Per ``doc_id``: its ``n_words``, the ``hit_spans`` among them and the ``item_ids`` behind these.
+    """Per ``doc_id``: its ``n_words``, the ``hit_spans`` among them and their ``item_ids``.
 
-    ``benchmark`` has ``item_id`` and ``text``. A window is ``width`` consecutive words of an item, or
-    all of a shorter one; A to Z count as lower case, and ASCII punctuation only separates words. The
-    spans are the maximal runs of words that occurrences of windows cover, counted from 0 and without
-    their ends. The ids are distinct strings in order, and a null id is the empty one. Texts that are
-    null or have no words match nothing. The package docstring covers odd ids of documents.
+    ``benchmark`` has ``item_id`` and ``text``. A window is ``width`` consecutive words of an item,
+    or all of a shorter one; A to Z count as lower case, and ASCII punctuation only separates words.
+    The spans are the maximal runs of words that occurrences of windows cover, counted from 0 and
+    without their ends. The ids are distinct strings in order, and a null id is the empty one. Texts
+    that are null or have no words match nothing. The package docstring covers odd ids of documents.
     """
     if width < 1 or block_bytes < 1:
         raise ValueError("width and block_bytes must be at least 1")
@@ -202,7 +202,8 @@ def remove_contamination(docs: DataFrame, benchmark: DataFrame, **options: int)
     docs, hit = frames.one_per_id(docs), frames.unused_name()
     hits = find_contamination(docs, benchmark, **options).where(F.size("hit_spans") > 0)
     own = F.col(hit)
-    marked = docs.join(sized(hits.select(F.struct("*").alias(hit))), docs.doc_id == own.doc_id, "left")
+    hits = sized(hits.select(F.struct("*").alias(hit)))
+    marked = docs.join(hits, F.col("doc_id") == own.doc_id, "left")
     fields = f"kept_text string, removed {_SPANS}"
     return (
         frames.with_fields(marked, _cut, [frames.text(), own.hit_spans], fields)

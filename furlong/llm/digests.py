@@ -19,8 +19,8 @@ _BATCH_ROWS = 10_000
 def id_list_digests(rows: DataFrame, keys: list[str], member: str, name: str) -> DataFrame:
     """Per key, as ``name``: the SHA-256 of its distinct ``member`` ids in order, joined by commas.
 
-    A list is spelled out in pieces by many tasks. SHA-256 cannot be divided, so one task then streams
-    the pieces through it, without holding them.
+    A list is spelled out in pieces by many tasks. SHA-256 cannot be divided, so one task then
+    streams the pieces through it, without holding them.
     """
     schema = StructType([rows.schema[key] for key in keys]).add(name, "string")
     arrow_schema = to_arrow_schema(schema)

@@ -78,7 +78,7 @@ class WaveletTree:
 
 
 class FmIndex:
-    """An index of the sequences into which ``offsets`` cut ``symbols``, numbered from 1 without gaps.
+    """An index of the sequences into which ``offsets`` cut ``symbols``, which count from 1.
 
     Every ``sample_distance``-th position of each sequence is kept, its first included.
     """
@@ -100,7 +100,7 @@ class FmIndex:
     def search(
         self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The first row and the number of rows that begin with each of some ranges of ``symbols``."""
+        """The first and the number of the rows that begin with each given range of ``symbols``."""
         bounds = np.tile([[0], [self._first_rows[-1]]], len(starts))
         alive = np.arange(len(starts))
         for matched in range(lengths.max(initial=0)):

@@ -80,7 +80,7 @@ def map_texts(
     fields: str,
     limit: int = SLICE_BYTES,
 ) -> DataFrame:
-    """The rows of ``fields`` that ``compute`` yields for about ``limit`` bytes of ``text`` at a time."""
+    """The ``fields`` that ``compute`` yields for about ``limit`` bytes of ``text`` at a time."""
     schema = arrow_schema(fields)
 
     def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -29,7 +29,7 @@ WIDTH = 5
 THRESHOLD = 0.8
 ORDERS = 3
 
-# A set takes its bitmap to every list that it is on, and its further prefixes if they are this short.
+# A set takes its bitmap to every list that it is on, and further prefixes that are this short.
 BITMAP_WORDS = 8
 CARRIED_TOKENS = 48
 
@@ -157,13 +157,15 @@ class _Index:
         def passes(a: Column, b: Column) -> Column:
             flipped = (a["bitmap"][at].bitwiseXOR(b["bitmap"][at]) for at in range(BITMAP_WORDS))
             twice_common = a["n_shared"] + b["n_shared"] - sum(map(F.bit_count, flipped))
-            close = twice_common * (numerator + denominator) >= 2 * numerator * (a["size"] + b["size"])
+            sizes = a["size"] + b["size"]
+            close = twice_common * (numerator + denominator) >= 2 * numerator * sizes
             return close & F.coalesce(self._share_prefixes(a, b), F.lit(True))
 
         return candidates.Screen(self.sets.select("id", sketch), passes)
 
     def _share_prefixes(self, a: Column, b: Column) -> Column:
-        common = [F.array_intersect(a["prefixes"][n], b["prefixes"][n]) for n in range(self.orders - 1)]
+        further = range(self.orders - 1)
+        common = [F.array_intersect(a["prefixes"][at], b["prefixes"][at]) for at in further]
         return reduce(and_, [F.array_size(tokens) > 0 for tokens in common], F.lit(True))
 
     def verify(self, pairs: DataFrame) -> DataFrame:

@@ -186,7 +186,7 @@ def mix_sources(
 
 
 def _passes(mix: Mix) -> DataFrame:
-    """Per document, the words ``taken`` and the first ``slot`` and ``n_words`` of its ``passes``."""
+    """Per document, the words ``taken``, and its ``passes`` with first ``slot`` and ``n_words``."""
     return (
         mix.pieces.groupBy("doc_id", "epoch")
         .agg(F.min("slot").alias("slot"), F.sum("n_words").alias("n_words"))
@@ -213,7 +213,7 @@ def words_taken(mix: Mix) -> DataFrame:
 
 
 def mixed_documents(mix: Mix, docs: DataFrame) -> DataFrame:
-    """The documents, once for every pass of the mix that takes them, with the ``slot`` it begins in.
+    """The documents, once for every pass of the mix that takes them, with its first ``slot``.
 
     In the order of the slots, every stretch has the sources' weights. Texts stay whole. The one at
     which a source reaches its target counts if half of it is taken.

@@ -65,7 +65,7 @@ def _prefixes(turns: DataFrame) -> DataFrame:
         if sliced:
             return with_offsets(rows, order, amounts, within=["conv_id"])
         in_order = whole.orderBy(*order)
-        return rows.withColumns({name: sum_before(each, in_order) for name, each in amounts.items()})
+        return rows.withColumns({name: sum_before(amounts[name], in_order) for name in amounts})
 
     rows = with_sums_before(_hashed_turns(turns), ["turn", "tie"], earlier=F.lit(1))
     hashes = {name: F.shiftright(F.xxhash64(F.lit(name), "earlier", "hash"), 32) for name in _LANES}
@@ -154,11 +154,11 @@ def prefix_trie(
 ) -> Trie:
     """The ``Trie`` of a table with ``conv_id``, ``turn``, ``role`` and ``text``.
 
-    Turns are ordered by ``turn`` with nulls first, then by role and text; repeated rows are repeated
-    turns. A null role or text is empty, and rows without a ``conv_id`` are ignored. Any further
-    ``conv_id`` in ``conversations`` has no turns and ends at the root, which has depth 0 and no
-    parent. Without any conversation there are no nodes. The size of the sketch changes no result,
-    only how much is shuffled.
+    Turns are ordered by ``turn`` with nulls first, then by role and text; repeated rows are
+    repeated turns. A null role or text is empty, and rows without a ``conv_id`` are ignored. Any
+    further ``conv_id`` in ``conversations`` has no turns and ends at the root, which has depth 0
+    and no parent. Without any conversation there are no nodes. The size of the sketch changes no
+    result, only how much is shuffled.
     """
     prefixes = sized(_prefixes(turns))
     may_repeat = count_min.may_repeat(prefixes.select("key"), sketch_bytes)

@@ -42,7 +42,8 @@ def test_long_lines_give_what_uncut_chains_do():
     scores = random.normal(scale=0.1, size=(4, 6_540))
     transitions = random.normal(size=(5, 4)) / 99 + 9 * np.eye(5, 4)
     results = []
-    for sequences in (crf.Sequences(words, 6_540, lines), crf.Sequences(words, 6_540, lines, 10**6)):
+    for piece_tokens in (crf.PIECE_TOKENS, 10**6):
+        sequences = crf.Sequences(words, 6_540, lines, piece_tokens)
         packed = scores[:, sequences.tokens]
         marginals, counts, normaliser = crf.forward_backward(packed, transitions, sequences)
         by_token = [marginals, crf.viterbi(packed, transitions, sequences), sequences.words_at(-2)]

@@ -35,9 +35,12 @@ def test_every_occurrence_is_located_and_none_crosses_sequences(texts, sample_di
     index = FmIndex(symbols, offsets, sample_distance)
     starts = np.arange(len(whole))
     lengths = np.minimum(starts % 12 + 1, len(whole) - starts)
-    for start, length, first, count in zip(starts, lengths, *index.search(symbols, starts, lengths)):
+    found = index.search(symbols, starts, lengths)
+    for start, length, first, count in zip(starts, lengths, *found, strict=True):
         phrase = re.compile(f"(?={whole[start : start + length]})")
-        expected = [at + each.start() for at, text in zip(offsets, texts) for each in phrase.finditer(text)]
+        expected = [
+            at + each.start() for at, text in zip(offsets, texts) for each in phrase.finditer(text)
+        ]
         assert sorted(index.locate(np.arange(first, first + count))) == expected
 
 
@@ -55,7 +58,8 @@ def by_scanning(text: str | None, items: list[tuple], width: int) -> tuple[int,
             if tuple(own[start : start + size]) in windows:
                 hit.update(range(start, start + size))
                 ids.add("" if item_id is None else str(item_id))
-    starts, ends = ([at + side for at in sorted(hit) if at + step not in hit] for side, step in [(0, -1), (1, 1)])
+    starts = [at for at in sorted(hit) if at - 1 not in hit]
+    ends = [at + 1 for at in sorted(hit) if at + 1 not in hit]
     return len(own), list(zip(starts, ends, strict=True)), sorted(ids)
 
 

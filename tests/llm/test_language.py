@@ -66,7 +66,8 @@ def test_a_training_text_is_learnt_to_its_end(spark):
     draw = random.Random(17)
     rows = [(corpus.prose(draw, 900) + " " + corpus.prose(draw, 90, "east"), "far")]
     rows += [(corpus.prose(draw, 3_000, "south"), "near")]
-    model = language.fit_language_model(corpus.table(spark, rows, "text string, lang string"), 2, 10)
+    labelled = corpus.table(spark, rows, "text string, lang string")
+    model = language.fit_language_model(labelled, language_chars=10)
     found = model.predict(pa.array([corpus.prose(draw, 5, "east")]))
     assert found["lang_pred"].to_pylist() == ["far"] and found["score"][0] > 0.95
 

@@ -81,7 +81,8 @@ def test_every_stretch_of_the_schedule_has_the_weights(spark):
     whole = [row.source for row in mixing.mixed_documents(mix, docs).orderBy("slot").collect()]
     assert Counter(whole) == {"a": 45, "b": 15, "c": 90}
     for start, end in combinations(range(151), 2):
-        assert all(abs(whole[start:end].count(n) - weights[n] * (end - start)) < 2.5 for n in weights)
+        stretch = whole[start:end]
+        assert all(abs(stretch.count(n) - weights[n] * len(stretch)) < 2.5 for n in weights)
 
 
 def test_the_mix_depends_on_the_seed_and_not_on_the_layout(spark):

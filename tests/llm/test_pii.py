@@ -77,13 +77,15 @@ def test_the_report_has_the_matches_of_the_definition(spark, small_batches):
     draw = random.Random(18)
     pieces = ["4111", "1111", "1111 1111", "-", " ", "+", "(55)", "1.2.", "256", "é", "a@b.c", "\n"]
     texts = {number: "".join(draw.choices(pieces, k=150)) for number in range(200)}
-    report = jobs.personal_data_report(corpus.documents(spark, texts), corpus.table(spark, [], LABELLED))
+    unlabelled = corpus.table(spark, [], LABELLED)
+    report = jobs.personal_data_report(corpus.documents(spark, texts), unlabelled)
     kinds, totals = ("email", "ip", "card", "phone"), Counter()
     for row in report.collect():
         spans = by_definition(texts.pop(row.doc_id))
         counts = Counter(span.split(":")[0] for span in spans)
         assert [row[f"n_{kind}"] for kind in kinds] == [counts[kind] for kind in kinds]
-        assert (row.spans, row.base_sha256) == (",".join(spans), sha256(row.spans.encode()).hexdigest())
+        assert row.spans == ",".join(spans)
+        assert row.base_sha256 == sha256(row.spans.encode()).hexdigest()
         totals += counts
     assert not texts and min(totals[kind] for kind in kinds) > 10
 

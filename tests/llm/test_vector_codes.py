@@ -44,7 +44,8 @@ def test_any_grid_finds_the_first_nearest_entry(width, capacity):
 
 def test_cells_leave_few_candidates_and_are_measured_once(monkeypatch):
     points, codebook = np.split(np.random.default_rng(1).integers(-500, 500, (50_064, 2)), [50_000])
-    search, measured, undominated = CellSearch(codebook, cell_width(codebook)), [], CellSearch._undominated
+    search = CellSearch(codebook, cell_width(codebook))
+    measured, undominated = [], CellSearch._undominated
 
     def recording(self, cells):
         measured.extend(undominated(self, cells).sum(axis=1))
@@ -59,8 +60,10 @@ def test_the_job_reports_lloyds_codes_for_the_usable_rows(spark, small_batches,
     vectors = np.random.default_rng(2).normal(0, 0.1, (700, 8)).astype(np.float32)
     vectors[100:400:3] = vectors[7]
     ids, labels = range(-50, 650), [None, 1, 2, 1] * 175
-    unusable = [None, [], [0.5] * 7, *([odd] + [0.5] * 7 for odd in (None, math.nan, -math.inf, 1e30))]
-    rows = [*zip(ids, vectors.tolist(), labels), *[(-60 - n, each, 1) for n, each in enumerate(unusable)]]
+    unusable = [None, [], [0.5] * 7]
+    unusable += [[odd] + [0.5] * 7 for odd in (None, math.nan, -math.inf, 1e30)]
+    rows = list(zip(ids, vectors.tolist(), labels, strict=True))
+    rows += [(-60 - number, vector, 1) for number, vector in enumerate(unusable)]
     clashing = dict.fromkeys(["code", "error", "group", "length", "count"], F.lit("extra"))
     store.write("embeddings", corpus.table(spark, rows, EMBEDDINGS).withColumns(clashing))
 
