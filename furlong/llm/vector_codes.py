@@ -1,9 +1,9 @@
 """Compressing vectors to a byte per part, by product quantisation.
 
 Components become integers, and each vector is cut into equal parts. Every part position has a
-codebook that Lloyd's rounds fit to all rows. A round is one pass without a shuffle of vectors: tasks
-assign parts by ``cell_search`` and send only each entry's sums. All arithmetic is on integers, so
-the result does not depend on how the rows are partitioned.
+codebook that Lloyd's rounds fit to all rows. A round is one pass without a shuffle of vectors:
+tasks assign parts by ``cell_search`` and send only each entry's sums. All arithmetic is on
+integers, so the result does not depend on how the rows are partitioned.
 
 Tables have the columns ``vec_id`` and ``embedding``. A vector is *unusable*, and its row dropped,
 if it is null, is not of the most common length, or has a component that is null, not finite or so
@@ -126,7 +126,7 @@ def encode_vectors(rows: DataFrame, codebooks: Codebooks) -> DataFrame:
 
     def encode(vectors: pa.Array) -> frames.Columns:
         searches[:] = searches or codebooks.searches()
-        found = [each.nearest(points) for each, points in zip(searches, codebooks.parts_of(vectors))]
+        found = list(map(CellSearch.nearest, searches, codebooks.parts_of(vectors)))
         indexes, distances = np.array(found).swapaxes(0, 1)
         offsets = len(searches) * np.arange(len(vectors) + 1)
         codes = Texts(indexes.T.astype(np.uint8).ravel(), offsets)
