@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from furlong.llm import arrays, frames
+from furlong.llm.frames import SLICE_BYTES, slices
 from furlong.llm.texts import Texts
 
 _GONE = -1
@@ -174,8 +175,8 @@ class Vocabulary:
                     heapq.heappush(active, rank)
                 occurrences[rank].append(positions[start:end])
 
-        for start in range(0, border, frames.SLICE_BYTES):
-            index(np.arange(start, min(start + frames.SLICE_BYTES, border)))
+        for start in range(0, border, SLICE_BYTES):
+            index(np.arange(start, min(start + SLICE_BYTES, border)))
         while active:
             rank = heapq.heappop(active)
             left, right, merged = self._rules[rank].tolist()
@@ -224,7 +225,7 @@ class Vocabulary:
         pieces, piece_offsets = self._pieces(chunks)
         words, word_numbers = Texts.of(pieces).distinct()
         of_chunks = _joined(self._encode_words(words), word_numbers, piece_offsets)
-        for part in frames.slices(arrays.lists(chunk_numbers, offsets), texts, frames.SLICE_BYTES):
+        for part in slices(arrays.lists(chunk_numbers, offsets), texts, SLICE_BYTES):
             yield _joined(of_chunks, *arrays.flat(part))
 
     def decode(self, ids: pa.Array) -> pa.Array:

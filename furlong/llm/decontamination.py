@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from furlong.llm import arrays, frames
 from furlong.llm.fm_index import FmIndex
+from furlong.llm.frames import SLICE_BYTES
 from furlong.llm.texts import Spans, Texts
 from furlong.operators.groups import stack
 from furlong.operators.numbering import with_offsets
@@ -111,7 +112,7 @@ def _search_shard(shard: pa.RecordBatch, windows: _Windows) -> Iterator[frames.C
         lists.append(own)
         n_listed += len(own)
         # A phrase that very many items share makes long lists, so they leave in instalments.
-        if n_listed > frames.SLICE_BYTES or done == len(shard):
+        if n_listed > SLICE_BYTES or done == len(shard):
             rows, bounds = slice(done - len(lists), done), arrays.offsets_of(list(map(len, lists)))
             yield {
                 "doc_id": shard["doc_id"][rows],

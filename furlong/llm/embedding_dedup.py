@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from furlong.llm import arrays, frames
 from furlong.llm.components import components, least_reachable, with_component
+from furlong.llm.frames import as_batch
 from furlong.session import Scratch, sized
 
 THRESHOLD = 0.95
@@ -222,7 +223,7 @@ def near_duplicate_vectors(
 
         def join(tile: pa.Table) -> pa.Table:
             (batch,) = tile.combine_chunks().to_batches()
-            return pa.table(frames.as_batch(_join_tile(batch, layout), schema))
+            return pa.table(as_batch(_join_tile(batch, layout), schema))
 
         tiles = _tiles(placed.drop("digest"), cell_size).groupBy(*_CELL, "tile")
         found = scratch.table(tiles.applyInArrow(join, fields))

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from furlong.llm import arrays, candidates, frames
 from furlong.llm.components import with_component
+from furlong.llm.frames import SLICE_BYTES, Columns
 from furlong.llm.recurrences import Records, on_recurrences
 from furlong.llm.texts import Spans, Texts, anchored_segments, shingle_sets, shingles_of_words
 from furlong.operators.groups import stack
@@ -164,7 +165,7 @@ def _series(groups: np.ndarray, words: np.ndarray, gap: int) -> tuple[np.ndarray
     return order, np.append(np.flatnonzero(opens), len(order))
 
 
-def _verbatim(windows: Records, min_words: int) -> Iterator[frames.Columns]:
+def _verbatim(windows: Records, min_words: int) -> Iterator[Columns]:
     """The passages of overlapping windows that stand in one earlier place, and that place."""
     doc, first_doc, starts = windows["doc_id"], windows["first_doc_id"], windows["place"]
     lengths, distance = -windows["note"], starts - windows["first_place"]
@@ -189,7 +190,7 @@ def _verbatim(windows: Records, min_words: int) -> Iterator[frames.Columns]:
         }
 
 
-def _stretches(anchors: Records, min_words: int) -> Iterator[frames.Columns]:
+def _stretches(anchors: Records, min_words: int) -> Iterator[Columns]:
     """The ranges of at least ``min_words`` that each document's recurring ``anchors`` propose.
 
     Series of anchors are proposed unbroken, bridged over single edits, and bridged over anything
@@ -201,7 +202,7 @@ def _stretches(anchors: Records, min_words: int) -> Iterator[frames.Columns]:
     )
     repeats = (first_doc != doc) | (first_word != word)
 
-    def proposed(order: np.ndarray, offsets: np.ndarray, original: bool = False) -> frames.Columns:
+    def proposed(order: np.ndarray, offsets: np.ndarray, original: bool = False) -> Columns:
         owners, places = (first_doc, first_word) if original else (doc, word)
         firsts = np.minimum.reduceat(places[order], offsets[:-1])
         stops = np.maximum.reduceat(places[order], offsets[:-1]) + _ANCHOR_WORDS
@@ -235,7 +236,7 @@ def _stretches(anchors: Records, min_words: int) -> Iterator[frames.Columns]:
 def _recurring_stretches(docs: DataFrame, n_bytes: int, min_words: int) -> DataFrame:
     """The distinct ``_stretches`` and ``_verbatim`` passages of all documents."""
 
-    def propose(recurring: Records) -> Iterator[frames.Columns]:
+    def propose(recurring: Records) -> Iterator[Columns]:
         is_window = recurring["note"] < 0
         for ranges, own in ((_verbatim, is_window), (_stretches, ~is_window)):
             yield from ranges({name: each[own] for name, each in recurring.items()}, min_words)
@@ -268,7 +269,7 @@ def _with_ranges(docs: DataFrame, ranges: DataFrame, how: str, scratch: Scratch)
 
 def _instalments(starts: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
     """Ranges in groups of bounded size. Those of one text overlap, and can weigh many times it."""
-    groups = arrays.offsets_of(ends - starts)[:-1] // (2 * frames.SLICE_BYTES)
+    groups = arrays.offsets_of(ends - starts)[:-1] // (2 * SLICE_BYTES)
     return np.split(np.arange(len(starts)), np.flatnonzero(np.diff(groups)) + 1)
 
 
@@ -295,7 +296,7 @@ def _paragraph_ranges(
 
 def _signed(
     part: pa.RecordBatch, width: int, min_words: int, bands: int, rows: int
-) -> Iterator[frames.Columns]:
+) -> Iterator[Columns]:
     """Every paragraph with its place in bytes, and the ``id``, size and bands of its set.
 
     Paragraphs overlap, so the words are hashed once for all of them.
@@ -322,7 +323,7 @@ def _signed(
         }
 
 
-def _cut_out(part: pa.RecordBatch) -> Iterator[frames.Columns]:
+def _cut_out(part: pa.RecordBatch) -> Iterator[Columns]:
     texts, (ranges, offsets) = Texts.of(part["text"]), arrays.flat(part["ranges"])
     origins = texts.offsets[arrays.owners(offsets)]
     starts, ends = (ranges.field(name).to_numpy() + origins for name in ("start", "end"))
@@ -354,7 +355,7 @@ def _colliding(
     return entries, results.table(frames.map_texts(marked, _cut_out, _TEXTS))
 
 
-def _overlap(left: pa.Array, right: pa.Array, width: int) -> frames.Columns:
+def _overlap(left: pa.Array, right: pa.Array, width: int) -> Columns:
     """How many shingles both texts of each pair have, and how many either has."""
     distinct, numbers = Texts.of(pa.concat_arrays([left, right])).distinct()
     shingles, offsets = shingle_sets(Texts.of(distinct), width)
@@ -373,7 +374,7 @@ def _shingles(ids: np.ndarray, texts: Texts, width: int) -> Records:
     return {"key": keys, "doc_id": ids[row], "place": np.zeros_like(row), "note": sizes[row]}
 
 
-def _rarest(recurring: Records, share: Fraction) -> Iterator[frames.Columns]:
+def _rarest(recurring: Records, share: Fraction) -> Iterator[Columns]:
     """Entries under each set's rarest shingles, of which two similar sets have one in common.
 
     The shingles that do not recur are the very rarest, but need no entries.
@@ -473,7 +474,7 @@ def _repeated(
         return sized(later.drop("removable").distinct())
 
 
-def _remove(column: pa.Array, spans: pa.Array) -> frames.Columns:
+def _remove(column: pa.Array, spans: pa.Array) -> Columns:
     texts = Texts.of(column)
     runs = texts.covered(spans)
     starts, ends, offsets = texts.in_code_points(runs)

@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from furlong.llm import arrays, frames
+from furlong.llm.frames import SLICE_BYTES, as_batch, slices
 from furlong.llm.texts import Texts
 
 Records = dict[str, np.ndarray]
@@ -49,7 +50,7 @@ def on_recurrences(
     def ask(batch: pa.RecordBatch) -> Iterator[frames.Columns]:
         pieces = [
             occurrences(piece["doc_id"].to_numpy(), Texts.of(piece["text"]))
-            for piece in frames.slices(batch, batch["text"], frames.SLICE_BYTES)
+            for piece in slices(batch, batch["text"], SLICE_BYTES)
         ]
         found = {
             name: np.concatenate([piece.pop(name) for piece in pieces], dtype=_QUESTION[name])
@@ -58,10 +59,10 @@ def on_recurrences(
         yield _questions(found, batch["doc_id"][0].as_py(), n_buckets)
 
     def answer(bucket: pa.Table) -> pa.Table:
-        return pa.table(frames.as_batch(_answers(bucket), block_schema))
+        return pa.table(as_batch(_answers(bucket), block_schema))
 
     def gather(batch: pa.Table) -> pa.Table:
-        results = [frames.as_batch(columns, schema) for columns in conclude(_completed(batch))]
+        results = [as_batch(columns, schema) for columns in conclude(_completed(batch))]
         return pa.Table.from_batches(results, schema)
 
     # A task that is run again must form the same batches, in whatever order its rows arrive.

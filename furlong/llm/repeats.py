@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from furlong.llm import arrays, frames
+from furlong.llm.frames import SLICE_BYTES, as_batch, slices
 from furlong.llm.texts import Texts
 
 _BLOCKS = "bucket long, repeated boolean, block binary"
@@ -35,15 +36,15 @@ def repeated_keys(
     record = np.dtype([(field.name, field.type.to_pandas_dtype()) for field in schema])
 
     def records(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        for part in frames.slices(batch, batch["text"], frames.SLICE_BYTES):
+        for part in slices(batch, batch["text"], SLICE_BYTES):
             columns = occurrences(part["doc_id"].to_numpy(), Texts.of(part["text"]))
             yield np.rec.fromarrays([columns[name] for name in record.names], record)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in frames.slices(batch, batch["text"], limit):
+            for part in slices(batch, batch["text"], limit):
                 for blocks in _dealt(np.concatenate(list(records(part))), n_buckets):
-                    yield frames.as_batch(blocks, block_schema)
+                    yield as_batch(blocks, block_schema)
 
     def receive(bucket: pa.Table) -> pa.Table:
         blocks = Texts.of(bucket["block"])
@@ -54,7 +55,7 @@ def repeated_keys(
         repeated[order[~(first & last)]] = True
         found = found[repeated]
         columns = {name: np.ascontiguousarray(found[name]) for name in record.names}
-        return pa.table(frames.as_batch(columns, schema))
+        return pa.table(as_batch(columns, schema))
 
     # A task that is run again must form the same batches, in whatever order its rows arrive.
     blocks = docs.sortWithinPartitions("doc_id").mapInArrow(send, _BLOCKS)
