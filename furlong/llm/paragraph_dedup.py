@@ -141,22 +141,6 @@ def _after_first(places: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _identical_passages(docs: DataFrame, min_words: int) -> DataFrame:
-    """The stretches covered by ``_windows`` that also stand in an earlier place."""
-    windows = partial(_windows, min_words=min_words)
-    in_order = Window.partitionBy("doc_id", "first_doc_id").orderBy("start")
-    opens = F.col("start") > F.lag("end", default=-1).over(in_order)
-    with Scratch(docs.sparkSession) as scratch:
-        places = repeated_keys(docs, windows, "key long, doc_id long, start int, end int")
-        return sized(
-            _after_first(scratch.table(places), "key")
-            .withColumn("passage", F.count_if(opens).over(in_order))
-            .groupBy("doc_id", "first_doc_id", "passage")
-            .agg(F.min("start").alias("start"), F.max("end").alias("end"))
-            .drop("passage")
-        )
-
-
 def _series(groups: np.ndarray, words: np.ndarray, gap: int) -> tuple[np.ndarray, np.ndarray]:
     """The order and the offsets of the series of a group's anchors at most ``gap`` words apart."""
     order = np.lexsort((words, groups))
