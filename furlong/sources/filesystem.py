@@ -1,6 +1,7 @@
 """Paths on any file system that the session can read."""
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,6 +28,14 @@ def listing(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.load(path, "binaryFile").select("path", "length", "modificationTime")
 
 
+def mean_file_bytes(spark: SparkSession, folders: Iterable[str]) -> float:
+    """The average size of the files anywhere under some folders; 0 if there are none."""
+    located = (_locate(spark, folder) for folder in folders)
+    contents = [filesystem.getContentSummary(location) for filesystem, location in located]
+    n_files = sum(each.getFileCount() for each in contents)
+    return sum(each.getLength() for each in contents) / max(n_files, 1)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of one small UTF-8 file."""
     return "".join(row.value for row in spark.read.text(path, wholetext=True).take(1))

@@ -17,40 +17,99 @@ from furlong.sources.store import Store, new_attempt
 # Logs that are partitioned by time have a part for so many weeks.
 WEEKS_PER_PART = 4
 
+# So many batches are merged into one folder, so many of those into the next, and so on.
+MERGE_EVERY = 16
+
+# Files of this average size are cheap to open, and not worth a second copy.
+LARGE_FILE_BYTES = 16 << 20
+
 
 class ChangeLog:
-    """A table stored as each batch's rows, marked with their ``batch``. None is ever rewritten.
+    """A table stored as each batch's rows, marked with their ``batch``. No file is ever changed.
 
     A batch that is delivered again after a stop is written again; readers take the last attempt.
     The one writer of a log lists its folder once and then remembers what it adds, so a batch does
     not get slower for the number of batches before it.
+
+    Unless ``merging`` is off, runs of small batches are also copied into one folder, which readers
+    take in their place. The folders that a reader opens then grow with the logarithm of the number
+    of batches. A run is merged only when the batch after it arrives, as none of it can come again.
     """
 
-    def __init__(self, store: Store, name: str, schema: StructType | None = None) -> None:
+    def __init__(
+        self, store: Store, name: str, schema: StructType | None = None, merging: bool = True
+    ) -> None:
         self._store = store
+        self._name = name
         self._changes = f"{name}/changes"
+        self._merging = merging
+        self._runs_of = cache(self._list_runs)
         self._schema = schema and StructType(list(schema)).add("batch", BIGINT)
         self._remembered: dict[int, str] | None = None
 
     def commit(self, changes: DataFrame, batch_id: int, **options: object) -> DataFrame:
         """Write the rows of one batch, whole or not at all, and return them as read back."""
+        lengths = self._run_lengths(max(finished := self._finished(), default=0))
+        if any(batch_id - batch_id % length in self._runs_of(length) for length in lengths):
+            raise ValueError(f"batch {batch_id} of {self._name} is merged and cannot be replaced")
         marked = changes.withColumn("batch", F.lit(batch_id).cast("bigint"))
         self._schema = self._schema or marked.schema
         # Should the write fail, it is unknown whether it was finished.
-        finished, self._remembered, attempt = self._finished(), None, new_attempt()
-        written = self._store.write(
-            self._changes, marked, number=batch_id, attempt=attempt, **options
-        )
-        finished[batch_id] = self._store.folder(self._changes, batch_id, attempt, "parquet")
+        self._remembered = None
+        written, finished[batch_id] = self._write(self._changes, marked, batch_id, **options)
         self._remembered = finished
+        self._merge_before(batch_id)
         return written
 
+    def _write(
+        self, table: str, rows: DataFrame, number: int, **options: object
+    ) -> tuple[DataFrame, str]:
+        """Write one folder of the log, and return its rows and its path."""
+        attempt = new_attempt()
+        written = self._store.write(table, rows, number=number, attempt=attempt, **options)
+        return written, self._store.folder(table, number, attempt, "parquet")
+
+    def _run_lengths(self, n_batches: int) -> list[int]:
+        """The lengths of the runs that so many batches can hold, in ascending order."""
+        lengths = (MERGE_EVERY**level for level in range(1, n_batches.bit_length()))
+        return [length for length in lengths if self._merging and length <= n_batches]
+
+    def _merge_before(self, batch_id: int) -> None:
+        """Merge the runs that end just before a batch, each out of the next shorter ones."""
+        for length in self._run_lengths(batch_id):
+            first = batch_id - length
+            if first % length or first in self._runs_of(length):
+                continue
+            folders = self._folders(first, batch_id)
+            file_bytes = filesystem.mean_file_bytes(self._store.spark, folders)
+            if len(folders) > 1 and file_bytes < LARGE_FILE_BYTES:
+                table, rows = f"{self._name}/runs_of_{length}", self._all_rows_in(folders)
+                _, self._runs_of(length)[first] = self._write(table, rows, first)
+
+    def _list(self, table: str) -> dict[int, str]:
+        versions = reversed(list(self._store.versions(table)))
+        return {version.number: version.path for version in versions}
+
+    def _list_runs(self, length: int) -> dict[int, str]:
+        """The folder of each merged run of one length, by its first batch."""
+        return self._list(f"{self._name}/runs_of_{length}")
+
     def _finished(self) -> dict[int, str]:
         """The folder of each finished batch."""
-        if self._remembered is not None:
-            return self._remembered
-        versions = reversed(list(self._store.versions(self._changes)))
-        return {version.number: version.path for version in versions}
+        return self._list(self._changes) if self._remembered is None else self._remembered
+
+    def _folders(self, since: int = 0, before: float = math.inf) -> list[str]:
+        """The fewest folders that hold just the batches from ``since`` up to ``before``."""
+        finished = self._finished()
+        at, end, folders = max(since, 0), min(before, max(finished, default=-1) + 1), []
+        runs = {length: self._runs_of(length) for length in self._run_lengths(end - at)}
+        while at < end:
+            fitting = (length for length in runs if at in runs[length] and at + length <= end)
+            length = max(fitting, default=1)
+            if folder := runs.get(length, finished).get(at):
+                folders.append(folder)
+            at += length
+        return folders
 
     def last_batch(self) -> int | None:
         """The number of the last finished batch, if there is one."""
@@ -58,10 +117,13 @@ class ChangeLog:
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
-        paths = list(self._finished().values())
-        if not paths and self._schema is None:
+        folders = self._folders()
+        if not folders and self._schema is None:
             raise FileNotFoundError(f"no batch has reached {self._store.path}/{self._changes}")
-        return self._rows_in(paths)
+        return self._all_rows_in(folders)
+
+    def _all_rows_in(self, folders: list[str]) -> DataFrame:
+        return self._rows_in(folders)
 
     def _rows_in(self, folders: list[str]) -> DataFrame:
         if not folders:
@@ -75,32 +137,40 @@ class PartitionedLog(ChangeLog):
     A batch that needs earlier rows opens only the parts that it touches.
     """
 
-    def __init__(self, store: Store, name: str, schema: StructType, part: Column) -> None:
-        super().__init__(store, name, schema)
+    def __init__(
+        self, store: Store, name: str, schema: StructType, part: Column, merging: bool = True
+    ) -> None:
+        super().__init__(store, name, schema, merging)
         self._part = part.cast("int").alias("part")
         self._parts_in = cache(self._list_parts)
 
-    def commit(self, changes: DataFrame, batch_id: int) -> DataFrame:
-        placed = changes.select("*", self._part).hint("rebalance", "part")
-        return super().commit(placed, batch_id, partition_by=["part"]).drop("part")
+    def _write(
+        self, table: str, rows: DataFrame, number: int, **options: object
+    ) -> tuple[DataFrame, str]:
+        placed = rows.select("*", self._part).hint("rebalance", "part")
+        written, folder = super()._write(table, placed, number, partition_by=["part"], **options)
+        return written.drop("part"), folder
+
+    def _all_rows_in(self, folders: list[str]) -> DataFrame:
+        return self._rows_in([f"{at}/part={part}" for at in folders for part in self._parts_in(at)])
 
     def parts_of(self, rows: DataFrame) -> list[int]:
         """The parts that rows fall into. These are weeks or buckets, so there are few."""
         return [part for (part,) in rows.select(self._part).distinct().collect()]
 
-    def _list_parts(self, batch: str) -> set[int]:
-        names = filesystem.children(self._store.spark, batch)
+    def _list_parts(self, folder: str) -> set[int]:
+        names = filesystem.children(self._store.spark, folder)
         return {int(name.removeprefix("part=")) for name in names if name.startswith("part=")}
 
     def parts(self) -> list[int]:
         """All parts that have rows, in ascending order."""
-        return sorted(set().union(*map(self._parts_in, self._finished().values())))
+        return sorted(set().union(*map(self._parts_in, self._folders())))
 
     def read_parts(
         self, parts: Collection[int], since: int = 0, before: float = math.inf
     ) -> DataFrame:
         """The rows that the batches from ``since`` up to ``before`` wrote to some parts."""
-        batches = [path for number, path in self._finished().items() if since <= number < before]
+        folders = self._folders(since, before)
         return self._rows_in(
-            [f"{path}/part={part}" for path in batches for part in self._parts_in(path) & {*parts}]
+            [f"{path}/part={part}" for path in folders for part in self._parts_in(path) & {*parts}]
         )

@@ -80,7 +80,7 @@ class EntityRecords(StreamingJob):
     def __init__(self, store: Store) -> None:
         super().__init__(store)
         bucket = F.pmod(F.xxhash64(*ENTITY), F.lit(RECORD_BUCKETS))
-        self._records = PartitionedLog(store, self.name, RECORDS, bucket)
+        self._records = PartitionedLog(store, self.name, RECORDS, bucket, merging=False)
         self._journal = None
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
