@@ -69,6 +69,13 @@ def _record_files(source: Store, table: str, scratch: Store) -> None:
     scratch.write(name, present)
 
 
+def _batch_limit(files: DataFrame, batches: int, batch_bytes: int) -> tuple[int, bool]:
+    """The bytes that a batch takes of some ``files``, and whether a single one has more."""
+    n_bytes, largest = files.agg(F.sum("length"), F.max("length")).first()
+    limit = min(math.ceil((n_bytes or 1) / batches), batch_bytes)
+    return limit, (largest or 0) > limit
+
+
 def replay(
     source: Store,
     table: str,
@@ -78,15 +85,22 @@ def replay(
 ) -> DataFrame:
     """A stored table as a stream of about ``batches`` batches, or more to stay in ``batch_bytes``.
 
-    Each call takes the table's unseen files, exactly once, into an inbox in ``scratch``, where they
-    are cut to size. The stream always reads from there. Files may be added to the table between
-    calls; a table that has lost or changed one is refused.
+    The stream reads the table's own files, unless at the first call one is larger than a batch.
+    Each call then takes the unseen files, exactly once, into an inbox in ``scratch``, where they
+    are cut to size. That choice stays, because a stream knows its files by their paths. Files may
+    be added to the table between calls; a table that has lost or changed one is refused.
     """
     spark, rows, inbox = source.spark, source.read(table), f"{scratch.path}/{table}_inbox"
     _, path, file_format, _ = source.latest(table)
     if file_format not in FORMATS:
         raise ValueError(f"{table} has days that get replaced, which no stream of files can follow")
+    limit, too_coarse = _batch_limit(source.files(table), batches, batch_bytes)
+    if too_coarse and not scratch.has(f"{table}_inbox/sources"):
+        filesystem.create_folder(spark, f"{inbox}/progress")
     _record_files(source, table, scratch)
+    if not filesystem.exists(spark, f"{inbox}/progress"):
+        return stream_files(spark, path, file_format, rows.schema, limit).select(*rows.columns)
+
     file_rows = min(math.ceil(rows.count() / batches), INBOX_FILE_ROWS)
     (
         stream_files(spark, path, file_format, rows.schema, batch_bytes)
@@ -95,6 +109,5 @@ def replay(
         .start(f"{inbox}/rows", "parquet")
         .awaitTermination()
     )
-    n_bytes = filesystem.listing(spark, f"{inbox}/rows").agg(F.sum("length")).first()[0] or 1
-    limit = min(math.ceil(n_bytes / batches), batch_bytes)
+    limit, _ = _batch_limit(filesystem.listing(spark, f"{inbox}/rows"), batches, batch_bytes)
     return stream_files(spark, f"{inbox}/rows", "parquet", rows.schema, limit)

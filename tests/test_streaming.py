@@ -96,6 +96,28 @@ def test_batches_are_bounded_by_bytes(spark, tmp_path, store):
     assert sizes == [10] * 4
 
 
+def test_files_that_fit_a_batch_are_streamed_where_they_lie(spark, tmp_path, store):
+    source, seen = Store(spark, str(tmp_path / "input")), []
+
+    def catch_up() -> None:
+        stream = replay(source, "race_starts", store, batches=2)
+        writer = stream.writeStream.option("checkpointLocation", f"{store.path}/progress")
+        recording = writer.foreachBatch(lambda batch, _: seen.append(values(batch, "id")))
+        recording.trigger(availableNow=True).start().awaitTermination()
+        assert stream.columns == TABLES["race_starts"].names
+
+    starts = [start(number, SATURDAY + timedelta(weeks=14 * number)) for number in range(3)]
+    source.write("race_starts", made_up.table(spark, "race_starts", starts))
+    catch_up()
+    assert len(seen) > 1
+    # A file that is larger than a batch comes too late to change where the stream reads.
+    quarter = next(Path(source.latest("race_starts").path).glob("*=*"))
+    made_up.write_file(quarter / "late.parquet", "race_starts", list(map(start, range(3, 20_000))))
+    catch_up()
+    assert sorted(sum(seen, [])) == list(range(20_000))
+    assert not Path(store.path, "race_starts_inbox", "rows").exists()
+
+
 @pytest.fixture
 def deliver(spark, tmp_path):
     """Put rows into a table's inbox and let a job catch up."""
