@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from furlong.functions import racing
 from furlong.operators.groups import latest_per_key, stack
-from furlong.operators.joins import Lookup, join_all
+from furlong.operators.joins import Lookup, fits_broadcast, join_all
 from furlong.schemas import BIGINT, COUNTERS, DATE, DOUBLE, INT, KINDS, NAME_COLUMNS, STRING, schema
 
 Snapshots = Mapping[str, DataFrame]
@@ -100,7 +100,8 @@ def snapshot_join(results: DataFrame, snapshots: Snapshots) -> DataFrame:
         valid = snapshots[kind].where(is_valid_snapshot(kind))
         table = valid.select(F.col("name").alias(kind), "round", *attributes)
         how = "left" if kind == "trainer" else "inner"
-        lookups.append(Lookup(table, [kind, "round"], how, row_id=f"{kind}_snapshot_id"))
+        row_id = f"{kind}_snapshot_id"
+        lookups.append(Lookup(table, [kind, "round"], how, row_id, small=fits_broadcast(table)))
     return join_all(results, lookups)
 
 

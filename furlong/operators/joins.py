@@ -22,13 +22,22 @@ Parts = Mapping[int, int]
 class Lookup(NamedTuple):
     """A table to join on ``keys``, ``how`` being ``inner`` or ``left``.
 
-    If a key can repeat in the table, ``row_id`` names a column that tells its rows apart.
+    If a key can repeat in the table, ``row_id`` names a column that tells its rows apart. A table
+    that ``fits_broadcast`` can be marked ``small``: its join shuffles nothing, so it needs no salt.
     """
 
     table: DataFrame
     keys: Sequence[str]
     how: str = "left"
     row_id: str | None = None
+    small: bool = False
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether Spark knows, without running a job, that a table is within its broadcast limit."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    planned = table._jdf.queryExecution()
+    return limit >= 0 and int(str(planned.optimizedPlan().stats().sizeInBytes())) <= limit
 
 
 def join_all(
@@ -40,7 +49,8 @@ def join_all(
     parts, and their partners are repeated for each part. Without such keys these are plain joins.
     No key is heavy that stays within ``limit`` rows, by default the session's group limit.
     """
-    parts = _heavy_keys(rows, lookups, limit or group_limit(rows.sparkSession))
+    shuffled = {index: lookup for index, lookup in enumerate(lookups) if not lookup.small}
+    parts = _heavy_keys(rows, shuffled, limit or group_limit(rows.sparkSession))
     for index, lookup in enumerate(lookups):
         rows = _join(rows, row_id, lookup, parts[index, "left"], parts[index, "right"])
     return rows
@@ -53,7 +63,7 @@ def _key_hash(lookup: Lookup) -> Column:
 
 
 def _heavy_keys(
-    rows: DataFrame, lookups: Sequence[Lookup], limit: int
+    rows: DataFrame, lookups: Mapping[int, Lookup], limit: int
 ) -> dict[tuple[int, str], Parts]:
     """The keys to salt, by position of the lookup and side of the join.
 
@@ -62,15 +72,18 @@ def _heavy_keys(
     Rows are first counted per bucket of keys, which shuffles next to nothing, and single keys only
     in the heavy buckets.
     """
-    hashes = [_key_hash(lookup) for lookup in lookups]
-    sides = [rows.select(F.lit("left"), F.posexplode(F.array(*hashes)))]
-    for index, lookup in enumerate(lookups):
+    spark, parts = rows.sparkSession, defaultdict(dict)
+    if not lookups:
+        return parts
+    hashes = {index: _key_hash(lookup) for index, lookup in lookups.items()}
+    own = rows.select(F.posexplode(F.array(*hashes.values())))
+    sides = [own.select(F.lit("left"), F.get(F.lit(list(hashes)), "pos"), "col")]
+    for index, lookup in lookups.items():
         if lookup.row_id:
             matchable = lookup.table.dropna(subset=list(lookup.keys))
             sides.append(matchable.select(F.lit("right"), F.lit(index), hashes[index]))
     keys = stack(side.toDF("side", "lookup", "key") for side in sides)
 
-    spark, parts = rows.sparkSession, defaultdict(dict)
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = keys.withColumn("bucket", F.pmod("key", F.lit(max(FEWEST_BUCKETS, 8 * partitions))))
     bucket, heavy = ["lookup", "side", "bucket"], F.col("count") > F.col("most")

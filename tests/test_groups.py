@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from furlong.operators.groups import GROUP_LIMIT_SETTING, flag_first
-from furlong.operators.joins import Lookup, join_all
+from furlong.operators.joins import Lookup, fits_broadcast, join_all
 from furlong.operators.numbering import SLICE, in_slices, numbered, ranked, with_offsets
 from tests.compare import assert_same, values
 
@@ -83,6 +83,24 @@ def test_every_one_of_many_equally_heavy_keys_is_spread(spark, configure):
     assert found.groupby("team")["task"].nunique().min() > 1
 
 
+def test_no_key_is_read_ahead_for_a_table_that_is_broadcast(spark, configure):
+    teams = spark.range(100).toDF("team")
+    unreadable = spark.range(1).withColumn("team", F.raise_error("read").cast("bigint"))
+    join_all(unreadable, [Lookup(teams, ["team"], small=fits_broadcast(teams))])
+    for limit in (-1, 799):
+        configure({"spark.sql.autoBroadcastJoinThreshold": limit})
+        assert not fits_broadcast(teams)
+
+
+def test_a_large_table_after_a_small_one_is_still_salted(spark, configure):
+    configure({GROUP_LIMIT_SETTING: 10, "spark.sql.autoBroadcastJoinThreshold": -1})
+    rows = spark.range(800, numPartitions=1).selectExpr("id", "id AS gate", "least(id, 1) AS team")
+    gates, teams = spark.range(800).toDF("gate"), spark.range(2).toDF("team")
+    joined = join_all(rows, [Lookup(gates, ["gate"], small=True), Lookup(teams, ["team"])])
+    loads = values(joined.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(loads) == 800 and max(loads) < 400
+
+
 def test_one_of_several_identical_rows_is_flagged(spark):
     table = spark.createDataFrame([(1, 5)] * 20 + [(1, 6), (None, 7)], "team int, cost int")
     flagged = flag_first(table.repartition(4), ["team"], F.col("cost"), "first")
