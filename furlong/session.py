@@ -31,6 +31,8 @@ RECOMMENDED_SETTINGS = {
     # The JVM does not compile longer methods, and the feature jobs generate many classes.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds artifacts, and a class loader per session slows the compiling of generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
     # A batch of report files would otherwise be listed with one task per file.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "256",
     "spark.checkpoint.compress": "true",
