@@ -1,8 +1,8 @@
 """Jobs that replay stored tables through the streaming jobs and return the tables these keep.
 
 Started again on the same ``output_dir``, a job resumes where it stopped and takes in the files that
-its tables have gained. To follow a live source without an inbox, pass its stream to the ``start``
-method of the class in ``furlong.streaming``.
+its tables have gained. To follow a live source, pass its stream to the ``start`` method of the
+class in ``furlong.streaming``.
 """
 
 from functools import partial
