@@ -1,7 +1,10 @@
 """Expected results, and comparing tables regardless of the order of rows and columns."""
 
 import math
+import re
 from collections.abc import Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 from threading import Lock
 
 import duckdb
@@ -97,3 +100,10 @@ def walked_score(model: list[Node], row: dict) -> float:
         if node and not node.feature:
             total += _number(node.leaf_value) or 0
     return total
+
+
+def shuffled_widths(rows: DataFrame) -> list[int]:
+    """The number of columns in each shuffle of a plan."""
+    with redirect_stdout(StringIO()) as plan:
+        rows.explain("formatted")
+    return [int(width) for width in re.findall(r"\) Exchange\nInput \[(\d+)]", plan.getvalue())]
