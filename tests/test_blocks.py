@@ -48,6 +48,23 @@ def test_the_extract_shuffles_no_wide_row(spark, odd_dir):
     assert_same(rows, stated_result("training_extract", odd_dir))
 
 
+def test_the_feature_table_shuffles_no_wide_row(spark, odd_dir):
+    assert max(shuffled_widths(datasets.start_features(spark, odd_dir))) <= 10
+
+
+@pytest.mark.parametrize("most", [2_000_000, 16])
+def test_history_joined_by_day_equals_history_joined_by_name(spark, odd_dir, monkeypatch, most):
+    monkeypatch.setattr(history, "MOST_PERIOD_ROWS", most)
+    results = extract.as_results(Store(spark, odd_dir).read("race_starts"))
+    past = features.entity_history(results).checkpoint()
+    columns = {kind: features.history_names(kind) for kind in KINDS}
+    columns["jockey"]["pre_race_date"] = "pre_jockey_race_date"
+    assert_same(
+        history.history_join_by_day(results, past, columns),
+        history.history_join_back(results, past, columns),
+    )
+
+
 @pytest.mark.parametrize(("key", "in_blocks"), [("hash(id) % 700", True), ("least(id, 9)", False)])
 def test_rows_are_sorted_in_blocks_unless_they_crowd(spark, configure, monkeypatch, key, in_blocks):
     configure({GROUP_LIMIT_SETTING: 100})
