@@ -15,3 +15,9 @@ def test_the_feature_table_is_exported_whole_and_compressed(spark, odd_dir, stor
     files = list(Path(store.latest("feature_table").path).glob("part-*"))
     assert files and all(gzip.decompress(file.read_bytes()).startswith(b"id,") for file in files)
     assert_same(store.read("feature_table", table.schema), table)
+
+
+def test_the_stored_feature_table_is_tightly_compressed(spark, odd_dir, store):
+    datasets.store_features(datasets.read_extract(Store(spark, odd_dir)), store)
+    files = Path(store.latest("start_features").path).rglob("part-*.parquet")
+    assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
