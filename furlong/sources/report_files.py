@@ -7,7 +7,7 @@ A path says all that is known about its download::
 
 import codecs
 from collections.abc import Iterator, Sequence
-from contextlib import suppress
+from contextlib import AbstractContextManager, suppress
 from posixpath import dirname
 from uuid import uuid4
 
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from furlong.functions.dates import week_round
 from furlong.functions.text import preformatted_text
-from furlong.session import sized
+from furlong.session import configured, sized
 from furlong.sources.file_list import list_files, pyarrow_uri, with_content
 from furlong.sources.filesystem import absolute_uri, create_folder, subfolders
 from furlong.sources.formats import ANY_FILE_AGE
@@ -36,6 +36,14 @@ _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content
 _SCAN_OPTIONS = {"recursiveFileLookup": True, "pathGlobFilter": "*.txt"}
 
 
+def in_small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """A ``with`` block in which tasks pass Python a few megabytes of files at a time.
+
+    A batch otherwise has thousands of rows, and each is held several times while it is recoded.
+    """
+    return configured(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"})
+
+
 def _relative_path() -> Column:
     # The kind is free text, so it is percent-encoded, with ~ for the % that URIs would mangle.
     kind = F.translate(F.url_encode("kind"), "%", "~")
@@ -79,7 +87,8 @@ def save_report_files(downloads: DataFrame, folder: str, content: Column | None
         .select(_relative_path().alias("path"), content.alias("content"))
         .mapInArrow(save, "files bigint")
     )
-    return saved.agg(F.sum("files")).first()[0] or 0
+    with in_small_batches(downloads.sparkSession):
+        return saved.agg(F.sum("files")).first()[0] or 0
 
 
 def decoded(content: Column, charsets: Sequence[str]) -> Column:
