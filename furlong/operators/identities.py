@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from furlong.operators.groups import stack
-from furlong.operators.joins import Lookup, join_all
+from furlong.operators.joins import Lookup, join_all, join_by_period
 from furlong.session import sized
 
 YEAR_DAYS = 365
@@ -137,7 +137,8 @@ def identify_horses(starts: DataFrame, register: DataFrame) -> DataFrame:
     remaining = F.coalesce("latest_of_age", "latest")
     resolved = remaining["n_horses"] == 1
     status = F.when(resolved, "resolved").when(~resolved, "ambiguous").otherwise("unknown")
-    return join_all(keyed, [Lookup(weeks, _WEEK), Lookup(ages, _QUESTION)]).select(
+    answers = [Lookup(weeks, _WEEK), Lookup(sized(ages), _QUESTION)]
+    return join_by_period(keyed, answers, "round").select(
         *keyed.columns,
         F.coalesce("n_candidates", F.lit(0)).alias("n_candidates"),
         status.alias("status"),
