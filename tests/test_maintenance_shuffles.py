@@ -16,3 +16,19 @@ def tables(spark, odd_dir, configure):
 def test_starts_meet_their_horses_in_one_shuffle(tables, store):
     register = store.write("register", identities.horse_register(tables.read("horse_snapshots")))
     assert shuffled_widths(identities.identify_horses(tables.read("race_starts"), register)) == [4]
+
+
+def test_only_reloaded_starts_are_compared(tables, store, monkeypatch):
+    compared, latest = [], merge.latest_starts
+
+    def recording(rows, **totals):
+        compared.append(rows.count())
+        return latest(rows, **totals)
+
+    monkeypatch.setattr(merge, "latest_starts", recording)
+    starts = tables.read("race_starts")
+    cleaned = store.write("cleaned", merge.clean_reloads(starts))
+    assert compared == [sum(row.copies for row in cleaned.where("copies > 1").collect())] != [0]
+    removed = merge.removed_reloads(starts, cleaned)
+    assert shuffled_widths(removed) == [4]
+    assert_same(removed, starts.join(cleaned, "id", "anti"))
