@@ -12,6 +12,7 @@ from furlong.operators.history import (
     cumulative_rates,
     entity_daily_counts,
 )
+from furlong.operators.joins import Lookup, join_by_period
 from furlong.session import checkpoint, sized
 
 # ``run`` is stored so that a refresh can tell when a day has lost its last start.
@@ -32,8 +33,10 @@ def history_changes(history: DataFrame, withdrawn: DataFrame, added: DataFrame)
     signed = stack_labelled({-1: withdrawn, 1: added}, "sign")
     corrections = checkpoint(entity_daily_counts(signed, F.col("sign")))
     affected = history.join(sized(corrections.select(*ENTITY).distinct()), list(ENTITY), "semi")
+    # Both sides have a row per entity and day, so one shuffle serves the sums and the rates.
     corrected = (
         stack([affected.withColumn("before", F.struct(*RECORD)), corrections])
+        .repartition(*ENTITY)
         .groupBy(*ENTITY_DAY)
         .agg(*[F.sum(name).alias(name) for name in COUNTS], F.max("before").alias("before"))
     )
@@ -56,5 +59,6 @@ def history_changes(history: DataFrame, withdrawn: DataFrame, added: DataFrame)
 
 def apply_changes(history: DataFrame, changes: DataFrame) -> DataFrame:
     """The history after ``changes``. They hold final values, so applying them twice is harmless."""
-    untouched = history.join(changes, list(ENTITY_DAY), "anti")
+    changed = Lookup(changes.select(*ENTITY_DAY, F.lit(True).alias("_changed")), ENTITY_DAY)
+    untouched = join_by_period(history, [changed], "race_date", "name").where(F.isnull("_changed"))
     return stack([untouched, changes.where(F.col("change") != "removed")]).select(*HISTORY_COLUMNS)
