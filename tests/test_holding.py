@@ -10,6 +10,7 @@ from furlong.modelling import holding
 from furlong.modelling.boosting import TASK_ROWS_SETTING, Trainer
 from furlong.modelling.folds import BinnedFolds
 from furlong.modelling.parameters import Parameters
+from tests import volumes
 
 FEATURES = ["speed", "luck"]
 CUT = date(2020, 3, 1)
@@ -53,3 +54,28 @@ def test_fits_wait_until_there_is_room_for_their_rows(rows, configure, monkeypat
     with Trainer(rows, FEATURES) as trainer:
         trainer.fit_all([(replace(SAMPLED, trees=1, seed=seed), date.max) for seed in range(3)])
     assert events == ["begin", "end"] * 3
+
+
+def test_a_large_fold_is_shuffled_compactly_and_keeps_its_order(spark, configure):
+    configure({TASK_ROWS_SETTING: 4_000})
+    names = [f"rate_{number}" for number in range(40)]
+    # The last 2,500 rows are copies of one.
+    ids = spark.range(12_000, numPartitions=2).selectExpr("least(id, 9500) AS id")
+    wide = ids.selectExpr(
+        "id",
+        "date'2020-01-01' AS race_date",
+        "int(id % 9 = 0) AS target",
+        *[f"pmod(hash(id, '{name}'), 5) / 7 AS {name}" for name in names],
+    )
+
+    def laid_out():
+        with Trainer(wide.where("id < 9500"), names) as plain, Trainer(wide, names) as crowded:
+            n_bytes = volumes.shuffled_bytes(spark, lambda: plain._weighted(CUT, 8.0))
+            folds = [trainer._weighted(CUT, 8.0) for trainer in (plain, crowded)]
+            places = "monotonically_increasing_id()", "hash(*)"
+            return n_bytes, [fold.selectExpr(*places).collect() for fold in folds]
+
+    by_rows, expected = laid_out()
+    configure({holding.HELD_ROWS_SETTING: 100})
+    by_blocks, found = laid_out()
+    assert found == expected and 0 < by_blocks < 0.75 * by_rows
