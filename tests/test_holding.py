@@ -1,5 +1,6 @@
 """Fits of many rows take turns and keep their folds compressed. All rows are made up."""
 
+import time
 from dataclasses import replace
 from datetime import date
 
@@ -79,3 +80,14 @@ def test_a_large_fold_is_shuffled_compactly_and_keeps_its_order(spark, configure
     configure({holding.HELD_ROWS_SETTING: 100})
     by_blocks, found = laid_out()
     assert found == expected and 0 < by_blocks < 0.75 * by_rows
+
+
+def test_a_large_fit_leaves_no_shuffle_files(spark, rows, configure):
+    configure({holding.HELD_ROWS_SETTING: 100})
+    with Trainer(rows, FEATURES) as trainer:
+        earlier = volumes.shuffle_files(spark)
+        trainer.fit(SAMPLED)
+        deadline = time.monotonic() + 30
+        while volumes.shuffle_files(spark) - earlier and time.monotonic() < deadline:
+            time.sleep(0.2)
+        assert not volumes.shuffle_files(spark) - earlier

@@ -25,3 +25,9 @@ def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
 def checkpoints(spark: SparkSession) -> set[Path]:
     """The folders of the session's checkpoints."""
     return set(Path(spark.sparkContext.getCheckpointDir().removeprefix("file:")).glob("rdd-*"))
+
+
+def shuffle_files(spark: SparkSession) -> set[Path]:
+    """The shuffle files of a local session."""
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+    return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
