@@ -91,3 +91,12 @@ def test_a_large_fit_leaves_no_shuffle_files(spark, rows, configure):
         while volumes.shuffle_files(spark) - earlier and time.monotonic() < deadline:
             time.sleep(0.2)
         assert not volumes.shuffle_files(spark) - earlier
+
+
+def test_large_folds_leave_the_disk_with_their_trainer(spark, rows, configure):
+    configure({holding.HELD_ROWS_SETTING: 100})
+    with BinnedFolds(rows, FEATURES, [CUT]) as folds:
+        earlier = volumes.checkpoints(spark)
+        folds.aucs([replace(SAMPLED, trees=1)])
+        assert len(volumes.checkpoints(spark) - earlier) == 2
+    assert not volumes.checkpoints(spark) - earlier
