@@ -10,7 +10,9 @@ from pyspark.ml.classification import GBTClassifier
 from furlong.modelling import holding
 from furlong.modelling.boosting import TASK_ROWS_SETTING, Trainer
 from furlong.modelling.folds import BinnedFolds
-from furlong.modelling.parameters import Parameters
+from furlong.modelling.parameters import Parameters, Settings
+from furlong.plans import training
+from furlong.session import shared_folder
 from tests import volumes
 
 FEATURES = ["speed", "luck"]
@@ -100,3 +102,21 @@ def test_large_folds_leave_the_disk_with_their_trainer(spark, rows, configure):
         folds.aucs([replace(SAMPLED, trees=1)])
         assert len(volumes.checkpoints(spark) - earlier) == 2
     assert not volumes.checkpoints(spark) - earlier
+
+
+def test_large_seasons_are_kept_one_at_a_time(spark, rows, tmp_path, configure, monkeypatch):
+    configure({holding.HELD_ROWS_SETTING: 100})
+    day = "date'2019-01-01' + int(id) AS race_date"
+    table = rows.selectExpr("id", "id div 10 AS round_detail", day, "target", "speed AS distance")
+    monkeypatch.setattr(training, "feature_table", lambda *_: table)
+    shared_folder(spark)
+    earlier, held, fit = volumes.checkpoints(spark), [], GBTClassifier._fit
+
+    def recording(self, dataset):
+        held.append(len(volumes.checkpoints(spark) - earlier))
+        return fit(self, dataset)
+
+    monkeypatch.setattr(GBTClassifier, "_fit", recording)
+    settings = Settings(features=("distance",), max_trees=1)
+    training.walk_forward_backtest(spark, str(tmp_path), settings=settings, last_season=2021)
+    assert held == [1, 1]
