@@ -120,3 +120,14 @@ def test_large_seasons_are_kept_one_at_a_time(spark, rows, tmp_path, configure,
     settings = Settings(features=("distance",), max_trees=1)
     training.walk_forward_backtest(spark, str(tmp_path), settings=settings, last_season=2021)
     assert held == [1, 1]
+
+
+def test_a_large_fold_gives_vectors_without_converting_row_by_row(rows, configure, capsys):
+    configure({holding.HELD_ROWS_SETTING: 100})
+    with Trainer(rows, FEATURES) as trainer:
+        examples = trainer._weighted(date.max, 8.0)
+        examples.explain()
+        found = sorted((row.target, *row.features.values) for row in examples.collect())
+    assert found == sorted(map(tuple, rows.select("target", *FEATURES).collect()))
+    plan = capsys.readouterr().out
+    assert "UDF" not in plan and "array_to_vector" not in plan
