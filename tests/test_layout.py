@@ -14,7 +14,7 @@ from furlong.plans import storage
 from furlong.sources import layout
 from furlong.sources.counts import RowCounts
 from furlong.sources.store import Store
-from tests import made_up
+from tests import made_up, volumes
 from tests.compare import assert_same, stated_result, values
 from tests.made_up import snapshot, spoil, start
 
@@ -76,3 +76,16 @@ def test_a_table_with_a_heavy_key_gets_no_buckets(spark, store, configure):
         assert store.latest("race_starts").buckets == expected
         assert counts.get() == {"loaded": len(starts)}
         assert_same(store.read("race_starts"), rows)
+
+
+def test_rows_reach_their_buckets_in_a_fraction_of_a_plain_shuffle(spark, store):
+    one = made_up.table(spark, "race_starts", [start(1)])
+    varied = spark.range(40_000, numPartitions=2).selectExpr(
+        "id", "concat('말', id % 999) AS horse_name", "date'2020-01-01' + int(id % 300) AS current_day"
+    )
+    rows = varied.crossJoin(F.broadcast(one.drop(*varied.columns))).select(*one.columns)
+    plain = volumes.shuffled_bytes(spark, lambda: store.write("plain", rows.repartition(4, "id")))
+    compact = volumes.shuffled_bytes(spark, lambda: store.write("race_starts", rows, buckets=4))
+    assert 0 < compact < plain / 2
+    assert len(list(Path(store.latest("race_starts").path).rglob("part-*"))) == 4 * 4
+    assert_same(store.read("race_starts"), rows)
