@@ -89,3 +89,9 @@ def test_rows_reach_their_buckets_in_a_fraction_of_a_plain_shuffle(spark, store)
     assert 0 < compact < plain / 2
     assert len(list(Path(store.latest("race_starts").path).rglob("part-*"))) == 4 * 4
     assert_same(store.read("race_starts"), rows)
+
+
+def test_tables_are_stored_with_zstd_unless_another_codec_is_asked_for(spark, store):
+    for codec, options in (("zstd", {}), ("snappy", {"compression": "snappy"})):
+        files = store.write("numbers", spark.range(3), **options).inputFiles()
+        assert files and all(file.endswith(f".{codec}.parquet") for file in files)
