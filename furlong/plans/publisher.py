@@ -1,21 +1,22 @@
 """Keeping the four tables published by report date, at a cost that follows what is new."""
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from furlong.operators import race_reports, rosters
 from furlong.operators.downloads import RECENCY, ROSTER_FILE
-from furlong.operators.groups import latest_per_key, occurs_in, stack
+from furlong.operators.groups import latest_per_key, occurs_in, stack, stack_labelled
 from furlong.operators.numbering import with_offsets
 from furlong.plans.ingest import report_load_counts
 from furlong.schemas import BIGINT, BOOLEAN, DATE, INT, KINDS, STRING, TABLES, TIMESTAMP, schema
 from furlong.session import Scratch, concurrently
 from furlong.sources.counts import RowCounts
-from furlong.sources.days import SERIALS, Day
+from furlong.sources.days import DAY, SERIALS, Day
 from furlong.sources.report_files import undecodable_files
 from furlong.sources.store import Store
 from furlong.streaming.changelog import ChangeLog
@@ -36,6 +37,9 @@ MANIFEST = schema(
     **dict.fromkeys(TALLIES, BIGINT),
 )
 
+# A day with more rows than this is divided among tasks, file by file.
+DAY_TASK_ROWS = 500_000
+
 # From some of the offered downloads to the same with their ``body``.
 Fetch = Callable[[DataFrame], DataFrame]
 
@@ -179,18 +183,12 @@ class Publisher:
         unnumbered = StructType([field for field in columns if field.name not in SERIALS])
         partly_kept = {each.report_date for each in dates if not each.all_fresh}
         kept = self.store.read_days(name, unnumbered, partly_kept, before=run)
-        file = ["report_id", "fresh"]
-        places = files.where(F.col("kind") == kind).select(*file, "rows_before", "races_before")
-        in_file = Window.partitionBy(*file).orderBy(*_place_in_file(kind))
-        serials = {"id": F.col("rows_before") + F.row_number().over(in_file)}
-        if kind == "race":
-            serials["round_detail"] = F.col("races_before") + F.col("block")
-        rows = (
-            stack([kept.withColumn("fresh", F.lit(False)), parsed.withColumn("fresh", F.lit(True))])
-            .join(places, file)
-            .withColumns(serials)
-            .select(*columns.names, "fresh")
-        )
+        rows = _numbered_by_day(
+            stack_labelled({False: kept, True: parsed}, "fresh").select(*unnumbered.names, "fresh"),
+            files.where(F.col("kind") == kind),
+            kind,
+            _lot(dates),
+        ).select(*columns.names, "fresh")
         counts = RowCounts(loaded=F.col("fresh"), carried_over=~F.col("fresh"))
         days = [Day(each.report_date, each.n_rows, each.n_races) for each in dates]
         self.store.replace_days(name, rows, days, run, counts)
@@ -204,12 +202,46 @@ class Publisher:
         return counts.get()
 
 
+def _lot(dates: Sequence[Row]) -> Column:
+    """What one task writes together: a day, or some of the files of a crowded day."""
+    crowded = {each.report_date: each.n_rows for each in dates if each.n_rows > DAY_TASK_ROWS}
+    parts = math.ceil(max(crowded.values(), default=1) / DAY_TASK_ROWS)
+    part = F.when(F.col(DAY).isin(list(crowded)), F.pmod(F.hash("report_id"), F.lit(parts)))
+    return F.xxhash64(DAY, part)
+
+
+def _numbered_by_day(rows: DataFrame, files: DataFrame, kind: str, lot: Column) -> DataFrame:
+    """The rows of the listed ``files`` with their serial numbers, gathered by ``lot``.
+
+    A file's entry is sorted in just before its rows, which take their offsets from it. One shuffle
+    and one sort thus serve to look up the offsets, to count the rows and to write the days.
+    """
+    file = [DAY, "report_id", "fresh"]
+    entries = files.withColumnRenamed("report_date", DAY)
+    in_file = Window.partitionBy(*file, "_lot").orderBy(*_place_in_file(kind))
+    so_far = in_file.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    serials = {"id": F.first("rows_before").over(so_far) + F.count("line_number").over(so_far)}
+    if kind == "race":
+        serials["round_detail"] = F.first("races_before").over(so_far) + F.col("block")
+    return (
+        stack([rows, entries.select(*file, "rows_before", "races_before")])
+        .withColumn("_lot", lot)
+        .repartition("_lot")
+        .withColumns(serials)
+        .where(F.isnotnull("line_number") & F.isnotnull("id"))
+    )
+
+
 def _judged(downloads: DataFrame, scratch: Scratch) -> list[DataFrame]:
-    """The judged lines of the race reports and of the rosters."""
+    """The judged lines of the race reports and of the rosters. Only rejects keep their text."""
     # The parsers group lines within a download, so they need no shuffle after this one.
     downloads = downloads.repartition("report_id")
     races = race_reports.judge_lines(downloads.where(F.col("kind") == "race").drop("kind"))
-    parsers = [partial(scratch.table, lines) for lines in (races, rosters.judge_lines(downloads))]
+    text = F.when(F.isnotnull("reason"), F.col("line"))
+    parsers = [
+        partial(scratch.table, lines.withColumn("line", text))
+        for lines in (races, rosters.judge_lines(downloads))
+    ]
     return concurrently(downloads.sparkSession, parsers)
 
 

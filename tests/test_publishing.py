@@ -9,6 +9,7 @@ from furlong.operators.downloads import all_downloads
 from furlong.periods import HELD_OUT
 from furlong.plans import ingest, publishing, streams
 from furlong.plans.publisher import TABLE_OF, Publisher
+from furlong.sources.formats import write_files
 from furlong.sources.report_files import save_report_files
 from furlong.sources.store import Store
 from tests import made_up
@@ -121,3 +122,25 @@ def test_a_table_that_was_written_whole_is_not_published_over(spark, store):
     store.write("race_starts", made_up.table(spark, "race_starts", [made_up.start(1)]))
     with pytest.raises(ValueError, match="not stored by day"):
         store.read_days("race_starts", store.read("race_starts").schema)
+
+
+def test_one_shuffle_numbers_and_gathers_the_rows_and_divides_a_crowded_day(
+    spark, store, configure, many_partitions, monkeypatch, capsys
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    monkeypatch.setattr("furlong.plans.publisher.DAY_TASK_ROWS", 4)
+
+    def explaining(rows, path, *rest, **options):
+        if "/race_starts/rows/" in path:
+            rows.explain()
+        write_files(rows, path, *rest, **options)
+
+    monkeypatch.setattr("furlong.sources.store.write_files", explaining)
+    crowded = [download(meet, race("가", "나"), meet=meet) for meet in range(1, 9)]
+    quiet = [download(10 + meet, race("다"), LATER, meet=meet) for meet in (1, 2, 3)]
+    Publisher(store).publish_downloads(fetched(spark, *crowded, *quiet))
+    assert capsys.readouterr().out.count("Exchange") == 1
+    folders = [file.parent.name for file in data_files(store)]
+    assert folders.count(f"current_day={LATER}") == 1 < folders.count(f"current_day={SATURDAY}")
+    origins = [*sorted(2 * list(range(1, 9))), 11, 12, 13]
+    assert values(Publisher(store).table("race"), "id", "report_id") == list(enumerate(origins, 1))
