@@ -7,7 +7,7 @@ from datetime import date
 import pytest
 from pyspark.ml.classification import GBTClassifier
 
-from furlong.modelling import holding
+from furlong.modelling import coding, holding
 from furlong.modelling.boosting import TASK_ROWS_SETTING, Trainer
 from furlong.modelling.folds import BinnedFolds
 from furlong.modelling.parameters import Parameters, Settings
@@ -131,3 +131,18 @@ def test_a_large_fold_gives_vectors_without_converting_row_by_row(rows, configur
     assert found == sorted(map(tuple, rows.select("target", *FEATURES).collect()))
     plan = capsys.readouterr().out
     assert "UDF" not in plan and "array_to_vector" not in plan
+
+
+@pytest.mark.parametrize("drawn_rows", [0, 500])
+def test_coded_values_come_back_bit_for_bit_whatever_is_drawn(spark, monkeypatch, drawn_rows):
+    monkeypatch.setattr(coding, "DRAWN_ROWS", drawn_rows)
+    monkeypatch.setattr(coding, "MOST_VALUES", 20)
+    odd = ["id / 7", "id % 30 / 11", "if(id % 2 = 0, 0d, double('-0.0'))", "1e300 * (id % 3)"]
+    numbers = ", ".join([*odd, *(f"pmod(hash(id, {seed}), 9) / 13" for seed in range(30))])
+    rows = spark.range(2_000, numPartitions=2).selectExpr("id", f"array({numbers}) AS values")
+    encode, decode = coding.value_coder(rows, 2_000)
+    batch = rows.toArrow().combine_chunks().to_batches()[0]
+    coded = encode(batch)
+    expected = batch.slice(5)["values"].flatten().to_numpy().tobytes()
+    assert decode(coded.slice(5))["values"].flatten().to_numpy().tobytes() == expected
+    assert (coded.nbytes < 0.4 * batch.nbytes) == (drawn_rows > 0)
