@@ -146,3 +146,20 @@ def test_coded_values_come_back_bit_for_bit_whatever_is_drawn(spark, monkeypatch
     expected = batch.slice(5)["values"].flatten().to_numpy().tobytes()
     assert decode(coded.slice(5))["values"].flatten().to_numpy().tobytes() == expected
     assert (coded.nbytes < 0.4 * batch.nbytes) == (drawn_rows > 0)
+
+
+def test_folds_without_room_side_by_side_take_turns(spark, rows, configure, monkeypatch):
+    requests = [(replace(SAMPLED, trees=1), cut) for cut in (CUT, date.max)]
+    with Trainer(rows, FEATURES) as trainer:
+        expected = trainer.fit_all(requests)
+    configure({holding.HELD_ROWS_SETTING: 100})
+    earlier, held, fit = volumes.checkpoints(spark), [], GBTClassifier._fit
+
+    def recording(self, dataset):
+        held.append(len(volumes.checkpoints(spark) - earlier))
+        return fit(self, dataset)
+
+    monkeypatch.setattr(GBTClassifier, "_fit", recording)
+    with Trainer(rows, FEATURES) as trainer:
+        assert trainer.fit_all(requests) == expected
+    assert held == [1, 1]
