@@ -163,3 +163,34 @@ def test_folds_without_room_side_by_side_take_turns(spark, rows, configure, monk
     with Trainer(rows, FEATURES) as trainer:
         assert trainer.fit_all(requests) == expected
     assert held == [1, 1]
+
+
+def test_large_overlapping_validation_sides_are_not_copied(spark, rows, configure):
+    cuts, candidates = [date(2020, 2, 1), CUT, date(2021, 1, 1)], [replace(SAMPLED, trees=2)]
+    with BinnedFolds(rows, FEATURES, cuts) as folds:
+        expected = folds.aucs(candidates)
+    assert [auc is None for auc in expected[0]] == [False, False, True]
+    configure({holding.HELD_ROWS_SETTING: 100})
+    with BinnedFolds(rows, FEATURES, cuts) as folds:
+        earlier = volumes.checkpoints(spark)
+        assert folds.aucs(candidates) == expected
+        assert not volumes.checkpoints(spark) - earlier
+
+
+def test_a_long_fit_frees_its_shuffle_files_while_it_runs(spark, rows, configure, monkeypatch):
+    configure({holding.HELD_ROWS_SETTING: 100})
+    left, fit = [], GBTClassifier._fit
+
+    def lingering(self, dataset):
+        earlier, model = volumes.shuffle_files(spark), fit(self, dataset)
+        deadline = time.monotonic() + 60
+        while volumes.shuffle_files(spark) - earlier and time.monotonic() < deadline:
+            time.sleep(0.2)
+        left.append(volumes.shuffle_files(spark) - earlier)
+        return model
+
+    monkeypatch.setattr(holding, "RELEASE_SHARE", 1)
+    monkeypatch.setattr(GBTClassifier, "_fit", lingering)
+    with Trainer(rows, FEATURES) as trainer:
+        trainer.fit(replace(SAMPLED, trees=1))
+    assert left == [set()]
