@@ -4,8 +4,11 @@ from pathlib import Path
 
 import pytest
 
-from furlong.operators import features
+from furlong.operators import extract, features
+from furlong.plans import datasets
 from furlong.session import shared_folder
+from furlong.sources.store import Store
+from tests.compare import assert_same
 
 
 @pytest.fixture
@@ -31,3 +34,18 @@ def test_a_stored_feature_table_leaves_no_copy_of_the_extract(spark, starts):
     left = [spark.read.parquet(str(path)) for path in tables]
     assert ["horse_id" in rows.columns for rows in left if "round_detail" in rows.columns] == [True]
     assert table.count() == 300
+
+
+def test_the_weekly_join_carries_only_what_listed_features_need(spark, odd_dir, monkeypatch):
+    source, wanted = Store(spark, odd_dir), ["win_odd", "course_condition_2", "jockey_age"]
+    expected = features.start_features(datasets.read_extract(source), only=wanted)
+    carried, join = set(), extract.join_by_period
+
+    def recording(rows, lookups, period):
+        carried.update(rows.columns, *(each.table.drop(each.row_id).columns for each in lookups))
+        return join(rows, lookups, period)
+
+    monkeypatch.setattr(extract, "join_by_period", recording)
+    assert_same(datasets.feature_table(source, wanted), expected)
+    keys = {"id", "round", "round_detail", "race_date", "horse", "jockey", "trainer"}
+    assert carried - keys == {"position_at_finish", "win_odd", "humidity", "jockey_age"}
