@@ -4,9 +4,11 @@ from pathlib import Path
 
 import pytest
 
+from furlong.modelling.trees import Node
 from furlong.operators import extract, features
-from furlong.plans import datasets
+from furlong.plans import datasets, service
 from furlong.session import shared_folder
+from furlong.sources.model_store import ModelStore
 from furlong.sources.store import Store
 from tests.compare import assert_same
 
@@ -49,3 +51,42 @@ def test_the_weekly_join_carries_only_what_listed_features_need(spark, odd_dir,
     assert_same(datasets.feature_table(source, wanted), expected)
     keys = {"id", "round", "round_detail", "race_date", "horse", "jockey", "trainer"}
     assert carried - keys == {"position_at_finish", "win_odd", "humidity", "jockey_age"}
+
+
+@pytest.fixture
+def features_built_by(spark, starts, store, monkeypatch):
+    """The features that a job builds, if the saved models have one split on each of ``splits``.
+
+    It must return the same rows when it is given a table of all features instead.
+    """
+    names = (*features.MODEL_FEATURES, *features.ODDS)
+    table = starts.selectExpr(
+        "id",
+        "round_detail",
+        "race_date + 365 AS race_date",
+        "int(id % 5 = 0) AS target",
+        *[f"pmod(hash(id, '{name}'), 9) AS {name}" for name in names],
+    )
+
+    def built(job, module, splits):
+        model = [Node(tree, 1, name, 0.5) for tree, name in enumerate(splits)]
+        model += [Node(root.tree, leaf, leaf_value=leaf - 2.5) for root in model for leaf in (2, 3)]
+        ModelStore(store).save_models("normal", [sorted(model)] * 3)
+        asked = []
+
+        def projected(_, wanted=features.MODEL_FEATURES):
+            asked.extend(wanted)
+            return features.feature_projection(table, wanted)
+
+        monkeypatch.setattr(module, "feature_table", lambda *_: table)
+        expected = job(spark, store.path)
+        monkeypatch.setattr(module, "feature_table", projected)
+        assert_same(job(spark, store.path), expected)
+        return set(asked)
+
+    return built
+
+
+@pytest.mark.parametrize("used", [{"distance", "horse_id", "win_odd"}, set()])
+def test_the_service_builds_only_the_features_of_its_models(features_built_by, used):
+    assert features_built_by(service.service_picks, datasets, [*sorted(used), "unknown"]) == used
