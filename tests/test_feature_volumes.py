@@ -1,17 +1,21 @@
 """The feature table moves and keeps no more than its reader needs. All rows are made up."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
 
+from furlong.modelling.parameters import Settings
 from furlong.modelling.trees import Node
 from furlong.operators import extract, features
-from furlong.plans import datasets, service
+from furlong.plans import datasets, service, training
 from furlong.session import shared_folder
 from furlong.sources.model_store import ModelStore
 from furlong.sources.store import Store
 from tests.compare import assert_same
 
+SPLITS = ["distance"] * 12 + ["horse_id"] * 10 + ["month"] * 4
+
 
 @pytest.fixture
 def starts(spark):
@@ -90,3 +94,8 @@ def features_built_by(spark, starts, store, monkeypatch):
 @pytest.mark.parametrize("used", [{"distance", "horse_id", "win_odd"}, set()])
 def test_the_service_builds_only_the_features_of_its_models(features_built_by, used):
     assert features_built_by(service.service_picks, datasets, [*sorted(used), "unknown"]) == used
+
+
+def test_a_refit_builds_only_the_candidates(features_built_by):
+    refit = partial(training.select_and_refit, settings=Settings(max_trees=1))
+    assert {"distance"} <= features_built_by(refit, training, SPLITS) <= set(SPLITS)
