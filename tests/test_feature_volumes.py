@@ -7,11 +7,12 @@ import pytest
 
 from furlong.modelling.parameters import Settings
 from furlong.modelling.trees import Node
-from furlong.operators import extract, features
+from furlong.operators import extract, features, history
 from furlong.plans import datasets, service, training
 from furlong.session import shared_folder
 from furlong.sources.model_store import ModelStore
 from furlong.sources.store import Store
+from tests import volumes
 from tests.compare import assert_same
 
 SPLITS = ["distance"] * 12 + ["horse_id"] * 10 + ["month"] * 4
@@ -99,3 +100,23 @@ def test_the_service_builds_only_the_features_of_its_models(features_built_by, u
 def test_a_refit_builds_only_the_candidates(features_built_by):
     refit = partial(training.select_and_refit, settings=Settings(max_trees=1))
     assert {"distance"} <= features_built_by(refit, training, SPLITS) <= set(SPLITS)
+
+
+def test_counts_by_entity_are_the_plain_ones(starts, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 3})
+    undated = starts.selectExpr("* EXCEPT (race_date)", "date(null) AS race_date")
+    rows = starts.union(starts.where("id % 4 = 0")).unionByName(undated)
+    plain = history.entity_daily_counts(rows)
+    assert_same(history.entity_daily_counts(rows, by_entity=True), plain)
+
+
+def test_a_history_shuffles_its_entity_days_once(spark):
+    results = spark.range(20_000, numPartitions=2).selectExpr(
+        "id",
+        "date'2020-01-01' + int(id div 50) AS race_date",
+        "pmod(hash(id), 9) AS position_at_finish",
+        *[f"string(pmod(hash(id, '{kind}'), 200)) AS {kind}" for kind in history.KINDS],
+    )
+    once = volumes.shuffled_bytes(spark, history.entity_daily_counts(results).toArrow)
+    whole = volumes.shuffled_bytes(spark, lambda: features.entity_history(results).toArrow())
+    assert 0 < whole < 1.5 * once
