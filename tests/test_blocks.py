@@ -12,6 +12,7 @@ from furlong.operators.joins import Lookup, join_by_period
 from furlong.plans import datasets
 from furlong.schemas import KINDS
 from furlong.sources.store import Store
+from tests import volumes
 from tests.compare import assert_same, shuffled_widths, stated_result
 
 
@@ -75,3 +76,16 @@ def test_rows_are_sorted_in_blocks_unless_they_crowd(spark, configure, monkeypat
     found = ordered.collect()
     assert [row.key for row in found] == sorted(row.key for row in found)
     assert sorted(found) == sorted(rows.collect())
+
+
+def test_blocks_are_smaller_when_similar_rows_lie_together(spark):
+    counts = [f"if(hash(id) < 0, 0, pmod(hash(id, {at}), 50)) AS c{at}" for at in range(20)]
+    rows = spark.range(5_000, numPartitions=1).selectExpr("1 AS day", "hash(id) < 0 kind", *counts)
+    days = blocks.grouping([rows], F.col("day"))
+    mixed, together = (
+        blocks.cogrouped([rows], days, lambda own: [own], rows.schema, alike)
+        for alike in ([], ["kind"])
+    )
+    sizes = [volumes.shuffled_bytes(spark, each.toArrow) for each in (together, mixed)]
+    assert 0 < sizes[0] < 0.9 * sizes[1]
+    assert sorted(together.collect()) == sorted(rows.collect())
