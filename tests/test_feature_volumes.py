@@ -1,13 +1,16 @@
 """The feature table moves and keeps no more than its reader needs. All rows are made up."""
 
 from functools import partial
+from itertools import pairwise
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from furlong.modelling.parameters import Settings
 from furlong.modelling.trees import Node
 from furlong.operators import extract, features, history
+from furlong.operators.groups import GROUP_LIMIT_SETTING
 from furlong.plans import datasets, service, training
 from furlong.session import shared_folder
 from furlong.sources.model_store import ModelStore
@@ -120,3 +123,12 @@ def test_a_history_shuffles_its_entity_days_once(spark):
     once = volumes.shuffled_bytes(spark, history.entity_daily_counts(results).toArrow)
     whole = volumes.shuffled_bytes(spark, lambda: features.entity_history(results).toArrow())
     assert 0 < whole < 1.5 * once
+
+
+def test_a_feature_table_is_stored_by_days_without_sorting_it_into_folders(starts, configure):
+    configure({GROUP_LIMIT_SETTING: 100})
+    table = features.start_features(starts, only=["horse_id"], stored=True)
+    files = [Path(name.removeprefix("file://")) for name in sorted(table.inputFiles())]
+    assert len(files) == 3 and len({file.parent for file in files}) == 1
+    days = [pq.read_table(file)["race_date"].to_pylist() for file in files]
+    assert all(max(earlier) < min(later) for earlier, later in pairwise(days))
