@@ -11,7 +11,7 @@ from furlong.modelling.parameters import Settings
 from furlong.modelling.trees import Node
 from furlong.operators import extract, features, history
 from furlong.operators.groups import GROUP_LIMIT_SETTING
-from furlong.plans import datasets, service, training
+from furlong.plans import datasets, screening, service, training
 from furlong.session import shared_folder
 from furlong.sources.model_store import ModelStore
 from furlong.sources.store import Store
@@ -132,3 +132,13 @@ def test_a_feature_table_is_stored_by_days_without_sorting_it_into_folders(start
     assert len(files) == 3 and len({file.parent for file in files}) == 1
     days = [pq.read_table(file)["race_date"].to_pylist() for file in files]
     assert all(max(earlier) < min(later) for earlier, later in pairwise(days))
+
+
+def test_a_selection_builds_only_the_candidates(features_built_by):
+    built = features_built_by(screening.saved_feature_selection, screening, SPLITS)
+    assert {"distance"} <= built <= set(SPLITS)
+
+
+def test_a_selection_without_candidates_builds_no_feature(features_built_by):
+    splits = [f"unknown_{name}" for name in SPLITS]
+    assert features_built_by(screening.saved_feature_selection, screening, splits) == set()
