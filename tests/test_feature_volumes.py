@@ -34,14 +34,11 @@ def starts(spark):
     )
 
 
-def test_a_stored_feature_table_leaves_no_copy_of_the_extract(spark, starts):
+def test_a_stored_feature_table_leaves_no_copy_of_the_extract(spark, starts, tmp_path, monkeypatch):
     shared_folder(spark)
-    folder = Path(shared_folder(spark).removeprefix("file:"))
-    earlier = set(folder.rglob("*.parquet"))
+    monkeypatch.setattr("furlong.session.shared_folder", lambda _: str(tmp_path))
     table = features.start_features(starts, only=["horse_id"], stored=True)
-    files = set(folder.rglob("*.parquet")) - earlier
-    tables = {folder.joinpath(*file.relative_to(folder).parts[:2]) for file in files}
-    left = [spark.read.parquet(str(path)) for path in tables]
+    left = [spark.read.parquet(str(path)) for path in tmp_path.glob("furlong-*/*")]
     assert ["horse_id" in rows.columns for rows in left if "round_detail" in rows.columns] == [True]
     assert table.count() == 300
 
