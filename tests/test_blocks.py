@@ -3,6 +3,7 @@
 import random
 from datetime import date, timedelta
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -89,3 +90,23 @@ def test_blocks_are_smaller_when_similar_rows_lie_together(spark):
     sizes = [volumes.shuffled_bytes(spark, each.toArrow) for each in (together, mixed)]
     assert 0 < sizes[0] < 0.9 * sizes[1]
     assert sorted(together.collect()) == sorted(rows.collect())
+
+
+@pytest.mark.parametrize(("n_rows", "most_bytes"), [(500, 1.45), (1_500, 1.25)])
+def test_small_whole_numbers_take_little_over_a_byte_in_a_block(n_rows, most_bytes):
+    chance, (pack, opened) = random.Random(1), blocks._codec()
+    counts = pa.table({f"count_{at}": chance.choices(range(250), k=n_rows) for at in range(30)})
+    assert len(pack(counts)) < most_bytes * n_rows * counts.num_columns
+    assert opened(pack(counts)).equals(counts)
+
+
+@pytest.mark.parametrize("n_rows", [3, 3_000])
+def test_missing_and_extreme_numbers_come_back_from_a_block(n_rows):
+    chance, (pack, opened) = random.Random(1), blocks._codec()
+    columns = {
+        "missing": pa.nulls(n_rows, pa.int32()),
+        "extreme": pa.array(chance.choices([None, -(2**63), 2**63 - 1], k=n_rows), pa.int64()),
+        "tiny": pa.array(chance.choices([None, -128, 127], k=n_rows), pa.int8()),
+    }
+    for table in (pa.table(columns), pa.table({**columns, "nested": [{"a": 1}] * n_rows})):
+        assert opened(pack(table.slice(1))).equals(table.slice(1))
