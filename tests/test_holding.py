@@ -194,3 +194,53 @@ def test_a_long_fit_frees_its_shuffle_files_while_it_runs(spark, rows, configure
     with Trainer(rows, FEATURES) as trainer:
         trainer.fit(replace(SAMPLED, trees=1))
     assert left == [set()]
+
+
+@pytest.fixture
+def rows_read(spark, monkeypatch):
+    """Counts the rows that are read from any fold during a test."""
+    count, laid_out = spark.sparkContext.accumulator(0), Trainer._laid_out
+
+    def counting(batches):
+        for batch in batches:
+            count.add(len(batch))
+            yield batch
+
+    def counted(self, cut):
+        fold = laid_out(self, cut)
+        return fold.mapInArrow(counting, fold.schema)
+
+    monkeypatch.setattr(Trainer, "_laid_out", counted)
+    return count
+
+
+@pytest.mark.parametrize("held_rows", [2_000, 100_000])
+def test_fits_to_one_fold_read_it_once_and_give_the_same_models(
+    rows, configure, rows_read, held_rows
+):
+    configure({holding.HELD_ROWS_SETTING: held_rows})
+    requests = [(replace(SAMPLED, seed=seed), CUT) for seed in range(2)]
+    with BinnedFolds(rows, FEATURES, [CUT]) as folds, BinnedFolds(rows, FEATURES, [CUT]) as alone:
+        together = folds.fit_all(requests)
+        assert rows_read.value == folds.rows_before(CUT)
+        assert not holding._checked(folds._weighted(CUT, 8.0)).storageLevel.useMemory
+        assert together == [alone.fit(*request) for request in requests]
+
+
+def test_fits_go_on_if_mllib_does_not_show_its_checks(spark, rows, monkeypatch, caplog):
+    requests = [(replace(SAMPLED, trees=1, seed=seed), CUT) for seed in range(2)]
+    with Trainer(rows, FEATURES) as trainer, Trainer(rows, FEATURES) as other:
+        expected = trainer.fit_all(requests)
+        monkeypatch.setattr(holding, "_checked", lambda _: spark._jvm.System.madeUpMethod())
+        assert other.fit_all(requests) == expected
+    assert "anew for every fit" in caplog.text
+
+
+def test_large_fits_share_their_garbage_collections(rows, configure, monkeypatch):
+    configure({holding.HELD_ROWS_SETTING: 100})
+    collections = []
+    monkeypatch.setattr(holding, "RELEASE_SECONDS", 3_600)
+    monkeypatch.setattr(holding, "release_ended_shuffles", collections.append)
+    with Trainer(rows, FEATURES) as trainer:
+        trainer.fit_all([(replace(SAMPLED, trees=1, seed=seed), CUT) for seed in range(3)])
+    assert len(collections) == 1

@@ -121,6 +121,40 @@ def test_models_that_differ_only_in_length_or_penalties_share_a_fit(planted, mll
     assert [tree_count(model) for model in together] == [2, 4, 3]
 
 
+def test_leaf_limits_share_a_fit_exactly_as_long_as_all_leaves_meet_them(planted, mllib_fits):
+    def alone(parameters):
+        with Trainer(planted, FEATURES) as trainer:
+            return trainer.fit(parameters)
+
+    stump = replace(SMALL, trees=1, max_depth=1)
+    root = alone(stump)[0]
+    left = planted.where(F.col(root.feature) <= root.threshold).count()
+    smallest = min(left, 2_000 - left)
+    variants = [replace(stump, min_leaf_rows=limit) for limit in (smallest + 1, smallest, 10)]
+    expected = [alone(each) for each in variants]
+    mllib_fits.clear()
+    with Trainer(planted, FEATURES) as trainer:
+        assert trainer.fit_all([(each, date.max) for each in variants]) == expected
+        assert trainer.fit(replace(stump, min_leaf_rows=20)) == expected[2]
+    assert len(mllib_fits) == 2 and expected[0] != expected[1]
+
+
+@pytest.mark.parametrize(("feature_share", "full_trees"), [(1.0, True), (0.6, False)])
+def test_sampled_models_with_any_leaf_limits_equal_those_fitted_alone(
+    planted, mllib_fits, feature_share, full_trees
+):
+    sampled = replace(SMALL, row_share=0.8, feature_share=feature_share, max_bins=4)
+    limits = {400: 2, 5: 4, 1: 2, 2: 3}
+    variants = [replace(sampled, min_leaf_rows=n, trees=trees) for n, trees in limits.items()]
+    with Trainer(planted, FEATURES) as trainer:
+        together = trainer.fit_all([(each, date.max) for each in variants])
+    assert (len(together[1]) == 4 * 7) == full_trees
+    assert len(mllib_fits) == (2 if full_trees else 4)
+    for parameters, model in zip(variants, together, strict=True):
+        with Trainer(planted, FEATURES) as trainer:
+            assert trainer.fit(parameters) == model
+
+
 def test_a_row_with_very_many_copies_is_spread_over_the_tasks(planted, configure, mllib_fits):
     configure({TASK_ROWS_SETTING: 2_000})
     copies = planted.where("id = 7").selectExpr("*", "explode(sequence(1, 30000)) AS copy")
